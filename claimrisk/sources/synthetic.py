@@ -1,0 +1,90 @@
+"""Invented claims in any quantity, for demonstrations and load tests.
+
+Every value is a function of the row number and the seed, so the rows are made in parallel and
+come out the same on any cluster.
+"""
+
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimrisk.functions.draws import DEFAULT_SEED, integer_draw, normal_draw, uniform_draw
+from claimrisk.functions.numbers import clip, round_to
+
+# Provider categories, dealt to the providers in turn, and the regions in which claims arise.
+CATEGORIES = (
+    "GP",
+    "Pharmacy",
+    "Specialist",
+    "Hospital",
+    "Dentist",
+    "Physiotherapist",
+    "Optometrist",
+    "Psychiatrist",
+    "Cardiologist",
+    "Dermatologist",
+    "Oncologist",
+    "Radiologist",
+)
+REGIONS = ("Leinster", "Munster", "Connacht", "Ulster")
+
+# The shape of the invented population: its period, its amounts and how often claims are sent again.
+FIRST_DAY = datetime.date(2022, 1, 1)
+DAYS = 729
+LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION = 4.5, 0.6
+USUAL_AMOUNTS = (20, 500)
+INFLATED_AMOUNTS = (500, 2000)
+INFLATED_SHARE = 0.02
+RESUBMITTED_SHARE = 0.05
+
+
+def format_id(prefix: str, index: Column, width: int) -> Column:
+    """The id of the ``index``-th item, counted from 0. Long numbers grow past ``width``."""
+    return F.format_string(f"{prefix}_%0{width}d", index + 1)
+
+
+def generate_providers(spark: SparkSession, providers: int = 100) -> DataFrame:
+    """The register that goes with ``generate_claims``."""
+    row = F.col("id")
+    return spark.range(providers).select(
+        format_id("PROV", row, 4).alias("provider_id"),
+        _item(CATEGORIES, row % len(CATEGORIES)).alias("provider_category"),
+    )
+
+
+def generate_claims(
+    spark: SparkSession,
+    claims: int = 50_000,
+    providers: int = 100,
+    patients: int = 5_000,
+    drugs: int = 50,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Claims as they arrive: without a category or a label."""
+    row = F.col("id")
+
+    def pick(choices: int, purpose: str) -> Column:
+        return integer_draw(row, choices, purpose, seed)
+
+    def chance(purpose: str) -> Column:
+        return uniform_draw(row, purpose, seed)
+
+    usual = F.exp(normal_draw(row, "amount", seed) * LOG_AMOUNT_DEVIATION + LOG_AMOUNT_MEAN)
+    low, high = INFLATED_AMOUNTS
+    amount = F.when(chance("inflated") < INFLATED_SHARE, chance("inflated amount") * (high - low) + low)
+    submissions = F.when(chance("resubmitted") < RESUBMITTED_SHARE, pick(2, "submissions") + 2)
+    return spark.range(claims).select(
+        format_id("CLM", row, 7).alias("claim_id"),
+        format_id("PROV", pick(providers, "provider"), 4).alias("provider_id"),
+        format_id("DRUG", pick(drugs, "drug"), 3).alias("drug_code"),
+        round_to(amount.otherwise(clip(usual, *USUAL_AMOUNTS)), 2).alias("claim_amount"),
+        F.date_add(F.lit(FIRST_DAY), pick(DAYS, "day").cast("int")).alias("claim_date"),
+        format_id("PAT", pick(patients, "patient"), 5).alias("patient_id"),
+        submissions.otherwise(1).alias("submission_count"),
+        _item(REGIONS, pick(len(REGIONS), "region")).alias("region"),
+    )
+
+
+def _item(names: tuple[str, ...], index: Column) -> Column:
+    return F.get(F.lit(list(names)), index.cast("int"))
