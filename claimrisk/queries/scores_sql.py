@@ -3,7 +3,7 @@
 
 def without_nan(table: str, *more_columns: str) -> str:
     """The table with null in place of NaN in its amount and in any further columns."""
-    columns = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in ("claim_amount", *more_columns))
+    columns = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in ("claim_amount", *more_columns))
     return f"(SELECT * REPLACE ({columns}) FROM {table})"
 
 
