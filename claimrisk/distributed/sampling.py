@@ -1,8 +1,8 @@
 """Random selections of an exact size per stratum, made without shuffling the rows.
 
-Every row holds a ticket, a seeded hash of its key, and a selection of k rows is the k lowest
-tickets. Counting tickets per hash range tells which range holds the k-th one. Only that range is
-sorted, and each row then compares its own ticket with the one found there.
+Every row has a draw, a seeded hash of its key, and a selection of k rows is the k lowest draws.
+Counting draws per hash range tells which range holds the k-th one. Only that range is sorted,
+and each row then compares its own draw with the one found there.
 """
 
 from collections.abc import Callable, Sequence
@@ -21,42 +21,40 @@ from claimrisk.functions.draws import seeded_draw
 Cuts = Callable[[Column, Column], Sequence[Column]]
 
 _RANGES_PER_PARTITION = 32
-_MAX_RANGE_BITS = 20
-_STRATUM, _TICKET = "_stratum", "_ticket"
+_MAX_RANGE_BITS = 16
+_STRATUM, _DRAW = "_stratum", "_draw"
 
 
 @dataclass(frozen=True)
-class Dealing:
-    """The outcome of a lottery: per stratum, the last ticket of every hand but the final one."""
+class Division:
+    """Strata divided into parts, held as the last draw of every part but the final one."""
 
-    ticket_columns: dict[str, Column]
-    last_tickets: Lookup
+    draw_columns: dict[str, Column]
+    last_draws: Lookup
     cut_names: tuple[str, ...]
 
     def attach(self, frame: DataFrame) -> DataFrame:
-        """Add ``stratum_size`` and ``hand``, counted from 0, to any frame of the same rows."""
-        held = self.last_tickets.attach(frame.withColumns(self.ticket_columns))
-        cuts_passed = (F.when(F.col(_TICKET) <= F.col(cut), 0).otherwise(1) for cut in self.cut_names)
-        return held.select(*frame.columns, "stratum_size", reduce(add, cuts_passed).alias("hand"))
+        """Add ``stratum_size`` and ``part``, counted from 0, to any frame of the same rows."""
+        drawn = self.last_draws.attach(frame.withColumns(self.draw_columns))
+        cuts_passed = (F.when(F.col(_DRAW) <= F.col(cut), 0).otherwise(1) for cut in self.cut_names)
+        return drawn.select(*frame.columns, "stratum_size", reduce(add, cuts_passed).alias("part"))
 
 
-class Lottery:
+class RandomOrder:
     """A repeatable random order of the rows in each stratum. Null is a stratum; keys must be unique."""
 
     def __init__(self, rows: DataFrame, key: str, stratum: str, purpose: str, seed: int):
         ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         draw = seeded_draw(key, purpose, seed)
-        # Wrapped in a struct, a null stratum joins like any other.
-        self._ticket_columns = {
+        # Wrapped in a struct, a null stratum joins like any other. The key settles equal hashes.
+        self._draw_columns = {
             _STRATUM: F.struct(F.col(stratum).alias("value")),
-            _TICKET: F.struct(draw.alias("draw"), key),
+            _DRAW: F.struct(draw.alias("hash"), key),
         }
         hash_range = F.shiftright(draw, 64 - min(ranges.bit_length(), _MAX_RANGE_BITS))
-        self._tickets = rows.withColumns(self._ticket_columns).select(
-            _STRATUM, _TICKET, hash_range.alias("range")
-        )
+        self._draws = rows.withColumns(self._draw_columns).select(_STRATUM, _DRAW, hash_range.alias("range"))
         in_stratum = Window.partitionBy(_STRATUM)
-        counts = self._tickets.groupBy(_STRATUM, "range").count()
+        counts = self._draws.groupBy(_STRATUM, "range").count()
         self._ranges = materialize(
             counts.withColumns(
                 {
@@ -72,23 +70,23 @@ class Lottery:
         sums = (F.sum(F.when(value.eqNullSafe(stratum), F.col("count"))) for stratum in strata)
         return tuple(size or 0 for size in self._ranges.agg(*sums).first())
 
-    def deal(self, cuts: Cuts) -> Dealing:
-        """Divide each stratum into hands.
+    def divide(self, cuts: Cuts) -> Division:
+        """Divide each stratum into parts.
 
-        ``cuts(stratum, size)`` gives the rising ranks at which hands end; the rows after the last
-        cut form one more hand.
+        ``cuts(stratum, size)`` gives the rising ranks at which parts end; the rows after the last
+        cut form one more part.
         """
         ranks = cuts(F.col(_STRATUM)["value"], F.col("stratum_size"))
         named = {f"_cut{index}": rank for index, rank in enumerate(ranks)}
         before = F.col("before")
-        # A cut at 0 selects the first range, so that a stratum that deals nothing keeps its size.
+        # A cut at 0 selects the first range, so that a stratum with an empty first part keeps its size.
         holds_cut = (F.greatest(cut, F.lit(1)).between(before + 1, before + F.col("count")) for cut in named)
         cut_ranges = self._ranges.withColumns(named).where(reduce(or_, holds_cut))
-        candidates = Lookup.of_stored(cut_ranges, _STRATUM, "range").attach(self._tickets, "inner")
-        rank = before + F.row_number().over(Window.partitionBy(_STRATUM, "range").orderBy(_TICKET))
-        last_tickets = (
+        candidates = Lookup.of_stored(cut_ranges, _STRATUM, "range").attach(self._draws, "inner")
+        rank = before + F.row_number().over(Window.partitionBy(_STRATUM, "range").orderBy(_DRAW))
+        last_draws = (
             candidates.withColumn("rank", rank)
             .groupBy(_STRATUM, "stratum_size")
-            .agg(*(F.max(F.when(F.col("rank") == F.col(cut), F.col(_TICKET))).alias(cut) for cut in named))
+            .agg(*(F.max(F.when(F.col("rank") == F.col(cut), F.col(_DRAW))).alias(cut) for cut in named))
         )
-        return Dealing(self._ticket_columns, Lookup.of(last_tickets, _STRATUM), tuple(named))
+        return Division(self._draw_columns, Lookup.of(last_draws, _STRATUM), tuple(named))

@@ -1,12 +1,15 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_choosing_root = threading.Lock()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -14,11 +17,12 @@ def scratch_root(spark: SparkSession) -> str:
     Only a single-machine session may fall back on a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(CHECKPOINT_SETTING, None)
-        if shared is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="claimrisk-"))
+    with _choosing_root:
+        if context.getCheckpointDir() is None:
+            shared = spark.conf.get(CHECKPOINT_SETTING, None)
+            if shared is None and context.master.partition("[")[0] != "local":
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="claimrisk-"))
     return context.getCheckpointDir()
 
 

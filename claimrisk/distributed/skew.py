@@ -1,16 +1,18 @@
 """Finding the keys that would overload a task, and joining around them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PROBE_FRACTION = 0.01
-MIN_CROWDED_ROWS = 5_000
+MIN_HOT_ROWS = 5_000
 STREAM_SALTS = 16
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _HASH, _PIECES, _SALT = "_key_hash", "_pieces", "_salt"
 
 
@@ -21,7 +23,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @dataclass(frozen=True)
-class CrowdedKeys:
+class HotKeys:
     """The values of ``keys`` that hold more than one shuffle partition's share of a table.
 
     ``pieces`` maps each one's hash to the number of tasks it should be spread over. There are
@@ -32,31 +34,34 @@ class CrowdedKeys:
     pieces: dict[int, int]
 
     @classmethod
-    def find(cls, frame: DataFrame, keys: Sequence[str]) -> "CrowdedKeys":
+    def find(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Estimate key sizes from a probe. It only steers where rows go, never what a job returns."""
-        probe = frame.select(F.xxhash64(*keys).alias(_HASH)).sample(PROBE_FRACTION, seed=0)
+        probe = frame.sample(PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias(_HASH))
         sizes = probe.groupBy(_HASH).count()
         fair_share = sizes.agg(F.sum("count") / shuffle_partitions(frame.sparkSession)).scalar()
-        pieces = F.ceil(F.col("count") / F.greatest(fair_share, F.lit(MIN_CROWDED_ROWS * PROBE_FRACTION)))
-        crowded = sizes.select(_HASH, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
-        return cls(tuple(keys), dict(crowded.collect()))
+        pieces = F.ceil(F.col("count") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS * PROBE_FRACTION)))
+        hot = sizes.select(_HASH, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
+        return cls(tuple(keys), dict(hot.collect()))
 
-    def holds_row(self) -> Column:
-        """True for the rows of a crowded key; never null."""
-        return F.xxhash64(*self.keys).isin(list(self.pieces))
+    def route(self, frame: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
+        """Give the rows of hot keys and all other rows each their own way to the same result."""
+        if not self.pieces:
+            return ordinary(frame)
+        is_hot = F.xxhash64(*self.keys).isin(list(self.pieces))
+        return ordinary(frame.where(~is_hot)).unionByName(hot(frame.where(is_hot)))
 
     def with_pieces(self, frame: DataFrame) -> DataFrame:
-        """Add the number of pieces of each row's key, which is 1 unless the key is crowded."""
+        """Add the number of pieces of each row's key, which is 1 unless the key is hot."""
         table = pa.table({_HASH: list(self.pieces), _PIECES: list(self.pieces.values())})
-        crowded = F.broadcast(frame.sparkSession.createDataFrame(table))
+        hot = F.broadcast(frame.sparkSession.createDataFrame(table))
         hashed = frame.withColumn(_HASH, F.xxhash64(*self.keys))
-        return hashed.join(crowded, _HASH, "left").fillna(1, [_PIECES]).drop(_HASH)
+        return hashed.join(hot, _HASH, "left").fillna(1, [_PIECES]).drop(_HASH)
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A left, inner or semi shuffle join in which no key of ``facts``, null included, swamps a task.
 
-    The facts of a crowded key are dealt over several salts and only that key's dimension rows are
+    The facts of a hot key are dealt over several salts and only that key's dimension rows are
     repeated. Salts come from row contents, so a retried task deals its rows the same way again.
     A stream cannot be probed ahead of time, so there every key is salted.
     """
@@ -64,10 +69,10 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     if facts.isStreaming:
         facts, dimension = (side.withColumn(_PIECES, F.lit(STREAM_SALTS)) for side in (facts, dimension))
     else:
-        crowded = CrowdedKeys.find(facts, keys)
-        if not crowded.pieces:
+        hot = HotKeys.find(facts, keys)
+        if not hot.pieces:
             return facts.join(dimension, list(keys), how)
-        facts, dimension = crowded.with_pieces(facts), crowded.with_pieces(dimension)
+        facts, dimension = hot.with_pieces(facts), hot.with_pieces(dimension)
     dealt = facts.withColumn(_SALT, F.pmod(contents, _PIECES)).drop(_PIECES)
     repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))).drop(_PIECES)
     return dealt.join(repeated, [*keys, _SALT], how).drop(_SALT)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import materialize
-from claimrisk.distributed.skew import CrowdedKeys
+from claimrisk.distributed.skew import HotKeys
 
 Ordering = Sequence[Column | str]
 
@@ -22,7 +22,12 @@ _ROW, _SLICE, _FIRST_ROW, _WHOLE_TABLE = "_row", "_slice", "_first_row", "_whole
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, along with the way to piece it together from slices."""
+    """A window function, along with the way to piece it together from slices.
+
+    ``over_rows`` is the function itself. ``slice_summary`` aggregates a group's rows in one slice,
+    ``over_summaries`` turns those aggregates into what the other slices contribute to this one,
+    and ``combine`` merges a row's in-slice value with that contribution.
+    """
 
     over_rows: Callable[[WindowSpec], Column]
     slice_summary: Column
@@ -34,59 +39,65 @@ def previous(*columns: str) -> Measure:
     """A struct of the given columns of the row before; null in a group's first row."""
     values = F.struct(*columns)
     return Measure(
-        lambda window: F.lag(values).over(window),
-        F.max_by(values, _ROW),
-        lambda summary, window: F.lag(summary).over(window),
-        F.coalesce,
+        over_rows=lambda window: F.lag(values).over(window),
+        slice_summary=F.max_by(values, _ROW),
+        over_summaries=lambda summary, window: F.lag(summary).over(window),
+        combine=F.coalesce,
     )
 
 
 def running_sum(value: Column | str) -> Measure:
     """The sum from the group's first row up to and including this one."""
-    return _running(F.sum, value, _add)
-
-
-def running_max(value: Column | str) -> Measure:
-    """The greatest value from the group's first row up to and including this one."""
-    return _running(F.max, value, F.greatest)
+    return Measure(
+        over_rows=lambda window: F.sum(value).over(_rows_so_far(window)),
+        slice_summary=F.sum(value),
+        over_summaries=lambda summary, window: F.sum(summary).over(_rows_before(window)),
+        combine=lambda in_slice, carried: F.coalesce(in_slice + carried, in_slice, carried),
+    )
 
 
 def group_sum(value: Column | str) -> Measure:
     """The sum over the whole group."""
     return Measure(
-        lambda window: F.sum(value).over(_all_rows(window)),
-        F.sum(value),
-        lambda summary, window: F.sum(summary).over(_all_rows(window)),
-        lambda in_slice, carried: F.coalesce(carried, in_slice),
+        over_rows=lambda window: F.sum(value).over(_all_rows(window)),
+        slice_summary=F.sum(value),
+        over_summaries=lambda summary, window: F.sum(summary).over(_all_rows(window)),
+        combine=lambda in_slice, carried: F.coalesce(carried, in_slice),
     )
 
 
 def over_slices(frame: DataFrame, keys: Sequence[str], order: Ordering, **measures: Measure) -> DataFrame:
-    """Add a column per measure, taken in ``order`` within each group. No keys means one group."""
+    """Add a column per measure, taken in ``order`` within each group. No keys means one group.
+
+    ``order`` must leave no ties within a group.
+    """
     rows = _with_row_ids(_in_slices(frame, [*keys, *order]))
+    slices = max(rows.rdd.getNumPartitions(), 1)
     group = list(keys) or [_WHOLE_TABLE]
     in_slice = Window.partitionBy(_SLICE, *group).orderBy(_ROW)
-    partial = rows.withColumns(
+    partial = rows.repartitionById(slices, _SLICE).withColumns(
         {_FIRST_ROW: F.min(_ROW).over(_rows_so_far(in_slice))}
         | {name: measure.over_rows(in_slice) for name, measure in measures.items()}
     )
+    if slices == 1:
+        return partial.select(*frame.columns, *measures)
     # Only a slice's first and last group can cross a cut: at most two rows per shuffle partition.
     carried = F.broadcast(_carried_across_cuts(rows, group, measures))
     return partial.join(carried, _FIRST_ROW, "left").select(
         *frame.columns,
-        *(m.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, m in measures.items()),
+        *(measure.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, measure in measures.items()),
     )
 
 
-def over_groups(frame: DataFrame, groups: CrowdedKeys, order: Ordering, **measures: Measure) -> DataFrame:
-    """Like ``over_slices``, but only crowded groups pay for slicing; the rest use a plain window."""
+def over_groups(frame: DataFrame, groups: HotKeys, order: Ordering, **measures: Measure) -> DataFrame:
+    """Like ``over_slices``, but only hot groups pay for slicing; the rest use a plain window."""
     window = Window.partitionBy(*groups.keys).orderBy(*order)
     plain = {name: measure.over_rows(window) for name, measure in measures.items()}
-    if not groups.pieces:
-        return frame.withColumns(plain)
-    crowded = groups.holds_row()
-    sliced = over_slices(frame.where(crowded), groups.keys, order, **measures)
-    return frame.where(~crowded).withColumns(plain).unionByName(sliced)
+    return groups.route(
+        frame,
+        ordinary=lambda rows: rows.withColumns(plain),
+        hot=lambda rows: over_slices(rows, groups.keys, order, **measures),
+    )
 
 
 def with_position(frame: DataFrame, order: Ordering, name: str) -> DataFrame:
@@ -120,28 +131,19 @@ def _with_row_ids(frame: DataFrame) -> DataFrame:
 def _carried_across_cuts(rows: DataFrame, group: Sequence[str], measures: dict[str, Measure]) -> DataFrame:
     """For each part of a group that spans several slices, what the other parts contribute."""
     parts = rows.groupBy(_SLICE, *group).agg(
-        F.min(_ROW).alias(_FIRST_ROW), *(m.slice_summary.alias(name) for name, m in measures.items())
+        F.min(_ROW).alias(_FIRST_ROW), *(measure.slice_summary.alias(name) for name, measure in measures.items())
     )
     in_group = Window.partitionBy(*group).orderBy(_SLICE)
     carried = parts.select(
         _FIRST_ROW,
         F.count("*").over(_all_rows(in_group)).alias("_parts"),
-        *(m.over_summaries(F.col(name), in_group).alias(f"_carried_{name}") for name, m in measures.items()),
+        *(measures[name].over_summaries(F.col(name), in_group).alias(f"_carried_{name}") for name in measures),
     )
     return carried.where(F.col("_parts") > 1).drop("_parts")
 
 
-def _running(aggregate: Callable, value: Column | str, combine: Callable[[Column, Column], Column]) -> Measure:
-    return Measure(
-        lambda window: aggregate(value).over(_rows_so_far(window)),
-        aggregate(value),
-        lambda summary, window: aggregate(summary).over(window.rowsBetween(Window.unboundedPreceding, -1)),
-        combine,
-    )
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left + right, left, right)
+def _rows_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _rows_so_far(window: WindowSpec) -> WindowSpec:

@@ -1,27 +1,27 @@
 """The fraud classifier: a class-balanced logistic regression on the four indicators.
 
-MLlib does the fitting. It is given a tally of distinct feature rows rather than the claims:
-amounts and volumes repeat, so the tally stops growing long before the table does, and every
-pass of the optimiser is that much cheaper. The fitted model is a handful of numbers, and
-predicting is a column expression.
+It is fitted on a tally of distinct feature rows rather than on the claims: amounts and volumes
+repeat, so the tally stops growing long before the table does, and every pass of the optimiser is
+that much cheaper. The fitted model is a handful of numbers, and predicting is a column expression.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.scratch import materialize
-from claimrisk.functions.numbers import as_flag
+from claimrisk.distributed.logistic import MODEL, fit_logistic, per_model
+from claimrisk.distributed.scratch import stash
+from claimrisk.functions.numbers import as_flag, total
 from claimrisk.operators.indicators import INDICATORS
-from claimrisk.operators.metrics import as_tally
+from claimrisk.operators.metrics import as_tally, claims_by_label
 from claimrisk.schemas import LABEL
 from claimrisk.sources.tables import literal_table
 
 FRAUD_CUTOFF = 0.5
+PENALTY = 1.0
 TERMS_SCHEMA = "term string, feature_mean double, feature_scale double, coefficient double"
 
 _SCALED_NAMES = ("duplicate_scaled", "high_amount_scaled", "amount_scaled", "volume_scaled")
@@ -40,8 +40,8 @@ class Feature:
     scale: float
 
     def standardized(self) -> Column:
-        """The feature as the model sees it. A missing value counts as 0 before scaling."""
-        return F.expr(f"(coalesce(`{self.name}`, 0) - {self.mean!r}D) / {self.scale!r}D")
+        """The feature as the model sees it."""
+        return (_filled(self.name) - self.mean) / self.scale
 
 
 @dataclass(frozen=True)
@@ -52,22 +52,23 @@ class TrainingProfile:
     frauds: int
     features: tuple[Feature, ...]
 
+    @staticmethod
+    def aggregates(names: Sequence[str]) -> list[Column]:
+        """What ``from_row`` needs to know of a tally."""
+        legit, frauds = claims_by_label()
+        return [total(legit).alias("legit"), total(frauds).alias("frauds"), *map(_weighted_moments, names)]
+
     @classmethod
-    def of(cls, tally: DataFrame, names: Sequence[str] = INDICATORS) -> "TrainingProfile":
-        """Take weighted means and population deviations in one pass. A constant feature is not scaled."""
-        sizes = (f"coalesce(sum(claim_count) FILTER (WHERE {LABEL} = {label}), 0)" for label in (0, 1))
-        legit, frauds, *moments = tally.selectExpr(*sizes, *map(_weighted_moments, names)).first()
-        features = (
-            Feature(name, m.mean, max(m.mean_square - m.mean**2, 0) ** 0.5 or 1.0)
-            if m.low != m.high
-            else Feature(name, m.low or 0.0, 1.0)
-            for name, m in zip(names, moments, strict=True)
-        )
-        return cls(legit, frauds, tuple(features))
-
-    def class_weight(self) -> Column:
-        """The weight that gives both classes the same total, and all claims an average of 1."""
-        return F.try_divide(F.lit((self.legit + self.frauds) / 2), F.expr(f"if({LABEL} = 1, {self.frauds}, {self.legit})"))
+    def from_row(cls, row: Row, names: Sequence[str]) -> "TrainingProfile":
+        """Scale by the mean and the population deviation. A constant feature is only centred."""
+
+        def feature(name: str) -> Feature:
+            low, high, mean, mean_square = row[name]
+            if low == high:
+                return Feature(name, low or 0.0, 1.0)
+            return Feature(name, mean, math.sqrt(max(mean_square - mean**2, 0)) or 1.0)
+
+        return cls(row.legit, row.frauds, tuple(map(feature, names)))
 
 
 @dataclass(frozen=True)
@@ -80,8 +81,8 @@ class FraudModel:
 
     def probability(self) -> Column:
         """The probability of fraud; never null."""
-        terms = (f.standardized() * weight for f, weight in zip(self.features, self.coefficients, strict=True))
-        return 1 / (1 + F.exp(-sum(terms, self.intercept)))
+        terms = (feature.standardized() * coefficient for feature, coefficient in self._weighted_features())
+        return _logistic(sum(terms, self.intercept))
 
     def predict(self, indicators: DataFrame) -> DataFrame:
         """Add ``fraud_probability``, and ``prediction``: 1 where it is strictly above the cutoff."""
@@ -90,52 +91,88 @@ class FraudModel:
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """The model as a table, with a row per feature and one for the intercept."""
-        rows = [(f.name, f.mean, f.scale, weight) for f, weight in zip(self.features, self.coefficients, strict=True)]
+        rows = [(f.name, f.mean, f.scale, coefficient) for f, coefficient in self._weighted_features()]
         return literal_table(spark, [*rows, ("intercept", None, None, self.intercept)], TERMS_SCHEMA)
 
+    def _weighted_features(self) -> list[tuple[Feature, float]]:
+        return list(zip(self.features, self.coefficients, strict=True))
+
 
 def feature_tally(indicators: DataFrame, *by: str, features: Sequence[str] = INDICATORS) -> DataFrame:
     """The ``claim_count`` of labelled claims per distinct features, label and value of ``by``; stored."""
     labelled = indicators.where(F.col(LABEL).isNotNull())
-    return materialize(labelled.groupBy(*features, LABEL, *by).agg(F.count("*").alias("claim_count")))
+    return stash(labelled.groupBy(*features, LABEL, *by).agg(F.count("*").alias("claim_count")))
 
 
 def model_input(indicators: DataFrame) -> DataFrame:
     """Per claim: its standardised features, label and class weight, all claims being training claims."""
-    profile = TrainingProfile.of(as_tally(indicators))
+    row = as_tally(indicators).agg(*TrainingProfile.aggregates(INDICATORS)).first()
+    profile = TrainingProfile.from_row(row, INDICATORS)
     scaled = (feature.standardized().alias(name) for feature, name in zip(profile.features, _SCALED_NAMES, strict=True))
-    return indicators.select("claim_id", *scaled, LABEL, profile.class_weight().alias("class_weight"))
+    weight = _class_weight(F.lit(float(profile.legit)), F.lit(float(profile.frauds)))
+    return indicators.select("claim_id", *scaled, LABEL, weight.alias("class_weight"))
 
 
-def fit_classifier(
-    tally: DataFrame, features: Sequence[str] = INDICATORS, penalty: float = 1.0, max_iterations: int = 1000
-) -> FraudModel:
+def fit_classifier(tally: DataFrame, features: Sequence[str] = INDICATORS, penalty: float = PENALTY) -> FraudModel:
     """Minimise the class-weighted log loss of all claims plus ``penalty / 2`` times the squared coefficients."""
-    profile = TrainingProfile.of(tally, features)
-    if not (profile.legit and profile.frauds):
-        raise OneLabelError(
-            f"Training needs both labels, but has {profile.frauds} frauds and {profile.legit} legitimate claims"
-        )
-    examples = tally.select(
-        array_to_vector(F.array(*(feature.standardized() for feature in profile.features))).alias("features"),
-        F.col(LABEL).alias("label"),
-        (F.col("claim_count") * profile.class_weight()).alias("weight"),
-    )
-    # MLlib averages the loss over the weights, which add up to the number of claims.
-    fitted = LogisticRegression(
-        weightCol="weight",
-        regParam=penalty / (profile.legit + profile.frauds),
-        standardization=False,
-        tol=1e-12,
-        maxIter=max_iterations,
-    ).fit(examples)
-    return FraudModel(profile.features, tuple(map(float, fitted.coefficients)), fitted.intercept)
-
-
-def _weighted_moments(name: str) -> str:
-    value = f"double(coalesce(`{name}`, 0))"
-    return (
-        f"struct(min({value}) AS low, max({value}) AS high,"
-        f" sum({value} * claim_count) / sum(claim_count) AS mean,"
-        f" sum({value} * {value} * claim_count) / sum(claim_count) AS mean_square)"
-    )
+    return fit_classifiers(tally, [F.lit(True)], features, penalty)[0]
+
+
+def fit_classifiers(
+    tally: DataFrame, training_sets: Sequence[Column], features: Sequence[str] = INDICATORS, penalty: float = PENALTY
+) -> list[FraudModel]:
+    """Fit a model on the rows that meet each condition. All of them share every pass over the tally."""
+    members = tally.select("*", F.posexplode(F.array(*training_sets)).alias(MODEL, "is_member")).where("is_member")
+    rows = sorted(members.groupBy(MODEL).agg(*TrainingProfile.aggregates(features)).collect())
+    profiles = [TrainingProfile.from_row(row, features) for row in rows if row.legit and row.frauds]
+    if len(profiles) < len(training_sets):
+        raise OneLabelError("Cannot train the classifier: the training claims must include both labels, 0 and 1")
+
+    scaled = _standardized_per_model([profile.features for profile in profiles])
+    class_weight = _class_weight(per_model(p.legit for p in profiles), per_model(p.frauds for p in profiles))
+    examples = members.withColumns(scaled | {"label": F.col(LABEL), "weight": F.col("claim_count") * class_weight})
+    fitted = fit_logistic(examples, list(scaled), len(profiles), penalty).tolist()
+    return [
+        FraudModel(profile.features, tuple(coefficients), intercept)
+        for profile, (*coefficients, intercept) in zip(profiles, fitted, strict=True)
+    ]
+
+
+def probability_per_model(models: Sequence[FraudModel]) -> Column:
+    """The probability of fraud under the one of ``models`` that a row's ``model`` points to."""
+    scaled = _standardized_per_model([model.features for model in models]).values()
+    coefficients = zip(*(model.coefficients for model in models), strict=True)
+    terms = (value * per_model(each) for value, each in zip(scaled, coefficients, strict=True))
+    return _logistic(sum(terms, per_model(model.intercept for model in models)))
+
+
+def _standardized_per_model(features: Sequence[Sequence[Feature]]) -> dict[str, Column]:
+    """The features as ``x0``, ``x1`` and so on, each scaled as the row's ``model`` scales it."""
+    return {
+        f"x{index}": (_filled(each[0].name) - per_model(f.mean for f in each)) / per_model(f.scale for f in each)
+        for index, each in enumerate(zip(*features, strict=True))
+    }
+
+
+def _logistic(margin: Column) -> Column:
+    return 1 / (1 + F.exp(-margin))
+
+
+def _filled(feature: str) -> Column:
+    """A missing feature counts as 0 before scaling."""
+    return F.coalesce(feature, F.lit(0.0))
+
+
+def _class_weight(legit: Column, frauds: Column) -> Column:
+    """The weight that gives both classes the same total, and all claims an average of 1."""
+    return F.try_divide((legit + frauds) / 2, F.when(F.col(LABEL) == 1, frauds).otherwise(legit))
+
+
+def _weighted_moments(feature: str) -> Column:
+    value, count = _filled(feature), F.col("claim_count")
+    return F.struct(
+        F.min(value).alias("low"),
+        F.max(value).alias("high"),
+        (F.sum(value * count) / F.sum(count)).alias("mean"),
+        (F.sum(value * value * count) / F.sum(count)).alias("mean_square"),
+    ).alias(feature)

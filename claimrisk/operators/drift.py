@@ -1,22 +1,12 @@
-"""Watching new claims for movement away from the audited history, by accident or by design."""
-
-from statistics import NormalDist
+"""Watching the scores of new claims for movement away from the audited history."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.lookup import Lookup
-from claimrisk.distributed.scratch import materialize
-from claimrisk.functions.numbers import as_flag, total
-from claimrisk.operators.indicators import HIGH_AMOUNT_MULTIPLE, above_category_mean, category_lookup
-from claimrisk.operators.repeats import NEAR_REPEAT_DAYS, REPEAT_DAYS, SERIES, SERIES_ORDER, with_previous_claim
-
 BANDS = 10
-NEAR_LIMIT_MULTIPLE = 2.0
 
 _BAND_SMOOTHING = 0.5
-# Every provider's history is padded with this many claims that behave like its peers'.
-_PRIOR_CLAIMS = 200
+_SIDES = ("old", "new")
 
 
 def score_drift(old_tally: DataFrame, new_tally: DataFrame) -> DataFrame:
@@ -25,73 +15,27 @@ def score_drift(old_tally: DataFrame, new_tally: DataFrame) -> DataFrame:
     Scores fall into ten bands of equal width. Half a claim is added to each, so that an empty
     band leaves the index finite.
     """
-    columns = ("provider_category", "risk_score", "high_risk", "claim_count")
-    old_side = old_tally.selectExpr(*columns, "claim_count AS old", "0 AS new")
-    sides = old_side.union(new_tally.selectExpr(*columns, "0", "claim_count")).dropna()
-    bands = sides.groupBy("provider_category", F.expr(f"least(floor(risk_score / {100 / BANDS}), {BANDS - 1})")).agg(
-        *(F.sum(side).alias(side) for side in ("old", "new")),
-        *(F.expr(f"sum({side} * high_risk) AS {side}_flagged") for side in ("old", "new")),
-    )
+    bands = _band_counts(old_tally, "old").join(_band_counts(new_tally, "new"), ["provider_category", "band"], "full")
     category = Window.partitionBy("provider_category")
-    counted = bands.withColumns({f"{side}_count": F.sum(side).over(category) for side in ("old", "new")})
+    counted = bands.fillna(0).withColumns({f"{side}_count": F.sum(side).over(category) for side in _SIDES})
     empty_bands = (BANDS - F.count("*")) * _instability(F.lit(0), F.lit(0))
     return (
         counted.where("old_count > 0 AND new_count > 0")
         .groupBy("provider_category", "old_count", "new_count")
         .agg(
-            *(F.expr(f"sum({side}_flagged) / {side}_count AS {side}_flag_rate") for side in ("old", "new")),
+            *(F.expr(f"sum({side}_flagged) / {side}_count AS {side}_flag_rate") for side in _SIDES),
             (F.sum(_instability(F.col("old"), F.col("new"))) + empty_bands).alias("stability_index"),
         )
     )
 
 
-def evasion_tactics() -> dict[str, Column]:
-    """Ways of getting what a rule forbids without setting it off, as conditions on a linked claim."""
-    under_limit = ~above_category_mean(HIGH_AMOUNT_MULTIPLE)
-    same_visit = F.expr("days_since = 0 AND provider_id = previous_provider_id")
-    limit = F.col("cat_mean") * HIGH_AMOUNT_MULTIPLE
-    amount, earlier_amount = F.col("claim_amount"), F.col("previous_claim_amount")
-    return {
-        "amount_just_under_limit": above_category_mean(NEAR_LIMIT_MULTIPLE) & under_limit,
-        "amount_split_over_claims": same_visit & under_limit & (earlier_amount <= limit) & (amount + earlier_amount > limit),
-        "repeat_just_outside_window": F.col("days_since").between(REPEAT_DAYS + 1, NEAR_REPEAT_DAYS),
-        "rebilled_under_new_id": same_visit & (amount == earlier_amount),
-    }
-
-
-def rule_evasion(history: DataFrame, recent: DataFrame, false_alarm_rate: float = 0.05) -> DataFrame:
-    """Per provider with recent claims and per tactic: has its use grown by more than chance allows?
-
-    A provider is compared with its own history, scaled by the change among all other providers, so
-    a general rise in prices accuses no one. One without history is compared with its peers.
-    ``suspected`` is set so that the whole run raises a false alarm with about the given chance,
-    however many providers there are.
-    """
-    counts = materialize(_tactic_counts(history, recent))
-    count_names = ("old_claims", "old_hits", "new_claims", "new_hits")
-    market = Lookup.of(counts.groupBy("tactic").agg(*(F.sum(n).alias(f"all_{n}") for n in count_names)), "tactic")
-    active = counts.where("new_claims > 0")
-    critical = -NormalDist().inv_cdf(false_alarm_rate / max(active.count(), 1))
-
-    old_peer_rate, new_peer_rate = (
-        F.expr(f"(all_{side}_hits - {side}_hits + 0.5D) / (all_{side}_claims - {side}_claims + 1)")
-        for side in ("old", "new")
-    )
-    judged = market.attach(active).withColumns(
-        {
-            "padded_hits": F.col("old_hits") + old_peer_rate * _PRIOR_CLAIMS,
-            "old_exposure": F.col("old_claims") + _PRIOR_CLAIMS,
-            "new_exposure": F.col("new_claims") * new_peer_rate / old_peer_rate,
-        }
+def _band_counts(tally: DataFrame, side: str) -> DataFrame:
+    """Scored and flagged claims per category and band. Unscored claims count for nothing."""
+    band = F.least(F.floor(F.col("risk_score") / (100 / BANDS)), F.lit(BANDS - 1))
+    return tally.groupBy("provider_category", band.alias("band")).agg(
+        F.expr(f"sum(if(risk_score IS NULL, 0, claim_count)) AS {side}"),
+        F.expr(f"sum(claim_count * high_risk) AS {side}_flagged"),
     )
-    shifts = judged.select(
-        "provider_id",
-        "tactic",
-        *count_names,
-        F.expr("padded_hits / old_exposure * new_exposure").alias("expected_hits"),
-        _rate_shift_zscore().alias("shift_zscore"),
-    )
-    return shifts.withColumn("suspected", as_flag(F.col("shift_zscore") > critical))
 
 
 def _instability(old: Column, new: Column) -> Column:
@@ -99,38 +43,3 @@ def _instability(old: Column, new: Column) -> Column:
     old_share = (old + _BAND_SMOOTHING) / (F.col("old_count") + padding)
     new_share = (new + _BAND_SMOOTHING) / (F.col("new_count") + padding)
     return (new_share - old_share) * F.log(new_share / old_share)
-
-
-def _tactic_counts(history: DataFrame, recent: DataFrame) -> DataFrame:
-    """Both periods are linked as one series, and judged by the limits that the history set."""
-    columns = (*SERIES, *SERIES_ORDER, "provider_id", "provider_category", "claim_amount")
-    claims = history.selectExpr(*columns, "false AS is_new").union(recent.selectExpr(*columns, "true"))
-    linked = category_lookup(history).attach(with_previous_claim(claims, also=["provider_id", "claim_amount"]))
-    is_new = F.col("is_new")
-
-    def per_period(condition: Column, noun: str) -> list[Column]:
-        return [F.count_if(condition & ~is_new).alias(f"old_{noun}"), F.count_if(condition & is_new).alias(f"new_{noun}")]
-
-    tactics = evasion_tactics()
-    return (
-        linked.where(F.col("provider_id").isNotNull())
-        .groupBy("provider_id")
-        .agg(
-            *per_period(F.lit(True), "claims"),
-            *(F.struct(*per_period(used, "hits")).alias(tactic) for tactic, used in tactics.items()),
-        )
-        .unpivot(["provider_id", "old_claims", "new_claims"], list(tactics), "tactic", "hits")
-        .select("provider_id", "tactic", "old_claims", "new_claims", "hits.*")
-    )
-
-
-def _rate_shift_zscore() -> Column:
-    """The signed root of the likelihood-ratio statistic for two Poisson rates being equal."""
-    pooled_rate = F.expr("(padded_hits + new_hits) / (old_exposure + new_exposure)")
-
-    def surprise(hits: str, exposure: str) -> Column:
-        observed = F.col(hits)
-        return F.when(observed > 0, observed * F.log(observed / (pooled_rate * F.col(exposure)))).otherwise(0.0)
-
-    deviance = (surprise("padded_hits", "old_exposure") + surprise("new_hits", "new_exposure")) * 2
-    return F.signum(F.col("new_hits") - pooled_rate * F.col("new_exposure")) * F.sqrt(F.greatest(deviance, F.lit(0.0)))

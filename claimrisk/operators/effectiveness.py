@@ -5,7 +5,6 @@ Most of these take a score tally by label, as ``tally_scores(claims, LABEL)`` re
 
 from functools import partial
 
-from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,53 +15,52 @@ from claimrisk.functions.numbers import number, safe_ratio, total
 from claimrisk.operators.indicators import PeerStatistics
 from claimrisk.operators.metrics import confusion_counts
 from claimrisk.operators.repeats import SERIES, SERIES_ORDER, with_previous_claim
-from claimrisk.operators.scoring import (
-    DEFAULT_RULES,
-    POINTS,
-    ScoreScale,
-    ScoringRules,
-    risk_thresholds,
-    with_raw_score,
-)
+from claimrisk.operators.scoring import DEFAULT_RULES, POINTS, ScoreScale, ScoringRules, risk_thresholds, with_raw_score
 from claimrisk.schemas import LABEL
 from claimrisk.sources.tables import literal_table
 
+REVIEW_BUDGETS = range(1, 101)
+
 
 def rule_metrics(tally: DataFrame) -> DataFrame:
     """One row: how much of the fraud the flag catches, and how often it is right."""
-    counts = confusion_counts(tally, "high_risk").selectExpr(
-        "tn + fp + fn + tp AS total_claims", "fn + tp AS total_fraud", "fp + tp AS total_flagged", "tp AS fraud_in_flag"
-    )
-    claims, fraud, flagged, caught = map(F.col, counts.columns)
-    return counts.select(
-        claims,
-        fraud,
+    claims, fraud, flagged, caught = map(F.expr, ("tn + fp + fn + tp", "fn + tp", "fp + tp", "tp"))
+    return confusion_counts(tally, "high_risk").select(
+        claims.alias("total_claims"),
+        fraud.alias("total_fraud"),
         safe_ratio(fraud * 100, claims).alias("fraud_pct"),
-        flagged,
-        caught,
+        flagged.alias("total_flagged"),
+        caught.alias("fraud_in_flag"),
         safe_ratio(caught, fraud).alias("rule_recall"),
         safe_ratio(caught, flagged).alias("rule_precision"),
     )
 
 
+def frauds_per_score(tally: DataFrame) -> DataFrame:
+    """A row per ``risk_score``, with its ``claim_count`` and ``fraud_count``."""
+    return tally.groupBy("risk_score").agg(
+        F.sum("claim_count").alias("claim_count"), total(_fraud_count()).alias("fraud_count")
+    )
+
+
 def capacity_curve(tally: DataFrame) -> DataFrame:
     """For review budgets of 1% to 100% of the scored claims: the threshold, and the fraud it catches."""
-    budgets = range(1, 101)
-    thresholds = risk_thresholds(tally, [(100 - budget) / 100 for budget in budgets])
-    scores = _per_score(tally)
-    budgets_missed = F.array_size(F.filter(F.array(*map(number, thresholds)), lambda t: t > F.col("risk_score")))
+    thresholds = risk_thresholds(tally, [(100 - budget) / 100 for budget in REVIEW_BUDGETS])
+    score = F.col("risk_score")
+    budgets_missed = F.array_size(F.filter(F.array(*map(number, thresholds)), lambda threshold: threshold > score))
     # Scores are pooled by the smallest budget that flags them; each pool then counts for all larger ones.
     flagged = (
-        scores.where(F.col("risk_score").isNotNull())
+        frauds_per_score(tally.where(score.isNotNull()))
         .groupBy((budgets_missed + 1).alias("smallest_budget"))
         .agg(F.sum("claim_count").alias("claims"), F.sum("fraud_count").alias("frauds"))
-        .withColumn("review_pct", F.explode(F.sequence("smallest_budget", F.lit(budgets[-1]))))
+        .withColumn("review_pct", F.explode(F.sequence("smallest_budget", F.lit(REVIEW_BUDGETS[-1]))))
         .groupBy("review_pct")
         .agg(F.sum("claims").alias("flagged_claims"), F.sum("frauds").alias("fraud_caught"))
     )
-    rows = list(zip(budgets, thresholds, strict=True))
-    curve = literal_table(tally.sparkSession, rows, "review_pct int, threshold double").join(flagged, "review_pct", "left")
-    return _with_recall_and_precision(curve.fillna(0, ["flagged_claims", "fraud_caught"]), tally)
+    rows = list(zip(REVIEW_BUDGETS, thresholds, strict=True))
+    budgets = literal_table(tally.sparkSession, rows, "review_pct int, threshold double")
+    curve = budgets.join(flagged, "review_pct", "left").fillna(0, ["flagged_claims", "fraud_caught"])
+    return _with_recall_and_precision(curve, tally)
 
 
 def signal_ablation(claims: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -73,18 +71,20 @@ def signal_ablation(claims: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> D
     """
     raw = with_raw_score(claims, PeerStatistics.of(claims), rules)
     tally = materialize(raw.groupBy("raw_score", *POINTS.values(), LABEL).agg(F.count("*").alias("claim_count")))
-    raw_scores = {dropped: _raw_score_without(dropped) for dropped in ("none", *POINTS)}
-    fits = (partial(ScoreScale.of, tally.withColumn("raw_score", r), rules.review_quantile) for r in raw_scores.values())
-    scales = concurrently(claims.sparkSession, *fits)
-    flags = {
-        dropped: scale.high_risk(scale.risk_score(raw_score))
-        for (dropped, raw_score), scale in zip(raw_scores.items(), scales, strict=True)
-    }
+
+    def flag_without(dropped: str) -> Column:
+        raw_score = _raw_score_without(dropped)
+        scale = ScoreScale.of(tally.withColumn("raw_score", raw_score), rules.review_quantile)
+        return scale.high_risk(scale.risk_score(raw_score)).alias(dropped)
+
+    variants = ["none", *POINTS]
+    flags = concurrently(claims.sparkSession, *(partial(flag_without, dropped) for dropped in variants))
+    every_variant = literal_table(claims.sparkSession, [(name,) for name in variants], "dropped_signal string")
     claim_count, flagged = F.col("claim_count"), F.col("high_risk") == 1
     compared = (
-        tally.withColumns(flags | {"usual_flag": flags["none"]})
-        .unpivot(["claim_count", LABEL, "usual_flag"], list(flags), "dropped_signal", "high_risk")
-        .unionByName(_empty_variants(tally, list(flags)), allowMissingColumns=True)
+        tally.select("claim_count", LABEL, *flags)
+        .unpivot(["claim_count", LABEL, F.col("none").alias("usual_flag")], variants, "dropped_signal", "high_risk")
+        .unionByName(every_variant, allowMissingColumns=True)
         .groupBy("dropped_signal")
         .agg(
             total(claim_count, where=flagged).alias("flagged_claims"),
@@ -114,38 +114,16 @@ def missed_fraud(scored: DataFrame) -> DataFrame:
     )
 
 
-def calibrate(tally: DataFrame) -> DataFrame:
-    """Per risk score, the ``fraud_probability`` of the best-fitting mapping that never falls as scores rise."""
-    audited = tally.dropna(subset=["risk_score", LABEL])
-    scores = materialize(_per_score(audited).withColumn("rate", F.col("fraud_count") / F.col("claim_count")))
-    if scores.isEmpty():
-        return scores.withColumnRenamed("rate", "fraud_probability")
-    isotonic = IsotonicRegression(
-        featuresCol="risk_score", labelCol="rate", weightCol="claim_count", predictionCol="fraud_probability"
-    )
-    return isotonic.fit(scores).transform(scores).drop("rate")
-
-
 def _fraud_count() -> Column:
     return F.col("claim_count") * F.col(LABEL)
 
 
-def _per_score(tally: DataFrame) -> DataFrame:
-    return tally.groupBy("risk_score").agg(
-        F.sum("claim_count").alias("claim_count"), total(_fraud_count()).alias("fraud_count")
-    )
-
-
 def _raw_score_without(dropped: str) -> Column:
     """A claim that the full score cannot judge stays unscored, so all variants rank the same claims."""
     kept = " + ".join(points for indicator, points in POINTS.items() if indicator != dropped)
     return F.expr(f"if(raw_score IS NULL, NULL, {kept})")
 
 
-def _empty_variants(tally: DataFrame, names: list[str]) -> DataFrame:
-    return literal_table(tally.sparkSession, [(name,) for name in names], "dropped_signal string")
-
-
 def _with_recall_and_precision(flagged: DataFrame, tally: DataFrame) -> DataFrame:
     all_frauds = tally.agg(F.sum(_fraud_count())).scalar()
     caught = F.col("fraud_caught")

@@ -5,8 +5,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.lottery import Lottery
-from claimrisk.distributed.scratch import materialize
+from claimrisk.distributed.concurrency import concurrently
+from claimrisk.distributed.sampling import RandomOrder
+from claimrisk.distributed.scratch import stash
 from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.functions.numbers import as_flag, safe_ratio, total
 from claimrisk.operators.indicators import UPCODING_MULTIPLE, above_category_mean, category_lookup, duplicate_flag
@@ -19,8 +20,10 @@ FRAUD_RATE = 0.08
 
 def with_label_rules(claims: DataFrame) -> DataFrame:
     """Add a flag per rule: submitted again, above three times the category mean, or a quick repeat."""
-    judged = category_lookup(claims).attach(with_previous_claim(claims))
-    return judged.select(
+    categories, linked = concurrently(
+        claims.sparkSession, lambda: category_lookup(claims), lambda: with_previous_claim(claims)
+    )
+    return categories.attach(linked).select(
         *claims.columns,
         duplicate_flag().alias("duplicate_rule"),
         as_flag(above_category_mean(UPCODING_MULTIPLE)).alias("upcoding_rule"),
@@ -33,19 +36,21 @@ def top_up_labels(claims: DataFrame, rate: float = FRAUD_RATE, seed: int = DEFAU
 
     The added claims stand for fraud that no rule can see. No label is ever taken away.
     """
-    lottery = Lottery(claims, "claim_id", "rule_label", "label top-up", seed)
-    clean, caught = lottery.sizes(0, 1)
+    if not 0 <= rate <= 1:
+        raise ValueError(f"rate must lie between 0 and 1, not {rate}")
+    shuffled = RandomOrder(claims, "claim_id", "rule_label", "label top-up", seed)
+    clean, caught = shuffled.sizes(0, 1)
     shortfall = int((clean + caught) * Fraction(str(rate))) - caught
     if shortfall <= 0:
         return claims.withColumn(LABEL, F.col("rule_label"))
-    dealt = lottery.deal(lambda rule_label, size: [F.when(rule_label == 1, size).otherwise(shortfall)])
-    return dealt.attach(claims).select(*claims.columns, as_flag(F.col("hand") == 0).alias(LABEL))
+    division = shuffled.divide(lambda rule_label, size: [F.when(rule_label == 1, size).otherwise(shortfall)])
+    return division.attach(claims).select(*claims.columns, as_flag(F.col("part") == 0).alias(LABEL))
 
 
 def label_claims(claims: DataFrame, rate: float = FRAUD_RATE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The nine claim columns, the label, and ``rule_label``: whether any rule applies."""
     ruled = with_label_rules(claims).select(*UNLABELLED_CLAIMS.names, F.greatest(*RULES).alias("rule_label"))
-    return top_up_labels(materialize(ruled), rate, seed).select(*UNLABELLED_CLAIMS.names, LABEL, "rule_label")
+    return top_up_labels(stash(ruled), rate, seed).select(*UNLABELLED_CLAIMS.names, LABEL, "rule_label")
 
 
 def label_summary(claims: DataFrame) -> DataFrame:

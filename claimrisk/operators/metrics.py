@@ -1,7 +1,8 @@
 """Measuring a flag or a score against the audit's verdict. Fraud is the positive class.
 
 The input is a tally: each row has the label and stands for ``claim_count`` claims. Claim-level
-rows become one with ``as_tally``.
+rows become one with ``as_tally``. Scores are first reduced to a ladder, with a rung per distinct
+score, from which every ranking metric follows exactly and without comparing pairs of claims.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimrisk.distributed.scratch import stash
 from claimrisk.distributed.windows import over_slices, previous, running_sum
 from claimrisk.functions.numbers import safe_ratio, total
 from claimrisk.schemas import LABEL
 from claimrisk.sources.tables import literal_table
 
 _ROC_SCHEMA = "threshold double, false_positives long, true_positives long, fpr double, tpr double, roc_auc double"
+_REPORT_COLUMNS = ("label", "precision", "recall", "f1_score", "support")
 
 
 def as_tally(claims: DataFrame) -> DataFrame:
@@ -22,9 +25,14 @@ def as_tally(claims: DataFrame) -> DataFrame:
     return claims.withColumn("claim_count", F.lit(1))
 
 
+def claims_by_label() -> tuple[Column, Column]:
+    """How many legitimate claims and how many frauds a row of a tally stands for."""
+    return F.expr(f"claim_count * (1 - {LABEL})"), F.expr(f"claim_count * {LABEL}")
+
+
 def confusion_counts(tally: DataFrame, prediction: str) -> DataFrame:
     """One row with ``tn``, ``fp``, ``fn`` and ``tp`` for the 0/1 column ``prediction``."""
-    return tally.agg(*_confusion_cells(F.col(prediction) == 1, *_claims_by_label()))
+    return tally.agg(*_confusion_cells(F.col(prediction) == 1, *claims_by_label()))
 
 
 def confusion_matrix(counts: DataFrame) -> DataFrame:
@@ -43,29 +51,33 @@ def with_fraud_metrics(counts: DataFrame) -> DataFrame:
 def classification_report(counts: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, then the accuracy and the two averages."""
     legit, fraud = _class_metrics("tn", "fn", "fp"), _class_metrics("tp", "fp", "fn")
-    legit_support, fraud_support, support = F.expr("tn + fp"), F.expr("fn + tp"), F.expr("tn + fp + fn + tp")
+    legit_support, fraud_support = F.expr("double(tn + fp)"), F.expr("double(fn + tp)")
+    support = legit_support + fraud_support
     by_metric = list(zip(legit, fraud, strict=True))
-    rows = {
-        "Legit": [*legit, legit_support],
-        "Fraud": [*fraud, fraud_support],
-        "accuracy": [safe_ratio(F.expr("tn + tp"), support)] * 4,
-        "macro avg": [*((a + b) / 2 for a, b in by_metric), support],
-        "weighted avg": [*(safe_ratio(a * legit_support + b * fraud_support, support) for a, b in by_metric), support],
-    }
-    cells = [cell for label, (*ratios, size) in rows.items() for cell in (F.lit(label), *ratios, size.cast("double"))]
-    return counts.select(F.stack(F.lit(len(rows)), *cells).alias("label", "precision", "recall", "f1_score", "support"))
+    rows = [
+        (F.lit("Legit"), *legit, legit_support),
+        (F.lit("Fraud"), *fraud, fraud_support),
+        (F.lit("accuracy"), *[safe_ratio(F.expr("tn + tp"), support)] * 4),
+        (F.lit("macro avg"), *((a + b) / 2 for a, b in by_metric), support),
+        (
+            F.lit("weighted avg"),
+            *(safe_ratio(a * legit_support + b * fraud_support, support) for a, b in by_metric),
+            support,
+        ),
+    ]
+    return counts.select(F.stack(F.lit(len(rows)), *(cell for row in rows for cell in row)).alias(*_REPORT_COLUMNS))
 
 
 def score_ladder(tally: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and distinct ``score``: its ``legit`` and ``frauds``, and those up to and including it.
 
-    ``below`` holds the two counts of the next lower score. Rows without a score are left out.
+    ``below`` holds the two counts of the next lower score. Rows without a score or a label are left out.
     """
-    legit, frauds = _claims_by_label()
+    legit, frauds = claims_by_label()
     rungs = (
-        tally.where(F.col(score).isNotNull())
+        tally.dropna(subset=[score, LABEL])
         .groupBy(*by, F.col(score).alias("score"))
-        .agg(total(legit).alias("legit"), total(frauds).alias("frauds"))
+        .agg(F.sum(legit).alias("legit"), F.sum(frauds).alias("frauds"))
     )
     return over_slices(
         rungs,
@@ -86,12 +98,14 @@ def roc_auc(ladder: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_curve(ladder: DataFrame) -> DataFrame:
     """The exact ROC points, from the origin on, leaving out those midway between two equal steps."""
+    ladder = stash(ladder)
     frauds, legit, area = roc_auc(ladder).first()
     if area is None:
         return literal_table(ladder.sparkSession, [], _ROC_SCHEMA)
     is_highest = F.expr("legit_so_far + frauds_so_far") == legit + frauds
     changes_step = ~F.col("below").eqNullSafe(F.struct("legit", "frauds"))
-    false_positives, true_positives = F.expr("legit - legit_so_far") + legit, F.expr("frauds - frauds_so_far") + frauds
+    false_positives = F.expr("legit - legit_so_far") + legit
+    true_positives = F.expr("frauds - frauds_so_far") + frauds
     points = ladder.where(is_highest | changes_step).select(
         "score", false_positives, true_positives, false_positives / legit, true_positives / frauds, F.lit(area)
     )
@@ -105,14 +119,16 @@ def probability_metrics(ladder: DataFrame, cutoff: float, by: Sequence[str] = ()
         total(legit + frauds).alias("n_test"),
         total(frauds).alias("n_fraud_test"),
         *_confusion_cells(F.col("score") > cutoff, legit, frauds),
-        F.expr("try_divide(sum(score * (legit + frauds)), sum(legit + frauds))").alias("mean_probability"),
+        mean_over_claims(F.col("score")).alias("mean_probability"),
         _area(),
     )
     return with_fraud_metrics(measured)
 
 
-def _claims_by_label() -> tuple[Column, Column]:
-    return F.expr(f"claim_count * (1 - {LABEL})"), F.expr(f"claim_count * {LABEL}")
+def mean_over_claims(value: Column) -> Column:
+    """Aggregate over a ladder: the mean of ``value``, each rung counting for all its claims."""
+    claims = F.expr("legit + frauds")
+    return F.try_divide(F.sum(value * claims), F.sum(claims))
 
 
 def _confusion_cells(predicts_fraud: Column, legit: Column, frauds: Column) -> list[Column]:

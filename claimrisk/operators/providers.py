@@ -17,7 +17,7 @@ from claimrisk.operators.indicators import (
     above_category_mean,
     duplicate_flag,
 )
-from claimrisk.operators.repeats import SERIES, SERIES_ORDER, link_claims, with_previous_claim
+from claimrisk.operators.repeats import SERIES, SERIES_ORDER, with_previous_claim
 
 _TOLERANCE = 1e-9
 
@@ -141,7 +141,7 @@ def monthly_spikes(claims: DataFrame, min_claims: int = 10, min_zscore: float =
 
 def repeat_links(claims: DataFrame, min_patients: int = 2) -> DataFrame:
     """Pairs of providers between which at least ``min_patients`` patients made a quick repeat claim."""
-    linked = link_claims(claims.select(*SERIES, *SERIES_ORDER, "provider_id"), also=["provider_id"])
+    linked = with_previous_claim(claims.select(*SERIES, *SERIES_ORDER, "provider_id"), also=["provider_id"])
     ends = ("provider_id", "previous_provider_id")
     return (
         linked.where("repeat_flag = 1 AND provider_id != previous_provider_id")

@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.lookup import Lookup
+from claimrisk.distributed.scratch import stash
 from claimrisk.functions.numbers import safe_ratio, total
 from claimrisk.schemas import CLAIMS
 
 
 def with_provider_category(claims: DataFrame, providers: DataFrame) -> DataFrame:
-    """Give claims without a category the one that the register lists; null for unlisted providers."""
-    return Lookup.of_stored(providers, "provider_id").attach(claims)
+    """Give claims without a category the one that the register lists; null for unlisted providers.
+
+    A register too large to broadcast costs a shuffle, which is stored so that later passes don't repeat it.
+    """
+    register = Lookup.of_stored(providers, "provider_id")
+    categorised = register.attach(claims)
+    return categorised if register.is_small or claims.isStreaming else stash(categorised)
 
 
 def category_mismatches(claims: DataFrame, providers: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Claims that follow one another too quickly: the same patient and drug, at any provider."""
+"""Claims that follow one another too quickly.
+
+A series is one patient's claims for one drug, at any provider, in order of date and then id.
+Placeholder patient ids make some series enormous, so hot series never go through a plain window.
+"""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.skew import CrowdedKeys
-from claimrisk.distributed.windows import over_groups, previous, running_max
+from claimrisk.distributed.lookup import Lookup
+from claimrisk.distributed.skew import HotKeys
+from claimrisk.distributed.windows import over_groups, previous
 from claimrisk.functions.hundredths import exact_sum, hundredths
 from claimrisk.functions.numbers import as_flag
 
@@ -20,38 +23,41 @@ SERIES_ORDER = ("claim_date", "claim_id")
 
 def in_a_series() -> Column:
     """Whether a claim has the patient, drug and date that place it among others."""
-    return reduce(and_, (F.col(name).isNotNull() for name in (*SERIES, "claim_date")))
+    return F.expr("patient_id IS NOT NULL AND drug_code IS NOT NULL AND claim_date IS NOT NULL")
 
 
-def link_claims(claims: DataFrame, also: Sequence[str] = (), days: int = REPEAT_DAYS) -> DataFrame:
-    """The claims that are in a series, each with the claim just before it.
+def with_previous_claim(claims: DataFrame, also: Sequence[str] = (), days: int = REPEAT_DAYS) -> DataFrame:
+    """Give every claim the one just before it in its series, if there is one.
 
     Adds ``previous_claim_id``, ``previous_claim_date``, a ``previous_`` column for each name in
     ``also``, ``days_since``, and ``repeat_flag`` for a gap of at most ``days``.
     """
-    placed = claims.where(in_a_series())
-    return _link(placed, CrowdedKeys.find(placed, SERIES), also, days)
-
-
-def with_previous_claim(claims: DataFrame, also: Sequence[str] = (), days: int = REPEAT_DAYS) -> DataFrame:
-    """Like ``link_claims``, but keeps every claim. Those outside any series bypass the shuffle."""
-    unplaced = claims.where(~in_a_series()).withColumn("repeat_flag", F.lit(0))
-    return link_claims(claims, also, days).unionByName(unplaced, allowMissingColumns=True)
+    # Hashing the id of a claim outside any series keeps such claims from piling up in one task.
+    hashed = claims.withColumn("_hash", _sort_hash(*SERIES, F.when(~in_a_series(), F.col("claim_id"))))
+    carried = ("claim_id", "claim_date", *also)
+    linked = over_groups(hashed, HotKeys.find(hashed, ("_hash", *SERIES)), SERIES_ORDER, _before=previous(*carried))
+    before = F.when(in_a_series() & F.col("_before.claim_date").isNotNull(), F.col("_before"))
+    gap = F.datediff("claim_date", before["claim_date"])
+    return linked.select(
+        *claims.columns,
+        *(before[name].alias(f"previous_{name}") for name in carried),
+        gap.alias("days_since"),
+        as_flag(gap <= days).alias("repeat_flag"),
+    )
 
 
 def repeat_episodes(claims: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     """One row per run of two or more claims in which each follows the last within ``days``."""
+
+    def from_claims(rows: DataFrame) -> DataFrame:
+        return _episode_totals(_with_first_date(rows, days))
+
+    def from_distinct_days(rows: DataFrame) -> DataFrame:
+        calendar = _with_first_date(rows.select(*SERIES, "claim_date").distinct(), days)
+        return _episode_totals(Lookup.of(calendar, *SERIES, "claim_date").attach(rows))
+
     placed = claims.where(in_a_series()).select(*SERIES, *SERIES_ORDER, "provider_id", "claim_amount")
-    series = CrowdedKeys.find(placed, SERIES)
-    opening_date = F.when(F.col("repeat_flag") == 0, F.col("claim_date"))
-    dated = over_groups(_link(placed, series, (), days), series, SERIES_ORDER, first_date=running_max(opening_date))
-    episodes = dated.groupBy(*SERIES, "first_date").agg(
-        F.max("claim_date").alias("last_date"),
-        F.count("*").alias("claim_count"),
-        F.count_distinct("provider_id").alias("provider_count"),
-        exact_sum(F.col("claim_amount")).alias("total_amount"),
-    )
-    return episodes.where(F.col("claim_count") > 1)
+    return HotKeys.find(placed, SERIES).route(placed, ordinary=from_claims, hot=from_distinct_days)
 
 
 def double_billed_claims(claims: DataFrame) -> DataFrame:
@@ -59,19 +65,48 @@ def double_billed_claims(claims: DataFrame) -> DataFrame:
     service = ["provider_id", *SERIES, "claim_date", "claim_amount"]
     billed = (
         claims.dropna(subset=service)
-        .groupBy(*service)
+        .groupBy(_sort_hash(*SERIES, "claim_date").alias("_hash"), *service)
         .agg(F.min("claim_id").alias("first_claim_id"), F.count("*").alias("claim_count"))
     )
     excess = hundredths(F.col("claim_amount")) * (F.col("claim_count") - 1) / 100
-    return billed.where(F.col("claim_count") > 1).withColumn("excess_amount", excess)
+    return billed.where(F.col("claim_count") > 1).drop("_hash").withColumn("excess_amount", excess)
 
 
-def _link(placed: DataFrame, series: CrowdedKeys, also: Sequence[str], days: int) -> DataFrame:
-    carried = ("claim_id", "claim_date", *also)
-    gap = F.datediff("claim_date", "_previous.claim_date")
-    return over_groups(placed, series, SERIES_ORDER, _previous=previous(*carried)).select(
-        *placed.columns,
-        *(F.col(f"_previous.{name}").alias(f"previous_{name}") for name in carried),
-        gap.alias("days_since"),
-        as_flag(gap <= days).alias("repeat_flag"),
+def provider_shopping(claims: DataFrame, min_providers: int = 3) -> DataFrame:
+    """Patients who got the same drug from at least ``min_providers`` providers in one calendar quarter.
+
+    Spreading claims over providers and weeks keeps them clear of the repeat rule and of any one provider's notice.
+    """
+    quarters = (
+        claims.where(in_a_series())
+        .groupBy(*SERIES, F.trunc("claim_date", "quarter").alias("quarter_start"))
+        .agg(
+            F.count_distinct("provider_id").alias("provider_count"),
+            F.count("*").alias("claim_count"),
+            exact_sum(F.col("claim_amount")).alias("total_amount"),
+        )
+    )
+    return quarters.where(F.col("provider_count") >= min_providers)
+
+
+def _sort_hash(*keys: Column | str) -> Column:
+    """A leading sort key. Ids all start alike, so sorting by them alone compares whole rows throughout."""
+    return F.hash(*keys)
+
+
+def _with_first_date(rows: DataFrame, days: int) -> DataFrame:
+    """Add the day on which each row's episode opened: the latest one that followed a longer gap."""
+    by_date = Window.partitionBy(*SERIES).orderBy("claim_date")
+    continues = F.datediff("claim_date", F.lag("claim_date").over(by_date)) <= days
+    openings = rows.withColumn("first_date", F.when(continues, None).otherwise(F.col("claim_date")))
+    return openings.withColumn("first_date", F.max("first_date").over(by_date))
+
+
+def _episode_totals(dated: DataFrame) -> DataFrame:
+    episodes = dated.groupBy(*SERIES, "first_date").agg(
+        F.max("claim_date").alias("last_date"),
+        F.count("*").alias("claim_count"),
+        F.count_distinct("provider_id").alias("provider_count"),
+        exact_sum(F.col("claim_amount")).alias("total_amount"),
     )
+    return episodes.where(F.col("claim_count") > 1)

@@ -1,15 +1,17 @@
 """Tiered review: a queue of the flagged claims, and a spot check of all the others."""
 
 from fractions import Fraction
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.lottery import Lottery
+from claimrisk.distributed.sampling import RandomOrder
 from claimrisk.distributed.windows import with_position
 from claimrisk.functions.draws import DEFAULT_SEED
-from claimrisk.functions.numbers import as_flag, number, total
+from claimrisk.functions.numbers import as_flag, clip, number, total
 from claimrisk.operators.scoring import POINTS
+from claimrisk.schemas import LABEL
 
 AUDIT_SHARE = 0.01
 
@@ -31,20 +33,50 @@ def deep_review_queue(assessed: DataFrame) -> DataFrame:
     """The flagged claims, numbered from the riskiest down, with the points that explain each score."""
     columns = ("claim_id", "provider_id", "claim_amount", "risk_score", *POINTS.values())
     flagged = assessed.where(F.col("high_risk") == 1).select(*columns)
-    return with_position(flagged, [F.desc("risk_score"), "claim_id"], "queue_position").select(
-        "queue_position", *columns
-    )
+    queue = with_position(flagged, [F.desc("risk_score"), "claim_id"], "queue_position")
+    return queue.select("queue_position", *columns)
 
 
 def audit_sample(scored: DataFrame, share: float = AUDIT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Mark a random ``share``, rounded up, of the unflagged claims of every category, null included."""
+    """The unflagged claims, with a random ``share`` of every category, null included, marked as ``sampled``.
+
+    ``stratum_claims`` counts the category's unflagged claims, and ``stratum_sample`` is the share, rounded up.
+    """
+    if not 0 < share <= 1:
+        raise ValueError(f"share must lie above 0 and at most at 1, not {share}")
     numerator, denominator = Fraction(str(share)).as_integer_ratio()
     quota = F.ceil(F.col("stratum_size") * numerator / denominator)
-    unflagged = scored.where(F.col("high_risk") == 0).select("claim_id", "provider_category")
-    dealt = Lottery(unflagged, "claim_id", "provider_category", "audit sample", seed).deal(lambda *_: [quota])
-    return dealt.attach(unflagged).select(
+    unflagged = scored.where(F.col("high_risk") == 0)
+    division = RandomOrder(unflagged, "claim_id", "provider_category", "audit sample", seed).divide(lambda *_: [quota])
+    return division.attach(unflagged).select(
         *unflagged.columns,
         F.col("stratum_size").alias("stratum_claims"),
         quota.alias("stratum_sample"),
-        as_flag(F.col("hand") == 0).alias("sampled"),
+        as_flag(F.col("part") == 0).alias("sampled"),
+    )
+
+
+def estimate_missed_fraud(sample: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Per category: the frauds among its unflagged claims, estimated from the sampled claims' verdicts alone.
+
+    The bounds are Wilson's, which stay sensible when a spot check finds no fraud at all. They
+    close in on the estimate as the sample approaches the whole category.
+    """
+    findings = (
+        sample.where(F.col("sampled") == 1)
+        .groupBy("provider_category", "stratum_claims", "stratum_sample")
+        .agg(total(F.col(LABEL)).alias("sampled_frauds"))
+    )
+    claims, sampled = F.col("stratum_claims"), F.col("stratum_sample")
+    rate = F.col("sampled_frauds") / sampled
+    unseen_share = (claims - sampled) / F.greatest(claims - 1, F.lit(1))
+    doubt = unseen_share * NormalDist().inv_cdf((1 + confidence) / 2) ** 2 / sampled
+    centre = (rate + doubt / 2) / (1 + doubt)
+    margin = F.sqrt(doubt * (rate * (1 - rate) + doubt / 4)) / (1 + doubt)
+    return findings.withColumns(
+        {
+            "estimated_frauds": claims * rate,
+            "lower_bound": claims * clip(centre - margin, 0, 1),
+            "upper_bound": claims * clip(centre + margin, 0, 1),
+        }
     )

@@ -11,12 +11,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.lottery import Lottery
+from claimrisk.distributed.sampling import RandomOrder
 from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.schemas import LABEL
 
 TEST_SIZE = 0.2
 FOLDS = 5
+IS_TRAINING, IS_TEST = "split = 'train'", "split = 'test'"
 
 Marker = Callable[[DataFrame], DataFrame]
 
@@ -27,22 +28,27 @@ def draw_holdout(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DE
     The holdout is ``test_size`` of the claims, rounded up, and holds the nearest whole number to
     its proportional share of the frauds.
     """
-    lottery = Lottery(claims, "claim_id", LABEL, "holdout", seed)
-    legit, frauds = lottery.sizes(0, 1)
+    if not 0 < test_size < 1:
+        raise ValueError(f"test_size must lie between 0 and 1, not {test_size}")
+    shuffled = RandomOrder(claims, "claim_id", LABEL, "holdout", seed)
+    legit, frauds = shuffled.sizes(0, 1)
     test_claims = math.ceil((legit + frauds) * Fraction(str(test_size)))
     test_frauds = math.floor(Fraction(test_claims * frauds, legit + frauds or 1) + Fraction(1, 2))
-    dealt = lottery.deal(
+    division = shuffled.divide(
         lambda label, _: [F.when(label == 1, test_frauds).when(label == 0, test_claims - test_frauds).otherwise(0)]
     )
-    return lambda frame: dealt.attach(frame).select(*frame.columns, F.expr("if(hand = 0, 'test', 'train') AS split"))
+    split = F.expr("if(part = 0, 'test', 'train') AS split")
+    return lambda frame: division.attach(frame).select(*frame.columns, split)
 
 
 def draw_folds(claims: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> Marker:
     """Deal each label into folds whose sizes differ by at most 1; the marker adds ``fold``, from 1."""
-    dealt = Lottery(claims, "claim_id", LABEL, "folds", seed).deal(
+    if folds < 2:
+        raise ValueError(f"At least two folds are needed, not {folds}")
+    division = RandomOrder(claims, "claim_id", LABEL, "folds", seed).divide(
         lambda _, size: [F.floor(size * fold / folds) for fold in range(1, folds)]
     )
-    return lambda frame: dealt.attach(frame).select(*frame.columns, F.expr("hand + 1 AS fold"))
+    return lambda frame: division.attach(frame).select(*frame.columns, F.expr("part + 1 AS fold"))
 
 
 def stratified_split(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -16,7 +16,8 @@ from claimrisk.distributed.scratch import stash
 from claimrisk.operators.scoring import assess_claims
 from claimrisk.schemas import CLAIMS, LABEL
 
-RECORD = ("provider_id", "provider_category", "drug_code", "claim_amount", "claim_date", "patient_id", "region")
+_RECORD_TEXT = ("provider_id", "provider_category", "drug_code", "patient_id", "region")
+RECORD = (*_RECORD_TEXT, "claim_amount", "claim_date")
 
 SOURCE_TYPE = "struct<received_at: timestamp_ntz, submission_id: bigint>"
 _REPLACED_TYPE = "struct<claim_date: date, claim_amount: double>"
@@ -57,7 +58,9 @@ def apply_submissions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         "change_type": "if(stored IS NULL OR stored.change_type = 'inserted', 'inserted', 'updated')",
         "replaced": "if(stored IS NULL, NULL, struct(stored.claim_date, stored.claim_amount))",
     }
-    paired = latest_against_stored(fresh, stored, RECORD)
+    # A row that no submission has touched always loses to one, so its text stays out of the shuffle.
+    contested = {name: F.when(F.col("source").isNotNull(), F.col(name)) for name in _RECORD_TEXT}
+    paired = latest_against_stored(fresh, stored.withColumns(contested), RECORD)
     return paired.selectExpr(*(f"{merged[name]} AS {name}" for name in stored.columns))
 
 

@@ -70,5 +70,5 @@ def _rates_from_other_folds(unflagged: DataFrame) -> Lookup:
     all_signals = Window.partitionBy("fold")
     overall_rate = safe_ratio(F.sum("frauds").over(all_signals), F.sum("audited").over(all_signals))
     probability = (F.col("frauds") + overall_rate * _PRIOR_CLAIMS) / (F.col("audited") + _PRIOR_CLAIMS)
-    rates = evidence.select("reason", "fold", overall_rate.alias("overall_rate"), probability.alias("fraud_probability"))
-    return Lookup.of(rates, "reason", "fold")
+    rates = evidence.withColumns({"overall_rate": overall_rate, "fraud_probability": probability})
+    return Lookup.of(rates.drop("audited", "frauds"), "reason", "fold")

@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.scratch import materialize
+from claimrisk.distributed.lookup import Lookup
+from claimrisk.distributed.scratch import materialize, stash
 from claimrisk.distributed.windows import group_sum, over_slices, running_sum
 from claimrisk.functions.hundredths import hundredths
 from claimrisk.functions.numbers import as_flag
@@ -43,6 +44,43 @@ def upcoding_suspects(claims: DataFrame, multiple: float = HIGH_AMOUNT_MULTIPLE)
     )
 
 
+def price_index(claims: DataFrame, min_peer_claims: int = 5) -> DataFrame:
+    """Per provider: what it billed, against what the others in its category bill for the same drugs.
+
+    This shows a steady surcharge, which never lifts a single claim over the upcoding limit. Only
+    positive amounts with at least ``min_peer_claims`` from other providers are compared, so a
+    large provider cannot set its own yardstick. ``excess_zscore`` is the excess in standard errors.
+    """
+    service, cents = ["provider_category", "drug_code"], hundredths(F.col("claim_amount"))
+    own = stash(
+        claims.dropna(subset=["provider_id", *service])
+        .where(F.col("claim_amount") > 0)
+        .groupBy("provider_id", *service)
+        .agg(F.count("*").alias("claims"), F.sum(cents).alias("cents"), F.sum(cents * cents).alias("squares"))
+    )
+    sums = ("claims", "cents", "squares")
+    market = Lookup.of(own.groupBy(*service).agg(*(F.sum(name).alias(f"all_{name}") for name in sums)), *service)
+    peer_claims, peer_cents, peer_squares = (F.col(f"all_{name}") - F.col(name) for name in sums)
+    peer_variance = F.try_divide(peer_squares - peer_cents * peer_cents / peer_claims, peer_claims - 1)
+    own_claims = F.col("claims")
+    compared = (
+        market.attach(own)
+        .where(peer_claims >= min_peer_claims)
+        .groupBy("provider_id")
+        .agg(
+            F.sum(own_claims).alias("compared_claims"),
+            (F.sum("cents") / 100).alias("billed_amount"),
+            (F.sum(own_claims * peer_cents / peer_claims) / 100).alias("expected_amount"),
+            (F.sum(peer_variance * own_claims * (1 + own_claims / peer_claims)) / 100**2).alias("variance"),
+        )
+    )
+    return compared.selectExpr(
+        "* EXCEPT (variance)",
+        "billed_amount / expected_amount AS price_index",
+        "if(variance > 0, (billed_amount - expected_amount) / sqrt(variance), NULL) AS excess_zscore",
+    )
+
+
 def trimmed_baselines(
     claims: DataFrame, multiple: float = HIGH_AMOUNT_MULTIPLE, amounts_per_block: int = AMOUNTS_PER_BLOCK
 ) -> DataFrame:

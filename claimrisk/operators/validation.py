@@ -4,37 +4,76 @@ The indicators are taken from the whole table before it is divided. They use no
 verdict leaks into a test set, but the statistics behind them do include the test claims.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.concurrency import concurrently
+from claimrisk.distributed.logistic import MODEL
 from claimrisk.functions.draws import DEFAULT_SEED
-from claimrisk.operators.classifier import FRAUD_CUTOFF, FraudModel, feature_tally, fit_classifier
+from claimrisk.functions.numbers import number
+from claimrisk.operators.classifier import (
+    FRAUD_CUTOFF,
+    FraudModel,
+    feature_tally,
+    fit_classifier,
+    fit_classifiers,
+    probability_per_model,
+)
 from claimrisk.operators.indicators import with_indicators
-from claimrisk.operators.metrics import probability_metrics, score_ladder
-from claimrisk.operators.splits import FOLDS, TEST_SIZE, draw_folds, draw_holdout
+from claimrisk.operators.metrics import claims_by_label, mean_over_claims, probability_metrics, score_ladder
+from claimrisk.operators.splits import FOLDS, IS_TEST, IS_TRAINING, TEST_SIZE, Marker, draw_folds, draw_holdout
 from claimrisk.schemas import LABEL
 from claimrisk.sources.tables import literal_table
 
 
 def holdout_predictions(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every claim with its ``split`` and the prediction of a model fitted on the training claims."""
-    indicators, with_split = concurrently(
-        claims.sparkSession, lambda: with_indicators(claims), lambda: draw_holdout(claims, test_size, seed)
+    divided = _divided_indicators(claims, partial(draw_holdout, test_size=test_size, seed=seed))
+    return fit_classifier(feature_tally(divided.where(IS_TRAINING))).predict(divided)
+
+
+def holdout_ladder(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The ladder of the test claims' probabilities under a model fitted on the training claims."""
+    tally = feature_tally(_divided_indicators(claims, partial(draw_holdout, test_size=test_size, seed=seed)), "split")
+    return probability_ladder(fit_classifier(tally.where(IS_TRAINING)), tally.where(IS_TEST))
+
+
+def probability_ladder(model: FraudModel, tally: DataFrame) -> DataFrame:
+    """The score ladder of the model's probabilities over a tally of claims."""
+    return score_ladder(model.predict(tally), "fraud_probability")
+
+
+def reliability(ladder: DataFrame, bands: int = 10) -> DataFrame:
+    """Per band of predicted probability that holds claims: what the model said, and what the audit found.
+
+    Balanced class weights make the model answer as if half of all claims were fraud.
+    ``corrected_probability`` scales its odds back to the real share of fraud.
+    """
+    real_odds = ladder.agg(F.try_divide(F.sum("frauds"), F.sum("legit"))).scalar()
+    said = F.col("score")
+    banded = ladder.withColumns(
+        {
+            "band": F.least(F.floor(said * bands) + 1, F.lit(bands)).cast("int"),
+            "corrected": F.try_divide(said * real_odds, said * real_odds + 1 - said),
+        }
+    )
+    return banded.groupBy("band").agg(
+        ((F.col("band") - 1) / bands).alias("band_low"),
+        (F.col("band") / bands).alias("band_high"),
+        F.expr("sum(legit + frauds)").alias("claim_count"),
+        F.sum("frauds").alias("fraud_count"),
+        mean_over_claims(said).alias("mean_probability"),
+        mean_over_claims(F.col("corrected")).alias("corrected_probability"),
+        F.expr("sum(frauds) / sum(legit + frauds)").alias("fraud_rate"),
     )
-    divided = with_split(indicators)
-    return fit_classifier(feature_tally(divided.where("split = 'train'"))).predict(divided)
 
 
 def cross_validate(claims: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per ``fold``, the metrics of a model fitted on the others. No rows if a label cannot fill every fold."""
-    indicators, with_fold = concurrently(
-        claims.sparkSession, lambda: with_indicators(claims), lambda: draw_folds(claims, folds, seed)
-    )
-    tally = feature_tally(with_fold(indicators), "fold")
+    tally = feature_tally(_divided_indicators(claims, partial(draw_folds, folds=folds, seed=seed)), "fold")
     complete = [fold for fold, legit, frauds in _class_sizes(tally, "fold") if legit and frauds]
     return _test_each(tally, "fold", complete if len(complete) == folds else [], lambda fold: F.col("fold") != fold)
 
@@ -70,21 +109,22 @@ def rule_model_agreement(scored: DataFrame) -> DataFrame:
     )
 
 
-def probability_ladder(model: FraudModel, tally: DataFrame) -> DataFrame:
-    """The score ladder of the model's probabilities over a tally of claims."""
-    return score_ladder(model.predict(tally), "fraud_probability")
+def _divided_indicators(claims: DataFrame, draw: Callable[[DataFrame], Marker]) -> DataFrame:
+    indicators, mark = concurrently(claims.sparkSession, partial(with_indicators, claims), partial(draw, claims))
+    return mark(indicators)
 
 
 def _class_sizes(tally: DataFrame, part: str) -> list[tuple]:
     """Legitimate claims and frauds per fold or quarter, in order: a row for each model to be fitted."""
-    sizes = (F.expr(f"sum(claim_count * (1 - {LABEL}))"), F.expr(f"sum(claim_count * {LABEL})"))
-    return sorted(tally.groupBy(part).agg(*sizes).collect())
-
-
-def _test_each(tally: DataFrame, part: str, tested: Sequence, trains_for: Callable[[object], Column]) -> DataFrame:
-    """Fit a model per tested part, side by side, then measure all of them in one pass."""
-    fits = (partial(fit_classifier, tally.where(trains_for(value))) for value in tested)
-    models = zip(tested, concurrently(tally.sparkSession, *fits), strict=True)
-    probabilities = (F.when(F.col(part) == value, model.probability()) for value, model in models)
-    predicted = tally.withColumn("probability", F.coalesce(*probabilities, F.lit(None).cast("double")))
-    return probability_metrics(score_ladder(predicted, "probability", [part]), FRAUD_CUTOFF, [part])
+    return sorted(tally.groupBy(part).agg(*map(F.sum, claims_by_label())).collect())
+
+
+def _test_each(tally: DataFrame, part: str, tested: list, trains_for: Callable[[object], Column]) -> DataFrame:
+    """Fit a model per tested part and measure each on its own part, all in the same passes."""
+    predicted = tally.where(F.col(part).isin(tested))
+    probability = number(None)
+    if tested:
+        probability = probability_per_model(fit_classifiers(tally, [trains_for(value) for value in tested]))
+        predicted = predicted.withColumn(MODEL, F.array_position(F.lit(tested), F.col(part)) - 1)
+    ladder = score_ladder(predicted.withColumn("probability", probability), "probability", [part])
+    return probability_metrics(ladder, FRAUD_CUTOFF, [part])

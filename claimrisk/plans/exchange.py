@@ -1,15 +1,16 @@
-"""Jobs that take claims in from other systems' CSV files, and hand them out again."""
+"""Jobs that take claims in from other systems' CSV files, hand them out again, or invent them."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.distributed.scratch import stash
-from claimrisk.plans.publishing import publish
+from claimrisk.functions.draws import DEFAULT_SEED
+from claimrisk.plans.publishing import publish, report, write_parquet
 from claimrisk.schemas import CLAIMS, CSV_LINES
-from claimrisk.sources import csv_lines
+from claimrisk.sources import csv_lines, synthetic
 from claimrisk.sources.csv_files import read_csv, write_csv
-from claimrisk.sources.tables import read_table, spread, with_file_position
+from claimrisk.sources.tables import read_table, with_file_position
 from claimrisk.sources.versions import Version, resolve
 
 
@@ -25,9 +26,9 @@ def load_csv_files(spark: SparkSession, files: str, output: str) -> DataFrame:
 
 
 def load_csv_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:
-    """Like ``load_csv_files``, for files that have already been landed as a table of lines."""
+    """Load claim CSV files that have already been landed as a table of lines."""
     with publish(spark, output, lines) as version:
-        return _load(spread(read_table(spark, lines, CSV_LINES)), version)
+        return _load(read_table(spark, lines, CSV_LINES), version)
 
 
 def export_claims_by_date(spark: SparkSession, claims: str, output: str) -> DataFrame:
@@ -37,15 +38,39 @@ def export_claims_by_date(spark: SparkSession, claims: str, output: str) -> Data
     return with_file_position(read_csv(spark, version.path, CLAIMS), "row_position")
 
 
+def convert_to_parquet(spark: SparkSession, files: str, output: str, schema: T.StructType) -> DataFrame:
+    """Parse CSV files once and publish them as Parquet, for jobs that would each parse them again."""
+    with publish(spark, output, files) as version:
+        return write_parquet(read_csv(spark, resolve(spark, files), schema), version.path)
+
+
+def generate_claims(
+    spark: SparkSession,
+    output: str,
+    claims: int = synthetic.CLAIM_COUNT,
+    providers: int = synthetic.PROVIDER_COUNT,
+    patients: int = synthetic.PATIENT_COUNT,
+    drugs: int = synthetic.DRUG_COUNT,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Write invented ``new_claims`` and their ``providers``, for a demonstration or a load test."""
+    with publish(spark, output) as version:
+        write_parquet(synthetic.generate_providers(spark, providers), version / "providers")
+        invented = synthetic.generate_claims(spark, claims, providers, patients, drugs, seed)
+        return write_parquet(invented, version / "new_claims")
+
+
 def _load(lines: DataFrame, version: Version) -> DataFrame:
-    """Lines are parsed once for both tables. Only a rejected line's text needs to be kept."""
-    spark = lines.sparkSession
-    rejected_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    validated = stash(csv_lines.validate_lines(lines).withColumn("line_text", rejected_text))
-    accepted = csv_lines.accepted_claims(validated)
-    concurrently(
-        spark,
-        lambda: accepted.write.parquet(version / "claims"),
-        lambda: csv_lines.rejected_lines(validated).write.parquet(version / "quarantine"),
+    validated = csv_lines.validate_lines(lines)
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        written = write_parquet(rows, version / name)
+        report(version, {name: written.count()})
+        return written
+
+    accepted, _ = concurrently(
+        lines.sparkSession,
+        lambda: write("claims", csv_lines.accepted_claims(validated)),
+        lambda: write("quarantine", csv_lines.rejected_lines(validated)),
     )
-    return spark.read.schema(accepted.schema).parquet(version / "claims")
+    return accepted

@@ -19,6 +19,8 @@ from claimrisk.schemas import CLAIMS, SUBMISSIONS
 from claimrisk.sources.keyed_table import KeyedTable
 from claimrisk.sources.tables import read_table
 
+_TOTALS_COLUMNS = "month date, claims long, cents double"
+
 
 class ClaimStore:
     """Four tables in one folder: a ``ledger`` of submissions, ``quarantine``, ``claims`` and ``monthly_totals``.
@@ -33,7 +35,7 @@ class ClaimStore:
         self.ledger = KeyedTable(spark, f"{folder}/ledger", SUBMISSIONS, ("submission_id",))
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SUBMISSIONS, ("submission_id",))
         self.claims = KeyedTable(spark, f"{folder}/claims", f"{CLAIMS.toDDL()}, {MERGE_COLUMNS}", ("claim_id",))
-        self.totals = KeyedTable(spark, f"{folder}/monthly_totals", "month date, claims long, cents double", ("month",))
+        self.totals = KeyedTable(spark, f"{folder}/monthly_totals", _TOTALS_COLUMNS, ("month",))
 
     def start_from(self, claims: DataFrame) -> None:
         """Store a copy of ``claims``, unless the store already holds claims."""
@@ -58,7 +60,7 @@ class ClaimStore:
 
     def refresh_totals(self) -> DataFrame:
         """Correct the months that changed claims left or entered, and return the totals of all months."""
-        self.totals.follow(self.claims, lambda changed: add_to_totals(_increments(changed), self.totals.read(), "month"))
+        self.totals.follow(self.claims, lambda rows: add_to_totals(_increments(rows), self.totals.read(), "month"))
         return self.totals.read()
 
 

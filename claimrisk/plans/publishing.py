@@ -44,6 +44,12 @@ def write_tables(spark: SparkSession, version: Version, tables: Mapping[str, Sor
     return {name: read_csv(spark, version / name, table.rows.schema) for name, table in tables.items()}
 
 
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table, and return it as read back from its files."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def report(version: Version, figures: Mapping[str, object]) -> None:
     """Log a job's headline figures, and keep them in the notes of its output."""
     version.notes.setdefault("report", {}).update(figures)

@@ -11,10 +11,10 @@ from claimrisk.functions.hundredths import exact_mean
 from claimrisk.functions.numbers import number
 from claimrisk.operators import distributions, summaries
 from claimrisk.operators.providers import top_risky_providers
-from claimrisk.operators.scoring import DEFAULT_RULES, risk_thresholds
+from claimrisk.operators.scoring import DEFAULT_RULES, assess_claims, risk_thresholds
 from claimrisk.operators.summaries import Summary, summarise_together
+from claimrisk.plans.inputs import LabelledClaims
 from claimrisk.plans.publishing import Sorted, publish, write_tables
-from claimrisk.plans.scoring import read_scored
 from claimrisk.schemas import LABEL, PROCESSED_CLAIMS, SCORED_CLAIMS, SCREENED_CLAIMS
 from claimrisk.sources.tables import read_table
 
@@ -74,28 +74,39 @@ def profile_claims(spark: SparkSession, processed_claims: str, output: str) -> T
 def overview_report(spark: SparkSession, claims: str, output: str) -> Tables:
     """Publish a table for each of the five overview charts, and a ``summary`` of their marker lines."""
     with publish(spark, output, claims) as version:
-        scored = read_scored(spark, claims, *summaries.PROVIDER, "claim_amount", "claim_date", LABEL, "risk_score")
-        amounts, tally = concurrently(
+        source = LabelledClaims(spark, claims, *summaries.PROVIDER, "claim_amount", "claim_date", LABEL, "risk_score")
+        claim_charts, score_charts = concurrently(
             spark,
-            lambda: distributions.amount_histogram(scored),
-            lambda: materialize(scored.groupBy("risk_score").agg(F.count("*").alias("claim_count"))),
+            lambda: write_tables(spark, version, _claim_charts(source.rows)),
+            lambda: write_tables(spark, version, _score_charts(source)),
         )
-        (threshold,) = risk_thresholds(tally, [DEFAULT_RULES.review_quantile])
-        fraud = summaries.category_fraud_rates().of(scored).selectExpr("provider_category", "100 * fraud_rate AS fraud_pct")
-        summary = scored.agg(
-            F.count("*").alias("claims"),
-            exact_mean(F.col("claim_amount")).alias("mean_amount"),
-            number(threshold).alias("threshold"),
-        )
-        tables = {
-            "amount_histogram": Sorted(amounts, ["bin"]),
-            "fraud_by_category": Sorted(fraud, [F.desc("fraud_pct"), "provider_category"]),
-            "monthly_volume": Sorted(summaries.monthly_claim_counts().of(scored), summaries.MONTH),
-            "top_providers": Sorted(top_risky_providers(scored)),
-            "risk_score_histogram": Sorted(distributions.risk_score_histogram(tally, threshold), ["bin"]),
-            "summary": Sorted(summary),
-        }
-        return write_tables(spark, version, tables)
+    return claim_charts | score_charts
+
+
+def _claim_charts(claims: DataFrame) -> dict[str, Sorted]:
+    rates = summaries.category_fraud_rates().of(claims)
+    percentages = rates.selectExpr("provider_category", "100 * fraud_rate AS fraud_pct")
+    return {
+        "amount_histogram": Sorted(distributions.amount_histogram(claims), ["bin"]),
+        "fraud_by_category": Sorted(percentages, [F.desc("fraud_pct"), "provider_category"]),
+        "monthly_volume": Sorted(summaries.monthly_claim_counts().of(claims), summaries.MONTH),
+    }
+
+
+def _score_charts(source: LabelledClaims) -> dict[str, Sorted]:
+    scored = source.scored_by(assess_claims)
+    tally = materialize(scored.groupBy("risk_score").agg(F.count("*").alias("claim_count")))
+    (threshold,) = risk_thresholds(tally, [DEFAULT_RULES.review_quantile])
+    summary = source.rows.agg(
+        F.count("*").alias("claims"),
+        exact_mean(F.col("claim_amount")).alias("mean_amount"),
+        number(threshold).alias("threshold"),
+    )
+    return {
+        "top_providers": Sorted(top_risky_providers(scored)),
+        "risk_score_histogram": Sorted(distributions.risk_score_histogram(tally, threshold), ["bin"]),
+        "summary": Sorted(summary),
+    }
 
 
 def _sorted_by_key(claims: DataFrame, dashboard: Mapping[str, Summary]) -> dict[str, Sorted]:

@@ -4,35 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.concurrency import concurrently
+from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.operators import labels, scoring
-from claimrisk.operators.quality import with_provider_category
 from claimrisk.operators.review import deep_review_queue, review_summary
 from claimrisk.operators.scoring import DEFAULT_RULES, ScoringRules
 from claimrisk.plans.artifacts import load_baseline, save_baseline
 from claimrisk.plans.exchange import date_order
-from claimrisk.plans.publishing import publish, report
-from claimrisk.schemas import CLAIMS, NEW_CLAIMS, PROVIDERS, SCORE_COLUMNS, schema_of
+from claimrisk.plans.inputs import read_new_claims
+from claimrisk.plans.publishing import publish, report, write_parquet
+from claimrisk.schemas import CLAIMS
 from claimrisk.sources.csv_files import write_csv
-from claimrisk.sources.tables import StoredTable, read_table, spread
-
-
-def read_new_claims(spark: SparkSession, new_claims: str, providers: str) -> DataFrame:
-    """Unlabelled claims, each with the category that the provider register gives it."""
-    return with_provider_category(read_table(spark, new_claims, NEW_CLAIMS), read_table(spark, providers, PROVIDERS))
-
-
-def read_scored(spark: SparkSession, claims: str, *columns: str) -> DataFrame:
-    """The given columns of scored claims. Claims that have no scores yet are scored first."""
-    table = StoredTable(spark, claims)
-    if table.has_columns(SCORE_COLUMNS):
-        return table.read(schema_of(*columns))
-    return scoring.score_claims(table.read(CLAIMS)).select(*columns)
-
-
-def label_claims(spark: SparkSession, new_claims: str, providers: str, output: str) -> DataFrame:
-    """Label new claims by rule, top the labels up to 8% and write them as CSV in date order."""
+from claimrisk.sources.tables import read_table, spread
+
+
+def label_claims(
+    spark: SparkSession,
+    new_claims: str,
+    providers: str,
+    output: str,
+    fraud_rate: float = labels.FRAUD_RATE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Label new claims by rule, top the labels up to the fraud rate and write them as CSV in date order."""
     with publish(spark, output, new_claims, providers) as version:
-        labelled = labels.label_claims(read_new_claims(spark, new_claims, providers))
+        labelled = labels.label_claims(read_new_claims(spark, new_claims, providers), fraud_rate, seed)
         _, summary = concurrently(
             spark,
             lambda: write_csv(labelled.select(*CLAIMS.names), version.path, date_order()),
@@ -68,8 +63,7 @@ def score_new_claims(spark: SparkSession, baseline: str, new_claims: str, provid
     """Score new claims against a stored baseline and write them as Parquet."""
     with publish(spark, output, baseline, new_claims, providers) as version:
         scored = load_baseline(spark, baseline).score(read_new_claims(spark, new_claims, providers))
-        scored.write.parquet(version.path)
-    return spark.read.schema(scored.schema).parquet(version.path)
+        return write_parquet(scored, version.path)
 
 
 def route_claims(spark: SparkSession, claims: str, output: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -77,9 +71,9 @@ def route_claims(spark: SparkSession, claims: str, output: str, rules: ScoringRu
     with publish(spark, output, claims) as version:
         assessed = scoring.assess_claims(read_table(spark, claims, CLAIMS), rules)
         unflagged = assessed.where(F.col("high_risk") == 0).select(*CLAIMS.names, "risk_score")
-        concurrently(
+        queue, _ = concurrently(
             spark,
-            lambda: deep_review_queue(assessed).write.parquet(version / "deep_review"),
-            lambda: unflagged.write.parquet(version / "light_triage"),
+            lambda: write_parquet(deep_review_queue(assessed), version / "deep_review"),
+            lambda: write_parquet(unflagged, version / "light_triage"),
         )
-    return spark.read.parquet(version / "deep_review")
+    return queue

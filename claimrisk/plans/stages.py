@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.plans import reporting, scoring, training
+from claimrisk.plans import exchange, reporting, scoring, training
 from claimrisk.plans.publishing import run_unless_current
 from claimrisk.schemas import CLAIMS, LABEL, SCORED_CLAIMS
-from claimrisk.sources.csv_files import read_claims_csv, read_csv
-from claimrisk.sources.versions import resolve
+from claimrisk.sources.tables import StoredTable
 
 
 class Stage(NamedTuple):
@@ -30,11 +29,23 @@ class Stage(NamedTuple):
 # A stage's name is also the folder, below the run's output folder, that it writes.
 STAGES = {
     "labelled_claims": Stage(scoring.label_claims, ("new_claims", "providers")),
-    "scored_claims": Stage(scoring.score_claims, ("labelled_claims",)),
-    "model": Stage(training.train_and_validate, ("scored_claims",)),
-    "evaluation": Stage(training.evaluate_model, ("model", "scored_claims")),
-    "dashboards": Stage(reporting.export_dashboards, ("scored_claims",)),
-    "charts": Stage(reporting.overview_report, ("scored_claims",)),
+    "labelled_parquet": Stage(partial(exchange.convert_to_parquet, schema=CLAIMS), ("labelled_claims",)),
+    "scored_claims": Stage(scoring.score_claims, ("labelled_parquet",)),
+    "scored_parquet": Stage(partial(exchange.convert_to_parquet, schema=SCORED_CLAIMS), ("scored_claims",)),
+    "model": Stage(training.train_and_validate, ("scored_parquet",)),
+    "evaluation": Stage(training.evaluate_model, ("model", "scored_parquet")),
+    "dashboards": Stage(reporting.export_dashboards, ("scored_parquet",)),
+    "charts": Stage(reporting.overview_report, ("scored_parquet",)),
+}
+
+# The stored tables that sum up a run, each with the figures that are taken from it.
+_FIGURES = {
+    "labelled_parquet": ("count(*) AS labelled_claims", f"count_if({LABEL} = 1) AS fraud_claims"),
+    "scored_parquet": ("count(*) AS scored_claims", "count_if(high_risk = 1) AS flagged_claims"),
+    "evaluation/summary": ("bigint(n_test)", "bigint(n_fraud_test)", "double(roc_auc)"),
+    f"dashboards/{reporting.MONTHLY_TABLE}": ("count(*) AS monthly_rows",),
+    f"dashboards/{reporting.PROVIDER_TABLE}": ("count(*) AS provider_rows",),
+    f"dashboards/{reporting.CATEGORY_TABLE}": ("count(*) AS category_rows",),
 }
 
 
@@ -45,8 +56,9 @@ def run_all_stages(spark: SparkSession, new_claims: str, providers: str, output:
         for name in names:
             run_unless_current(STAGES[name].job, spark, *_paths(name, new_claims, providers, output))
 
-    finish("labelled_claims", "scored_claims")
-    concurrently(spark, partial(finish, "model", "evaluation"), partial(finish, "dashboards", "charts"))
+    finish("labelled_claims", "labelled_parquet", "scored_claims", "scored_parquet")
+    branches = (("model", "evaluation"), ("dashboards",), ("charts",))
+    concurrently(spark, *(partial(finish, *branch) for branch in branches))
     return stored_figures(spark, output)
 
 
@@ -59,29 +71,8 @@ def run_stage(spark: SparkSession, stage: str, new_claims: str, providers: str,
 
 def stored_figures(spark: SparkSession, output: str) -> DataFrame:
     """One row that counts what a finished run's files really hold."""
-    labelled, scored, evaluation, dashboards = (
-        resolve(spark, f"{output}/{stage}") for stage in ("labelled_claims", "scored_claims", "evaluation", "dashboards")
-    )
-    dashboard_tables = {
-        "monthly_rows": reporting.MONTHLY_TABLE,
-        "provider_rows": reporting.PROVIDER_TABLE,
-        "category_rows": reporting.CATEGORY_TABLE,
-    }
-    parts = [
-        read_csv(spark, labelled, CLAIMS).selectExpr(
-            "count(*) AS labelled_claims", f"count_if({LABEL} = 1) AS fraud_claims"
-        ),
-        read_csv(spark, scored, SCORED_CLAIMS).selectExpr(
-            "count(*) AS scored_claims", "count_if(high_risk = 1) AS flagged_claims"
-        ),
-        read_claims_csv(spark, f"{evaluation}/summary").selectExpr(
-            "bigint(n_test)", "bigint(n_fraud_test)", "double(roc_auc)"
-        ),
-        *(
-            read_claims_csv(spark, f"{dashboards}/{table}").selectExpr(f"count(*) AS {figure}")
-            for figure, table in dashboard_tables.items()
-        ),
-    ]
+    tables = concurrently(spark, *(partial(StoredTable, spark, f"{output}/{table}") for table in _FIGURES))
+    parts = (table.rows.selectExpr(*figures) for table, figures in zip(tables, _FIGURES.values(), strict=True))
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return stacked.agg(*(F.max(figure).alias(figure) for figure in stacked.columns))
 

@@ -9,13 +9,13 @@ from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.operators import metrics
 from claimrisk.operators.classifier import FRAUD_CUTOFF, feature_tally, fit_classifier
 from claimrisk.operators.effectiveness import rule_metrics
-from claimrisk.operators.indicators import INDICATORS, PeerStatistics
-from claimrisk.operators.scoring import DEFAULT_RULES
-from claimrisk.operators.splits import TEST_SIZE, draw_holdout
+from claimrisk.operators.indicators import INDICATORS, PeerStatistics, with_indicators
+from claimrisk.operators.scoring import DEFAULT_RULES, score_claims
+from claimrisk.operators.splits import IS_TEST, IS_TRAINING, TEST_SIZE, draw_holdout
 from claimrisk.operators.validation import probability_ladder
 from claimrisk.plans.artifacts import load_model, load_peers, save_model, save_peers
-from claimrisk.plans.publishing import Sorted, publish, report, write_tables
-from claimrisk.plans.scoring import read_new_claims, read_scored
+from claimrisk.plans.inputs import LabelledClaims, read_new_claims
+from claimrisk.plans.publishing import Sorted, publish, report, write_parquet, write_tables
 from claimrisk.schemas import CLAIMS, LABEL
 from claimrisk.sources.files import Location
 from claimrisk.sources.tables import literal_table, read_table
@@ -43,20 +43,23 @@ def train_and_validate(
     The rule flag is measured on all claims alongside. Returns the figures as one row.
     """
     with publish(spark, output, claims) as version:
-        scored = read_scored(spark, claims, "claim_id", *INDICATORS, "high_risk", LABEL)
-        tally = feature_tally(draw_holdout(scored, test_size, seed)(scored), "split", "high_risk")
-        model = fit_classifier(tally.where("split = 'train'"))
-        ladder = probability_ladder(model, tally.where("split = 'test'"))
-        holdout = _rounded(metrics.probability_metrics(ladder, FRAUD_CUTOFF), *_HOLDOUT_FIGURES, *_CONFUSION_CELLS)
+        source = LabelledClaims(spark, claims, "claim_id", *INDICATORS, "high_risk", LABEL)
+        scored, with_split = concurrently(
+            spark, lambda: source.scored_by(score_claims), lambda: draw_holdout(source.rows, test_size, seed)
+        )
+        tally = feature_tally(with_split(scored), "split", "high_risk")
         rules = _rounded(rule_metrics(tally), *_RULE_COUNTS, "rule_recall", "rule_precision")
-        holdout_row, rules_row = concurrently(spark, holdout.first, rules.first)
+        model, rules_row = concurrently(spark, lambda: fit_classifier(tally.where(IS_TRAINING)), rules.first)
+        ladder = probability_ladder(model, tally.where(IS_TEST))
+        holdout = _rounded(metrics.probability_metrics(ladder, FRAUD_CUTOFF), *_HOLDOUT_FIGURES, *_CONFUSION_CELLS)
+        holdout_row = holdout.first()
         figures = literal_table(spark, [holdout_row + rules_row], f"{holdout.schema.toDDL()}, {rules.schema.toDDL()}")
 
         save_model(spark, model, version)
         settings = {"features": INDICATORS, "test_size": test_size, "random_state": seed}
         Location(spark, version / METRICS_DOCUMENT).write_json(_nested(holdout_row, rules_row) | settings)
-        by_class = metrics.classification_report(figures).collect()
-        report(version, {row.label: {name: row[name] for name in row.__fields__[1:]} for row in by_class})
+        by_class = [row.asDict() for row in metrics.classification_report(figures).collect()]
+        report(version, {row.pop("label"): row for row in by_class})
     return figures
 
 
@@ -66,19 +69,18 @@ def evaluate_model(spark: SparkSession, model: str, claims: str, output: str) ->
     Nothing is fitted. Returns the unrounded ``summary``, which is written too.
     """
     with publish(spark, output, model, claims) as version:
-        folder = resolve(spark, model)
-        classifier, settings = load_model(spark, folder), Location(spark, f"{folder}/{METRICS_DOCUMENT}").read_json()
-        scored = read_scored(spark, claims, "claim_id", *(feature.name for feature in classifier.features), LABEL)
-        with_split = draw_holdout(scored, settings["test_size"], settings["random_state"])
-        holdout = metrics.as_tally(with_split(scored).where("split = 'test'"))
-        ladder = materialize(probability_ladder(classifier, holdout))
-        measured = materialize(metrics.probability_metrics(ladder, FRAUD_CUTOFF))
+        ladder = _rebuild_holdout(spark, resolve(spark, model), claims)
+        measured, curve = concurrently(
+            spark,
+            lambda: materialize(metrics.probability_metrics(ladder, FRAUD_CUTOFF)),
+            lambda: metrics.roc_curve(ladder),
+        )
         summary = measured.select("precision_fraud", "recall_fraud", "f1_fraud", "roc_auc", "n_test", "n_fraud_test")
         tables = {
             "summary": Sorted(summary),
             "confusion_matrix": Sorted(metrics.confusion_matrix(measured)),
             "classification_report": Sorted(metrics.classification_report(measured)),
-            "roc_curve": Sorted(metrics.roc_curve(ladder), ["false_positives", "true_positives"]),
+            "roc_curve": Sorted(curve, ["false_positives", "true_positives"]),
         }
         report(version, summary.first().asDict())
         return write_tables(spark, version, tables)["summary"]
@@ -102,13 +104,22 @@ def fit_model(spark: SparkSession, claims: str, output: str) -> DataFrame:
 
 
 def predict_new_claims(spark: SparkSession, model: str, new_claims: str, providers: str, output: str) -> DataFrame:
-    """Apply a model saved by ``fit_model`` to unlabelled claims, and write the predictions as Parquet."""
+    """Apply a saved model of all claims to unlabelled ones, and write the predictions as Parquet."""
     with publish(spark, output, model, new_claims, providers) as version:
         folder = resolve(spark, model)
         indicators = load_peers(spark, folder).with_indicators(read_new_claims(spark, new_claims, providers))
-        predicted = load_model(spark, folder).predict(indicators).select("claim_id", "fraud_probability", "prediction")
-        predicted.write.parquet(version.path)
-    return spark.read.schema(predicted.schema).parquet(version.path)
+        predicted = load_model(spark, folder).predict(indicators)
+        return write_parquet(predicted.select("claim_id", "fraud_probability", "prediction"), version.path)
+
+
+def _rebuild_holdout(spark: SparkSession, model: str, claims: str) -> DataFrame:
+    """The probability ladder of the very claims that the model's training run held out."""
+    classifier = load_model(spark, model)
+    settings = Location(spark, f"{model}/{METRICS_DOCUMENT}").read_json()
+    source = LabelledClaims(spark, claims, "claim_id", *(feature.name for feature in classifier.features), LABEL)
+    with_split = draw_holdout(source.rows, settings["test_size"], settings["random_state"])
+    holdout = with_split(source.scored_by(with_indicators)).where(IS_TEST)
+    return probability_ladder(classifier, metrics.as_tally(holdout))
 
 
 def _rounded(figures: DataFrame, *names: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Finding the queries by name, for the command line."""
+"""Finding and running the queries by name, for the command line."""
 
 from collections.abc import Callable
 from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimrisk.plans.publishing import publish, write_parquet
 from claimrisk.queries import dashboards, exploration, intake, investigations, models, review, scores, streams
 
 MODULES = (scores, intake, dashboards, exploration, investigations, review, models, streams)
@@ -18,3 +19,12 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in getmembers(module, isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def run_query(spark: SparkSession, query: str, data_dir: str, output: str = "") -> DataFrame:
+    """Answer a ready-made query over a folder of tables, and store the answer as Parquet if given an output."""
+    answer = all_queries()[query](spark, data_dir)
+    if not output:
+        return answer
+    with publish(spark, output) as version:
+        return write_parquet(answer, version.path)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk import schemas
 from claimrisk.distributed.scratch import scratch_root
+from claimrisk.plans.inputs import read_new_claims
 from claimrisk.sources.tables import read_table
 
 TABLES = {
@@ -40,3 +41,9 @@ class DataFolder:
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the ``TABLES``, checked against its schema."""
     return read_table(spark, DataFolder(spark, data_dir).path(table), TABLES[table])
+
+
+def load_new_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new claims, each with its category from the provider register."""
+    data = DataFolder(spark, data_dir)
+    return read_new_claims(spark, data.path("new_claims"), data.path("providers"))

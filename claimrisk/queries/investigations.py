@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.operators import drift, providers, repeats
+from claimrisk.operators import drift, evasion, providers, repeats, upcoding
 from claimrisk.operators.indicators import ProviderVolumes
 from claimrisk.operators.metrics import as_tally
 from claimrisk.operators.scoring import assess_claims, tally_scores
-from claimrisk.plans.scoring import read_new_claims
-from claimrisk.queries.data_folder import DataFolder, load
+from claimrisk.queries.data_folder import load, load_new_claims
 
 
 def days_since_previous_claim(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +28,11 @@ def double_billed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.double_billed_claims(load(spark, data_dir, "claims"))
 
 
+def provider_shopping_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients who got one drug from three or more providers within a quarter."""
+    return repeats.provider_shopping(load(spark, data_dir, "claims"))
+
+
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often resubmission, upcoding and outsized provider volume occur."""
     return providers.anomaly_counts(load(spark, data_dir, "claims"))
@@ -54,6 +58,11 @@ def provider_risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame
     return providers.risk_concentration(assess_claims(load(spark, data_dir, "claims")))
 
 
+def provider_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's prices relative to its peers' for the same drugs, to expose a steady surcharge."""
+    return upcoding.price_index(load(spark, data_dir, "claims"))
+
+
 def provider_monthly_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which a provider billed far more claims than usual."""
     return providers.monthly_spikes(load(spark, data_dir, "claims"))
@@ -69,16 +78,11 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     (baseline, old_tally), recent = concurrently(
         spark,
         lambda: tally_scores(load(spark, data_dir, "claims"), "provider_category"),
-        lambda: _recent_claims(spark, data_dir),
+        lambda: load_new_claims(spark, data_dir),
     )
     return drift.score_drift(old_tally, as_tally(baseline.assess(recent)))
 
 
 def detect_rule_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and tactic, whether its new claims have shifted to stay just under the fraud rules."""
-    return drift.rule_evasion(load(spark, data_dir, "claims"), _recent_claims(spark, data_dir))
-
-
-def _recent_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
-    return read_new_claims(spark, data.path("new_claims"), data.path("providers"))
+    return evasion.rule_evasion(load(spark, data_dir, "claims"), load_new_claims(spark, data_dir))

@@ -26,6 +26,15 @@ GROUP BY provider_id, patient_id, drug_code, claim_date, claim_amount
 HAVING count(*) > 1
 """
 
+PROVIDER_SHOPPING_PATIENTS = f"""
+SELECT patient_id, drug_code, date_trunc('quarter', claim_date)::DATE AS quarter_start,
+    count(DISTINCT provider_id) AS provider_count, count(*) AS claim_count, {money_sum()} AS total_amount
+FROM {CLAIMS}
+WHERE COLUMNS(['patient_id', 'drug_code', 'claim_date']) IS NOT NULL
+GROUP BY patient_id, drug_code, quarter_start
+HAVING provider_count >= 3
+"""
+
 PROVIDER_VOLUME_OUTLIERS = f"""
 SELECT provider_id, provider_volume, round(quantile_cont(provider_volume, 0.9) OVER (), 6) AS volume_cutoff,
     provider_volume_zscore
@@ -73,6 +82,26 @@ FROM (
 WINDOW ranked AS (ORDER BY flagged_claims DESC, provider_id)
 """
 
+PROVIDER_PRICE_INDEX = f"""
+WITH with_peers AS (
+    SELECT *, count(*) OVER other_providers AS peer_claims, avg(claim_amount) OVER other_providers AS peer_mean,
+        round(var_samp(claim_amount) OVER other_providers, 11) AS peer_variance,
+        count(*) OVER (PARTITION BY provider_category, drug_code, provider_id) AS own_claims
+    FROM {CLAIMS}
+    WHERE claim_amount > 0 AND COLUMNS(['provider_id', 'provider_category', 'drug_code']) IS NOT NULL
+    WINDOW other_providers AS (
+        PARTITION BY provider_category, drug_code ORDER BY provider_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP)
+)
+SELECT provider_id, count(*) AS compared_claims, {money_sum()} AS billed_amount, sum(peer_mean) AS expected_amount,
+    billed_amount / expected_amount AS price_index,
+    (billed_amount - expected_amount) / nullif(sqrt(sum(peer_variance * (1 + own_claims / peer_claims))), 0)
+        AS excess_zscore
+FROM with_peers
+WHERE peer_claims >= 5
+GROUP BY provider_id
+"""
+
 PROVIDER_MONTHLY_SPIKES = """
 WITH counts AS (
     SELECT provider_id, date_trunc('month', claim_date)::TIMESTAMP AS first_day, count(*) AS claims

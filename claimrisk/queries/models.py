@@ -6,7 +6,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.operators import classifier, splits, validation
+from claimrisk.operators import classifier, metrics, splits, validation
 from claimrisk.operators.indicators import with_indicators
 from claimrisk.operators.scoring import score_claims
 from claimrisk.plans import scoring, training
@@ -89,6 +89,22 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("claim_id", LABEL, "split", "fraud_probability", "prediction")
 
 
+def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's precision, recall and F1 on the holdout, per class."""
+    ladder = validation.holdout_ladder(load(spark, data_dir, "claims"))
+    return metrics.classification_report(metrics.probability_metrics(ladder, classifier.FRAUD_CUTOFF))
+
+
+def holdout_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The classifier's exact ROC curve on the holdout, for choosing a cutoff other than 0.5."""
+    return metrics.roc_curve(validation.holdout_ladder(load(spark, data_dir, "claims")))
+
+
+def classifier_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed fraud rates on the holdout, to see how far the probabilities can be trusted."""
+    return validation.reliability(validation.holdout_ladder(load(spark, data_dir, "claims")))
+
+
 def cross_validate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's quality on five stratified folds, to rule out a lucky split."""
     return validation.cross_validate(load(spark, data_dir, "claims")).select(

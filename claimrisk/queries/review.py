@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.operators import effectiveness, metrics, review, screening, triage
+from claimrisk.operators.calibration import Calibration, fraud_exposure
 from claimrisk.operators.scoring import assess_claims, tally_scores
 from claimrisk.plans import scoring
-from claimrisk.queries.data_folder import DataFolder, load
+from claimrisk.queries.data_folder import DataFolder, load, load_new_claims
 from claimrisk.schemas import LABEL
 
 
@@ -23,7 +24,13 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unflagged claims, with 1% of each category marked for a spot check."""
-    return review.audit_sample(assess_claims(load(spark, data_dir, "claims")))
+    sample = review.audit_sample(assess_claims(load(spark, data_dir, "claims")))
+    return sample.select("claim_id", "provider_category", "stratum_claims", "stratum_sample", "sampled")
+
+
+def estimate_missed_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud among each category's unflagged claims, estimated with bounds from the spot check alone."""
+    return review.estimate_missed_fraud(review.audit_sample(assess_claims(load(spark, data_dir, "claims"))))
 
 
 def light_triage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +40,8 @@ def light_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_screened_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim with the outside screening's flag beside our own."""
-    return screening.mark_screened(assess_claims(load(spark, data_dir, "claims")), load(spark, data_dir, "screened_claims"))
+    scored = assess_claims(load(spark, data_dir, "claims"))
+    return screening.mark_screened(scored, load(spark, data_dir, "screened_claims"))
 
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +67,13 @@ def review_capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrate_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability of fraud that each risk score stands for."""
-    return effectiveness.calibrate(_tally_by_label(spark, data_dir))
+    return Calibration(_tally_by_label(spark, data_dir)).table()
+
+
+def expected_fraud_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frauds and the fraudulent money to expect in each provider's new claims, going by past audits."""
+    baseline, tally = tally_scores(load(spark, data_dir, "claims"), LABEL)
+    return fraud_exposure(Calibration(tally).apply(baseline.assess(load_new_claims(spark, data_dir))))
 
 
 def signal_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +102,5 @@ def _tally_by_label(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
 
 
 def _audited_opinions(spark: SparkSession, data_dir: str, opinion: str) -> DataFrame:
-    return screening.audited_opinions(load(spark, data_dir, "screened_claims"), load(spark, data_dir, "claims"), opinion)
+    screened = load(spark, data_dir, "screened_claims")
+    return screening.audited_opinions(screened, load(spark, data_dir, "claims"), opinion)

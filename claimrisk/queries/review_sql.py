@@ -4,6 +4,7 @@ from claimrisk.queries.dashboards_sql import SCREENED
 from claimrisk.queries.scores_sql import SCORED, linked, money_sum, ratio
 
 _ALL_FRAUDS = "(SELECT sum(is_fraud_ground_truth) FROM claims)"
+_BUDGET_QUANTILES = [share / 100 for share in range(99, -1, -1)]
 
 REVIEW_SUMMARY = f"""
 SELECT count(*) AS total_claims, count(*) - count(risk_score) AS unscored_claims, max(threshold) AS threshold,
@@ -62,7 +63,7 @@ WITH scored AS MATERIALIZED {SCORED}, budgets AS (
     SELECT review_pct, round(quantiles[review_pct], 6) AS threshold
     FROM (
         SELECT quantiles, unnest(range(1, 101))::INT AS review_pct
-        FROM (SELECT quantile_cont(risk_score, {[share / 100 for share in range(99, -1, -1)]}) AS quantiles FROM scored))
+        FROM (SELECT quantile_cont(risk_score, {_BUDGET_QUANTILES}) AS quantiles FROM scored))
 )
 SELECT review_pct, budgets.threshold, count(risk_score) AS flagged_claims,
     count(*) FILTER (is_fraud_ground_truth = 1) AS fraud_caught,

@@ -33,8 +33,8 @@ def score_new_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole run from new claims to model and dashboards, summed up in one row of its stored outputs."""
-    data = DataFolder(spark, data_dir)
-    return stages.run_all_stages(spark, data.path("new_claims"), data.path("providers"), new_scratch_folder(spark, "run"))
+    data, output = DataFolder(spark, data_dir), new_scratch_folder(spark, "run")
+    return stages.run_all_stages(spark, data.path("new_claims"), data.path("providers"), output)
 
 
 def category_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:

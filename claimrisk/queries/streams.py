@@ -42,4 +42,5 @@ def stream_review_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, data_dir: str, feed: str, job: type[FeedJob], *static_inputs: object) -> DataFrame:
-    return job(spark, new_scratch_folder(spark, "stream"), *static_inputs).catch_up(DataFolder(spark, data_dir).path(feed))
+    stream = job(spark, new_scratch_folder(spark, "stream"), *static_inputs)
+    return stream.run(DataFolder(spark, data_dir).path(feed))

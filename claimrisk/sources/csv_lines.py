@@ -3,6 +3,8 @@
 The input has a row per line: ``line_id`` (rising within a file), ``file_name`` and ``line_text``.
 Files may order their columns differently, so each line is read against its own file's header.
 Lines are never grouped by file, and a huge file spreads over as many tasks as it needs.
+
+Spark's own CSV reader is not used here because it guesses its way past broken quoting.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,29 +35,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return with_file_position(text, "line_id").withColumnRenamed("value", "line_text").select(*CSV_LINES.names)
 
 
-def split_fields(line: Column) -> Column:
-    """A line's unquoted fields, or null if its quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(fields, _unquote))
-
-
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its claim columns, still as text, and the ``reason`` to reject it, if any."""
     header = F.col("header")
-    names = F.array(*map(F.lit, CLAIMS.names))
+    names = F.lit(CLAIMS.names)
     named_once = F.forall(names, lambda name: F.array_size(F.filter(header, lambda field: field == name)) == 1)
-    layouts = _headers(lines).select(
-        "file_name",
-        "header_id",
-        "width",
-        F.when(named_once, F.transform(names, lambda name: F.array_position(header, name))).alias("positions"),
-    )
-    records = _data_lines(lines, Lookup.of(layouts, "file_name"))
-    nulls = ", ".join(f"'{text}'" for text in NULL_TEXTS)
-    texts = records.selectExpr(
-        "*", *(f"get(fields, int(positions[{index}]) - 1) AS {name}" for index, name in enumerate(CLAIMS.names))
-    ).withColumns({name: F.expr(f"if({name} IN ({nulls}), NULL, {name})") for name in CLAIMS.names})
-    return texts.select(*CSV_LINES.names, *CLAIMS.names, _rejection_reason().alias("reason"))
+    positions = F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
+    layouts = _headers(lines).withColumn("positions", F.when(named_once, positions)).drop("header")
+    values = {name: F.expr(f"get(fields, positions[{index}])") for index, name in enumerate(CLAIMS.names)}
+    records = _data_lines(lines, Lookup.of(layouts, "file_name")).withColumns(values)
+    return records.select(*CSV_LINES.names, *CLAIMS.names, _rejection_reason().alias("reason"))
 
 
 def accepted_claims(validated: DataFrame) -> DataFrame:
@@ -72,19 +61,18 @@ def rejected_lines(validated: DataFrame) -> DataFrame:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits every value on a well-formed line."""
     headers = Lookup.of(_headers(lines).where(F.col("header").isNotNull()), "file_name")
-    field = F.col("field")
-    type_index = (
-        F.when(field.isin(*NULL_TEXTS), 0).when(field.rlike(_INTEGER), 1).when(field.rlike(_DECIMAL), 2).otherwise(3)
-    )
+    value = F.col("value")
+    type_index = F.when(value.isNull(), 0).when(value.rlike(_INTEGER), 1).when(value.rlike(_DECIMAL), 2).otherwise(3)
     observed = (
         _data_lines(lines, headers)
-        .select("file_name", F.posexplode_outer("fields").alias("index", "field"))
-        .select("file_name", "index", type_index.alias("type"))
+        .where(_matches_header())
+        .select("file_name", F.posexplode("fields").alias("index", "value"))
+        .withColumn("type", type_index)
         .groupBy("file_name", "index")
         .agg(
             F.max("type").alias("widest"),
-            F.count_if(F.col("type") > 0).alias("value_count"),
-            F.count_if(F.col("type") == 0).alias("null_count"),
+            F.count(value).alias("value_count"),
+            F.count_if(value.isNull()).alias("null_count"),
         )
     )
     columns = headers.rows.select("file_name", F.posexplode("header").alias("index", "column_name"))
@@ -102,27 +90,36 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def _headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line as ``header`` fields, which are null if it is empty or unreadable."""
+    """Each file's first line as ``header`` names, which are null if it is empty or unreadable."""
     first_lines = lines.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("text")
     )
-    header = F.when(F.col("text") != "", split_fields(F.col("text")))
-    return first_lines.select("file_name", "header_id", header.alias("header")).withColumn(
-        "width", F.array_size("header")
-    )
+    header = F.when(F.col("text") != "", _split_fields(F.col("text")))
+    return first_lines.select("file_name", "header_id", header.alias("header"), F.array_size(header).alias("width"))
 
 
 def _data_lines(lines: DataFrame, headers: Lookup) -> DataFrame:
-    """The non-empty lines below a header, with ``fields`` that are null unless they match its shape."""
+    """The non-empty lines below a header, with their ``fields``, in which the ``NULL_TEXTS`` are null."""
     below_header = headers.attach(lines.where(F.col("line_text") != ""), "inner").where("line_id > header_id")
-    split = below_header.withColumn("fields", split_fields(F.col("line_text")))
-    return split.withColumn("fields", F.when(F.array_size("fields") == F.col("width"), F.col("fields")))
+    fields = F.transform(_split_fields(F.col("line_text")), lambda field: F.when(~field.isin(*NULL_TEXTS), field))
+    # Were this a plain column, a later filter would split the line anew for every mention of a field.
+    return below_header.withColumn("fields", F.explode(F.array(fields)))
+
+
+def _split_fields(line: Column) -> Column:
+    """A line's unquoted fields, or null if its quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), F.transform(quoted, _unquote))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _matches_header() -> Column:
+    return F.array_size("fields").eqNullSafe(F.col("width"))
 
 
 def _rejection_reason() -> Column:
@@ -131,7 +128,7 @@ def _rejection_reason() -> Column:
     real_date = date.rlike(_DATE) & date.try_cast("date").isNotNull()
     return (
         F.when(F.col("positions").isNull(), "bad_header")
-        .when(F.col("fields").isNull(), "bad_shape")
+        .when(~_matches_header(), "bad_shape")
         .when(F.col("claim_id").isNull(), "missing_id")
         .when(~F.col("claim_amount").rlike(_DECIMAL), "bad_amount")
         .when(date.isNotNull() & ~real_date, "bad_date")

@@ -56,5 +56,7 @@ class Location:
 
     def read_json(self) -> dict:
         """Read a small JSON document."""
+        if not self.exists():
+            raise FileNotFoundError(f"No file at {self._path}")
         with closing(self._system.open(self._path)) as stream:
             return json.loads(stream.readAllBytes())

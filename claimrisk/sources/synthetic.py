@@ -29,7 +29,8 @@ CATEGORIES = (
 )
 REGIONS = ("Leinster", "Munster", "Connacht", "Ulster")
 
-# The shape of the invented population: its period, its amounts and how often claims are sent again.
+# The invented population: its default size, its period, its amounts and how often claims are sent again.
+CLAIM_COUNT, PROVIDER_COUNT, PATIENT_COUNT, DRUG_COUNT = 50_000, 100, 5_000, 50
 FIRST_DAY = datetime.date(2022, 1, 1)
 DAYS = 729
 LOG_AMOUNT_MEAN, LOG_AMOUNT_DEVIATION = 4.5, 0.6
@@ -44,7 +45,7 @@ def format_id(prefix: str, index: Column, width: int) -> Column:
     return F.format_string(f"{prefix}_%0{width}d", index + 1)
 
 
-def generate_providers(spark: SparkSession, providers: int = 100) -> DataFrame:
+def generate_providers(spark: SparkSession, providers: int = PROVIDER_COUNT) -> DataFrame:
     """The register that goes with ``generate_claims``."""
     row = F.col("id")
     return spark.range(providers).select(
@@ -55,10 +56,10 @@ def generate_providers(spark: SparkSession, providers: int = 100) -> DataFrame:
 
 def generate_claims(
     spark: SparkSession,
-    claims: int = 50_000,
-    providers: int = 100,
-    patients: int = 5_000,
-    drugs: int = 50,
+    claims: int = CLAIM_COUNT,
+    providers: int = PROVIDER_COUNT,
+    patients: int = PATIENT_COUNT,
+    drugs: int = DRUG_COUNT,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Claims as they arrive: without a category or a label."""

@@ -22,18 +22,18 @@ class StoredTable:
         self._path = resolve(spark, path)
         file_name, _ = next(Location(spark, self._path).data_files(), ("", 0))
         self._is_csv = "csv" in file_name.lower().split(".")[1:]
-        self._rows = read_claims_csv(spark, self._path) if self._is_csv else spark.read.parquet(self._path)
+        self.rows = read_claims_csv(spark, self._path) if self._is_csv else spark.read.parquet(self._path)
 
     def has_columns(self, names: Iterable[str]) -> bool:
         """Whether all of the named columns are there."""
-        return set(names) <= set(self._rows.columns)
+        return set(names) <= set(self.rows.columns)
 
     def read(self, schema: T.StructType, single_pass: bool = False) -> DataFrame:
         """The columns of ``schema``, checked for presence and type, with null for NaN.
 
         CSV is slow to parse, so it is converted once unless the caller needs only a single pass.
         """
-        rows = conform(self._rows, schema, self._path)
+        rows = conform(self.rows, schema, self._path)
         return stash(rows) if self._is_csv and not single_pass else rows
 
 

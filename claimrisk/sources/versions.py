@@ -1,11 +1,14 @@
 """Output that is replaced all at once.
 
-Each run of a job fills a new numbered folder, ``<output>/v000001``, ``v000002`` and so on, and
-marks it committed as its last step. The output *is* its newest committed version. A run that
-stops halfway therefore leaves the earlier output in force, and whoever is still reading the
-earlier output is not disturbed. Superseded versions are left to the storage's retention rules.
+Each run of a job fills a new numbered folder, such as ``<output>/v000002-3f9a2c1b``, and marks it
+committed as its last step. The output *is* its newest committed version. A run that stops halfway
+therefore leaves the earlier output in force, whoever is still reading the earlier output is not
+disturbed, and runs that overlap never mix their files. Superseded versions are left to the
+storage's retention rules.
 """
 
+import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +18,7 @@ from pyspark.sql import SparkSession
 from claimrisk.sources.files import Location
 
 _NOTES, _COMMITTED = "_notes.json", "_COMMITTED"
+_FOLDER_PATTERN = r"v[0-9]{6,}-[0-9a-f]{8}"
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,8 @@ class Version:
 @contextmanager
 def new_version(spark: SparkSession, output: str, **notes: object) -> Iterator[Version]:
     """Replace ``output`` by what the block writes, provided that the block finishes."""
-    number = max(_numbers(spark, output), default=0) + 1
-    version = Version(number, _folder(output, number), notes)
+    number = max((number for number, _ in _started(spark, output)), default=0) + 1
+    version = Version(number, f"{output}/v{number:06d}-{uuid.uuid4().hex[:8]}", notes)
     yield version
     Location(spark, version / _NOTES).write_json(version.notes)
     Location(spark, version / _COMMITTED).create()
@@ -41,8 +45,7 @@ def new_version(spark: SparkSession, output: str, **notes: object) -> Iterator[V
 
 def committed_versions(spark: SparkSession, output: str) -> Iterator[Version]:
     """The finished versions of ``output``, newest first."""
-    for number in sorted(_numbers(spark, output), reverse=True):
-        folder = _folder(output, number)
+    for number, folder in sorted(_started(spark, output), reverse=True):
         if Location(spark, f"{folder}/{_COMMITTED}").exists():
             yield Version(number, folder, Location(spark, f"{folder}/{_NOTES}").read_json())
 
@@ -53,12 +56,19 @@ def current_version(spark: SparkSession, output: str) -> Version | None:
 
 
 def resolve(spark: SparkSession, path: str) -> str:
-    """Where the data of ``path`` lies: in its current version, or right there if it is not versioned."""
+    """Find the folder in which the data of a table lies.
+
+    ``path`` is a plain file or folder, a job's output, or one table of it as ``<output>/<table>``.
+    """
+    path = str(path).rstrip("/")
     if version := current_version(spark, path):
         return version.path
-    if _numbers(spark, path) or not Location(spark, path).exists():
-        raise FileNotFoundError(f"No finished output at {path}")
-    return str(path)
+    if Location(spark, path).exists() and not _started(spark, path):
+        return path
+    output, _, table = path.rpartition("/")
+    if output and (version := current_version(spark, output)) and Location(spark, version / table).exists():
+        return version / table
+    raise FileNotFoundError(f"No table or finished output at {path}")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -69,9 +79,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{resolved} ({location.total_bytes()} bytes; {name} written at {modified})"
 
 
-def _numbers(spark: SparkSession, output: str) -> list[int]:
-    return [int(name[1:]) for name in Location(spark, output).names("v[0-9]*") if name[1:].isdigit()]
-
-
-def _folder(output: str, number: int) -> str:
-    return f"{output}/v{number:06d}"
+def _started(spark: SparkSession, output: str) -> list[tuple[int, str]]:
+    """The number and folder of every run, finished or not."""
+    names = (name for name in Location(spark, output).names("v[0-9]*") if re.fullmatch(_FOLDER_PATTERN, name))
+    return [(int(name[1:].partition("-")[0]), f"{output}/{name}") for name in names]

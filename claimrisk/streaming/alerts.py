@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimrisk.distributed.lookup import Lookup, size_in_bytes
 from claimrisk.distributed.scratch import materialize
 from claimrisk.operators.quality import with_provider_category
-from claimrisk.operators.repeats import REPEAT_DAYS, SERIES, in_a_series, link_claims
+from claimrisk.operators.repeats import REPEAT_DAYS, SERIES, in_a_series, with_previous_claim
 from claimrisk.operators.scoring import Baseline
 from claimrisk.schemas import NEW_CLAIMS, schema_of
 from claimrisk.sources.keyed_table import KeyedTable
@@ -67,7 +67,7 @@ class RepeatAlerts(FeedJob):
         claims = arrivals.withColumn("is_new", F.lit(True))
         if self._seen.exists():
             claims = materialize(claims.unionByName(self._neighbours(arrivals).withColumn("is_new", F.lit(False))))
-        affected = link_claims(claims, also=["is_new"]).where("repeat_flag = 1 AND (is_new OR previous_is_new)")
+        affected = with_previous_claim(claims, also=["is_new"]).where("repeat_flag = 1 AND (is_new OR previous_is_new)")
         self._alerts.upsert(affected.select(*_PLACED_CLAIMS.names, "previous_claim_id", "days_since"))
         self._seen.upsert(arrivals.sortWithinPartitions("claim_date"))
 

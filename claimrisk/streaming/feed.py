@@ -36,25 +36,29 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as it stands."""
 
-    def start(self, source: str, interval: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    def start(self, source: str, interval: str = "", files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Look for new files every ``interval``, such as '1 minute'. Without one, stop at the last file."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(read_feed(self.spark, source, self.schema, files_per_batch))
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
-    def catch_up(self, source: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """Process all that has arrived and return the result."""
-        self.start(source, files_per_batch=files_per_batch).awaitTermination()
+    def run(self, source: str, interval: str = "", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """Start the stream, wait for it to end and return the result."""
+        self.start(source, interval, files_per_batch).awaitTermination()
         return self.result()
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
     """A folder of Parquet files, or one file, as a stream with a declared schema."""
-    if not Location(spark, source).is_folder():
+    location = Location(spark, source)
+    if not location.exists():
+        raise FileNotFoundError(f"No feed at {source}")
+    if not location.is_folder():
         # The file source takes folders and patterns only; this pattern matches just the one file.
         folder, slash, name = str(source).rpartition("/")
         source = f"{folder}{slash}{{{name}}}"
-    return conform(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source), schema)
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return conform(files, schema)
 
 
 def first_deliveries(submissions: DataFrame) -> DataFrame:
