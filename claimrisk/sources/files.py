@@ -14,7 +14,8 @@ class Location:
     """A file or folder, addressed by a path or URI."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self.uri = str(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -57,6 +58,6 @@ class Location:
     def read_json(self) -> dict:
         """Read a small JSON document."""
         if not self.exists():
-            raise FileNotFoundError(f"No file at {self._path}")
+            raise FileNotFoundError(f"No file at {self.uri}")
         with closing(self._system.open(self._path)) as stream:
             return json.loads(stream.readAllBytes())

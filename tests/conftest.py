@@ -4,15 +4,19 @@ from pathlib import Path
 import pytest
 
 from claimrisk.session import build_session
-from tests.support import settings
+from tests import awkward_tables
+from tests.support import large_data_paths
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"},
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -33,11 +37,29 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return awkward_tables.write_all(tmp_path_factory.mktemp("awkward"), claims=900)
+
+
+@pytest.fixture(scope="session")
+def single_claim_data(tmp_path_factory) -> str:
+    return awkward_tables.write_all(tmp_path_factory.mktemp("single"), claims=1)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return awkward_tables.write_all(tmp_path_factory.mktemp("empty"), claims=0)
+
+
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: nothing is broadcast and shuffles stay divided."""
-    with settings(
-        spark,
-        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"},
-    ):
+    with large_data_paths(spark):
         yield
+
+
+@pytest.fixture(params=["small", "as_if_large"])
+def at_either_size(request):
+    """Run a test twice: as it is, and along the paths that large data takes."""
+    if request.param == "as_if_large":
+        request.getfixturevalue("as_if_large")

@@ -1,22 +1,29 @@
 """Building small tables and comparing results."""
 
+import csv
 import datetime
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimrisk.distributed import skew
 from claimrisk.schemas import CLAIMS, LABEL
+from claimrisk.sources.files import Location
+from claimrisk.sources.versions import resolve
 
 FIRST_DAY = datetime.date(2024, 1, 1)
 
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date"}
 _ORDINARY_VALUES = {
     "provider_id": "p1",
     "provider_category": "A",
@@ -60,6 +67,21 @@ def column(frame: DataFrame, name: str, order: str = "claim_id") -> list:
     return [row[name] for row in frame.orderBy(order).collect()]
 
 
+def written_csv(spark: SparkSession, output: str | Path) -> list[dict[str, str]]:
+    """The rows of a published CSV table in file order, as a reader outside Spark sees them."""
+    rows = []
+    for path in sorted(Path(resolve(spark, output)).glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as lines:
+            rows += csv.DictReader(lines)
+    return rows
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with a view for each table of the folder."""
     connection = duckdb.connect()
@@ -79,6 +101,15 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
         assert all(_close(a, b) for a, b in zip(found, wanted, strict=True)), f"{found} != {wanted}"
 
 
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The same columns, types and rows as DuckDB gives for ``sql`` over the folder's tables."""
+    with duck(data_dir) as connection:
+        expected = connection.sql(sql)
+        columns = [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types, strict=True)]
+        assert result.dtypes == columns, f"{result.dtypes} != {columns}"
+        assert_same_rows(result, expected.fetchall())
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in changed}
@@ -91,6 +122,35 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small data behave like large: no lookup is broadcast, shuffles stay divided and hot keys are noticed."""
+    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, changed), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "PROBE_FRACTION", 1.0)
+        patch.setattr(skew, "MIN_HOT_ROWS", 10)
+        yield
+
+
+class Stopped(Exception):
+    """Stands for a run being killed."""
+
+
+@contextmanager
+def stopped_before_commit(output: str) -> Iterator[None]:
+    """Fail the block at the last moment of writing a version of any output whose path contains ``output``."""
+    create = Location.create
+
+    def create_or_stop(location: Location, text: str = "") -> None:
+        if output in location.uri and location.uri.endswith("_COMMITTED"):
+            raise Stopped("stopped for the test")
+        create(location, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(Location, "create", create_or_stop)
+        yield
+
+
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-11)

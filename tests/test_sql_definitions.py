@@ -1,30 +1,44 @@
-"""Every query that has a SQL definition returns what that definition says."""
+"""Every query that has a SQL definition returns what that definition says, on ordinary and on odd tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 
 import pytest
 
 from claimrisk.queries.catalog import all_queries
-from tests.support import assert_same_rows, duck
+from tests.support import assert_matches_sql, large_data_paths
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date"}
-
-DEFINED = [
-    pytest.param(query, definition, id=name)
-    for name, query in all_queries().items()
+QUERIES = all_queries()
+DEFINITIONS = {
+    name: definition
+    for name, query in QUERIES.items()
     if (definition := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
-]
-
-
-def assert_matches_definition(spark, data_dir, query, definition):
-    result = query(spark, data_dir)
-    with duck(data_dir) as connection:
-        expected = connection.sql(definition)
-        types = [_SPARK_TYPES.get(str(kind), kind) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(result, expected.fetchall())
-
-
-@pytest.mark.parametrize(("query", "definition"), DEFINED)
-def test_on_the_sample_tables(spark, medium_data, query, definition):
-    assert_matches_definition(spark, medium_data, query, definition)
+}
+# The fixture that provides each set of tables.
+TABLE_SETS = {
+    "sample": "medium_data",
+    "awkward": "awkward_data",
+    "awkward_as_if_large": "awkward_data",
+    "single_claim": "single_claim_data",
+    "empty": "empty_data",
+}
+
+
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcome for each selected query. They mostly wait on planning, so they run side by side."""
+    data_dir = request.getfixturevalue(TABLE_SETS[request.param])
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS[name], data_dir)
+
+    paths = large_data_paths(spark) if request.param.endswith("as_if_large") else nullcontext()
+    with paths, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in sorted(selected)}
+
+
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
