@@ -9,10 +9,12 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -67,6 +69,16 @@ def column(frame: DataFrame, name: str, order: str = "claim_id") -> list:
     return [row[name] for row in frame.orderBy(order).collect()]
 
 
+def by_claim(frame: DataFrame) -> pd.DataFrame:
+    """A small result in pandas, indexed and sorted by claim id."""
+    return frame.toArrow().to_pandas().set_index("claim_id").sort_index()
+
+
+def largest_partition_share(frame: DataFrame) -> float:
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def written_csv(spark: SparkSession, output: str | Path) -> list[dict[str, str]]:
     """The rows of a published CSV table in file order, as a reader outside Spark sees them."""
     rows = []
