@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrisk.distributed.scratch import materialize
-from claimrisk.distributed.skew import salted_join
+from claimrisk.distributed.skew import salted_join, shuffle_partitions
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
+_HASH_TABLE_BYTES = 64 * 1024**2
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -68,4 +69,6 @@ class Lookup:
         """Join the lookup onto ``facts``. As in any join by name, the key columns come first."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(self.keys), how)
-        return salted_join(facts, self.rows, self.keys, how)
+        # Naming a strategy also keeps Spark from broadcasting on the strength of its own estimate.
+        share_fits = self.size <= _HASH_TABLE_BYTES * shuffle_partitions(facts.sparkSession)
+        return salted_join(facts, self.rows, self.keys, how, "shuffle_hash" if share_fits else "merge")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.distributed.scratch import materialize
 from claimrisk.functions.hundredths import exact_sum
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import number, total
 from claimrisk.operators.effectiveness import frauds_per_score
 from claimrisk.schemas import LABEL
@@ -18,7 +19,7 @@ class Calibration:
     """
 
     def __init__(self, tally: DataFrame):
-        self._scores = materialize(frauds_per_score(tally.dropna(subset=["risk_score", LABEL])))
+        self._scores = materialize(frauds_per_score(tally.where(present("risk_score", LABEL))))
         rates = self._scores.withColumn("rate", F.col("fraud_count") / F.col("claim_count"))
         isotonic = IsotonicRegression(
             featuresCol="risk_score", labelCol="rate", weightCol="claim_count", predictionCol="fraud_probability"
@@ -45,7 +46,7 @@ def fraud_exposure(calibrated: DataFrame) -> DataFrame:
     amount, probability = F.col("claim_amount"), F.col("fraud_probability")
     paid = amount > 0
     return (
-        calibrated.where(F.col("provider_id").isNotNull())
+        calibrated.where(present("provider_id"))
         .groupBy("provider_id")
         .agg(
             F.count("*").alias("total_claims"),

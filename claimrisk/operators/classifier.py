@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.distributed.logistic import MODEL, fit_logistic, per_model
 from claimrisk.distributed.scratch import stash
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import as_flag, total
 from claimrisk.operators.indicators import INDICATORS
 from claimrisk.operators.metrics import as_tally, claims_by_label
@@ -100,7 +101,7 @@ class FraudModel:
 
 def feature_tally(indicators: DataFrame, *by: str, features: Sequence[str] = INDICATORS) -> DataFrame:
     """The ``claim_count`` of labelled claims per distinct features, label and value of ``by``; stored."""
-    labelled = indicators.where(F.col(LABEL).isNotNull())
+    labelled = indicators.where(present(LABEL))
     return stash(labelled.groupBy(*features, LABEL, *by).agg(F.count("*").alias("claim_count")))
 
 

@@ -15,6 +15,7 @@ from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import materialize
 from claimrisk.distributed.windows import group_sum, over_slices, running_sum
 from claimrisk.functions.hundredths import exact_mean, hundredths
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import number, total
 from claimrisk.sources.tables import literal_table
 
@@ -162,7 +163,7 @@ def _sum_per_index(weights: DataFrame, size: int) -> DataFrame:
 
 def _amount_counts(claims: DataFrame) -> DataFrame:
     keys = ["provider_category", "claim_amount"]
-    return claims.dropna(subset=keys).groupBy(*keys).count()
+    return claims.where(present(*keys)).groupBy(*keys).count()
 
 
 def _fences(amount_counts: DataFrame, reach: float) -> Lookup:

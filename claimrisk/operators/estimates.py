@@ -7,6 +7,7 @@ group with a third of all claims is no harder than a small one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import number
 from claimrisk.operators.scoring import DEFAULT_RULES
 
@@ -17,7 +18,7 @@ def amount_quartiles(claims: DataFrame, accuracy: int = 2_000) -> DataFrame:
     """Per category and drug: quartiles and the 99th percentile, within ``1 / accuracy`` in rank."""
     peers = ["provider_category", "drug_code"]
     sketched = (
-        claims.dropna(subset=[*peers, "claim_amount"])
+        claims.where(present(*peers, "claim_amount"))
         .groupBy(*peers)
         .agg(
             F.count("*").alias("amount_count"),
@@ -47,7 +48,7 @@ def provider_patients(claims: DataFrame, precision_bits: int = 14) -> DataFrame:
     The sketch is close to exact for small practices, and within about 1% for large ones.
     """
     sketched = (
-        claims.where(F.col("provider_id").isNotNull())
+        claims.where(present("provider_id"))
         .groupBy("provider_id")
         .agg(
             F.count("patient_id").alias("claim_count"),

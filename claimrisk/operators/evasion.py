@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import materialize
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import as_flag
 from claimrisk.operators.indicators import HIGH_AMOUNT_MULTIPLE, above_category_mean, category_lookup
 from claimrisk.operators.repeats import NEAR_REPEAT_DAYS, REPEAT_DAYS, SERIES, SERIES_ORDER, with_previous_claim
@@ -72,7 +73,7 @@ def _tactic_counts(history: DataFrame, recent: DataFrame) -> DataFrame:
     linked = category_lookup(history).attach(with_previous_claim(claims, also=["provider_id", "claim_amount"]))
     tactics = evasion_tactics()
     return (
-        linked.where(F.col("provider_id").isNotNull())
+        linked.where(present("provider_id"))
         .groupBy("provider_id")
         .agg(
             *_count_per_period(F.lit(True), "claims"),

@@ -11,6 +11,7 @@ from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.lookup import Lookup, size_in_bytes
 from claimrisk.distributed.scratch import materialize
 from claimrisk.functions.hundredths import exact_mean, hundredths
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import as_flag, clip, number, sample_deviation
 
 INDICATORS = ("duplicate_flag", "high_amount_flag", "amount_zscore", "provider_volume_zscore")
@@ -39,7 +40,7 @@ def category_amount_stats(claims: DataFrame) -> DataFrame:
     """Per category: the count, sum in cents, mean and sample deviation of its amounts."""
     amount = F.col("claim_amount")
     return (
-        claims.where(F.col("provider_category").isNotNull())
+        claims.where(present("provider_category"))
         .groupBy("provider_category")
         .agg(
             F.count(amount).alias("amount_count"),
@@ -63,7 +64,7 @@ def with_category_stats(claims: DataFrame) -> DataFrame:
 def provider_volume(claims: DataFrame) -> DataFrame:
     """Per provider: its number of claims."""
     return (
-        claims.where(F.col("provider_id").isNotNull())
+        claims.where(present("provider_id"))
         .groupBy("provider_id")
         .agg(F.count("*").alias("provider_volume"))
     )

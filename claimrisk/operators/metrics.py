@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.distributed.scratch import stash
 from claimrisk.distributed.windows import over_slices, previous, running_sum
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import safe_ratio, total
 from claimrisk.schemas import LABEL
 from claimrisk.sources.tables import literal_table
@@ -75,7 +76,7 @@ def score_ladder(tally: DataFrame, score: str, by: Sequence[str] = ()) -> DataFr
     """
     legit, frauds = claims_by_label()
     rungs = (
-        tally.dropna(subset=[score, LABEL])
+        tally.where(present(score, LABEL))
         .groupBy(*by, F.col(score).alias("score"))
         .agg(F.sum(legit).alias("legit"), F.sum(frauds).alias("frauds"))
     )

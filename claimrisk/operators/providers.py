@@ -9,6 +9,7 @@ from claimrisk.distributed.scratch import materialize
 from claimrisk.distributed.windows import group_sum, over_slices, running_sum
 from claimrisk.functions.dates import month_start, month_text
 from claimrisk.functions.hundredths import exact_mean, exact_sum
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import number, safe_ratio, total, whole_number_quantiles
 from claimrisk.operators.indicators import (
     HIGH_AMOUNT_MULTIPLE,
@@ -55,10 +56,10 @@ def anomaly_counts(claims: DataFrame) -> DataFrame:
 def top_risky_providers(scored: DataFrame, count: int = 15) -> DataFrame:
     """The ``count`` providers with the highest mean risk score, ranked from 1, ties by id."""
     top = (
-        scored.where(F.col("provider_id").isNotNull())
+        scored.where(present("provider_id"))
         .groupBy("provider_id")
         .agg(exact_mean(F.col("risk_score")).alias("avg_risk_score"))
-        .where(F.col("avg_risk_score").isNotNull())
+        .where(present("avg_risk_score"))
         .orderBy(F.desc("avg_risk_score"), "provider_id")
         .limit(count)
     )
@@ -73,7 +74,7 @@ def signal_profile(scored: DataFrame) -> DataFrame:
     columns = ("provider_id", "claim_amount", "duplicate_flag", "high_amount_flag", "high_risk")
     return (
         with_previous_claim(scored.select(*SERIES, *SERIES_ORDER, *columns))
-        .where(F.col("provider_id").isNotNull())
+        .where(present("provider_id"))
         .groupBy("provider_id")
         .agg(
             F.count("*").alias("total_claims"),
@@ -89,7 +90,7 @@ def signal_profile(scored: DataFrame) -> DataFrame:
 def risk_concentration(scored: DataFrame) -> DataFrame:
     """Providers ranked by flagged claims, with the running share of flags and of all claims they hold."""
     counts = (
-        scored.where(F.col("provider_id").isNotNull())
+        scored.where(present("provider_id"))
         .groupBy("provider_id")
         .agg(F.count("*").alias("total_claims"), F.sum("high_risk").alias("flagged_claims"))
     )
@@ -120,7 +121,7 @@ def monthly_spikes(claims: DataFrame, min_claims: int = 10, min_zscore: float =
     add nothing to the sums, so they need no rows.
     """
     counts = materialize(
-        claims.dropna(subset=["provider_id", "claim_date"])
+        claims.where(present("provider_id", "claim_date"))
         .groupBy("provider_id", month_start("claim_date").alias("month"))
         .agg(F.count("*").alias("claim_count"))
     )

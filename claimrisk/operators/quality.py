@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import stash
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import safe_ratio, total
 from claimrisk.schemas import CLAIMS
 
@@ -21,8 +22,8 @@ def with_provider_category(claims: DataFrame, providers: DataFrame) -> DataFrame
 
 def category_mismatches(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Each provider and claimed category that the register does not confirm, and why."""
-    checked = _checked_against_register(claims.dropna(subset=["provider_id", "provider_category"]), providers)
-    return checked.where(F.col("problem").isNotNull())
+    checked = _checked_against_register(claims.where(present("provider_id", "provider_category")), providers)
+    return checked.where(present("problem"))
 
 
 def quality_report(claims: DataFrame, providers: DataFrame) -> DataFrame:

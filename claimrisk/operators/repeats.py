@@ -13,6 +13,7 @@ from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.skew import HotKeys
 from claimrisk.distributed.windows import over_groups, previous
 from claimrisk.functions.hundredths import exact_sum, hundredths
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import as_flag
 
 REPEAT_DAYS = 7
@@ -23,7 +24,7 @@ SERIES_ORDER = ("claim_date", "claim_id")
 
 def in_a_series() -> Column:
     """Whether a claim has the patient, drug and date that place it among others."""
-    return F.expr("patient_id IS NOT NULL AND drug_code IS NOT NULL AND claim_date IS NOT NULL")
+    return present(*SERIES, "claim_date")
 
 
 def with_previous_claim(claims: DataFrame, also: Sequence[str] = (), days: int = REPEAT_DAYS) -> DataFrame:
@@ -64,7 +65,7 @@ def double_billed_claims(claims: DataFrame) -> DataFrame:
     """Services billed under more than one claim id, with the money paid beyond the first."""
     service = ["provider_id", *SERIES, "claim_date", "claim_amount"]
     billed = (
-        claims.dropna(subset=service)
+        claims.where(present(*service))
         .groupBy(_sort_hash(*SERIES, "claim_date").alias("_hash"), *service)
         .agg(F.min("claim_id").alias("first_claim_id"), F.count("*").alias("claim_count"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.distributed.scratch import materialize
 from claimrisk.distributed.skew import salted_join
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import as_flag
 from claimrisk.schemas import LABEL
 
@@ -29,6 +30,6 @@ def mark_screened(scored: DataFrame, screened: DataFrame) -> DataFrame:
 def audited_opinions(screened: DataFrame, claims: DataFrame, opinion: str) -> DataFrame:
     """A tally of the screened rows that have the column ``opinion`` and an audited claim, with its label."""
     keys = ["claim_id", opinion]
-    opinions = screened.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("claim_count"))
+    opinions = screened.where(present(*keys)).groupBy(*keys).agg(F.count("*").alias("claim_count"))
     # One claim can still come with any number of different scores.
     return salted_join(materialize(opinions), claims.select("claim_id", LABEL), ["claim_id"], "inner")

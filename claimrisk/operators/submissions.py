@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.scratch import stash
+from claimrisk.functions.nulls import present
 from claimrisk.operators.scoring import assess_claims
 from claimrisk.schemas import CLAIMS, LABEL
 
@@ -41,7 +42,7 @@ def latest_against_stored(submissions: DataFrame, stored: DataFrame, fields: Seq
     """
     record = F.struct(F.struct("received_at", "submission_id").alias("source"), *fields)
     submitted = (
-        submissions.where(F.col("claim_id").isNotNull())
+        submissions.where(present("claim_id"))
         .groupBy("claim_id")
         .agg(F.count("*").alias("submissions"), F.max(record).alias("latest"))
     )
@@ -75,7 +76,7 @@ def with_retractions(changed: DataFrame) -> DataFrame:
     """Turn changed rows into entries with a ``sign``: 1 for new values, -1 for those they replaced."""
     fields = ", ".join(changed.schema["replaced"].dataType.names)
     entries = changed.selectExpr(f"stack(2, 1, struct({fields}), -1, replaced) AS (sign, entry)")
-    return entries.where(F.col("entry").isNotNull()).select("sign", "entry.*")
+    return entries.where(present("entry")).select("sign", "entry.*")
 
 
 def add_to_totals(increments: DataFrame, totals: DataFrame, key: str) -> DataFrame:

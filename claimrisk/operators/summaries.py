@@ -15,6 +15,7 @@ from claimrisk.distributed.scratch import materialize
 from claimrisk.distributed.windows import with_position
 from claimrisk.functions.dates import month_start, month_text
 from claimrisk.functions.hundredths import exact_mean, exact_sum, rounded_mean
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import as_flag, rounded_ratio
 from claimrisk.schemas import LABEL
 
@@ -38,7 +39,7 @@ class Summary:
 
     def of(self, claims: DataFrame) -> DataFrame:
         """Compute the table."""
-        groups = _with_month(claims, self.keys).dropna(subset=self.keys).groupBy(*self.keys)
+        groups = _with_month(claims, self.keys).where(present(*self.keys)).groupBy(*self.keys)
         return self.present(groups.agg(*self.aggregates()))
 
     def aggregates(self, prefix: str = "") -> list[Column]:
@@ -60,7 +61,7 @@ def summarise_together(claims: DataFrame, summaries: Mapping[str, Summary]) -> d
     tables = {}
     for name, summary in summaries.items():
         rolled_up = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
-        rows = grouped.where(F.col("rolled_up") == rolled_up).dropna(subset=summary.keys)
+        rows = grouped.where(F.col("rolled_up") == rolled_up).where(present(*summary.keys))
         tables[name] = summary.present(rows, f"{name}_")
     return tables
 

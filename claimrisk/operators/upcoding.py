@@ -9,6 +9,7 @@ from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import materialize, stash
 from claimrisk.distributed.windows import group_sum, over_slices, running_sum
 from claimrisk.functions.hundredths import hundredths
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import as_flag
 from claimrisk.operators.indicators import (
     HIGH_AMOUNT_MULTIPLE,
@@ -53,7 +54,7 @@ def price_index(claims: DataFrame, min_peer_claims: int = 5) -> DataFrame:
     """
     service, cents = ["provider_category", "drug_code"], hundredths(F.col("claim_amount"))
     own = stash(
-        claims.dropna(subset=["provider_id", *service])
+        claims.where(present("provider_id", *service))
         .where(F.col("claim_amount") > 0)
         .groupBy("provider_id", *service)
         .agg(F.count("*").alias("claims"), F.sum(cents).alias("cents"), F.sum(cents * cents).alias("squares"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.logistic import MODEL
 from claimrisk.functions.draws import DEFAULT_SEED
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import number
 from claimrisk.operators.classifier import (
     FRAUD_CUTOFF,
@@ -83,7 +84,7 @@ def backtest(claims: DataFrame, min_per_label: int = 50) -> DataFrame:
 
     A quarter is tested once the earlier claims include ``min_per_label`` of each label.
     """
-    dated = with_indicators(claims).where(F.col("claim_date").isNotNull())
+    dated = with_indicators(claims).where(present("claim_date"))
     tally = feature_tally(dated.withColumn("quarter_start", F.trunc("claim_date", "quarter")), "quarter_start")
     training_sizes = {}
     legit_before = frauds_before = 0

@@ -7,6 +7,7 @@ from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.scratch import materialize
 from claimrisk.functions.dates import month_start, month_text
 from claimrisk.functions.hundredths import hundredths
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import total
 from claimrisk.operators.submissions import (
     MERGE_COLUMNS,
@@ -95,7 +96,7 @@ def _store_with(spark: SparkSession, claims: str, submissions: str, output: str)
 
 
 def _increments(changed: DataFrame) -> DataFrame:
-    entries = with_retractions(changed).where(F.col("claim_date").isNotNull())
+    entries = with_retractions(changed).where(present("claim_date"))
     return materialize(
         entries.groupBy(month_start("claim_date").alias("month")).agg(
             F.sum("sign").alias("claims"), total(F.col("sign") * hundredths(F.col("claim_amount"))).alias("cents")

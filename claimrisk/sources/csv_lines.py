@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.lookup import Lookup
+from claimrisk.functions.nulls import present
 from claimrisk.schemas import CLAIMS, CSV_LINES, LABEL
 from claimrisk.sources.tables import with_file_position
 
@@ -55,12 +56,12 @@ def accepted_claims(validated: DataFrame) -> DataFrame:
 
 def rejected_lines(validated: DataFrame) -> DataFrame:
     """The lines that failed, unchanged, with the first rule that each one broke."""
-    return validated.where(F.col("reason").isNotNull()).select("line_id", "file_name", "reason", "line_text")
+    return validated.where(present("reason")).select("line_id", "file_name", "reason", "line_text")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits every value on a well-formed line."""
-    headers = Lookup.of(_headers(lines).where(F.col("header").isNotNull()), "file_name")
+    headers = Lookup.of(_headers(lines).where(present("header")), "file_name")
     value = F.col("value")
     type_index = F.when(value.isNull(), 0).when(value.rlike(_INTEGER), 1).when(value.rlike(_DECIMAL), 2).otherwise(3)
     observed = (

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimrisk.distributed.scratch import materialize
 from claimrisk.functions.dates import month_start, month_text
 from claimrisk.functions.hundredths import exact_sum, hundredths
+from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import total
 from claimrisk.operators.submissions import SOURCE_TYPE, add_to_totals, latest_against_stored, with_retractions
 from claimrisk.schemas import SUBMISSIONS
@@ -28,7 +29,7 @@ class MonthlyVolumes(FeedJob):
         self._months = KeyedTable(spark, f"{output}/months", columns, ("month",))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        dated = feed.where(F.col("claim_date").isNotNull()).select(
+        dated = feed.where(present("claim_date")).select(
             "submission_id",
             "claim_amount",
             month_start("claim_date").alias("month"),
@@ -61,7 +62,7 @@ class DuplicateSubmissions(FeedJob):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         in_order = ("received_at", "submission_id", "claim_amount")
-        claims = first_deliveries(feed.where(F.col("claim_id").isNotNull()).select("claim_id", *in_order))
+        claims = first_deliveries(feed.where(present("claim_id")).select("claim_id", *in_order))
         spans = claims.groupBy("claim_id").agg(
             F.count("*").alias("submission_count"),
             F.min(F.struct(*in_order)).alias("earliest"),
@@ -92,7 +93,7 @@ class ProviderVolume(FeedJob):
         self._periods = KeyedTable(spark, f"{output}/periods", columns, ("provider_id", "period_start"))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        billed = feed.where(F.col("provider_id").isNotNull()).select(
+        billed = feed.where(present("provider_id")).select(
             "submission_id", "provider_id", "claim_amount", F.to_date("received_at").alias("day")
         )
         # Plain dates keep the periods on the feed's own clock, whatever the session's time zone.
@@ -157,7 +158,7 @@ class CategoryStats(FeedJob):
         sign, cents = F.col("sign"), hundredths(F.col("claim_amount")).cast("long").cast("decimal(38,0)")
         increments = (
             with_retractions(changed)
-            .where(F.col("provider_category").isNotNull())
+            .where(present("provider_category"))
             .groupBy("provider_category")
             .agg(
                 F.sum(sign).alias("claim_count"),

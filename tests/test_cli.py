@@ -15,7 +15,8 @@ def test_every_command_explains_itself(command, capsys):
 
 
 def test_scoring_rules_are_options_and_the_output_can_be_located(spark, small_data, tmp_path, capsys):
-    assert main(["--show", "0", "score", f"{small_data}/claims.parquet", str(tmp_path), "--review-quantile", "0.97"]) == 0
+    claims = f"{small_data}/claims.parquet"
+    assert main(["--show", "0", "score", claims, str(tmp_path), "--review-quantile", "0.97"]) == 0
     version = current_version(spark, str(tmp_path))
     assert version.notes["report"]["flagged_pct"] == pytest.approx(3, abs=0.5)
     assert main(["locate", str(tmp_path)]) == 0

@@ -88,8 +88,8 @@ def test_trusted_files_are_read_by_column_name_or_with_inferred_types(spark, tmp
     assert dict(read_csv_inferred(spark, str(path)).dtypes)["beds"] == "int"
 
 
-@pytest.mark.parametrize("text", [f"{HEADER}\n{line(claim_amount='oops')}", f"{HEADER.replace('region', 'area')}\n{line()}"])
-def test_a_trusted_file_with_a_wrong_value_or_header_is_an_error(spark, tmp_path, text):
-    (tmp_path / "claims.csv").write_text(text)
+@pytest.mark.parametrize("spoiled", ["12.50", "region"])
+def test_a_trusted_file_with_a_wrong_value_or_header_is_an_error(spark, tmp_path, spoiled):
+    (tmp_path / "claims.csv").write_text(f"{HEADER}\n{line()}".replace(spoiled, "oops"))
     with pytest.raises((Py4JJavaError, PySparkException), match="claims.csv"):
         read_csv(spark, str(tmp_path), CLAIMS).collect()

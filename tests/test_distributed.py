@@ -110,8 +110,8 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, at_either_s
 
 def test_newton_reaches_the_optimum_of_separable_and_of_badly_scaled_problems(spark):
     problems = [
-        [(-2.0, 0.0, 0, 1e6), (-1.0, 0.0, 0, 1e6), (1.0, 0.0, 1, 1e6)],
-        [(0.0, 1.0, 0, 5000.0), (0.1, 0.0, 1, 1.0), (300.0, -80.0, 0, 1.0), (1.0, 2.0, 1, 9000.0), (-40.0, 9.0, 1, 2.0)],
+        [(-2, 0, 0, 1e6), (-1, 0, 0, 1e6), (1, 0, 1, 1e6)],
+        [(0, 1, 0, 5000), (0.1, 0, 1, 1), (300, -80, 0, 1), (1, 2, 1, 9000), (-40, 9, 1, 2)],
     ]
     rows = [(model, *row) for model, problem in enumerate(problems) for row in problem]
     examples = literal_table(spark, rows, "model int, a double, b double, label int, weight double")

@@ -56,5 +56,9 @@ def test_an_amount_on_a_fence_is_inside(spark):
 
 def test_a_constant_column_has_no_correlation_even_with_itself(spark):
     rows = [{"claim_amount": amount, "is_flagged": flag} for amount, flag in [(1, 0), (3, 1), (9, None)]]
-    expected = [("claim_amount", 1.0, None, 1.0), ("submission_count", None, None, None), ("is_flagged", 1.0, None, 1.0)]
+    expected = [
+        ("claim_amount", 1.0, None, 1.0),
+        ("submission_count", None, None, None),
+        ("is_flagged", 1.0, None, 1.0),
+    ]
     assert_same_rows(distributions.correlation_matrix(table(spark, rows, PROCESSED_CLAIMS)), expected)

@@ -4,8 +4,9 @@ import re
 
 import pytest
 
+from claimrisk.operators import repeats
 from claimrisk.operators.scoring import score_claims
-from claimrisk.queries import dashboards, intake, investigations
+from claimrisk.queries import dashboards, intake
 from claimrisk.queries.data_folder import load
 from tests.support import physical_plan, settings
 
@@ -38,12 +39,9 @@ def test_a_summary_reads_only_its_columns_and_filters_in_the_scan(spark, small_d
     assert "PushedFilters: [IsNotNull(provider_category)]" in plan
 
 
-@pytest.mark.parametrize(
-    "query",
-    [investigations.days_since_previous_claim, investigations.repeat_claim_episodes, investigations.double_billed_claims],
-)
-def test_repeat_searches_scan_and_shuffle_once(spark, small_data, query):
-    plan = physical_plan(query(spark, small_data))
+@pytest.mark.parametrize("search", [repeats.with_previous_claim, repeats.repeat_episodes, repeats.double_billed_claims])
+def test_repeat_searches_scan_and_shuffle_once(spark, small_data, search):
+    plan = physical_plan(search(load(spark, small_data, "claims")))
     assert (plan.count("ReadSchema"), shuffles(plan)) == (1, 1)
 
 
