@@ -62,14 +62,14 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     """A left, inner or semi join in which no key of ``facts``, null included, swamps a task.
 
     The facts of a hot key are dealt over several salts and only that key's dimension rows are
-    repeated. Salts come from row contents, so a retried task deals its rows the same way again.
-    A stream cannot be probed ahead of time, so there every key is salted.
+    repeated. A row's salt comes from the partition that it is read in, which separates exact copies
+    too and is the same when a task is retried. A stream cannot be probed ahead of time, so there
+    every key is salted.
     """
 
     def join(left: DataFrame, right: DataFrame, *more_keys: str) -> DataFrame:
         return left.join(right.hint(hint) if hint else right, [*keys, *more_keys], how)
 
-    contents = F.xxhash64(*facts.columns)
     if facts.isStreaming:
         facts, dimension = (side.withColumn(_PIECES, F.lit(STREAM_SALTS)) for side in (facts, dimension))
     else:
@@ -77,6 +77,6 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
         if not hot.pieces:
             return join(facts, dimension)
         facts, dimension = hot.with_pieces(facts), hot.with_pieces(dimension)
-    dealt = facts.withColumn(_SALT, F.pmod(contents, _PIECES)).drop(_PIECES)
+    dealt = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), _PIECES)).drop(_PIECES)
     repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))).drop(_PIECES)
     return join(dealt, repeated, _SALT).drop(_SALT)

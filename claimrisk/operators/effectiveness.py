@@ -14,8 +14,15 @@ from claimrisk.functions.hundredths import exact_sum
 from claimrisk.functions.numbers import number, safe_ratio, total
 from claimrisk.operators.indicators import PeerStatistics
 from claimrisk.operators.metrics import confusion_counts
-from claimrisk.operators.repeats import SERIES, SERIES_ORDER, with_previous_claim
-from claimrisk.operators.scoring import DEFAULT_RULES, POINTS, ScoreScale, ScoringRules, risk_thresholds, with_raw_score
+from claimrisk.operators.scoring import (
+    DEFAULT_RULES,
+    POINTS,
+    ScoreScale,
+    ScoringRules,
+    assess_with_repeats,
+    risk_thresholds,
+    with_raw_score,
+)
 from claimrisk.schemas import LABEL
 from claimrisk.sources.tables import literal_table
 
@@ -95,12 +102,11 @@ def signal_ablation(claims: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> D
     return _with_recall_and_precision(compared, tally)
 
 
-def missed_fraud(scored: DataFrame) -> DataFrame:
+def missed_fraud(claims: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Per category, the null one included: the fraud that is not flagged, its cost and its causes."""
-    columns = ("provider_category", "claim_amount", "risk_score", "high_risk", LABEL)
     missed = F.col("high_risk") == 0
     return (
-        with_previous_claim(scored.select(*SERIES, *SERIES_ORDER, *columns))
+        assess_with_repeats(claims, LABEL, rules=rules)
         .where(F.col(LABEL) == 1)
         .groupBy("provider_category")
         .agg(

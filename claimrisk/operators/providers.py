@@ -19,6 +19,7 @@ from claimrisk.operators.indicators import (
     duplicate_flag,
 )
 from claimrisk.operators.repeats import SERIES, SERIES_ORDER, with_previous_claim
+from claimrisk.operators.scoring import DEFAULT_RULES, ScoringRules, assess_with_repeats
 
 _TOLERANCE = 1e-9
 
@@ -69,11 +70,10 @@ def top_risky_providers(scored: DataFrame, count: int = 15) -> DataFrame:
     )
 
 
-def signal_profile(scored: DataFrame) -> DataFrame:
+def signal_profile(claims: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Per provider: how many claims raise each signal, how many raise several, and the money flagged."""
-    columns = ("provider_id", "claim_amount", "duplicate_flag", "high_amount_flag", "high_risk")
     return (
-        with_previous_claim(scored.select(*SERIES, *SERIES_ORDER, *columns))
+        assess_with_repeats(claims, rules=rules)
         .where(present("provider_id"))
         .groupBy("provider_id")
         .agg(

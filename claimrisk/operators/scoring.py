@@ -13,12 +13,15 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.scratch import materialize
 from claimrisk.functions.hundredths import hundredths
 from claimrisk.functions.numbers import as_flag, clip, number, round_to, whole_number_quantiles
 from claimrisk.operators.indicators import HIGH_AMOUNT_MULTIPLE, PeerStatistics
+from claimrisk.operators.repeats import SERIES, SERIES_ORDER, with_previous_claim
 from claimrisk.schemas import SCORE_COLUMNS
 
+SCORING_INPUTS = ("provider_id", "provider_category", "claim_amount", "submission_count")
 # The column of points that each indicator earns.
 POINTS = {
     "duplicate_flag": "duplicate_points",
@@ -161,3 +164,15 @@ def score_claims(claims: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> Data
 def assess_claims(claims: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Add flags, points, score and ``high_risk``, judging each claim against its own table."""
     return fit_baseline(claims, rules).assess(claims)
+
+
+def assess_with_repeats(claims: DataFrame, *kept: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Like ``assess_claims``, and with each claim's link to its previous one, which the score does not use.
+
+    Only the columns that the two steps need, and those named in ``kept``, go through the shuffle.
+    """
+    narrow = claims.select(*SERIES, *SERIES_ORDER, *SCORING_INPUTS, *kept)
+    baseline, linked = concurrently(
+        claims.sparkSession, lambda: fit_baseline(narrow, rules), lambda: with_previous_claim(narrow, ["provider_id"])
+    )
+    return baseline.assess(linked)

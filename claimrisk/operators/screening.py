@@ -1,16 +1,15 @@
 """An outside screening service's opinion, set against our own claims.
 
-Its file repeats rows and ids freely. It is always reduced before the join, so repeats neither
-multiply a claim nor pile up in one task.
+Its file repeats rows and ids freely. Repeats must neither multiply a claim nor pile up in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.scratch import materialize
 from claimrisk.distributed.skew import salted_join
 from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import as_flag
+from claimrisk.operators.metrics import as_tally
 from claimrisk.schemas import LABEL
 
 
@@ -29,7 +28,5 @@ def mark_screened(scored: DataFrame, screened: DataFrame) -> DataFrame:
 
 def audited_opinions(screened: DataFrame, claims: DataFrame, opinion: str) -> DataFrame:
     """A tally of the screened rows that have the column ``opinion`` and an audited claim, with its label."""
-    keys = ["claim_id", opinion]
-    opinions = screened.where(present(*keys)).groupBy(*keys).agg(F.count("*").alias("claim_count"))
-    # One claim can still come with any number of different scores.
-    return salted_join(materialize(opinions), claims.select("claim_id", LABEL), ["claim_id"], "inner")
+    opinions = screened.select("claim_id", opinion).where(present("claim_id", opinion))
+    return as_tally(salted_join(opinions, claims.select("claim_id", LABEL), ["claim_id"], "inner"))

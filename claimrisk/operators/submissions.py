@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.scratch import stash
 from claimrisk.functions.nulls import present
-from claimrisk.operators.scoring import assess_claims
-from claimrisk.schemas import CLAIMS, LABEL
+from claimrisk.operators.scoring import SCORING_INPUTS, fit_baseline
+from claimrisk.schemas import LABEL
 
 _RECORD_TEXT = ("provider_id", "provider_category", "drug_code", "patient_id", "region")
 RECORD = (*_RECORD_TEXT, "claim_amount", "claim_date")
@@ -24,21 +24,40 @@ SOURCE_TYPE = "struct<received_at: timestamp_ntz, submission_id: bigint>"
 _REPLACED_TYPE = "struct<claim_date: date, claim_amount: double>"
 MERGE_COLUMNS = f"change_type string, source {SOURCE_TYPE}, replaced {_REPLACED_TYPE}"
 
+# Each column of a merged claim, in terms of what ``latest_against_stored`` returns.
+_MERGED = {
+    "claim_id": "claim_id",
+    **{name: f"if(is_newer, latest.{name}, stored.{name})" for name in (*RECORD, "source")},
+    "submission_count": """CASE
+        WHEN latest IS NULL THEN stored.submission_count
+        WHEN stored IS NULL THEN submissions
+        ELSE submissions + coalesce(stored.submission_count, 1) END""",
+    LABEL: f"stored.{LABEL}",
+    "change_type": """CASE
+        WHEN latest IS NULL THEN stored.change_type
+        WHEN stored IS NULL OR stored.change_type = 'inserted' THEN 'inserted'
+        ELSE 'updated' END""",
+    "replaced": "if(stored IS NULL, NULL, struct(stored.claim_date, stored.claim_amount))",
+}
+
 
 def as_unchanged(claims: DataFrame) -> DataFrame:
     """Claims that no submission has touched yet, with the ``MERGE_COLUMNS``."""
     return claims.selectExpr(
-        *CLAIMS.names,
+        "*",
         "'kept' AS change_type",
         f"CAST(NULL AS {SOURCE_TYPE}) AS source",
         f"CAST(NULL AS {_REPLACED_TYPE}) AS replaced",
     )
 
 
-def latest_against_stored(submissions: DataFrame, stored: DataFrame, fields: Sequence[str]) -> DataFrame:
+def latest_against_stored(
+    submissions: DataFrame, stored: DataFrame, fields: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Per submitted claim: its number of ``submissions``, the ``latest`` one and the ``stored`` row.
 
     The last two are structs. ``is_newer`` says whether the latest submission beats the stored row.
+    A full join also returns the stored claims that were not submitted.
     """
     record = F.struct(F.struct("received_at", "submission_id").alias("source"), *fields)
     submitted = (
@@ -46,30 +65,17 @@ def latest_against_stored(submissions: DataFrame, stored: DataFrame, fields: Seq
         .groupBy("claim_id")
         .agg(F.count("*").alias("submissions"), F.max(record).alias("latest"))
     )
-    paired = submitted.join(stored.select("claim_id", F.struct("*").alias("stored")), "claim_id", "left")
-    return paired.withColumn("is_newer", F.expr("stored.source IS NULL OR latest.source > stored.source"))
+    stored_row = F.struct(*stored.drop("claim_id").columns).alias("stored")
+    is_newer = F.expr("latest IS NOT NULL AND (stored.source IS NULL OR latest.source > stored.source)")
+    return submitted.join(stored.select("claim_id", stored_row), "claim_id", how).withColumn("is_newer", is_newer)
 
 
 def apply_submissions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The new state of each claim in ``fresh``: distinct submissions that were not applied before."""
-    merged = {name: f"if(is_newer, latest.{name}, stored.{name})" for name in (*RECORD, "source")} | {
-        "claim_id": "claim_id",
-        "submission_count": "submissions + if(stored IS NULL, 0, coalesce(stored.submission_count, 1))",
-        LABEL: f"stored.{LABEL}",
-        "change_type": "if(stored IS NULL OR stored.change_type = 'inserted', 'inserted', 'updated')",
-        "replaced": "if(stored IS NULL, NULL, struct(stored.claim_date, stored.claim_amount))",
-    }
     # A row that no submission has touched always loses to one, so its text stays out of the shuffle.
     contested = {name: F.when(F.col("source").isNotNull(), F.col(name)) for name in _RECORD_TEXT}
     paired = latest_against_stored(fresh, stored.withColumns(contested), RECORD)
-    return paired.selectExpr(*(f"{merged[name]} AS {name}" for name in stored.columns))
-
-
-def merge_submissions(claims: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The claims after all submissions, each with its ``change_type``, without storing anything."""
-    stored = as_unchanged(claims)
-    changed = stash(apply_submissions(stored, submissions.distinct()))
-    return stored.join(changed, "claim_id", "left_anti").union(changed).select(*CLAIMS.names, "change_type")
+    return paired.selectExpr(*_merged(*stored.columns))
 
 
 def with_retractions(changed: DataFrame) -> DataFrame:
@@ -80,27 +86,41 @@ def with_retractions(changed: DataFrame) -> DataFrame:
 
 
 def add_to_totals(increments: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-    """The new totals of just the keys in ``increments``. Every other column is a sum."""
-    both = totals.join(increments, key, "left_semi").unionByName(increments)
-    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in totals.drop(key).schema)
-    return both.groupBy(key).agg(*sums)
+    """The new totals of just the keys in ``increments``, every other column of which is a sum."""
+    earlier = totals.select(*increments.columns).join(increments, key, "left_semi")
+    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in earlier.drop(key).schema)
+    return earlier.union(increments).groupBy(key).agg(*sums)
 
 
-def flag_movements(claims: DataFrame, merged: DataFrame) -> DataFrame:
-    """The claims that entered or left the high-risk set, each table being scored on its own terms.
+def flag_movements(claims: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The claims that enter or leave the high-risk set when the submissions are merged in.
 
-    Untouched claims can move too, because a merge shifts the statistics and the threshold.
+    The table is scored on its own terms before and after, so untouched claims can move too. One
+    join puts both states of a claim in one row, which is then scored against both baselines.
     """
-    before, after = concurrently(claims.sparkSession, lambda: assess_claims(claims), lambda: assess_claims(merged))
-    old = before.selectExpr("claim_id", "risk_score AS old_score", "high_risk AS was_high_risk")
+    stored = as_unchanged(claims.select("claim_id", *SCORING_INPUTS))
+    fields = [name for name in SCORING_INPUTS if name in RECORD]
+    distinct = submissions.select("submission_id", "received_at", "claim_id", *fields).distinct()
+    earlier_values = f"struct({', '.join(f'stored.{name}' for name in SCORING_INPUTS)}) AS earlier"
+    paired = latest_against_stored(distinct, stored, fields, "full")
+    merged = stash(paired.selectExpr(*_merged("claim_id", "change_type", *SCORING_INPUTS), earlier_values))
+
+    before, after = concurrently(claims.sparkSession, lambda: fit_baseline(claims), lambda: fit_baseline(merged))
+    rescored = after.assess(merged).selectExpr(
+        "claim_id", "change_type", "risk_score AS new_score", "high_risk AS new_flag", "earlier.*"
+    )
     return (
-        after.join(old, "claim_id", "left")
-        .where("high_risk != coalesce(was_high_risk, 0)")
+        before.assess(rescored)
+        .where("high_risk != new_flag")
         .selectExpr(
             "claim_id",
-            "if(high_risk = 1, 'entered', 'left') AS movement",
+            "if(new_flag = 1, 'entered', 'left') AS movement",
             "change_type",
-            "old_score",
-            "risk_score AS new_score",
+            "risk_score AS old_score",
+            "new_score",
         )
     )
+
+
+def _merged(*columns: str) -> list[str]:
+    return [f"{_MERGED[name]} AS {name}" for name in columns]

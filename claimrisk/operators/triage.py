@@ -13,7 +13,8 @@ from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import stash
 from claimrisk.functions.draws import DEFAULT_SEED, integer_draw
 from claimrisk.functions.numbers import safe_ratio, total
-from claimrisk.operators.repeats import NEAR_REPEAT_DAYS, SERIES, SERIES_ORDER, with_previous_claim
+from claimrisk.operators.repeats import NEAR_REPEAT_DAYS
+from claimrisk.operators.scoring import DEFAULT_RULES, ScoringRules, assess_with_repeats
 from claimrisk.schemas import LABEL
 
 # Signals in order of precedence, each with the condition under which a claim shows it.
@@ -33,7 +34,9 @@ _FOLDS = 10
 _PRIOR_CLAIMS = 10
 
 
-def light_triage(scored: DataFrame, lift: float = 3.0, seed: int = DEFAULT_SEED) -> DataFrame:
+def light_triage(
+    claims: DataFrame, lift: float = 3.0, seed: int = DEFAULT_SEED, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
     """Per unflagged claim: its leading signal, a fraud probability, and 'escalate' or 'clear'.
 
     A claim is escalated when it is more than ``lift`` times as likely to be fraud as the average
@@ -41,10 +44,7 @@ def light_triage(scored: DataFrame, lift: float = 3.0, seed: int = DEFAULT_SEED)
     its triage, and the result shows what to expect on claims that have no verdict yet.
     """
     kept = ("claim_id", "provider_id", "provider_category", "claim_amount", "risk_score")
-    evidence = ("submission_count", "duplicate_flag", "high_amount_flag", "high_risk", LABEL)
-    linked = with_previous_claim(
-        scored.select(*dict.fromkeys((*kept, *evidence, *SERIES, *SERIES_ORDER))), also=["provider_id"]
-    )
+    linked = assess_with_repeats(claims, LABEL, rules=rules)
     reason = F.coalesce(*(F.when(F.expr(shown), name) for name, shown in SIGNALS.items()), F.lit(NO_SIGNAL))
     fold = integer_draw("claim_id", _FOLDS, "triage folds", seed)
     unflagged = stash(linked.where("high_risk = 0").select(*kept, LABEL, reason.alias("reason"), fold.alias("fold")))

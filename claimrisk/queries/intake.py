@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimrisk.distributed.scratch import new_scratch_folder, stash
+from claimrisk.distributed.scratch import new_scratch_folder
 from claimrisk.operators import quality, submissions
 from claimrisk.plans import exchange, intake
 from claimrisk.queries.data_folder import DataFolder, load
@@ -55,7 +55,4 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that enter or leave the high-risk set once the feed is merged."""
-    claims = load(spark, data_dir, "claims")
-    merged = submissions.merge_submissions(claims, load(spark, data_dir, "claim_submissions"))
-    scoring_inputs = ("claim_id", "provider_id", "provider_category", "claim_amount", "submission_count")
-    return submissions.flag_movements(claims, stash(merged.select(*scoring_inputs, "change_type")))
+    return submissions.flag_movements(load(spark, data_dir, "claims"), load(spark, data_dir, "claim_submissions"))

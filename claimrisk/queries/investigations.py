@@ -50,7 +50,7 @@ def top_risky_providers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_signal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud signals that each provider's claims raise, and how often they coincide."""
-    return providers.signal_profile(assess_claims(load(spark, data_dir, "claims")))
+    return providers.signal_profile(load(spark, data_dir, "claims"))
 
 
 def provider_risk_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

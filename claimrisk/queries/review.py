@@ -35,7 +35,7 @@ def estimate_missed_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def light_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unflagged claims, cleared or escalated by the signals that the score does not use."""
-    return triage.light_triage(assess_claims(load(spark, data_dir, "claims")))
+    return triage.light_triage(load(spark, data_dir, "claims"))
 
 
 def mark_screened_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def signal_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the unflagged fraud lies, what it costs and why it slipped through."""
-    return effectiveness.missed_fraud(assess_claims(load(spark, data_dir, "claims")))
+    return effectiveness.missed_fraud(load(spark, data_dir, "claims"))
 
 
 def screening_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

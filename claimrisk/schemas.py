@@ -84,7 +84,8 @@ _CONVERTIBLE = {
     T.IntegerType: T.IntegralType,
     T.LongType: T.IntegralType,
     T.DoubleType: T.NumericType,
-    T.DateType: T.TimestampNTZType,
+    T.DateType: T.TimestampNTZType | T.TimestampType,
+    T.TimestampNTZType: T.TimestampType,
 }
 
 
@@ -108,7 +109,7 @@ def conform(frame: DataFrame, schema: T.StructType, source: str = "the input") -
 def _problem(field: T.StructField, found: T.DataType | None) -> str | None:
     if found is None:
         return f"column {field.name} is missing"
-    if found == field.dataType or isinstance(found, _CONVERTIBLE.get(type(field.dataType), ())):
+    if found in (field.dataType, T.NullType()) or isinstance(found, _CONVERTIBLE.get(type(field.dataType), ())):
         return None
     return f"column {field.name} is {found.simpleString()}, expected {field.dataType.simpleString()}"
 

@@ -16,7 +16,6 @@ STARTUP_SETTINGS = {
 
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids sort slowly, so joins on them use a hash table wherever every partition is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -25,6 +24,7 @@ SQL_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

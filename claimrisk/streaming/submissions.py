@@ -123,27 +123,19 @@ class CategoryStats(FeedJob):
         super().__init__(spark, output)
         record = "provider_category string, claim_amount double"
         claim_columns = f"claim_id string, source {SOURCE_TYPE}, {record}, replaced struct<{record}>"
-        sum_columns = (
-            "provider_category string, claim_count long, amounts long, cents decimal(38,0), squares decimal(38,0)"
+        baseline_columns = (
+            "provider_category string, claim_count long, amounts long, cents decimal(38,0), squares decimal(38,0),"
+            " cat_mean double, cat_std double"
         )
         self._claims = KeyedTable(spark, f"{output}/latest_claims", claim_columns, ("claim_id",))
-        self._sums = KeyedTable(spark, f"{output}/category_sums", sum_columns, ("provider_category",))
+        self._baselines = KeyedTable(spark, f"{output}/baselines", baseline_columns, ("provider_category",))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         return feed.writeStream.foreachBatch(lambda batch, _: self._apply(batch))
 
     def result(self) -> DataFrame:
-        variance = "double(amounts * squares - cents * cents) / amounts / (amounts - 1)"
-        return (
-            self._sums.read()
-            .where("claim_count > 0")
-            .selectExpr(
-                "provider_category",
-                "claim_count",
-                "try_divide(double(cents), 100 * amounts) AS cat_mean",
-                f"if(amounts > 1, sqrt({variance}) / 100, NULL) AS cat_std",
-            )
-        )
+        in_use = self._baselines.read().where("claim_count > 0")
+        return in_use.select("provider_category", "claim_count", "cat_mean", "cat_std")
 
     def _apply(self, batch: DataFrame) -> None:
         """A replayed or redelivered submission is no newer than what is stored, so it changes nothing."""
@@ -152,9 +144,9 @@ class CategoryStats(FeedJob):
         paired = latest_against_stored(submitted, self._claims.read_for(submitted), record)
         replaced = "if(stored IS NULL, NULL, struct(stored.provider_category, stored.claim_amount)) AS replaced"
         self._claims.upsert(paired.where("is_newer").selectExpr("claim_id", "latest.*", replaced))
-        self._sums.follow(self._claims, self._new_sums)
+        self._baselines.follow(self._claims, self._new_baselines)
 
-    def _new_sums(self, changed: DataFrame) -> DataFrame:
+    def _new_baselines(self, changed: DataFrame) -> DataFrame:
         sign, cents = F.col("sign"), hundredths(F.col("claim_amount")).cast("long").cast("decimal(38,0)")
         increments = (
             with_retractions(changed)
@@ -167,4 +159,8 @@ class CategoryStats(FeedJob):
                 total(sign * cents * cents).alias("squares"),
             )
         )
-        return add_to_totals(materialize(increments), self._sums.read(), "provider_category")
+        return add_to_totals(materialize(increments), self._baselines.read(), "provider_category").selectExpr(
+            "*",
+            "try_divide(double(cents), 100 * amounts) AS cat_mean",
+            "sqrt(try_divide(double(amounts * squares - cents * cents), amounts * (amounts - 1D))) / 100 AS cat_std",
+        )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from claimrisk.functions.draws import uniform_draw
 from claimrisk.operators.evasion import rule_evasion
 from claimrisk.operators.review import audit_sample, estimate_missed_fraud
-from claimrisk.operators.scoring import assess_claims
 from claimrisk.operators.triage import light_triage
 from claimrisk.queries import investigations, review
 from claimrisk.queries.data_folder import load
@@ -48,7 +47,7 @@ def test_triage_finds_fraud_among_claims_whose_verdicts_it_never_saw(spark, medi
     claims = load(spark, medium_data, "claims")
     half_audited = claims.withColumn(LABEL, F.when(uniform_draw("claim_id", "audited") < 0.5, F.col(LABEL)))
     unseen = claims.join(half_audited.where(F.col(LABEL).isNull()), "claim_id", "left_semi").select("claim_id", LABEL)
-    triaged = by_claim(light_triage(assess_claims(half_audited)).join(unseen, "claim_id"))
+    triaged = by_claim(light_triage(half_audited).join(unseen, "claim_id"))
     escalated = triaged[triaged.decision == "escalate"]
     assert len(escalated) < 0.05 * len(triaged)
     assert escalated[LABEL].mean() > 8 * triaged[LABEL].mean()

@@ -34,7 +34,7 @@ def forget_last_batch(output: Path) -> None:
     [
         ("monthly_volumes", "claim_submissions", "months", streams_sql.STREAM_MONTHLY_VOLUMES),
         ("duplicate_submissions", "claim_submissions", "resubmitted_claims", streams_sql.STREAM_DUPLICATE_SUBMISSIONS),
-        ("category_stats", "claim_submissions", "category_sums", streams_sql.STREAM_CATEGORY_STATS),
+        ("category_stats", "claim_submissions", "baselines", streams_sql.STREAM_CATEGORY_STATS),
         ("provider_volume", "claim_submissions", "periods", streams_sql.STREAM_PROVIDER_VOLUME),
         ("repeat_alerts", "new_claims", "seen_claims", streams_sql.STREAM_REPEAT_ALERTS),
     ],
