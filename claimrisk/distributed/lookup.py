@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from claimrisk.distributed.scratch import materialize
 from claimrisk.distributed.skew import salted_join, shuffle_partitions
 
+# Above Spark's own default, which has to allow for estimates that are far too low.
+DEFAULT_BROADCAST_LIMIT = "64m"
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _HASH_TABLE_BYTES = 64 * 1024**2
@@ -21,7 +24,7 @@ _HASH_TABLE_BYTES = 64 * 1024**2
 
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative when broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT).strip().lower()
     digits, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(digits) * 1024 ** ("bkmgtp".index(unit or "b"))
 

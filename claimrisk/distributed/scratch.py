@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimrisk.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_root = threading.Lock()
@@ -20,7 +22,7 @@ def scratch_root(spark: SparkSession) -> str:
     with _choosing_root:
         if context.getCheckpointDir() is None:
             shared = spark.conf.get(CHECKPOINT_SETTING, None)
-            if shared is None and context.master.partition("[")[0] != "local":
+            if shared is None and not is_local(spark):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
             context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="claimrisk-"))
     return context.getCheckpointDir()

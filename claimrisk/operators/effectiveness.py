@@ -125,7 +125,7 @@ def _fraud_count() -> Column:
 
 
 def _raw_score_without(dropped: str) -> Column:
-    """A claim that the full score cannot judge stays unscored, so all variants rank the same claims."""
+    """A claim without a full score stays unscored, so all variants rank the same claims."""
     kept = " + ".join(points for indicator, points in POINTS.items() if indicator != dropped)
     return F.expr(f"if(raw_score IS NULL, NULL, {kept})")
 

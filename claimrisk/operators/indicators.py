@@ -31,6 +31,11 @@ def above_category_mean(multiple: float) -> Column:
     return hundredths(F.col("claim_amount")) * F.col("amount_count") > F.col("amount_cents") * multiple
 
 
+def high_amount_flag(multiple: float = HIGH_AMOUNT_MULTIPLE) -> Column:
+    """1 for a claim whose amount is strictly above ``multiple`` times its category's mean."""
+    return as_flag(above_category_mean(multiple))
+
+
 def amount_zscore() -> Column:
     """The amount's distance from its category mean, in deviations. A zero deviation counts as 1."""
     return F.expr("(claim_amount - cat_mean) / if(cat_std = 0, 1, cat_std)")
@@ -124,7 +129,7 @@ class PeerStatistics:
         return self.volumes.attach(self.categories.attach(claims)).withColumns(
             {
                 "duplicate_flag": duplicate_flag(),
-                "high_amount_flag": as_flag(above_category_mean(high_amount_multiple)),
+                "high_amount_flag": high_amount_flag(high_amount_multiple),
                 "amount_zscore": amount_zscore(),
             }
         )
@@ -137,9 +142,10 @@ def with_indicators(claims: DataFrame) -> DataFrame:
 
 def standardized_indicators(claims: DataFrame, low: float = -3.0, high: float = 10.0) -> DataFrame:
     """The indicators on comparable scales: flags as population z-scores, z-scores clamped."""
-    indicators = with_indicators(claims)
-    duplicate_share, high_amount_share = indicators.agg(F.avg("duplicate_flag"), F.avg("high_amount_flag")).first()
-    return indicators.select(
+    peers = PeerStatistics.of(claims)
+    shares = peers.categories.attach(claims).agg(F.avg(duplicate_flag()), F.avg(high_amount_flag()))
+    duplicate_share, high_amount_share = shares.first()
+    return peers.with_indicators(claims).select(
         "claim_id",
         _flag_zscore("duplicate_flag", duplicate_share).alias("duplicate_z"),
         _flag_zscore("high_amount_flag", high_amount_share).alias("high_amount_z"),

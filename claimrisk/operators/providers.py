@@ -11,13 +11,7 @@ from claimrisk.functions.dates import month_start, month_text
 from claimrisk.functions.hundredths import exact_mean, exact_sum
 from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import number, safe_ratio, total, whole_number_quantiles
-from claimrisk.operators.indicators import (
-    HIGH_AMOUNT_MULTIPLE,
-    PeerStatistics,
-    ProviderVolumes,
-    above_category_mean,
-    duplicate_flag,
-)
+from claimrisk.operators.indicators import PeerStatistics, ProviderVolumes, duplicate_flag, high_amount_flag
 from claimrisk.operators.repeats import SERIES, SERIES_ORDER, with_previous_claim
 from claimrisk.operators.scoring import DEFAULT_RULES, ScoringRules, assess_with_repeats
 
@@ -43,7 +37,7 @@ def anomaly_counts(claims: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("claims"),
             total(duplicate_flag()).alias("duplicate_submissions"),
-            F.count_if(above_category_mean(HIGH_AMOUNT_MULTIPLE)).alias("upcoding"),
+            total(high_amount_flag()).alias("upcoding"),
         )
         .unpivot("claims", None, "anomaly", "anomaly_count")
         .selectExpr("anomaly", "anomaly_count", "try_divide(100 * anomaly_count, claims) AS pct_of_claims")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import materialize, stash
 from claimrisk.distributed.windows import group_sum, over_slices, running_sum
-from claimrisk.functions.hundredths import hundredths
+from claimrisk.functions.hundredths import exact_sum, hundredths
 from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import as_flag
 from claimrisk.operators.indicators import (
@@ -16,15 +16,19 @@ from claimrisk.operators.indicators import (
     UPCODING_MULTIPLE,
     above_category_mean,
     amount_zscore,
+    high_amount_flag,
     with_category_stats,
 )
 
 AMOUNTS_PER_BLOCK = 100_000
 
+# Peers' prices are taken to vary by at least this share, or a cent above a flat fee would look damning.
+_MIN_SPREAD = 0.01
+
 
 def with_high_amount_flag(claims: DataFrame, multiple: float = HIGH_AMOUNT_MULTIPLE) -> DataFrame:
     """Add the category statistics and ``high_amount_flag``, for reports that need no score."""
-    return with_category_stats(claims).withColumn("high_amount_flag", as_flag(above_category_mean(multiple)))
+    return with_category_stats(claims).withColumn("high_amount_flag", high_amount_flag(multiple))
 
 
 def upcoding_suspects(claims: DataFrame, multiple: float = HIGH_AMOUNT_MULTIPLE) -> DataFrame:
@@ -46,40 +50,37 @@ def upcoding_suspects(claims: DataFrame, multiple: float = HIGH_AMOUNT_MULTIPLE)
 
 
 def price_index(claims: DataFrame, min_peer_claims: int = 5) -> DataFrame:
-    """Per provider: what it billed, against what the others in its category bill for the same drugs.
+    """Per provider: its typical price, as a multiple of what others in its category bill for the same drugs.
 
-    This shows a steady surcharge, which never lifts a single claim over the upcoding limit. Only
-    positive amounts with at least ``min_peer_claims`` from other providers are compared, so a
-    large provider cannot set its own yardstick. ``excess_zscore`` is the excess in standard errors.
+    This shows a steady surcharge, which never lifts a single claim over the upcoding limit. Prices
+    are compared as logarithms, so one huge claim counts for little, and ``price_zscore`` is the
+    difference in standard errors. Only positive amounts with at least ``min_peer_claims`` from
+    other providers are compared, so a large provider cannot set its own yardstick.
     """
-    service, cents = ["provider_category", "drug_code"], hundredths(F.col("claim_amount"))
+    service, amount = ["provider_category", "drug_code"], F.col("claim_amount")
+    sums = {"claims": F.count("*"), "logs": F.sum(F.log(amount)), "squares": F.sum(F.log(amount) ** 2)}
     own = stash(
-        claims.where(present("provider_id", *service))
-        .where(F.col("claim_amount") > 0)
+        claims.where(present("provider_id", *service) & (amount > 0))
         .groupBy("provider_id", *service)
-        .agg(F.count("*").alias("claims"), F.sum(cents).alias("cents"), F.sum(cents * cents).alias("squares"))
+        .agg(exact_sum(amount).alias("billed"), *(value.alias(name) for name, value in sums.items()))
     )
-    sums = ("claims", "cents", "squares")
     market = Lookup.of(own.groupBy(*service).agg(*(F.sum(name).alias(f"all_{name}") for name in sums)), *service)
-    peer_claims, peer_cents, peer_squares = (F.col(f"all_{name}") - F.col(name) for name in sums)
-    peer_variance = F.try_divide(peer_squares - peer_cents * peer_cents / peer_claims, peer_claims - 1)
     own_claims = F.col("claims")
-    compared = (
+    peer_claims, peer_logs, peer_squares = (F.col(f"all_{name}") - F.col(name) for name in sums)
+    peer_variance = F.try_divide(peer_squares - peer_logs * peer_logs / peer_claims, peer_claims - 1)
+    excess = F.sum(F.col("logs") - own_claims * peer_logs / peer_claims)
+    variance = F.sum(F.greatest(peer_variance, F.lit(_MIN_SPREAD**2)) * own_claims * (1 + own_claims / peer_claims))
+    return (
         market.attach(own)
         .where(peer_claims >= min_peer_claims)
         .groupBy("provider_id")
         .agg(
             F.sum(own_claims).alias("compared_claims"),
-            (F.sum("cents") / 100).alias("billed_amount"),
-            (F.sum(own_claims * peer_cents / peer_claims) / 100).alias("expected_amount"),
-            (F.sum(peer_variance * own_claims * (1 + own_claims / peer_claims)) / 100**2).alias("variance"),
+            exact_sum(F.col("billed")).alias("billed_amount"),
+            F.exp(excess / F.sum(own_claims)).alias("price_index"),
+            (excess / F.sqrt(variance)).alias("price_zscore"),
         )
     )
-    return compared.selectExpr(
-        "* EXCEPT (variance)",
-        "billed_amount / expected_amount AS price_index",
-        "if(variance > 0, (billed_amount - expected_amount) / sqrt(variance), NULL) AS excess_zscore",
-    )
 
 
 def trimmed_baselines(

@@ -12,8 +12,8 @@ from claimrisk.plans.artifacts import load_baseline, save_baseline
 from claimrisk.plans.exchange import date_order
 from claimrisk.plans.inputs import read_new_claims
 from claimrisk.plans.publishing import publish, report, write_parquet
-from claimrisk.schemas import CLAIMS
-from claimrisk.sources.csv_files import write_csv
+from claimrisk.schemas import CLAIMS, SCORED_CLAIMS
+from claimrisk.sources.csv_files import read_csv, write_csv
 from claimrisk.sources.tables import read_table, spread
 
 
@@ -48,7 +48,10 @@ def score_claims(spark: SparkSession, claims: str, output: str, rules: ScoringRu
             review_summary(tally, baseline.scale.threshold).first,
         )
         report(version, summary.asDict())
-    return baseline.score(rows)
+    # Scoring the rows again is cheaper than parsing the files, unless it takes a shuffle.
+    if baseline.peers.volumes.counts.is_small:
+        return baseline.score(rows)
+    return read_csv(spark, version.path, SCORED_CLAIMS)
 
 
 def freeze_baseline(spark: SparkSession, claims: str, output: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:

@@ -19,6 +19,11 @@ def eda_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.monthly_profile().of(load(spark, data_dir, "processed_claims"))
 
 
+def monthly_claim_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of claims in each month, to see trend and seasonality without scoring anything."""
+    return summaries.monthly_claim_counts().of(load(spark, data_dir, "claims"))
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How amount, submission count and the back office's mark move together."""
     return distributions.correlation_matrix(load(spark, data_dir, "processed_claims"))

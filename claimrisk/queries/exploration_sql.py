@@ -20,6 +20,13 @@ WHERE claim_date IS NOT NULL
 GROUP BY month
 """
 
+MONTHLY_CLAIM_COUNTS = """
+SELECT strftime(claim_date, '%Y-%m') AS month, count(*) AS claim_count
+FROM claims
+WHERE claim_date IS NOT NULL
+GROUP BY month
+"""
+
 CORRELATION_MATRIX = " UNION ALL ".join(
     f"""
     SELECT '{variable}' AS variable,

@@ -84,8 +84,9 @@ WINDOW ranked AS (ORDER BY flagged_claims DESC, provider_id)
 
 PROVIDER_PRICE_INDEX = f"""
 WITH with_peers AS (
-    SELECT *, count(*) OVER other_providers AS peer_claims, avg(claim_amount) OVER other_providers AS peer_mean,
-        round(var_samp(claim_amount) OVER other_providers, 11) AS peer_variance,
+    SELECT *, count(*) OVER other_providers AS peer_claims,
+        ln(claim_amount) - avg(ln(claim_amount)) OVER other_providers AS excess,
+        greatest(var_samp(ln(claim_amount)) OVER other_providers, 0.0001) AS peer_variance,
         count(*) OVER (PARTITION BY provider_category, drug_code, provider_id) AS own_claims
     FROM {CLAIMS}
     WHERE claim_amount > 0 AND COLUMNS(['provider_id', 'provider_category', 'drug_code']) IS NOT NULL
@@ -93,10 +94,8 @@ WITH with_peers AS (
         PARTITION BY provider_category, drug_code ORDER BY provider_id
         ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE GROUP)
 )
-SELECT provider_id, count(*) AS compared_claims, {money_sum()} AS billed_amount, sum(peer_mean) AS expected_amount,
-    billed_amount / expected_amount AS price_index,
-    (billed_amount - expected_amount) / nullif(sqrt(sum(peer_variance * (1 + own_claims / peer_claims))), 0)
-        AS excess_zscore
+SELECT provider_id, count(*) AS compared_claims, {money_sum()} AS billed_amount, exp(avg(excess)) AS price_index,
+    sum(excess) / sqrt(sum(peer_variance * (1 + own_claims / peer_claims))) AS price_zscore
 FROM with_peers
 WHERE peer_claims >= 5
 GROUP BY provider_id

@@ -42,6 +42,11 @@ def category_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.category_amount_stats(load(spark, data_dir, "claims")).drop("amount_cents")
 
 
+def provider_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's number of claims, on which its volume indicator rests."""
+    return indicators.provider_volume(load(spark, data_dir, "claims"))
+
+
 def trimmed_category_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category means with upcoded amounts trimmed away, so that they no longer raise their own limit."""
     return upcoding.trimmed_baselines(load(spark, data_dir, "claims"))
@@ -57,6 +62,11 @@ def standardized_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.standardized_indicators(load(spark, data_dir, "claims"))
 
 
+def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of audited claims, and how many of them were fraud."""
+    return labels.label_summary(load(spark, data_dir, "claims"))
+
+
 def label_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the three labelling rules overlap, and how often the audit found fraud in each combination."""
     return labels.rule_overlap(load(spark, data_dir, "claims"))

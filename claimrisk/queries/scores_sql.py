@@ -132,6 +132,10 @@ WHERE provider_category IS NOT NULL
 GROUP BY provider_category
 """
 
+PROVIDER_VOLUME = """
+SELECT provider_id, count(*) AS provider_volume FROM claims WHERE provider_id IS NOT NULL GROUP BY provider_id
+"""
+
 TRIMMED_CATEGORY_BASELINES = f"""
 WITH RECURSIVE amounts AS (
     SELECT provider_category, claim_amount::DECIMAL(30, 2) AS amount
@@ -170,6 +174,12 @@ SELECT claim_id,
 FROM {SCORED}
 """
 
+LABEL_SUMMARY = f"""
+SELECT count(*) AS claim_count, count(*) FILTER (is_fraud_ground_truth = 1) AS fraud_count,
+    {ratio("100 * fraud_count", "claim_count")} AS fraud_pct
+FROM claims
+"""
+
 LABEL_RULE_OVERLAP = f"""
 SELECT duplicate_rule, upcoding_rule, repeat_rule, count(*) AS claim_count,
     sum(is_fraud_ground_truth)::BIGINT AS fraud_count, avg(is_fraud_ground_truth) AS fraud_rate

@@ -34,7 +34,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
+    # Streams cannot merge small partitions, and on one machine Spark's 200 would only be overhead.
+    sizing = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
+    for name, value in (SQL_DEFAULTS | sizing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

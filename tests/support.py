@@ -124,14 +124,17 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    earlier = {name: spark.conf.get(name) for name in changed}
+    earlier = {name: spark.conf.get(name, None) for name in changed}
     for name, value in changed.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in earlier.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -43,7 +43,7 @@ def test_each_bad_line_gets_the_first_reason_that_applies(spark):
         line(claim_date="2023-02-29"): "bad_date",
         line(claim_date="2024-2-9"): "bad_date",
         line(submission_count="9" * 19): "bad_count",
-        line(submission_count="١"): "bad_count",
+        line(submission_count="\u0661"): "bad_count",
         line(**{LABEL: ""}): "bad_label",
         HEADER: "bad_amount",
     }
@@ -60,7 +60,7 @@ def test_one_odd_value_decides_the_type_of_its_column(spark):
 def test_real_files_are_loaded_by_their_own_headers_even_when_split(spark, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "loaded")
     inbox.mkdir()
-    large = ["﻿" + HEADER, *(line(claim_id=f"a{number}") for number in range(500)), line(claim_amount="oops")]
+    large = ["\ufeff" + HEADER, *(line(claim_id=f"a{number}") for number in range(500)), line(claim_amount="oops")]
     (inbox / "large.csv").write_bytes("\r\n".join(large).encode())
     backwards = [",".join(reversed(text.split(","))) for text in (HEADER, line(claim_id="b"))]
     (inbox / "backwards.csv.gz").write_bytes(gzip.compress("\n".join(backwards).encode()))

@@ -1,16 +1,18 @@
 """Indicators, scores and labels on cases small enough to work out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimrisk.operators import labels
 from claimrisk.operators.indicators import with_indicators
 from claimrisk.operators.metrics import as_tally
 from claimrisk.operators.repeats import repeat_episodes, with_previous_claim
 from claimrisk.operators.scoring import ScoringRules, assess_claims, fit_baseline, risk_thresholds, score_claims
-from claimrisk.operators.upcoding import trimmed_baselines
+from claimrisk.operators.upcoding import price_index, trimmed_baselines
 from claimrisk.queries import scores, scores_sql
 from claimrisk.queries.data_folder import load
 from claimrisk.schemas import LABEL, schema_of
+from claimrisk.sources.synthetic import generate_claims
 from tests.support import amounts, assert_matches_sql, assert_same_rows, column, day, table
 
 # Category A varies, B is constant and C has a single amount. The providers have 5, 2 and 1 claims.
@@ -107,3 +109,11 @@ def test_rule_labels_match_their_definition(request, spark, tables):
 def test_trimming_carries_on_across_blocks_of_amounts(spark, awkward_data):
     trimmed = trimmed_baselines(load(spark, awkward_data, "claims"), amounts_per_block=8)
     assert_matches_sql(trimmed, scores_sql.TRIMMED_CATEGORY_BASELINES, awkward_data)
+
+
+def test_the_price_index_singles_out_a_steady_surcharge_over_one_huge_claim(spark):
+    surcharge = F.when(F.col("provider_id") == "PROV_0007", 1.3).otherwise(1)
+    amount = F.when(F.col("claim_id") == "CLM_0000001", 1e6).otherwise(F.round(F.col("claim_amount") * surcharge, 2))
+    claims = generate_claims(spark).withColumns({"provider_category": F.lit("GP"), "claim_amount": amount})
+    (suspect,) = price_index(claims).where("price_zscore > 4").collect()
+    assert (suspect.provider_id, suspect.price_index) == ("PROV_0007", pytest.approx(1.3, abs=0.1))
