@@ -20,7 +20,10 @@ def as_flag(condition: Column) -> Column:
 
 def clip(value: Column, low: float, high: float) -> Column:
     """Clamp to ``low..high``. Unlike ``least`` and ``greatest``, a null does not turn into a bound."""
-    return F.when(value < low, float(low)).when(value > high, float(high)).otherwise(value)
+    # NaN, which is greater than any number, carries the null through. A CASE would mention the value
+    # three times, and a filter on nested clamps would then grow too large for the JVM to compile.
+    at_least_low = F.greatest(F.coalesce(value, number(math.nan)), number(low))
+    return F.nanvl(-F.greatest(-at_least_low, number(-high)), number(None))
 
 
 def round_to(value: Column, digits: int) -> Column:

@@ -2,8 +2,12 @@
 
 
 def without_nan(table: str, *more_columns: str) -> str:
-    """The table with null in place of NaN in its amount and in any further columns."""
-    columns = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in ("claim_amount", *more_columns))
+    """The table with null in place of NaN in its amount and in any further columns.
+
+    NaN is recognised as text. Parquet statistics leave it out, so DuckDB may optimise a numeric test away.
+    """
+    names = ("claim_amount", *more_columns)
+    columns = ", ".join(f"if({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in names)
     return f"(SELECT * REPLACE ({columns}) FROM {table})"
 
 

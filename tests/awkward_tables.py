@@ -40,7 +40,7 @@ AWKWARD_TEXTS = (
 )
 CATEGORIES = ("GP", "gp", "GP ", "Caf\u00e9", "Cafe\u0301", "Ear, Nose", '"Spa"\n', "\uff21", "\U0001f48a")
 PROVIDER_IDS = ("hot", "HOT", "\uff21", "\U0001f48a", *(f"p{number}" for number in range(20)))
-BROKEN_FIELDS = ('"open', 'in"side', '"a"b', "1,2", "1e3", "1.", "-", " 7", "\u0661", "2023-02-29", "2024-1-5", "2", "NaN")
+BROKEN_FIELDS = ('"a', 'a"b', '"a"b', "1,2", "1e3", "1.", "-", " 7", "\u0661", "2023-02-29", "2024-1-5", "2", "NaN")
 
 
 def write_all(folder: Path, claims: int) -> str:
