@@ -4,12 +4,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PROBE_FRACTION = 0.01
 MIN_HOT_ROWS = 5_000
-STREAM_SALTS = 16
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -61,22 +61,21 @@ class HotKeys:
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hint: str = "") -> DataFrame:
     """A left, inner or semi join in which no key of ``facts``, null included, swamps a task.
 
-    The facts of a hot key are dealt over several salts and only that key's dimension rows are
-    repeated. A row's salt comes from the partition that it is read in, which separates exact copies
-    too and is the same when a task is retried. A stream cannot be probed ahead of time, so there
-    every key is salted.
+    The facts of a hot key are dealt over several salts, and only that key's dimension rows are repeated.
     """
+    hot = HotKeys.find(facts, keys)
+    if hot.pieces:
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
+        facts = hot.with_pieces(facts).withColumn(_SALT, F.pmod(_scatter(facts), _PIECES)).drop(_PIECES)
+        dimension = hot.with_pieces(dimension).withColumn(_SALT, every_salt).drop(_PIECES)
+        keys = [*keys, _SALT]
+    return facts.join(dimension.hint(hint) if hint else dimension, list(keys), how).drop(_SALT)
 
-    def join(left: DataFrame, right: DataFrame, *more_keys: str) -> DataFrame:
-        return left.join(right.hint(hint) if hint else right, [*keys, *more_keys], how)
-
-    if facts.isStreaming:
-        facts, dimension = (side.withColumn(_PIECES, F.lit(STREAM_SALTS)) for side in (facts, dimension))
-    else:
-        hot = HotKeys.find(facts, keys)
-        if not hot.pieces:
-            return join(facts, dimension)
-        facts, dimension = hot.with_pieces(facts), hot.with_pieces(dimension)
-    dealt = facts.withColumn(_SALT, F.pmod(F.spark_partition_id(), _PIECES)).drop(_PIECES)
-    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))).drop(_PIECES)
-    return join(dealt, repeated, _SALT).drop(_SALT)
+
+def _scatter(facts: DataFrame) -> Column:
+    """A number that varies between rows, yet is the same when a task is retried.
+
+    The partition separates exact copies. Text is left out, or the scan could not skip it.
+    """
+    numbers = (field.name for field in facts.schema if isinstance(field.dataType, T.NumericType))
+    return F.xxhash64(F.spark_partition_id(), *numbers)

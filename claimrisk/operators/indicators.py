@@ -125,7 +125,7 @@ class PeerStatistics:
         return cls(*concurrently(spark, lambda: category_lookup(claims), lambda: ProviderVolumes.of(claims)))
 
     def with_indicators(self, claims: DataFrame, high_amount_multiple: float = HIGH_AMOUNT_MULTIPLE) -> DataFrame:
-        """Add the statistics and the four indicators to these or other claims, or to a stream."""
+        """Add the statistics and the four indicators to these or other claims."""
         return self.volumes.attach(self.categories.attach(claims)).withColumns(
             {
                 "duplicate_flag": duplicate_flag(),

@@ -17,7 +17,7 @@ def with_provider_category(claims: DataFrame, providers: DataFrame) -> DataFrame
     """
     register = Lookup.of_stored(providers, "provider_id")
     categorised = register.attach(claims)
-    return categorised if register.is_small or claims.isStreaming else stash(categorised)
+    return categorised if register.is_small else stash(categorised)
 
 
 def category_mismatches(claims: DataFrame, providers: DataFrame) -> DataFrame:

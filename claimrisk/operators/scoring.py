@@ -2,7 +2,7 @@
 
 Indicators earn points, the points are rescaled over the table's range, and claims at or above a
 quantile of the result are flagged. Everything that depends on the whole table is gathered in a
-``Baseline``. Scoring against a baseline is a per-row affair, so it works on a stream as well.
+``Baseline``. Scoring against a baseline is a per-row affair, so it suits arriving claims as well.
 """
 
 from collections.abc import Sequence

@@ -1,11 +1,12 @@
-"""Parquet tables that are kept current by upserts.
+"""Parquet tables that are kept current by upserts, where no table format with MERGE is at hand.
 
 An upsert writes only its own rows, as one more version of the table's folder, so its cost follows
-the size of the change and it takes effect entirely or not at all. Reading lays the recent upserts
-over the last full snapshot. A table has one writer at a time.
+the size of the change and it takes effect entirely or not at all. The notes of the version in
+force list the table's layers, newest first, and reading lays them over one another. A table has
+one writer at a time.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import takewhile
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrisk.distributed.lookup import Lookup
+from claimrisk.sources.files import Location
 from claimrisk.sources.tables import literal_table
-from claimrisk.sources.versions import Version, committed_versions, current_version, new_version
+from claimrisk.sources.versions import committed_versions, current_version, new_version
 
-_ROWS, _SNAPSHOT = "rows", "snapshot"
+_ROWS, _MERGED = "rows", "merged"
 
 
 @dataclass(frozen=True)
@@ -29,36 +31,37 @@ class KeyedTable:
     path: str
     schema: T.StructType | str
     keys: tuple[str, ...]
-    upserts_per_snapshot: int = 16
+    max_layers: int = 12
 
     def exists(self) -> bool:
         """Whether anything was ever upserted."""
-        return current_version(self.spark, self.path) is not None
+        return bool(self._layers())
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` reaches the files, so it may only use values that never change."""
-        return self._overlay(self._since_snapshot(), lambda rows: rows if where is None else rows.where(where))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._overlay([self._scan(layer) for layer in self._layers()])
 
-    def read_for(self, batch: DataFrame) -> DataFrame:
-        """At least the current rows whose key is in ``batch``; for a small batch, only those.
+    def read_for(self, batch: DataFrame, on: Sequence[str] = (), where: Column | str = "true") -> DataFrame:
+        """At least the current rows that meet ``where`` and match a row of ``batch``; for a small batch, only those.
 
-        This keeps the stored table out of the shuffle when a small batch is joined to it.
+        This keeps the stored table out of the shuffle when a small batch is joined to it. Rows
+        match by key unless ``on`` names other columns. Neither that nor ``where`` may use a value
+        that an upsert can change.
         """
-        layers = self._since_snapshot()
-        if layers and (wanted := Lookup.of_stored(batch.select(*self.keys), *self.keys)).is_small:
-            return self._overlay(layers, lambda rows: wanted.attach(rows, "left_semi"))
-        return self._overlay(layers)
+        columns = on or self.keys
+        scans = [self._scan(layer).where(where) for layer in self._layers()]
+        if scans and (wanted := Lookup.of_stored(batch.select(*columns), *columns)).is_small:
+            scans = [wanted.attach(scan, "left_semi").select(*scan.columns) for scan in scans]
+        return self._overlay(scans)
 
     def upsert(self, rows: DataFrame, **notes: object) -> None:
         """Add ``rows``, which replace any stored rows with the same key. Repeating it is harmless."""
-        layers = self._since_snapshot()
         with new_version(self.spark, self.path, **notes) as version:
             rows.write.parquet(version / _ROWS)
-            if not layers:
-                version.notes[_SNAPSHOT] = _ROWS
-            elif len(layers) >= self.upserts_per_snapshot:
-                self._overlay([version, *layers]).write.parquet(version / _SNAPSHOT)
-                version.notes[_SNAPSHOT] = _SNAPSHOT
+            layers = [version / _ROWS, *self._layers()]
+            if len(layers) > self.max_layers:
+                layers = self._merge_newest(layers, version / _MERGED)
+            version.notes["layers"] = [layer.removeprefix(f"{self.path}/") for layer in layers]
 
     def follow(self, source: "KeyedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``derive`` makes of the rows upserted into ``source`` since the last call.
@@ -66,39 +69,43 @@ class KeyedTable:
         The position in ``source`` is committed together with the rows, so each upsert of the
         source takes effect here exactly once, wherever a run was stopped.
         """
-        current = current_version(self.spark, self.path)
-        position = current.notes.get("followed_to", 0) if current else 0
-        unseen = list(takewhile(lambda v: v.number > position, committed_versions(self.spark, source.path)))
+        position = self._notes().get("followed_to", 0)
+        newest_first = committed_versions(self.spark, source.path)
+        unseen = list(takewhile(lambda version: version.number > position, newest_first))
         if unseen:
-            rows = self.spark.read.schema(source.schema).parquet(*(version / _ROWS for version in unseen))
+            rows = source._scan(*(version / _ROWS for version in unseen))
             self.upsert(derive(rows), followed_to=unseen[0].number)
 
-    def _since_snapshot(self) -> list[Version]:
-        """The versions that make up the table, newest first; the last one holds a full snapshot."""
-        layers = []
-        for version in committed_versions(self.spark, self.path):
-            layers.append(version)
-            if _SNAPSHOT in version.notes:
-                break
-        return layers
-
-    def _overlay(
-        self, layers: list[Version], restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
+    def _notes(self) -> dict:
+        current = current_version(self.spark, self.path)
+        return current.notes if current else {}
+
+    def _layers(self) -> list[str]:
+        return [f"{self.path}/{layer}" for layer in self._notes().get("layers", [])]
+
+    def _scan(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def _merge_newest(self, layers: list[str], folder: str) -> list[str]:
+        """Stop at the first layer that dwarfs all newer ones, so that small upserts never rewrite a large table."""
+        sizes = [Location(self.spark, layer).total_bytes() for layer in layers]
+        count = next((n for n in range(2, len(layers)) if sizes[n] > 2 * sum(sizes[:n])), len(layers))
+        self._overlay([self._scan(layer) for layer in layers[:count]]).write.parquet(folder)
+        return [folder, *layers[count:]]
+
+    def _overlay(self, layers: list[DataFrame]) -> DataFrame:
+        """The oldest layer is usually by far the largest, so it is only filtered by the keys of the others."""
         if not layers:
             return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema)
-        *upserts, oldest = layers
-        snapshot = reader.parquet(oldest / oldest.notes[_SNAPSHOT])
-        current = restrict(snapshot)
-        if upserts:
-            changed = self._newest([restrict(reader.parquet(version / _ROWS)) for version in upserts])
-            current = current.join(changed, list(self.keys), "left_anti").unionByName(changed)
-        return current.select(*snapshot.columns)
-
-    def _newest(self, upserts: list[DataFrame]) -> DataFrame:
-        if len(upserts) == 1:
-            return upserts[0]
-        aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
+        *newer, oldest = layers
+        if not newer:
+            return oldest
+        changed = self._newest_per_key(newer)
+        return changed.unionByName(oldest.join(changed, list(self.keys), "left_anti"))
+
+    def _newest_per_key(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(layers)))
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         return aged.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_age", "_rank")

@@ -1,10 +1,9 @@
-"""Alerts on new claims as they arrive."""
+"""Alerts on new claims as they arrive. They are stored by claim id, so a replayed batch adds none."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimrisk.distributed.lookup import Lookup, size_in_bytes
 from claimrisk.distributed.scratch import materialize
 from claimrisk.operators.quality import with_provider_category
 from claimrisk.operators.repeats import REPEAT_DAYS, SERIES, in_a_series, with_previous_claim
@@ -20,7 +19,8 @@ _PLACED_CLAIMS = schema_of("claim_id", *SERIES, "claim_date")
 class ReviewAlerts(FeedJob):
     """An alert for each arriving claim that a frozen baseline rates as high risk.
 
-    The job keeps no state, and Spark's file sink appends each batch's alerts exactly once.
+    Each batch is scored as a table of its own, so that its hot providers can be found and salted
+    when the register is too large to broadcast.
     """
 
     schema = NEW_CLAIMS
@@ -29,14 +29,18 @@ class ReviewAlerts(FeedJob):
         super().__init__(spark, output)
         self._baseline = baseline
         self._providers = providers
+        self._alerts = KeyedTable(spark, f"{output}/alerts", _REVIEW_ALERTS, ("claim_id",))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        assessed = self._baseline.assess(with_provider_category(feed, self._providers))
-        alerts = assessed.where(F.col("high_risk") == 1).select(*_REVIEW_ALERTS.names)
-        return alerts.writeStream.format("parquet").option("path", f"{self.output}/alerts")
+        needed = feed.drop(*SERIES, "region")
+        return needed.writeStream.foreachBatch(lambda batch, _: self._apply(batch))
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(_REVIEW_ALERTS).parquet(f"{self.output}/alerts")
+        return self._alerts.read()
+
+    def _apply(self, arrivals: DataFrame) -> None:
+        assessed = self._baseline.assess(with_provider_category(arrivals, self._providers))
+        self._alerts.upsert(assessed.where(F.col("high_risk") == 1).select(*_REVIEW_ALERTS.names).distinct())
 
 
 class RepeatAlerts(FeedJob):
@@ -63,7 +67,6 @@ class RepeatAlerts(FeedJob):
         return self._alerts.read()
 
     def _apply(self, arrivals: DataFrame) -> None:
-        """Both steps are upserts, so a batch that is replayed after a stop changes nothing more."""
         claims = arrivals.withColumn("is_new", F.lit(True))
         if self._seen.exists():
             claims = materialize(claims.unionByName(self._neighbours(arrivals).withColumn("is_new", F.lit(False))))
@@ -73,8 +76,8 @@ class RepeatAlerts(FeedJob):
 
     def _neighbours(self, arrivals: DataFrame) -> DataFrame:
         """Earlier arrivals of the same series, from the only stretch of days that the new ones can affect."""
-        reach = (F.date_sub(F.min("claim_date"), REPEAT_DAYS), F.date_add(F.max("claim_date"), REPEAT_DAYS))
-        first_day, last_day, size = arrivals.agg(*reach, size_in_bytes(arrivals.select(*SERIES))).first()
-        nearby = self._seen.read(where=F.col("claim_date").between(first_day, last_day))
-        touched = Lookup(arrivals.select(*SERIES).distinct(), SERIES, size)
-        return touched.attach(nearby, "left_semi").join(arrivals, "claim_id", "left_anti")
+        # Day numbers, because a week beyond a placeholder such as 9999-12-31 is no Python date.
+        day = F.unix_date("claim_date")
+        reach = arrivals.agg(F.min(day) - REPEAT_DAYS, F.max(day) + REPEAT_DAYS).first()
+        in_reach = F.col("claim_date").between(*(F.date_from_unix_date(F.lit(end)) for end in reach))
+        return self._seen.read_for(arrivals, SERIES, in_reach).join(arrivals, "claim_id", "left_anti")

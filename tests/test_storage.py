@@ -49,18 +49,29 @@ def test_overlapping_runs_never_share_a_folder(spark, tmp_path):
         assert one.path != other.path
 
 
-def test_a_keyed_table_holds_the_latest_row_per_key_across_snapshots(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ("name",), upserts_per_snapshot=3)
+def test_a_keyed_table_holds_the_latest_row_per_key_while_its_layers_are_merged(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ("name",), max_layers=3)
     expected = {}
     assert keyed.read().collect() == []
     for step in range(6):
         changes = {f"key{step}": step, f"key{step // 2}": step}
         keyed.upsert(literal_table(spark, list(changes.items()), COLUMNS))
         expected |= changes
-        assert dict(keyed.read().collect()) == expected
+        assert_same_rows(keyed.read(), expected.items())
     assert keyed.read_for(literal_table(spark, [("key1", 0), ("absent", 0)], COLUMNS)).collect() == [("key1", 3)]
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ("name",), max_layers=2)
+    keyed.upsert(spark.range(50_000).selectExpr("string(id) AS name", "xxhash64(id) AS value"))
+    size = Location(spark, keyed.path).total_bytes()
+    for step in range(4):
+        keyed.upsert(literal_table(spark, [("0", step), (f"new{step}", step)], COLUMNS))
+    assert Location(spark, keyed.path).total_bytes() < 1.1 * size
+    rows = keyed.read().collect()
+    assert (len(rows), dict(rows)["0"]) == (50_004, 3)
+
+
 def test_batches_in_any_order_with_replays_and_stops_give_the_same_store(spark, awkward_data, tmp_path):
     store = ClaimStore(spark, str(tmp_path))
     claims, submissions = load(spark, awkward_data, "claims"), load(spark, awkward_data, "claim_submissions")

@@ -1,5 +1,6 @@
 """Each stream ends at its batch definition, however its feed is ordered, divided and interrupted."""
 
+import datetime
 from pathlib import Path
 
 import numpy as np
@@ -58,7 +59,7 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(
     assert_matches_sql(run(), definition, awkward_data)
 
 
-def test_each_high_risk_claim_alerts_once(spark, awkward_data, tmp_path):
+def test_each_high_risk_claim_alerts_once(spark, awkward_data, tmp_path, at_either_size):
     inbox, output, baseline = tmp_path / "inbox", tmp_path / "output", str(tmp_path / "baseline")
     scoring.freeze_baseline(spark, f"{awkward_data}/claims.parquet", baseline)
 
@@ -81,5 +82,6 @@ def test_late_claims_raise_and_correct_repeat_alerts(spark, tmp_path, at_either_
 
     assert_same_rows(arrive("last", day(10)), [])
     assert_same_rows(arrive("undated", None), [])
+    assert_same_rows(arrive("placeholder", datetime.date.max), [])
     assert_same_rows(arrive("first", day(3)), [("last", "first", 7)])
     assert_same_rows(arrive("between", day(8)), [("last", "between", 2), ("between", "first", 5)])
