@@ -13,7 +13,7 @@ from claimrisk.operators.scoring import ScoringRules
 from claimrisk.plans import exchange, feeds, intake, reporting, scoring, stages, training
 from claimrisk.queries import catalog
 from claimrisk.session import build_session
-from claimrisk.sources import versions
+from claimrisk.sources import tables, versions
 
 COMMANDS: dict[str, Callable[..., object]] = {
     "generate": exchange.generate_claims,
@@ -39,6 +39,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream": feeds.follow_feed,
     "stream-review-alerts": feeds.alert_on_new_claims,
     "query": catalog.run_query,
+    "show": tables.open_table,
     "locate": versions.resolve,
 }
 

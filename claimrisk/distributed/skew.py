@@ -10,10 +10,12 @@ from pyspark.sql import types as T
 
 PROBE_FRACTION = 0.01
 MIN_HOT_ROWS = 5_000
+# Salts land in partitions at random, so several small ones even out better than one that fills a partition.
+SALTS_PER_SHARE = 4
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_HASH, _PIECES, _SALT = "_key_hash", "_pieces", "_salt"
+_HASH, _SALTS, _SALT = "_key_hash", "_salts", "_salt"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -26,12 +28,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 class HotKeys:
     """The values of ``keys`` that hold more than one shuffle partition's share of a table.
 
-    ``pieces`` maps each one's hash to the number of tasks it should be spread over. There are
+    ``shares`` maps each one's hash to the number of partitions that it would fill. There are
     always fewer such keys than shuffle partitions, whatever the size of the table.
     """
 
     keys: tuple[str, ...]
-    pieces: dict[int, int]
+    shares: dict[int, int]
 
     @classmethod
     def find(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
@@ -39,23 +41,23 @@ class HotKeys:
         probe = frame.sample(PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias(_HASH))
         sizes = probe.groupBy(_HASH).count()
         fair_share = sizes.agg(F.sum("count") / shuffle_partitions(frame.sparkSession)).scalar()
-        pieces = F.ceil(F.col("count") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS * PROBE_FRACTION)))
-        hot = sizes.select(_HASH, pieces.alias(_PIECES)).where(F.col(_PIECES) > 1)
+        shares = F.ceil(F.col("count") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS * PROBE_FRACTION)))
+        hot = sizes.select(_HASH, shares.alias("shares")).where("shares > 1")
         return cls(tuple(keys), dict(hot.collect()))
 
     def route(self, frame: DataFrame, ordinary: Transform, hot: Transform) -> DataFrame:
         """Give the rows of hot keys and all other rows each their own way to the same result."""
-        if not self.pieces:
+        if not self.shares:
             return ordinary(frame)
-        is_hot = F.xxhash64(*self.keys).isin(list(self.pieces))
+        is_hot = F.xxhash64(*self.keys).isin(list(self.shares))
         return ordinary(frame.where(~is_hot)).unionByName(hot(frame.where(is_hot)))
 
-    def with_pieces(self, frame: DataFrame) -> DataFrame:
-        """Add the number of pieces of each row's key, which is 1 unless the key is hot."""
-        table = pa.table({_HASH: list(self.pieces), _PIECES: list(self.pieces.values())})
-        hot = F.broadcast(frame.sparkSession.createDataFrame(table))
+    def with_salt_count(self, frame: DataFrame) -> DataFrame:
+        """Add the number of salts of each row's key, which is 1 unless the key is hot."""
+        salts = [shares * SALTS_PER_SHARE for shares in self.shares.values()]
+        hot = F.broadcast(frame.sparkSession.createDataFrame(pa.table({_HASH: list(self.shares), _SALTS: salts})))
         hashed = frame.withColumn(_HASH, F.xxhash64(*self.keys))
-        return hashed.join(hot, _HASH, "left").fillna(1, [_PIECES]).drop(_HASH)
+        return hashed.join(hot, _HASH, "left").fillna(1, [_SALTS]).drop(_HASH)
 
 
 def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str, hint: str = "") -> DataFrame:
@@ -64,10 +66,10 @@ def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     The facts of a hot key are dealt over several salts, and only that key's dimension rows are repeated.
     """
     hot = HotKeys.find(facts, keys)
-    if hot.pieces:
-        every_salt = F.explode(F.sequence(F.lit(0), F.col(_PIECES) - 1))
-        facts = hot.with_pieces(facts).withColumn(_SALT, F.pmod(_scatter(facts), _PIECES)).drop(_PIECES)
-        dimension = hot.with_pieces(dimension).withColumn(_SALT, every_salt).drop(_PIECES)
+    if hot.shares:
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+        facts = hot.with_salt_count(facts).withColumn(_SALT, F.pmod(_scatter(facts), _SALTS)).drop(_SALTS)
+        dimension = hot.with_salt_count(dimension).withColumn(_SALT, every_salt).drop(_SALTS)
         keys = [*keys, _SALT]
     return facts.join(dimension.hint(hint) if hint else dimension, list(keys), how).drop(_SALT)
 

@@ -19,7 +19,7 @@ from claimrisk.functions.numbers import as_flag, total
 from claimrisk.operators.indicators import INDICATORS
 from claimrisk.operators.metrics import as_tally, claims_by_label
 from claimrisk.schemas import LABEL
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
 
 FRAUD_CUTOFF = 0.5
 PENALTY = 1.0

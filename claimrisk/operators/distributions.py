@@ -17,7 +17,7 @@ from claimrisk.distributed.windows import group_sum, over_slices, running_sum
 from claimrisk.functions.hundredths import exact_mean, hundredths
 from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import number, total
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
 
 OVERVIEW_BINS = 60
 PROFILE_BINS = 50

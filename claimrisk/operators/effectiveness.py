@@ -24,7 +24,7 @@ from claimrisk.operators.scoring import (
     with_raw_score,
 )
 from claimrisk.schemas import LABEL
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
 
 REVIEW_BUDGETS = range(1, 101)
 

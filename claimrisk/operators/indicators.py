@@ -126,7 +126,7 @@ class PeerStatistics:
 
     def with_indicators(self, claims: DataFrame, high_amount_multiple: float = HIGH_AMOUNT_MULTIPLE) -> DataFrame:
         """Add the statistics and the four indicators to these or other claims."""
-        return self.volumes.attach(self.categories.attach(claims)).withColumns(
+        return self.categories.attach(self.volumes.attach(claims)).withColumns(
             {
                 "duplicate_flag": duplicate_flag(),
                 "high_amount_flag": high_amount_flag(high_amount_multiple),

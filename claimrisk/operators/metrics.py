@@ -15,7 +15,7 @@ from claimrisk.distributed.windows import over_slices, previous, running_sum
 from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import safe_ratio, total
 from claimrisk.schemas import LABEL
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
 
 _ROC_SCHEMA = "threshold double, false_positives long, true_positives long, fpr double, tpr double, roc_auc double"
 _REPORT_COLUMNS = ("label", "precision", "recall", "f1_score", "support")

@@ -27,7 +27,7 @@ from claimrisk.operators.indicators import with_indicators
 from claimrisk.operators.metrics import claims_by_label, mean_over_claims, probability_metrics, score_ladder
 from claimrisk.operators.splits import FOLDS, IS_TEST, IS_TRAINING, TEST_SIZE, Marker, draw_folds, draw_holdout
 from claimrisk.schemas import LABEL
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
 
 
 def holdout_predictions(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:

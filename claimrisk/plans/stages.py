@@ -16,7 +16,7 @@ from claimrisk.distributed.concurrency import concurrently
 from claimrisk.plans import exchange, reporting, scoring, training
 from claimrisk.plans.publishing import run_unless_current
 from claimrisk.schemas import CLAIMS, LABEL, SCORED_CLAIMS
-from claimrisk.sources.tables import StoredTable
+from claimrisk.sources.tables import open_table
 
 
 class Stage(NamedTuple):
@@ -71,8 +71,8 @@ def run_stage(spark: SparkSession, stage: str, new_claims: str, providers: str,
 
 def stored_figures(spark: SparkSession, output: str) -> DataFrame:
     """One row that counts what a finished run's files really hold."""
-    tables = concurrently(spark, *(partial(StoredTable, spark, f"{output}/{table}") for table in _FIGURES))
-    parts = (table.rows.selectExpr(*figures) for table, figures in zip(tables, _FIGURES.values(), strict=True))
+    tables = concurrently(spark, *(partial(open_table, spark, f"{output}/{table}") for table in _FIGURES))
+    parts = (table.selectExpr(*figures) for table, figures in zip(tables, _FIGURES.values(), strict=True))
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return stacked.agg(*(F.max(figure).alias(figure) for figure in stacked.columns))
 

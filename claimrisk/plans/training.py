@@ -18,7 +18,8 @@ from claimrisk.plans.inputs import LabelledClaims, read_new_claims
 from claimrisk.plans.publishing import Sorted, publish, report, write_parquet, write_tables
 from claimrisk.schemas import CLAIMS, LABEL
 from claimrisk.sources.files import Location
-from claimrisk.sources.tables import literal_table, read_table
+from claimrisk.sources.literals import literal_table
+from claimrisk.sources.tables import read_table
 from claimrisk.sources.versions import resolve
 
 METRICS_DOCUMENT = "metrics.json"

@@ -13,7 +13,7 @@ from claimrisk.plans import scoring, training
 from claimrisk.plans.publishing import run_unless_current
 from claimrisk.queries.data_folder import DataFolder, load
 from claimrisk.schemas import LABEL
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 

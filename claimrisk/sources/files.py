@@ -4,12 +4,19 @@ Nothing here deletes, moves or overwrites anything.
 """
 
 import json
-from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file's full path, and when it was written in milliseconds since 1970."""
+
+    path: str
+    modified: int
+
+
 class Location:
     """A file or folder, addressed by a path or URI."""
 
@@ -33,14 +40,14 @@ class Location:
         matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
         return [entry.getPath().getName() for entry in matches]
 
-    def data_files(self) -> Iterator[tuple[str, int]]:
-        """The name and modification time of this file, or of the visible files below this folder."""
+    def first_data_file(self) -> DataFile | None:
+        """This file, or the first visible one below this folder."""
         listing = self._system.listFiles(self._path, True)
         while listing.hasNext():
             entry = listing.next()
-            name = entry.getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name, entry.getModificationTime()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                return DataFile(entry.getPath().toString(), entry.getModificationTime())
+        return None
 
     def total_bytes(self) -> int:
         """The size of this file, or of everything below this folder."""

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.sources.files import Location
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
 from claimrisk.sources.versions import committed_versions, current_version, new_version
 
 _ROWS, _MERGED = "rows", "merged"
@@ -33,6 +33,14 @@ class KeyedTable:
     keys: tuple[str, ...]
     max_layers: int = 12
 
+    @classmethod
+    def find(cls, spark: SparkSession, path: str) -> "KeyedTable | None":
+        """The keyed table at ``path``, if that is what lies there."""
+        current = current_version(spark, path)
+        if current is None or "layers" not in current.notes:
+            return None
+        return cls(spark, path, current.notes["schema"], tuple(current.notes["keys"]))
+
     def exists(self) -> bool:
         """Whether anything was ever upserted."""
         return bool(self._layers())
@@ -56,7 +64,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, **notes: object) -> None:
         """Add ``rows``, which replace any stored rows with the same key. Repeating it is harmless."""
-        with new_version(self.spark, self.path, **notes) as version:
+        columns = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
+        with new_version(self.spark, self.path, schema=columns, keys=self.keys, **notes) as version:
             rows.write.parquet(version / _ROWS)
             layers = [version / _ROWS, *self._layers()]
             if len(layers) > self.max_layers:

@@ -1,8 +1,8 @@
 """Opening a table by path, whichever way it is stored."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from pathlib import PurePosixPath
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,17 +12,24 @@ from claimrisk.distributed.windows import with_run_position
 from claimrisk.schemas import conform
 from claimrisk.sources.csv_files import read_claims_csv
 from claimrisk.sources.files import Location
+from claimrisk.sources.keyed_table import KeyedTable
 from claimrisk.sources.versions import resolve
 
 
 class StoredTable:
-    """A Parquet or CSV file, a folder of them, or the current version of a job's output."""
+    """A Parquet or CSV file, a folder of them, a job's output or a table that is kept current by upserts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = resolve(spark, path)
-        file_name, _ = next(Location(spark, self._path).data_files(), ("", 0))
-        self._is_csv = "csv" in file_name.lower().split(".")[1:]
-        self.rows = read_claims_csv(spark, self._path) if self._is_csv else spark.read.parquet(self._path)
+        self._is_plain_parquet = False
+        if keyed := KeyedTable.find(spark, path):
+            self.rows = keyed.read()
+        elif (file := Location(spark, self._path).first_data_file()) is None:
+            raise FileNotFoundError(f"No data files at {path}")
+        elif ".csv" in PurePosixPath(file.path.lower()).suffixes:
+            self.rows = read_claims_csv(spark, self._path)
+        else:
+            self.rows, self._is_plain_parquet = spark.read.parquet(self._path), True
 
     def has_columns(self, names: Iterable[str]) -> bool:
         """Whether all of the named columns are there."""
@@ -31,10 +38,16 @@ class StoredTable:
     def read(self, schema: T.StructType, single_pass: bool = False) -> DataFrame:
         """The columns of ``schema``, checked for presence and type, with null for NaN.
 
-        CSV is slow to parse, so it is converted once unless the caller needs only a single pass.
+        Only plain Parquet is cheap to read again. Anything else is converted to it first, unless
+        the caller needs just a single pass.
         """
         rows = conform(self.rows, schema, self._path)
-        return stash(rows) if self._is_csv and not single_pass else rows
+        return rows if self._is_plain_parquet or single_pass else stash(rows)
+
+
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """Look at any stored table, with all the columns that it has."""
+    return StoredTable(spark, path).rows
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, single_pass: bool = False) -> DataFrame:
@@ -42,14 +55,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, single_pass
     return StoredTable(spark, path).read(schema, single_pass)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:
-    """A table of a few known rows. Going through Arrow spares it the start of Python workers."""
-    if isinstance(schema, str):
-        schema = T.StructType.fromDDL(schema)
-    columns = {name: [row[index] for row in rows] for index, name in enumerate(schema.names)}
-    return spark.createDataFrame(pa.table(columns), schema)
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Before costly per-row work, let every core share an input that has too few splits."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

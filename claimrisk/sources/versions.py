@@ -73,10 +73,9 @@ def resolve(spark: SparkSession, path: str) -> str:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Text that changes when the table at ``path`` is replaced or added to."""
-    resolved = resolve(spark, path)
-    location = Location(spark, resolved)
-    name, modified = next(location.data_files(), ("", 0))
-    return f"{resolved} ({location.total_bytes()} bytes; {name} written at {modified})"
+    location = Location(spark, resolve(spark, path))
+    first_file, modified = location.first_data_file() or (location.uri, 0)
+    return f"{location.total_bytes()} bytes, starting with {first_file} written at {modified}"
 
 
 def _started(spark: SparkSession, output: str) -> list[tuple[int, str]]:

@@ -53,6 +53,9 @@ def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_
     location = Location(spark, source)
     if not location.exists():
         raise FileNotFoundError(f"No feed at {source}")
+    if sample := location.first_data_file():
+        # Under a declared schema, a missing column would silently read as null.
+        conform(spark.read.parquet(sample.path), schema, sample.path)
     if not location.is_folder():
         # The file source takes folders and patterns only; this pattern matches just the one file.
         folder, slash, name = str(source).rpartition("/")

@@ -1,9 +1,12 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from claimrisk.cli import COMMANDS, main
-from claimrisk.sources.tables import StoredTable
+from claimrisk.queries.catalog import all_queries
+from claimrisk.sources.tables import open_table
 from claimrisk.sources.versions import current_version
 
 
@@ -14,6 +17,12 @@ def test_every_command_explains_itself(command, capsys):
     assert stopped.value.code == 0 and f"usage: claimrisk {command}" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("document", "names"), [("README.md", COMMANDS), ("docs/queries.md", all_queries())])
+def test_every_command_and_query_is_documented(document, names):
+    text = (Path(__file__).parent.parent / document).read_text()
+    assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_scoring_rules_are_options_and_the_output_can_be_located(spark, small_data, tmp_path, capsys):
     claims = f"{small_data}/claims.parquet"
     assert main(["--show", "0", "score", claims, str(tmp_path), "--review-quantile", "0.97"]) == 0
@@ -26,7 +35,7 @@ def test_scoring_rules_are_options_and_the_output_can_be_located(spark, small_da
 def test_a_query_is_shown_and_stored(spark, small_data, tmp_path, capsys):
     assert main(["query", "correlation_matrix", small_data, "--output", str(tmp_path)]) == 0
     assert "submission_count" in capsys.readouterr().out
-    assert StoredTable(spark, str(tmp_path)).rows.count() == 3
+    assert open_table(spark, str(tmp_path)).count() == 3
 
 
 def test_a_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):

@@ -10,7 +10,7 @@ from claimrisk.plans import exchange
 from claimrisk.schemas import CLAIMS, CSV_LINES, LABEL, PROVIDERS
 from claimrisk.sources import csv_lines
 from claimrisk.sources.csv_files import read_csv, read_csv_inferred
-from claimrisk.sources.tables import StoredTable, read_table
+from claimrisk.sources.tables import open_table, read_table
 from claimrisk.sources.versions import current_version
 from tests.awkward_tables import AWKWARD_TEXTS
 from tests.support import column, day, settings, table, write_table, written_csv
@@ -68,7 +68,7 @@ def test_real_files_are_loaded_by_their_own_headers_even_when_split(spark, tmp_p
         loaded = exchange.load_csv_files(spark, str(inbox), output)
     assert column(loaded, "claim_id", "line_id") == ["b", *(f"a{number}" for number in range(500))]
     assert loaded.select("claim_amount", "claim_date").distinct().collect() == [(12.5, day(59))]
-    (rejected,) = StoredTable(spark, f"{output}/quarantine").rows.collect()
+    (rejected,) = open_table(spark, f"{output}/quarantine").collect()
     assert rejected.file_name.endswith("large.csv") and rejected[2:] == ("bad_amount", large[-1])
     assert current_version(spark, output).notes["report"] == {"claims": 501, "quarantine": 1}
 

@@ -18,7 +18,7 @@ from claimrisk.distributed.sampling import RandomOrder
 from claimrisk.distributed.scratch import CHECKPOINT_SETTING, scratch_root
 from claimrisk.distributed.skew import HotKeys, salted_join
 from claimrisk.functions.draws import seeded_draw
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
 from tests.support import assert_same_rows, largest_partition_share, physical_plan, settings
 
 
@@ -58,8 +58,8 @@ def test_positions_run_from_one_without_gaps(skewed, at_either_size):
 
 def test_the_probe_finds_hot_keys_and_only_those(spark):
     rows = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id % 1000 + 1) AS key")
-    assert list(HotKeys.find(rows, ["key"]).pieces.values()) == [3]
-    assert not HotKeys.find(rows.where("key > 0"), ["key"]).pieces
+    assert list(HotKeys.find(rows, ["key"]).shares.values()) == [3]
+    assert not HotKeys.find(rows.where("key > 0"), ["key"]).shares
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])

@@ -11,7 +11,7 @@ from claimrisk.plans import exchange, reporting, scoring, stages, training
 from claimrisk.queries import scores
 from claimrisk.schemas import CLAIMS, PROVIDERS, SCORED_CLAIMS, SchemaError
 from claimrisk.sources import synthetic
-from claimrisk.sources.tables import StoredTable
+from claimrisk.sources.tables import open_table
 from claimrisk.sources.versions import current_version, resolve
 from tests.support import assert_same_rows, column, stopped_before_commit, write_table, written_csv
 
@@ -94,7 +94,7 @@ def test_a_whole_run_on_awkward_claims(spark, awkward_data):
 
 def test_every_claim_is_routed_exactly_once(spark, awkward_data, tmp_path):
     queue = scoring.route_claims(spark, f"{awkward_data}/claims.parquet", str(tmp_path))
-    routed = column(queue, "claim_id") + column(StoredTable(spark, f"{tmp_path}/light_triage").rows, "claim_id")
+    routed = column(queue, "claim_id") + column(open_table(spark, f"{tmp_path}/light_triage"), "claim_id")
     assert sorted(routed) == sorted(f"c{number}" for number in range(900))
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from claimrisk.operators import distributions, metrics
 from claimrisk.schemas import LABEL, PROCESSED_CLAIMS
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
 from tests.support import amounts, assert_same_rows, column, table
 
 

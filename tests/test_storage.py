@@ -7,9 +7,11 @@ from claimrisk.plans import intake
 from claimrisk.plans.intake import ClaimStore
 from claimrisk.queries import intake_sql
 from claimrisk.queries.data_folder import load
+from claimrisk.schemas import CLAIMS
 from claimrisk.sources.files import Location
 from claimrisk.sources.keyed_table import KeyedTable
-from claimrisk.sources.tables import literal_table
+from claimrisk.sources.literals import literal_table
+from claimrisk.sources.tables import read_table
 from claimrisk.sources.versions import new_version, resolve
 from tests.support import assert_matches_sql, assert_same_rows, stopped_before_commit
 
@@ -93,6 +95,7 @@ def test_batches_in_any_order_with_replays_and_stops_give_the_same_store(spark,
     apply("true")
 
     assert_matches_sql(store.merge(), intake_sql.UPSERT_CLAIM_SUBMISSIONS, awkward_data)
+    assert_same_rows(read_table(spark, f"{tmp_path}/claims", CLAIMS), store.merge().drop("change_type"))
     assert_matches_sql(store.totals.read().where("claims != 0 OR cents != 0"), TOTALS_AFTER_MERGE, awkward_data)
     assert_same_rows(store.quarantine.read(), submissions.where(F.col("claim_id").isNull()).distinct())
 

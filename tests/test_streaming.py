@@ -9,7 +9,7 @@ import pytest
 
 from claimrisk.plans import feeds, scoring
 from claimrisk.queries import streams_sql
-from claimrisk.schemas import NEW_CLAIMS
+from claimrisk.schemas import NEW_CLAIMS, SchemaError
 from tests.support import assert_matches_sql, assert_same_rows, day, stopped_before_commit, write_table
 
 
@@ -85,3 +85,24 @@ def test_late_claims_raise_and_correct_repeat_alerts(spark, tmp_path, at_either_
     assert_same_rows(arrive("placeholder", datetime.date.max), [])
     assert_same_rows(arrive("first", day(3)), [("last", "first", 7)])
     assert_same_rows(arrive("between", day(8)), [("last", "between", 2), ("between", "first", 5)])
+
+
+def test_a_stream_refuses_a_feed_of_the_wrong_table(spark, awkward_data, tmp_path):
+    with pytest.raises(SchemaError, match="submission_id is missing"):
+        feeds.follow_feed(spark, "monthly_volumes", f"{awkward_data}/claims.parquet", str(tmp_path))
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward_data, tmp_path):
+    inbox, staging = tmp_path / "inbox", tmp_path / "staging"
+    inbox.mkdir()
+    deliver(awkward_data, "claim_submissions", staging, 0, 1, 2)
+    job = feeds.FEED_JOBS["monthly_volumes"](spark, str(tmp_path / "output"))
+    running = job.start(str(inbox), interval="100 milliseconds")
+    try:
+        for delivery in staging.iterdir():
+            delivery.rename(inbox / delivery.name)
+            running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.result(), streams_sql.STREAM_MONTHLY_VOLUMES, awkward_data)
