@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.sampling import RandomOrder
+from claimrisk.distributed.scratch import stash
 from claimrisk.distributed.windows import with_position
 from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.functions.numbers import as_flag, clip, number, total
@@ -32,21 +33,22 @@ def review_summary(tally: DataFrame, threshold: float | None) -> DataFrame:
 def deep_review_queue(assessed: DataFrame) -> DataFrame:
     """The flagged claims, numbered from the riskiest down, with the points that explain each score."""
     columns = ("claim_id", "provider_id", "claim_amount", "risk_score", *POINTS.values())
-    flagged = assessed.where(F.col("high_risk") == 1).select(*columns)
+    flagged = stash(assessed.where(F.col("high_risk") == 1).select(*columns))
     queue = with_position(flagged, [F.desc("risk_score"), "claim_id"], "queue_position")
     return queue.select("queue_position", *columns)
 
 
-def audit_sample(scored: DataFrame, share: float = AUDIT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
+def audit_sample(scored: DataFrame, *kept: str, share: float = AUDIT_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The unflagged claims, with a random ``share`` of every category, null included, marked as ``sampled``.
 
     ``stratum_claims`` counts the category's unflagged claims, and ``stratum_sample`` is the share, rounded up.
+    Columns named in ``kept`` come along.
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must lie above 0 and at most at 1, not {share}")
     numerator, denominator = Fraction(str(share)).as_integer_ratio()
     quota = F.ceil(F.col("stratum_size") * numerator / denominator)
-    unflagged = scored.where(F.col("high_risk") == 0)
+    unflagged = stash(scored.where(F.col("high_risk") == 0).select("claim_id", "provider_category", *kept))
     division = RandomOrder(unflagged, "claim_id", "provider_category", "audit sample", seed).divide(lambda *_: [quota])
     return division.attach(unflagged).select(
         *unflagged.columns,

@@ -24,13 +24,12 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triage_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unflagged claims, with 1% of each category marked for a spot check."""
-    sample = review.audit_sample(assess_claims(load(spark, data_dir, "claims")))
-    return sample.select("claim_id", "provider_category", "stratum_claims", "stratum_sample", "sampled")
+    return review.audit_sample(assess_claims(load(spark, data_dir, "claims")))
 
 
 def estimate_missed_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud among each category's unflagged claims, estimated with bounds from the spot check alone."""
-    return review.estimate_missed_fraud(review.audit_sample(assess_claims(load(spark, data_dir, "claims"))))
+    return review.estimate_missed_fraud(review.audit_sample(assess_claims(load(spark, data_dir, "claims")), LABEL))
 
 
 def light_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,8 +60,9 @@ def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_
         # The file source takes folders and patterns only; this pattern matches just the one file.
         folder, slash, name = str(source).rpartition("/")
         source = f"{folder}{slash}{{{name}}}"
-    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    return conform(files, schema)
+    # By default Spark ignores a file that turns up with a timestamp more than a week behind the others.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return conform(reader.parquet(source), schema)
 
 
 def first_deliveries(submissions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running totals over the intake feed, which has a row per delivery of a submission."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -83,7 +83,11 @@ class DuplicateSubmissions(FeedJob):
 
 
 class ProviderVolume(FeedJob):
-    """Each provider's submissions and money in the seven-day period that starts on every day."""
+    """Each provider's submissions and money in the seven-day period that starts on every day.
+
+    A row of state holds all periods that start in one calendar week, so a submission touches two
+    rows rather than seven. Plain dates keep the periods on the feed's own clock in any time zone.
+    """
 
     schema = SUBMISSIONS
 
@@ -96,19 +100,29 @@ class ProviderVolume(FeedJob):
         billed = feed.where(present("provider_id")).select(
             "submission_id", "provider_id", "claim_amount", F.to_date("received_at").alias("day")
         )
-        # Plain dates keep the periods on the feed's own clock, whatever the session's time zone.
-        starts = F.array(*(F.date_sub("day", days_back) for days_back in range(PERIOD_DAYS)))
+        weeks = F.array_distinct(F.array(F.trunc(F.date_sub("day", PERIOD_DAYS - 1), "week"), F.trunc("day", "week")))
         periods = (
             first_deliveries(billed)
-            .withColumn("period_start", F.explode(starts))
-            .groupBy("provider_id", "period_start")
-            .agg(F.count("*").alias("submissions"), exact_sum(F.col("claim_amount")).alias("total_amount"))
+            .withColumn("week", F.explode(weeks))
+            .groupBy("provider_id", "week")
+            .agg(F.array(*map(self._period_totals, range(PERIOD_DAYS))).alias("periods"))
+            .select("provider_id", F.inline("periods"))
         )
-        return upsert_into(periods, self._periods)
+        return upsert_into(periods.where("submissions > 0"), self._periods)
 
     def result(self) -> DataFrame:
         return self._periods.read()
 
+    @staticmethod
+    def _period_totals(weekday: int) -> Column:
+        start = F.date_add("week", weekday)
+        inside = F.datediff("day", start).between(0, PERIOD_DAYS - 1)
+        return F.struct(
+            start.alias("period_start"),
+            F.count_if(inside).alias("submissions"),
+            exact_sum(F.col("claim_amount"), where=inside).alias("total_amount"),
+        )
+
 
 class CategoryStats(FeedJob):
     """Each category's amount baseline over the latest submission of every claim.

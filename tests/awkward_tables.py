@@ -47,8 +47,8 @@ def write_all(folder: Path, claims: int) -> str:
     """Write the tables, each with about ``claims`` rows, and return the folder."""
     random = Random(7)
     tables = {
-        "claims": [_claim(random, f"c{number}") for number in range(claims)],
-        "new_claims": [_claim(random, f"n{number}") for number in range(claims)],
+        "claims": _claims(random, "c", claims),
+        "new_claims": _claims(random, "n", claims),
         "providers": _providers(random)[:claims],
         "claim_submissions": _submissions(random, claims),
         "claim_csv_lines": _csv_lines(random, claims),
@@ -85,6 +85,13 @@ def _claim(random: Random, claim_id: str | None) -> dict:
     return with_gaps | {"claim_id": claim_id, LABEL: int(is_fraud)}
 
 
+def _claims(random: Random, prefix: str, count: int) -> list[dict]:
+    """One claim in ten bills an earlier one's service again, half of them the very same service."""
+    services = [_claim(random, f"{prefix}{number}") for number in range(count - count // 10)]
+    rebilled = [random.choice([services[0], random.choice(services)]) for _ in range(count // 10)]
+    return [service | {"claim_id": f"{prefix}{number}"} for number, service in enumerate(services + rebilled)]
+
+
 def _providers(random: Random) -> list[dict]:
     categories = (*CATEGORIES, None, "Never billed")
     listed = [{"provider_id": name, "provider_category": random.choice(categories)} for name in PROVIDER_IDS[2:-2]]

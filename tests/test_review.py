@@ -36,10 +36,10 @@ def test_missed_fraud_estimates_cover_the_truth_and_are_exact_for_a_full_audit(s
         f"int(id < 20000) AS {LABEL}",
         "0 AS high_risk",
     )
-    estimates = estimate_missed_fraud(audit_sample(claims, share=0.05)).toPandas()
+    estimates = estimate_missed_fraud(audit_sample(claims, LABEL, share=0.05)).toPandas()
     assert estimates.estimated_frauds.mean() == pytest.approx(200, rel=0.1)
     assert 88 <= ((estimates.lower_bound <= 200) & (estimates.upper_bound >= 200)).sum() < 100
-    everything = estimate_missed_fraud(audit_sample(claims, share=1))
+    everything = estimate_missed_fraud(audit_sample(claims, LABEL, share=1))
     assert_same_rows(everything.select("estimated_frauds", "lower_bound", "upper_bound"), [(200.0,) * 3] * 100)
 
 

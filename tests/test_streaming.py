@@ -1,6 +1,7 @@
 """Each stream ends at its batch definition, however its feed is ordered, divided and interrupted."""
 
 import datetime
+import os
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,14 @@ from tests.support import assert_matches_sql, assert_same_rows, day, stopped_bef
 
 
 def deliver(data_dir: str, table: str, inbox: Path, *thirds: int) -> None:
-    """Put the given thirds of a table, in shuffled order, into the inbox as one file each."""
+    """Put the given thirds of a table, in shuffled order, into the inbox as files dated a year apart."""
     rows = pq.read_table(f"{data_dir}/{table}.parquet")
     parts = np.array_split(np.random.default_rng(5).permutation(len(rows)), 3)
     inbox.mkdir(exist_ok=True)
     for third in thirds:
-        pq.write_table(rows.take(parts[third]), inbox / f"delivery{third}.parquet")
+        delivery, written = inbox / f"delivery{third}.parquet", datetime.datetime(2020 + third, 1, 1).timestamp()
+        pq.write_table(rows.take(parts[third]), delivery)
+        os.utime(delivery, (written, written))
 
 
 def forget_last_batch(output: Path) -> None:
