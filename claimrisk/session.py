@@ -19,7 +19,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ids sort slowly, so joins on them use a hash table wherever every partition is measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # No feed row is ever too late, so stream state outgrows the heap and has to live on disk.
+}
+
+# No feed row is ever too late, so the state of a stream outgrows the heap.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -29,17 +32,23 @@ SQL_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. SQL settings made by the cluster or in ``settings`` win over ``SQL_DEFAULTS``."""
+    """Start a session. SQL settings made by the cluster or in ``settings`` win over the defaults here."""
     builder = SparkSession.builder.appName("claimrisk").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    # Streams cannot merge small partitions, and on one machine Spark's 200 would only be overhead.
-    sizing = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism} if is_local(spark) else {}
-    for name, value in (SQL_DEFAULTS | sizing).items():
+    set_defaults(spark, SQL_DEFAULTS | STATE_ON_DISK)
+    if is_local(spark):
+        # Streams cannot merge small partitions, and on one machine Spark's 200 would only be overhead.
+        set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Make those of the SQL settings that nobody has made yet."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

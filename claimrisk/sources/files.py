@@ -41,12 +41,14 @@ class Location:
         return [entry.getPath().getName() for entry in matches]
 
     def first_data_file(self) -> DataFile | None:
-        """This file, or the first visible one below this folder."""
+        """This file, or the first one below this folder that Spark would not skip as hidden."""
+        root = self._system.makeQualified(self._path).toString()
         listing = self._system.listFiles(self._path, True)
         while listing.hasNext():
             entry = listing.next()
-            if not entry.getPath().getName().startswith(("_", ".")):
-                return DataFile(entry.getPath().toString(), entry.getModificationTime())
+            path = entry.getPath().toString()
+            if not any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/")):
+                return DataFile(path, entry.getModificationTime())
         return None
 
     def total_bytes(self) -> int:

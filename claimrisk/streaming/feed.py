@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimrisk.schemas import conform
+from claimrisk.session import STATE_ON_DISK, is_local, set_defaults
 from claimrisk.sources.files import Location
 from claimrisk.sources.keyed_table import KeyedTable
 
@@ -38,6 +39,8 @@ class FeedJob(ABC):
 
     def start(self, source: str, interval: str = "", files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Look for new files every ``interval``, such as '1 minute'. Without one, stop at the last file."""
+        if not is_local(self.spark):
+            set_defaults(self.spark, STATE_ON_DISK)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.writer(read_feed(self.spark, source, self.schema, files_per_batch))
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
@@ -53,9 +56,9 @@ def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_
     location = Location(spark, source)
     if not location.exists():
         raise FileNotFoundError(f"No feed at {source}")
-    if sample := location.first_data_file():
+    if location.first_data_file():
         # Under a declared schema, a missing column would silently read as null.
-        conform(spark.read.parquet(sample.path), schema, sample.path)
+        conform(spark.read.parquet(source), schema, source)
     if not location.is_folder():
         # The file source takes folders and patterns only; this pattern matches just the one file.
         folder, slash, name = str(source).rpartition("/")

@@ -13,7 +13,7 @@ from claimrisk.sources.keyed_table import KeyedTable
 from claimrisk.sources.literals import literal_table
 from claimrisk.sources.tables import read_table
 from claimrisk.sources.versions import new_version, resolve
-from tests.support import assert_matches_sql, assert_same_rows, stopped_before_commit
+from tests.support import assert_matches_sql, assert_same_rows, stopped_before_commit, write_table
 
 COLUMNS = "name string, value long"
 TOTALS_AFTER_MERGE = f"""
@@ -51,6 +51,15 @@ def test_overlapping_runs_never_share_a_folder(spark, tmp_path):
         assert one.path != other.path
 
 
+def test_only_names_below_a_table_can_hide_its_files(spark, tmp_path):
+    folder = tmp_path / "_landing zone" / "claims"
+    write_table(folder / "_temporary" / "half_written.parquet", [{}])
+    with pytest.raises(FileNotFoundError, match="No data files"):
+        read_table(spark, str(folder), CLAIMS)
+    file = write_table(folder / "finished.parquet", [{}])
+    assert read_table(spark, str(folder), CLAIMS).count() == read_table(spark, f"file://{file}", CLAIMS).count() == 1
+
+
 def test_a_keyed_table_holds_the_latest_row_per_key_while_its_layers_are_merged(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ("name",), max_layers=3)
     expected = {}
