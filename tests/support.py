@@ -20,7 +20,6 @@ from pyspark.sql.types import StructType
 
 from claimrisk.distributed import skew
 from claimrisk.schemas import CLAIMS, LABEL
-from claimrisk.sources.files import Location
 from claimrisk.sources.versions import resolve
 
 FIRST_DAY = datetime.date(2024, 1, 1)
@@ -147,25 +146,6 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-class Stopped(Exception):
-    """Stands for a run being killed."""
-
-
-@contextmanager
-def stopped_before_commit(output: str) -> Iterator[None]:
-    """Fail the block at the last moment of writing a version of any output whose path contains ``output``."""
-    create = Location.create
-
-    def create_or_stop(location: Location, text: str = "") -> None:
-        if output in location.uri and location.uri.endswith("_COMMITTED"):
-            raise Stopped("stopped for the test")
-        create(location, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(Location, "create", create_or_stop)
-        yield
-
-
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-11)

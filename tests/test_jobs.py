@@ -13,7 +13,8 @@ from claimrisk.schemas import CLAIMS, PROVIDERS, SCORED_CLAIMS, SchemaError
 from claimrisk.sources import synthetic
 from claimrisk.sources.tables import open_table
 from claimrisk.sources.versions import current_version, resolve
-from tests.support import assert_same_rows, column, stopped_before_commit, write_table, written_csv
+from tests.failures import stopped_before_commit
+from tests.support import assert_same_rows, column, write_table, written_csv
 
 
 @pytest.fixture(scope="module")

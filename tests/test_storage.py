@@ -13,7 +13,8 @@ from claimrisk.sources.keyed_table import KeyedTable
 from claimrisk.sources.literals import literal_table
 from claimrisk.sources.tables import read_table
 from claimrisk.sources.versions import new_version, resolve
-from tests.support import assert_matches_sql, assert_same_rows, stopped_before_commit, write_table
+from tests.failures import stopped_before_commit
+from tests.support import assert_matches_sql, assert_same_rows, write_table
 
 COLUMNS = "name string, value long"
 TOTALS_AFTER_MERGE = f"""

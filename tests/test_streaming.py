@@ -11,7 +11,8 @@ import pytest
 from claimrisk.plans import feeds, scoring
 from claimrisk.queries import streams_sql
 from claimrisk.schemas import NEW_CLAIMS, SchemaError
-from tests.support import assert_matches_sql, assert_same_rows, day, stopped_before_commit, write_table
+from tests.failures import stopped_before_commit
+from tests.support import assert_matches_sql, assert_same_rows, day, write_table
 
 
 def deliver(data_dir: str, table: str, inbox: Path, *thirds: int) -> None:
