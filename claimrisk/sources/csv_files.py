@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrisk.distributed.skew import shuffle_partitions
@@ -27,7 +28,8 @@ def write_csv(frame: DataFrame, path: str, order: Sequence[Column | str] = ()) -
         frame = frame.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
     elif order:
         frame = frame.orderBy(*order)
-    frame.write.options(**_DIALECT, lineSep="\n").csv(path)
+    doubles = {name: _written_out(F.col(name)) for name, kind in frame.dtypes if kind == "double"}
+    frame.withColumns(doubles).write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -50,3 +52,9 @@ def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read any headed CSV, spending an extra pass on working out the column types."""
     return spark.read.options(**_DIALECT, multiLine=True, inferSchema=True).csv(path)
+
+
+def _written_out(value: Column) -> Column:
+    """A double as text that reads back the same, without the exponent that Spark uses from ten million up."""
+    digits = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), "0{1,9}$", "")
+    return F.coalesce(F.when(F.abs(value) >= 1e7, digits), value.cast("string"))

@@ -13,7 +13,7 @@ from claimrisk.sources.csv_files import read_csv, read_csv_inferred
 from claimrisk.sources.tables import open_table, read_table
 from claimrisk.sources.versions import current_version
 from tests.awkward_tables import AWKWARD_TEXTS
-from tests.support import column, day, settings, table, write_table, written_csv
+from tests.support import amounts, column, day, settings, table, write_table, written_csv
 
 HEADER = ",".join(CLAIMS.names)
 GOOD_FIELDS = dict(zip(CLAIMS.names, "c1,p1,GP,d1,12.50,2024-02-29,patient1,1,north,0".split(","), strict=True))
@@ -81,6 +81,15 @@ def test_other_tools_read_the_export_in_date_order_and_unchanged(spark, tmp_path
     assert [row["region"] for row in written_csv(spark, tmp_path / "new" / "export")] == [*reversed(AWKWARD_TEXTS), ""]
 
 
+def test_large_amounts_are_written_in_full_and_load_again(spark, tmp_path):
+    texts = ["9999999.99", "10000000.0", "-12345678.9", "987654321098.76"]
+    claims = write_table(tmp_path / "claims.parquet", amounts(*map(float, texts)))
+    exchange.export_claims_by_date(spark, claims, f"{tmp_path}/export")
+    assert [row["claim_amount"] for row in written_csv(spark, tmp_path / "export")] == texts
+    loaded = exchange.load_csv_files(spark, f"{tmp_path}/export", f"{tmp_path}/loaded")
+    assert column(loaded, "claim_amount") == list(map(float, texts))
+
+
 def test_trusted_files_are_read_by_column_name_or_with_inferred_types(spark, tmp_path):
     path = tmp_path / "providers.csv"
     path.write_text("beds,provider_category,provider_id\n12,GP,007\n")
