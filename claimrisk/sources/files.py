@@ -55,14 +55,14 @@ class Location:
         """The size of this file, or of everything below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: bytes = b"") -> None:
         """Write a small new file, along with any missing folders."""
         with closing(self._system.create(self._path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def write_json(self, document: dict) -> None:
         """Write a small new JSON document."""
-        self.create(json.dumps(document, indent=2) + "\n")
+        self.create(f"{json.dumps(document, indent=2)}\n".encode())
 
     def read_json(self) -> dict:
         """Read a small JSON document."""
