@@ -3,7 +3,7 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from pathlib import Path
 from weakref import WeakSet
 
@@ -71,6 +71,19 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
+def map_groups(
+    frame: DataFrame, keys: Sequence[str], work: Callable[..., Columns], schema: str, *settings: object
+) -> DataFrame:
+    """Run ``work(group, *settings)`` on each group, as an Arrow table. Groups must be of bounded size."""
+    ship_library(frame.sparkSession)
+    layout = arrow_layout(schema)
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([as_batch(work(group, *settings), layout)])
+
+    return frame.groupBy(*keys).applyInArrow(run, schema)
+
+
 def with_text_results(
     documents: DataFrame, work: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:

@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.llm import mixing, search, sharding, simhash
+from claimrisk.llm import language, mixing, packing, quality, search, sharding, simhash, tokenizing
 
 SHARDS = 40
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 ROW_OVERHEAD_BYTES = 16
+SEQUENCE_TOKENS = 2_048
+TOKENIZER = "word_bpe_49k.json"
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,31 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    return packing_manifest(_table(spark, data_dir, "documents"))
+
+
+def packing_manifest(documents: DataFrame) -> DataFrame:
+    """Pack any documents with the production tokenizer, keeping a checksum in place of each piece's ids."""
+    pieces = tokenizing.cut_into_pieces(documents, tokenizing.tokenizer_file(TOKENIZER), SEQUENCE_TOKENS)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, learned without the held-out fifth of the documents."""
+    documents = _table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, 5))
+    model = language.fit_language_model(documents.where("NOT held_out"))
+    return language.identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score", "match_length")
+
+
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether the fixed rules and the learned model keep it."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality_model(documents, _table(spark, data_dir, "labels"))
+    return quality.judge_quality(documents, model).drop("text")
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from claimrisk.llm.arrays import bounded_stretches, offsets_of, owners_of, sums_between
+from claimrisk.llm.arrays import bounded_stretches, offsets_of, owners_of, run_starts, sums_between
 
 SLICE_BYTES = 2 * 1024**2
 
@@ -76,6 +76,12 @@ class Words:
         """For each word, the number of its text."""
         return owners_of(self.counts)
 
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's words once: the numbers of the texts, rising, and the vocabulary entries."""
+        width = max(len(self.vocabulary), 1)
+        pairs = np.sort(self.owners * width + self.ids)
+        return np.divmod(pairs[run_starts(pairs)], width)
+
     def total(self, per_entry: pa.Array) -> np.ndarray:
         """Per text, the sum over its words of a count or flag that is given per vocabulary entry."""
         return sums_between(as_numpy(per_entry)[self.ids], self.offsets)
