@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.llm import language, mixing, packing, quality, search, sharding, simhash, tokenizing
+from claimrisk.llm import language, mixing, packing, pii, quality, search, sharding, simhash, tokenizing, toxicity
+from claimrisk.llm.ngram_scoring import score_texts
+from claimrisk.llm.ngram_training import fit_ngram_model
+from claimrisk.llm.pii_spans import KINDS
 
 SHARDS = 40
 NEIGHBOURS = 5
@@ -19,12 +22,36 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_sources(documents, mixing.tempered_weights(mixing.source_sizes(documents)))
 
 
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the strict patterns find."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(documents, pii.fit_pii_model(pii.planted_examples(documents)))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed("spans").alias("spans"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product."""
     vectors = search.quantize(_table(spark, data_dir, "embeddings"))
     return search.top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model, learned without the held-out seventh."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(2, 7).alias("held_out"))
+    model = fit_ngram_model(documents.where("NOT held_out"))
+    scored = score_texts(documents, model).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a uniform shuffle into 40 shards of equal row count puts each document, with its size and checksum."""
     sharded = sharding.shuffle_into_shards(_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS)
@@ -64,6 +91,13 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score", "match_length")
 
 
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without the labels of the held-out fifth."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", _in_fold(0, 5).alias("held_out"))
+    model = toxicity.fit_toxicity_model(documents, _table(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+    return toxicity.score_toxicity(documents, model).drop("text")
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether the fixed rules and the learned model keep it."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")

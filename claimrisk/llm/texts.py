@@ -82,6 +82,11 @@ class Words:
         pairs = np.sort(self.owners * width + self.ids)
         return np.divmod(pairs[run_starts(pairs)], width)
 
+    def joined(self) -> pa.Array:
+        """Each text as its words with single spaces between them."""
+        lists = pa.LargeListArray.from_arrays(self.offsets, self.vocabulary.take(self.ids))
+        return pc.binary_join(lists, pa.scalar(" ", self.vocabulary.type))
+
     def total(self, per_entry: pa.Array) -> np.ndarray:
         """Per text, the sum over its words of a count or flag that is given per vocabulary entry."""
         return sums_between(as_numpy(per_entry)[self.ids], self.offsets)
