@@ -257,4 +257,5 @@ def _build_shard(group: pa.Table, model: NgramModel) -> Columns:
         probabilities = (count - discount) / counts[context] + backoffs[context] * probabilities[level.parents]
         balance = balance[level.parents] + np.log10(advance / backoffs[context])
         log_values.append(np.log10(probabilities) + balance)
-    return {"bytes": [write_trie(model.trie_uri(shard.number), shard.vocabulary, shard.levels, log_values)]}
+    size = write_trie(model.trie_uri(shard.number), shard.vocabulary, shard.levels, counts[own[0]], log_values)
+    return {"bytes": [size]}

@@ -30,12 +30,15 @@ class Level(NamedTuple):
     counts: np.ndarray
 
 
-def write_trie(uri: str, vocabulary: np.ndarray, levels: Sequence[Level], log_values: Sequence[np.ndarray]) -> int:
+def write_trie(
+    uri: str, vocabulary: np.ndarray, levels: Sequence[Level], word_counts: np.ndarray, log_values: Sequence[np.ndarray]
+) -> int:
     """Store a shard as an Arrow file with a column per array, and return its size in bytes.
 
+    ``word_counts`` are those of the first level in the whole corpus, of which a shard may see only part.
     The file appears under its name only when complete, so a lost or repeated task does no harm.
     """
-    arrays = {"vocabulary": EliasFano.encode(vocabulary), "counts": EliasFano.encode(offsets_of(levels[0].counts))}
+    arrays = {"vocabulary": EliasFano.encode(vocabulary), "counts": EliasFano.encode(offsets_of(word_counts))}
     above = 1
     for depth, (level, values) in enumerate(zip(levels, log_values, strict=True)):
         siblings = run_offsets(level.parents)
