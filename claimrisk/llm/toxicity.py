@@ -27,7 +27,8 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MIN_EVIDENCE = 6.0
 MIN_CUE_PRECISION = 0.5
 
-_LASSO, _RIDGE, _SWEEPS = 0.05, 0.02, 40
+_RIDGE, _SWEEPS = 0.02, 30
+_DROPOUT_COPIES, _DROPOUT_SURVIVAL = 3, 0.2
 
 
 @dataclass(frozen=True)
@@ -125,18 +126,30 @@ def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _fit_weights(cues: pa.ChunkedArray, labels: np.ndarray, count: int) -> tuple[np.ndarray, float]:
-    """Non-negative elastic-net logistic regression, by damped Newton steps on one weight at a time."""
-    owners = owners_of(pc.list_value_length(cues).to_numpy())
-    rows_of = [(cue, owners[places]) for cue, places in members_by_value(pc.list_flatten(cues).to_numpy())]
+    """Non-negative ridge logistic regression, by damped Newton steps on one weight at a time."""
+    owners, cues, labels = _with_dropout(cues, labels)
+    rows_of = [(cue, owners[places]) for cue, places in members_by_value(cues)]
     weights, sums, bias = np.zeros(count), np.zeros(len(labels)), 0.0
     for _ in range(_SWEEPS):
-        # One imagined clean example keeps the bias finite, and below zero when there are no others.
+        # One imagined, mostly clean example keeps the bias finite, and below zero when there are no others.
         p = sigmoid(bias + np.append(sums, 0))
         bias += np.clip((labels.sum() + 0.25 - p.sum()) / (p @ (1 - p)), -1, 1)
         for cue, rows in rows_of:
             p = sigmoid(bias + sums[rows])
-            slope = (labels[rows] - p).sum() - _LASSO - _RIDGE * weights[cue]
+            slope = (labels[rows] - p).sum() - _RIDGE * weights[cue]
             step = max(min(slope / (p @ (1 - p) + _RIDGE), 1), -1, -weights[cue])
             weights[cue] += step
             sums[rows] += step
     return weights, float(bias)
+
+
+def _with_dropout(lists: pa.ChunkedArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Example numbers, cues and labels, with each toxic example added again with only some of its cues.
+
+    Insults come in clusters. Without this they would share the credit, and none would convict alone.
+    """
+    owners, cues = owners_of(pc.list_value_length(lists).to_numpy()), pc.list_flatten(lists).to_numpy()
+    draws = np.random.default_rng(0).random((_DROPOUT_COPIES, len(cues)))
+    copies, kept = np.nonzero((draws < _DROPOUT_SURVIVAL) & (labels[owners] == 1))
+    added, numbers = np.unique(copies * len(labels) + owners[kept], return_inverse=True)
+    return np.append(owners, len(labels) + numbers), np.append(cues, cues[kept]), np.append(labels, np.ones_like(added))
