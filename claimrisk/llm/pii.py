@@ -2,7 +2,7 @@
 
 Strict patterns find the base spans, which always stand. Loose generators then propose overlapping
 candidates, boosted trees rate each by its format and context, and those above their kind's
-calibrated threshold are taken, best first, where they overlap nothing that is taken already.
+calibrated threshold are taken, best first, where they cut nothing that is taken already.
 """
 
 from collections.abc import Iterator
@@ -30,6 +30,7 @@ _FEATURES = tuple(describe("0", Span("ip", 0, 1)))
 _DIRECTIONS = {"luhn": 1, "valid_address": 1, "cue": 1, "counter_cue": -1, "touches_word": -1, "inside_number": -1}
 _PASSAGE_CHARS = 120
 _CANDIDATES_AT_ONCE = 10_000
+_FREE, _BASE, _ADDED = range(3)
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,14 @@ class PiiModel:
         found = [[] for _ in range(len(texts))]
         suspects = np.flatnonzero(as_numpy(pc.match_substring_regex(texts, TRIGGER)))
         examined = dict(zip(suspects.tolist(), texts.take(suspects).to_pylist(), strict=True))
-        taken = {row: bytearray(len(text)) for row, text in examined.items()}
+        taken = {row: bytearray(len(text) + 1) for row, text in examined.items()}
         base = [(row, span, True, 1.0) for row, text in examined.items() for span in base_spans(text)]
         added = sorted(self._accepted(examined), key=lambda entry: (-entry[-1], entry[1].start - entry[1].end))
         for row, (kind, start, end), is_base, probability in base + added:
-            if is_base or not any(taken[row][start:end]):
-                taken[row][start:end] = b"\1" * (end - start)
+            # A mark per gap between two characters. An added span may enclose base spans, but not cut or repeat one.
+            first, *inner, last = taken[row][start : end + 1]
+            if is_base or (first == last == _FREE and _FREE in inner and _ADDED not in inner):
+                taken[row][start + 1 : end] = [_BASE if is_base else _ADDED] * len(inner)
                 found[row].append((kind, start, end, is_base, probability))
         return [sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]))) for spans in found]
 
@@ -112,9 +115,10 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
     """Add ``spans``: structs of ``kind``, ``start``, ``end``, ``base`` and ``probability``.
 
     Places count code points of the whole text, with the end excluded. Base spans of different
-    kinds may overlap; added ones overlap nothing, and of equally likely ones the longer wins. A
-    null or empty text has no spans, and repeated rows get the same ones. An empty table stays
-    empty. Other columns pass through; one named ``spans`` is replaced.
+    kinds may overlap. Added ones may enclose a base span that caught only part of a value, but
+    never overlap each other, and of equally likely ones the longer wins. A null or empty text has no
+    spans, and repeated rows get the same ones. An empty table stays empty. Other columns pass
+    through; one named ``spans`` is replaced.
     """
     return with_text_results(documents, lambda texts: {"spans": model.find(texts)}, _SPANS)
 

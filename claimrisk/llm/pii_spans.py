@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
 # Every base span and every candidate holds one of these, so other texts need no closer look.
-TRIGGER = r"[0-9@]|(?i)[\[({] ?at ?[\])}]| dot "
+TRIGGER = r"[0-9@]|(?i)[\[({] ?at ?[\])}]| at [^ ]+( dot |\.\pL| ?[\[({])"
 
 # Words that often come just before each kind, in English, German, French and Spanish.
 CUES = {
