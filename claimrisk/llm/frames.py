@@ -20,8 +20,6 @@ from claimrisk.sources.files import Location
 
 Columns = Mapping[str, object]
 
-_PLAIN_SCAN_NODES = {"LogicalRelation", "Project", "Filter", "SubqueryAlias", "View"}
-
 _shipped_to, _shipping = WeakSet(), threading.Lock()
 
 
@@ -45,17 +43,20 @@ def content_hash(frame: DataFrame) -> Column:
     return F.xxhash64(F.lit(0), *(f"`{name}`" for name in names))
 
 
-def repeatable(frame: DataFrame) -> DataFrame:
-    """The same rows, such that every read and every retried task meets them in the same places.
+def as_stored(frame: DataFrame) -> DataFrame:
+    """The frame itself if it comes straight from Parquet files, and otherwise a copy in the shared folder."""
+    return frame if _is_plain_parquet(frame) else stash(frame)
+
 
-    A plain scan of files is like that already. Anything else is written to the shared folder first.
+def with_origin(frame: DataFrame, name: str) -> DataFrame:
+    """Add a struct of ``file`` and ``row`` that identifies each row, alike in every read and every retried task.
+
+    ``file`` is a hash of a path, and ``row`` counts from 0 within that file.
     """
-    node = frame._jdf.queryExecution().analyzed()
-    while node.nodeName() in _PLAIN_SCAN_NODES and node.deterministic():
-        if node.children().isEmpty():
-            return frame if frame.inputFiles() else stash(frame)
-        node = node.children().head()
-    return stash(frame)
+    stored = as_stored(frame)
+    place = stored.metadataColumn("_metadata")
+    origin = F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row"))
+    return stored.withColumn(name, origin)
 
 
 def map_batches(
@@ -128,3 +129,10 @@ def ship_library(spark: SparkSession) -> None:
         Location(spark, path).create(archive.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext)
+
+
+def _is_plain_parquet(frame: DataFrame) -> bool:
+    node = frame._jdf.queryExecution().analyzed()
+    while node.nodeName() == "Project" and node.deterministic():
+        node = node.child()
+    return node.nodeName() == "LogicalRelation" and node.relation().toString().lower() == "parquet"

@@ -10,12 +10,11 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.llm.arrays import bounded_stretches, members_by_value, offsets_of, owners_of, sums_between
-from claimrisk.llm.frames import Columns, map_batches, map_groups, repeatable, spare_name, whole_text
+from claimrisk.llm.frames import Columns, map_batches, map_groups, spare_name, whole_text, with_origin
 from claimrisk.llm.ngram_routing import Grams, open_parcels
 from claimrisk.llm.ngram_training import NgramModel
 from claimrisk.llm.ngram_trie import LOG_STEP, Trie
@@ -25,6 +24,8 @@ from claimrisk.llm.texts import text_stretches
 SCORE_COLUMNS = ("n_tokens", "n_known", "base_score", "score")
 
 _TOKENS_AT_ONCE = 1_000_000
+# In place of a shard, this marks the parcel that says which rows a batch consists of.
+_ROSTER = -1
 
 
 def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -36,39 +37,41 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
     columns pass through; ones named like ``SCORE_COLUMNS`` are replaced.
     """
     row = spare_name(documents, "_scored_row")
-    documents = repeatable(documents.drop(*SCORE_COLUMNS)).withColumn(row, F.monotonically_increasing_id())
-    schema = "shard long, first_row long, tokens long, parcel binary"
-    requests = map_batches(documents.select(row, whole_text()), partial(_ask_shards, model=model), schema)
+    documents = with_origin(documents.drop(*SCORE_COLUMNS), row)
+    schema = "shard long, first_file long, first_row long, tokens long, parcel binary"
+    requests = map_batches(documents.select(f"{row}.*", whole_text()), partial(_ask_shards, model=model), schema)
     # Any task can open any shard, so Spark is free to split the requests of a busy one.
     by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
     partial_sums = map_batches(by_shard, partial(_look_up, model=model), schema)
-    schema = "row long, n_tokens long, n_known long, base_score double, score double"
-    scores = map_groups(partial_sums, ["first_row"], _add_up, schema, model).withColumnRenamed("row", row)
-    return documents.join(scores, row).drop(row)
+    schema = "file long, row long, n_tokens long, n_known long, base_score double, score double"
+    scores = map_groups(partial_sums, ["first_file", "first_row"], _add_up, schema, model)
+    return documents.join(scores.select(F.struct("file", "row").alias(row), *SCORE_COLUMNS), row).drop(row)
 
 
 def _ask_shards(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[Columns]:
-    """Rows of a batch are numbered consecutively, so its first row and a token count per text identify them all."""
-    for numbers, texts in (batch.columns for batch in batches):
+    """A batch is known by its first row, and a token count per text says whose n-grams a parcel holds."""
+    for files, numbers, texts in (batch.columns for batch in batches):
         for rows in text_stretches(texts, model.settings.shard_bytes):
-            grams = Grams.of(texts[rows], model.settings.order)
-            dealt = dict(model.routing.deal(grams))
-            per_text = (np.bincount(grams.owners[tokens], minlength=rows.stop - rows.start) for tokens in dealt.values())
-            yield {
-                "shard": list(dealt),
-                "first_row": [numbers[rows.start].as_py()] * len(dealt),
-                "tokens": [len(tokens) for tokens in dealt.values()],
-                "parcel": list(map(grams.parcel, dealt.values(), per_text)),
-            }
+            grams, roster = Grams.of(texts[rows], model.settings.order), (files[rows], numbers[rows])
+            requests = [(_ROSTER, 0, pack(*(part.to_numpy() for part in roster)))]
+            for shard, tokens in model.routing.deal(grams):
+                per_text = np.bincount(grams.owners[tokens], minlength=rows.stop - rows.start)
+                requests.append((shard, len(tokens), grams.parcel(tokens, per_text)))
+            first_file, first_row = (pa.repeat(part[0], len(requests)) for part in roster)
+            columns = dict(zip(("shard", "tokens", "parcel"), zip(*requests), strict=True))
+            yield columns | {"first_file": first_file, "first_row": first_row}
 
 
 def _look_up(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[Columns]:
     unknown = round(-log10(model.word_mass) / LOG_STEP)
     for batch in batches:
         for shard, rows in members_by_value(batch["shard"].to_numpy()):
+            if shard == _ROSTER:
+                yield batch.take(rows)
+                continue
             trie = Trie(model.trie_uri(shard))
             for some in bounded_stretches(batch["tokens"].to_numpy()[rows], _TOKENS_AT_ONCE):
-                requests = pc.take(batch, rows[some]).to_pydict()
+                requests = batch.take(rows[some]).to_pydict()
                 words, grams, per_text = open_parcels(requests["parcel"])
                 sums = _sums_per_text(*trie.look_up(words, grams, unknown), np.concatenate(per_text))
                 answers = np.hsplit(sums, offsets_of([len(counts) for counts in per_text])[1:-1])
@@ -84,13 +87,14 @@ def _sums_per_text(counts: np.ndarray, values: np.ndarray, tokens: np.ndarray) -
 
 def _add_up(group: pa.Table, model: NgramModel) -> Columns:
     """Shards are added in order, so that a retry gives the same last digit."""
-    whole, log_counts = 0, 0.0
-    for parcel in group.sort_by("shard")["parcel"]:
-        *sums, logarithms = unpack(parcel.as_py())
+    parcels = map(unpack, group.sort_by("shard")["parcel"].to_pylist())
+    (files, rows), whole, log_counts = next(parcels), 0, 0.0
+    for *sums, logarithms in parcels:
         whole, log_counts = whole + np.array(sums), log_counts + logarithms.view(np.float64)
     tokens, known, values = whole
     return {
-        "row": group["first_row"][0].as_py() + np.arange(len(tokens)),
+        "file": files,
+        "row": rows,
         "n_tokens": tokens,
         "n_known": known,
         "base_score": log_counts - tokens * log10(model.word_mass),

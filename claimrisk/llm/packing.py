@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.distributed.windows import with_position
 from claimrisk.llm.bin_evolution import Island
-from claimrisk.llm.frames import Columns, map_groups, repeatable, spare_name
+from claimrisk.llm.frames import Columns, map_groups, spare_name, with_origin
 
 _POPULATIONS = "lot long, island int, lengths array<int>, packing array<int>, bins int, evenness long"
 
@@ -42,7 +42,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     columns pass through; ones named ``sequence_id`` or ``offset`` are replaced.
     """
     row = spare_name(pieces, "_piece_row")
-    pieces = repeatable(pieces.drop("sequence_id", "offset")).withColumn(row, F.monotonically_increasing_id())
+    pieces = with_origin(pieces.drop("sequence_id", "offset"), row)
     numbered = with_position(pieces.select(row, "length", "doc_id", "piece"), ["length", "doc_id", "piece", row], "n")
     places = numbered.select(row, "length", (F.col("n") - 1).alias("place"))
     short = places.where(F.col("length") < capacity)

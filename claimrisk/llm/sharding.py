@@ -5,8 +5,9 @@ The method is that of Gustedt, "Randomized Permutations in a Coarse Grained Para
 multivariate hypergeometric law, and combined with a local permutation before and after the
 exchange, it makes every order of the rows equally likely.
 
+A partition is a stretch of a stored file, so it stays the same however many executors there are.
 A shard can be far larger than a task, so the receivers are segments of shards. The matrix is
-never held anywhere: each task derives its own row from the partition sizes and the seed.
+never held anywhere: each task derives its own rows from the partition sizes and the seed.
 """
 
 from collections.abc import Iterator
@@ -20,11 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.skew import shuffle_partitions
-from claimrisk.llm.arrays import members_by_value, offsets_of, owners_of
-from claimrisk.llm.frames import repeatable, ship_library, spare_name
+from claimrisk.llm.arrays import factorize, members_by_value, offsets_of, owners_of, ranges
+from claimrisk.llm.frames import as_stored, ship_library, spare_name, with_origin
 
-# ``monotonically_increasing_id`` holds the partition above this many bits of row number.
-_ROW_NUMBER_BITS = 33
+PARTITION_ROWS = 2**20
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFrame:
@@ -39,8 +39,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
     if shards < 1:
         raise ValueError("There must be at least one shard")
     ship_library(rows.sparkSession)
-    rows = repeatable(rows.drop("shard", "slot"))
-    sent = _partition_sizes(rows)
+    rows = as_stored(rows.drop("shard", "slot"))
+    first_partitions, sent = _partitions(rows)
     per_shard = ceil(max(shuffle_partitions(rows.sparkSession), len(sent)) / shards)
     received = np.array([_even_parts(size, per_shard) for size in _even_parts(sent.sum(), shards)])
     first_slots = (received.cumsum(axis=1) - received).ravel()
@@ -48,11 +48,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
 
     origin, address, segment = (spare_name(rows, name) for name in ("_origin", "_address", "_segment"))
     addressed = (
-        rows.withColumn(origin, F.monotonically_increasing_id())
-        .withColumn(address, _address(matrix, first_slots, origin))
+        with_origin(rows, origin)
+        .withColumn(address, _address(matrix, first_partitions, first_slots, origin))
         .withColumn(segment, F.col(address)["segment"])
     )
-    arrival = F.row_number().over(Window.partitionBy(segment).orderBy(F.xxhash64(F.lit(seed), origin), origin))
+    number = F.col(address)["number"]
+    arrival = F.row_number().over(Window.partitionBy(segment).orderBy(F.xxhash64(F.lit(seed), number), number))
     place = {
         "shard": F.floor(F.col(segment) / per_shard).cast("int"),
         "slot": F.col(address)["first_slot"] + arrival - 1,
@@ -106,26 +107,36 @@ def draw_without_replacement(urn: np.ndarray, size: int, random: np.random.Gener
     return taken
 
 
-def _partition_sizes(rows: DataFrame) -> np.ndarray:
-    counts = dict(rows.select(F.spark_partition_id().alias("sender")).groupBy("sender").count().collect())
-    return np.array([counts.get(sender, 0) for sender in range(max(counts, default=0) + 1)])
+def _partitions(stored: DataFrame) -> tuple[dict[int, int], np.ndarray]:
+    """The first partition of each file, by the hash of its path, and the number of rows in each partition."""
+    path = stored.metadataColumn("_metadata")["file_path"]
+    files = stored.select(path.alias("path")).groupBy("path").count().orderBy("path")
+    hashes, counts = (column.to_numpy() for column in files.select(F.xxhash64("path"), "count").toArrow().columns)
+    per_file = -(-counts // PARTITION_ROWS)
+    sizes = np.minimum(counts.repeat(per_file) - PARTITION_ROWS * ranges(0, per_file), PARTITION_ROWS)
+    return dict(zip(hashes.tolist(), offsets_of(per_file).tolist())), sizes
 
 
 def _even_parts(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
-def _address(matrix: CommunicationMatrix, first_slots: np.ndarray, origin: str) -> Column:
-    """The segment that a row goes to, and the slot at which that segment starts in its shard."""
+def _address(
+    matrix: CommunicationMatrix, first_partitions: dict[int, int], first_slots: np.ndarray, origin: str
+) -> Column:
+    """A row's ``number`` in the input, the ``segment`` that it goes to, and that segment's ``first_slot``."""
 
-    @F.arrow_udf("segment int, first_slot long")
+    @F.arrow_udf("number long, segment int, first_slot long")
     def address(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        receivers = lru_cache(maxsize=1)(matrix.receivers)
+        receivers, before = lru_cache(maxsize=1)(matrix.receivers), offsets_of(matrix.sent)
         for origins in batches:
-            senders, numbers = np.divmod(origins.to_numpy(), 1 << _ROW_NUMBER_BITS)
+            codes, files = factorize(origins.field("file").to_numpy())
+            stretches, places = np.divmod(origins.field("row").to_numpy(), PARTITION_ROWS)
+            senders = np.array([first_partitions[file] for file in files.tolist()], np.int64)[codes] + stretches
             segments = np.empty(len(origins), np.int32)
             for sender, rows in members_by_value(senders):
-                segments[rows] = receivers(sender)[numbers[rows]]
-            yield pa.StructArray.from_arrays([segments, first_slots[segments]], ["segment", "first_slot"])
+                segments[rows] = receivers(sender)[places[rows]]
+            columns = {"number": before[senders] + places, "segment": segments, "first_slot": first_slots[segments]}
+            yield pa.record_batch(columns).to_struct_array()
 
     return address(origin)

@@ -5,13 +5,20 @@ from collections import Counter
 from math import comb
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from claimrisk.llm import queries
-from claimrisk.llm.sharding import CommunicationMatrix, draw_without_replacement, shuffle_into_shards, write_shards
+from claimrisk.llm.sharding import (
+    PARTITION_ROWS,
+    CommunicationMatrix,
+    draw_without_replacement,
+    shuffle_into_shards,
+    write_shards,
+)
 from tests.llm.corpora import by_id, documents, odd_rows, with_clashes
-from tests.support import assert_same_rows, largest_partition_share
+from tests.support import assert_same_rows, largest_partition_share, settings
 
 
 def assert_exact_shards(rows, shards):
@@ -53,6 +60,16 @@ def test_odd_rows_keep_their_values(spark, shards):
     assert_same_rows((row[:6] for row in rows), ((*row, "mine") for row in odd_rows()))
 
 
+def test_the_result_survives_a_change_in_how_files_are_split(spark, tmp_path):
+    pq.write_table(pa.table({"number": np.arange(PARTITION_ROWS + 999)}), tmp_path / "rows.parquet", row_group_size=99_999)
+    sharded = shuffle_into_shards(spark.read.parquet(str(tmp_path)), 3)
+    digest = ("count(DISTINCT shard, slot)", "max(slot)", "bit_xor(xxhash64(*))")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "700k"}):
+        finely_split = sharded.selectExpr(*digest).first()
+    assert finely_split == sharded.selectExpr(*digest).first()
+    assert finely_split[:2] == (PARTITION_ROWS + 999, (PARTITION_ROWS + 998) // 3)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert shuffle_into_shards(documents(spark, []), 4).collect() == []
 
