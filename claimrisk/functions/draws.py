@@ -4,8 +4,6 @@ A draw is a hash of a row's key, so it is the same whatever the partitioning and
 task is retried. Draws made for different purposes are independent of each other.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,14 +18,3 @@ def seeded_draw(key: Column | str, purpose: str, seed: int = DEFAULT_SEED) -> Co
 def integer_draw(key: Column | str, choices: int, purpose: str, seed: int = DEFAULT_SEED) -> Column:
     """A uniformly distributed whole number from 0 to ``choices - 1``."""
     return F.pmod(seeded_draw(key, purpose, seed), F.lit(choices))
-
-
-def uniform_draw(key: Column | str, purpose: str, seed: int = DEFAULT_SEED) -> Column:
-    """A uniformly distributed double strictly between 0 and 1."""
-    return (F.shiftrightunsigned(seeded_draw(key, purpose, seed), 12) + 0.5) / 2.0**52
-
-
-def normal_draw(key: Column | str, purpose: str, seed: int = DEFAULT_SEED) -> Column:
-    """A standard normal double, by the Box-Muller transform."""
-    radius = F.sqrt(F.log(uniform_draw(key, f"{purpose} radius", seed)) * -2.0)
-    return radius * F.cos(uniform_draw(key, f"{purpose} angle", seed) * math.tau)

@@ -1,15 +1,16 @@
-"""Invented claims in any quantity, for demonstrations and load tests.
+"""Invented claims in any quantity, for tests of whole runs.
 
 Every value is a function of the row number and the seed, so the rows are made in parallel and
 come out the same on any cluster.
 """
 
 import datetime
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.functions.draws import DEFAULT_SEED, integer_draw, normal_draw, uniform_draw
+from claimrisk.functions.draws import DEFAULT_SEED, integer_draw, seeded_draw
 from claimrisk.functions.numbers import clip, round_to
 
 # Provider categories, dealt to the providers in turn, and the regions in which claims arise.
@@ -40,6 +41,17 @@ INFLATED_SHARE = 0.02
 RESUBMITTED_SHARE = 0.05
 
 
+def uniform_draw(key: Column | str, purpose: str, seed: int = DEFAULT_SEED) -> Column:
+    """A uniformly distributed double strictly between 0 and 1."""
+    return (F.shiftrightunsigned(seeded_draw(key, purpose, seed), 12) + 0.5) / 2.0**52
+
+
+def normal_draw(key: Column | str, purpose: str, seed: int = DEFAULT_SEED) -> Column:
+    """A standard normal double, by the Box-Muller transform."""
+    radius = F.sqrt(F.log(uniform_draw(key, f"{purpose} radius", seed)) * -2.0)
+    return radius * F.cos(uniform_draw(key, f"{purpose} angle", seed) * math.tau)
+
+
 def format_id(prefix: str, index: Column, width: int) -> Column:
     """The id of the ``index``-th item, counted from 0. Long numbers grow past ``width``."""
     return F.format_string(f"{prefix}_%0{width}d", index + 1)

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimrisk.functions import draws
 from claimrisk.functions.hundredths import exact_sum, rounded_mean
 from claimrisk.functions.numbers import as_flag, clip, number, round_to, rounded_ratio, safe_ratio, sample_deviation
 from claimrisk.schemas import SchemaError, conform, schema_of
+from tests.invented_claims import normal_draw, uniform_draw
 from tests.support import amounts, column, table
 
 
@@ -49,7 +49,7 @@ def test_sums_and_deviations_leave_no_residue_across_partitions(spark):
 
 def test_draws_have_their_distribution_and_are_independent_between_purposes(spark):
     drawn = spark.range(100_000).select(
-        draws.uniform_draw("id", "one"), draws.uniform_draw("id", "other"), draws.normal_draw("id", "one")
+        uniform_draw("id", "one"), uniform_draw("id", "other"), normal_draw("id", "one")
     )
     uniform, other, normal = np.array(drawn.collect()).T
     assert 0 < uniform.min() and uniform.max() < 1

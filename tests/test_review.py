@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimrisk.functions.draws import uniform_draw
 from claimrisk.operators.evasion import rule_evasion
 from claimrisk.operators.review import audit_sample, estimate_missed_fraud
 from claimrisk.operators.triage import light_triage
@@ -14,8 +13,8 @@ from claimrisk.queries import investigations, review
 from claimrisk.queries.data_folder import load
 from claimrisk.queries.scores_sql import SCORED_NEW
 from claimrisk.schemas import LABEL
-from claimrisk.sources.synthetic import generate_claims
 from tests import brute_force
+from tests.invented_claims import generate_claims, uniform_draw
 from tests.support import assert_same_rows, by_claim
 
 
