@@ -1,14 +1,12 @@
-"""Jobs that take claims in from other systems' CSV files, hand them out again, or invent them."""
+"""Jobs that take claims in from other systems' CSV files, or hand them out again."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.plans.publishing import publish, report, write_parquet
 from claimrisk.schemas import CLAIMS, CSV_LINES
-from claimrisk.sources import csv_lines, synthetic
+from claimrisk.sources import csv_lines
 from claimrisk.sources.csv_files import read_csv, write_csv
 from claimrisk.sources.tables import read_table, with_file_position
 from claimrisk.sources.versions import Version, resolve
@@ -22,45 +20,24 @@ def date_order() -> list[Column]:
 def load_csv_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     """Load a folder of claim CSV files into a typed ``claims`` table and a ``quarantine`` of bad lines."""
     with publish(spark, output, files) as version:
-        return _load(csv_lines.read_lines(spark, resolve(spark, files)), version)
+        return sort_lines(csv_lines.read_lines(spark, resolve(spark, files)), version)
 
 
 def load_csv_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Load claim CSV files that have already been landed as a table of lines."""
     with publish(spark, output, lines) as version:
-        return _load(read_table(spark, lines, CSV_LINES), version)
+        return sort_lines(read_table(spark, lines, CSV_LINES), version)
 
 
 def export_claims_by_date(spark: SparkSession, claims: str, output: str) -> DataFrame:
-    """Write claims as CSV in date order, and return them as read back, with their ``row_position``."""
+    """Write claims as ``claims.csv`` in date order, and return them as read back, with their ``row_position``."""
     with publish(spark, output, claims) as version:
-        write_csv(read_table(spark, claims, CLAIMS), version.path, date_order())
-    return with_file_position(read_csv(spark, version.path, CLAIMS), "row_position")
+        write_csv(read_table(spark, claims, CLAIMS), version.stage_csv("claims"), date_order())
+    return with_file_position(read_csv(spark, version.published_csv("claims"), CLAIMS), "row_position")
 
 
-def convert_to_parquet(spark: SparkSession, files: str, output: str, schema: T.StructType) -> DataFrame:
-    """Parse CSV files once and publish them as Parquet, for jobs that would each parse them again."""
-    with publish(spark, output, files) as version:
-        return write_parquet(read_csv(spark, resolve(spark, files), schema), version.path)
-
-
-def generate_claims(
-    spark: SparkSession,
-    output: str,
-    claims: int = synthetic.CLAIM_COUNT,
-    providers: int = synthetic.PROVIDER_COUNT,
-    patients: int = synthetic.PATIENT_COUNT,
-    drugs: int = synthetic.DRUG_COUNT,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Write invented ``new_claims`` and their ``providers``, for a demonstration or a load test."""
-    with publish(spark, output) as version:
-        write_parquet(synthetic.generate_providers(spark, providers), version / "providers")
-        invented = synthetic.generate_claims(spark, claims, providers, patients, drugs, seed)
-        return write_parquet(invented, version / "new_claims")
-
-
-def _load(lines: DataFrame, version: Version) -> DataFrame:
+def sort_lines(lines: DataFrame, version: Version, *kept: str) -> DataFrame:
+    """Store the good lines as ``claims``, with the ``kept`` columns, and the bad as ``quarantine``. Returns the good."""
     validated = csv_lines.validate_lines(lines)
 
     def write(name: str, rows: DataFrame) -> DataFrame:
@@ -70,7 +47,7 @@ def _load(lines: DataFrame, version: Version) -> DataFrame:
 
     accepted, _ = concurrently(
         lines.sparkSession,
-        lambda: write("claims", csv_lines.accepted_claims(validated)),
+        lambda: write("claims", csv_lines.accepted_claims(validated, *kept)),
         lambda: write("quarantine", csv_lines.rejected_lines(validated)),
     )
     return accepted

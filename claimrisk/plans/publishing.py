@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimrisk.distributed.concurrency import concurrently
 from claimrisk.sources.csv_files import read_csv, write_csv
-from claimrisk.sources.versions import Version, current_version, fingerprint, new_version
+from claimrisk.sources.versions import Version, current_version, expose_csv_tables, fingerprint, new_version
 
 log = logging.getLogger("claimrisk")
 
@@ -32,16 +32,22 @@ def run_unless_current(job: Callable[..., object], spark: SparkSession, *paths:
     *inputs, output = paths
     version = current_version(spark, output)
     if version and version.notes.get("inputs") == _fingerprints(spark, inputs):
+        expose_csv_tables(spark, version)
         log.info("%s is up to date", version.path)
         return False
     job(spark, *paths)
     return True
 
 
-def write_tables(spark: SparkSession, version: Version, tables: Mapping[str, Sorted]) -> dict[str, DataFrame]:
-    """Write CSV tables side by side, and return each as read back from its files."""
-    concurrently(spark, *(partial(write_csv, rows, version / name, order) for name, (rows, order) in tables.items()))
-    return {name: read_csv(spark, version / name, table.rows.schema) for name, table in tables.items()}
+def write_tables(spark: SparkSession, version: Version, tables: Mapping[str, Sorted]) -> None:
+    """Write CSV tables side by side. They appear at their fixed paths when the version is committed."""
+    writes = (partial(write_csv, rows, version.stage_csv(name), order) for name, (rows, order) in tables.items())
+    concurrently(spark, *writes)
+
+
+def read_back(spark: SparkSession, version: Version, tables: Mapping[str, Sorted]) -> dict[str, DataFrame]:
+    """The tables of a committed version, as found at their fixed paths."""
+    return {name: read_csv(spark, version.published_csv(name), table.rows.schema) for name, table in tables.items()}
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:

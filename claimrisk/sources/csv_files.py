@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from claimrisk.distributed.skew import shuffle_partitions
 from claimrisk.schemas import COLUMN_TYPES
 
+# What other tools write for a missing value.
+NULL_TEXTS = ("", "NA", "NaN")
+
 # RFC 4180: a quote is escaped by doubling it, no other character is special, and nothing is trimmed.
 _DIALECT = {
     "header": True,
@@ -43,10 +46,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read claim files whatever their column order. Known columns get their declared types."""
+    """Read claim files whatever their column order. Known columns get their types, and ``NULL_TEXTS`` are null."""
     header = spark.read.options(**_DIALECT, multiLine=True).csv(path).columns
-    fields = [T.StructField(name, COLUMN_TYPES.get(name, T.StringType())) for name in header]
-    return read_csv(spark, path, T.StructType(fields))
+    text = read_csv(spark, path, T.StructType([T.StructField(name, T.StringType()) for name in header]))
+    return text.withColumns({name: _parsed(name) for name in header if name in COLUMN_TYPES})
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +57,12 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_DIALECT, multiLine=True, inferSchema=True).csv(path)
 
 
+def _parsed(name: str) -> Column:
+    text = F.col(name)
+    complaint = F.format_string(f"Cannot read '%s' as {name} in %s", text, "_metadata.file_path")
+    return F.when(~text.isin(*NULL_TEXTS), F.coalesce(text.try_cast(COLUMN_TYPES[name]), F.raise_error(complaint)))
+
+
 def _written_out(value: Column) -> Column:
     """A double as text that reads back the same, without the exponent that Spark uses from ten million up."""
     digits = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), "0{1,9}$", "")

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.functions.nulls import present
 from claimrisk.schemas import CLAIMS, CSV_LINES, LABEL
-from claimrisk.sources.tables import with_file_position
-
-NULL_TEXTS = ("", "NA", "NaN")
+from claimrisk.sources.csv_files import NULL_TEXTS
+from claimrisk.sources.tables import with_split_position
 
 # The quantifiers are possessive so that matching needs no stack, however long a field is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -33,7 +32,7 @@ _INFERRED_TYPES = ("empty", "integer", "double", "string")
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Turn text files into the table of lines that the functions below take."""
     text = spark.read.text(path).withColumn("file_name", F.col("_metadata.file_path"))
-    return with_file_position(text, "line_id").withColumnRenamed("value", "line_text").select(*CSV_LINES.names)
+    return with_split_position(text, "line_id").withColumnRenamed("value", "line_text").select(*CSV_LINES.names)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
@@ -48,10 +47,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     return records.select(*CSV_LINES.names, *CLAIMS.names, _rejection_reason().alias("reason"))
 
 
-def accepted_claims(validated: DataFrame) -> DataFrame:
-    """The lines that passed, as ``line_id`` and typed claim columns. Repeated lines stay."""
+def accepted_claims(validated: DataFrame, *kept: str) -> DataFrame:
+    """The lines that passed, as ``line_id``, the ``kept`` columns and typed claim columns. Repeated lines stay."""
     typed = (f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in CLAIMS)
-    return validated.where(F.col("reason").isNull()).selectExpr("line_id", *typed)
+    return validated.where(F.col("reason").isNull()).selectExpr("line_id", *kept, *typed)
 
 
 def rejected_lines(validated: DataFrame) -> DataFrame:

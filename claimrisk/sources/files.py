@@ -1,22 +1,14 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach.
 
-Nothing here deletes, moves or overwrites anything.
+Nothing here deletes or overwrites anything.
 """
 
 import json
 from contextlib import closing
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class DataFile(NamedTuple):
-    """A file's full path, and when it was written in milliseconds since 1970."""
-
-    path: str
-    modified: int
-
-
 class Location:
     """A file or folder, addressed by a path or URI."""
 
@@ -40,21 +32,30 @@ class Location:
         matches = self._system.globStatus(self._path.suffix(f"/{pattern}"))
         return [entry.getPath().getName() for entry in matches]
 
-    def first_data_file(self) -> DataFile | None:
+    def first_data_file(self) -> str | None:
         """This file, or the first one below this folder that Spark would not skip as hidden."""
         root = self._system.makeQualified(self._path).toString()
         listing = self._system.listFiles(self._path, True)
         while listing.hasNext():
-            entry = listing.next()
-            path = entry.getPath().toString()
+            path = listing.next().getPath().toString()
             if not any(name.startswith(("_", ".")) for name in path.removeprefix(root).split("/")):
-                return DataFile(path, entry.getModificationTime())
+                return path
         return None
 
     def total_bytes(self) -> int:
         """The size of this file, or of everything below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When this file was written, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder a name that is free, in one step where the file system can."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.uri} to {target.uri}")
+
     def create(self, content: bytes = b"") -> None:
         """Write a small new file, along with any missing folders."""
         with closing(self._system.create(self._path, False)) as stream:

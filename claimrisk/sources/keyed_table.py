@@ -8,29 +8,38 @@ one writer at a time.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from itertools import takewhile
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrisk.distributed.lookup import Lookup
+from claimrisk.distributed.scratch import materialize
 from claimrisk.sources.files import Location
 from claimrisk.sources.literals import literal_table
-from claimrisk.sources.versions import committed_versions, current_version, new_version
+from claimrisk.sources.pruning import covering_ranges
+from claimrisk.sources.versions import Version, committed_version, current_version, new_version
 
 _ROWS, _MERGED = "rows", "merged"
 
 
-@dataclass(frozen=True)
+class BrokenHistoryError(ValueError):
+    """An upsert that a following table has yet to see is no longer stored."""
+
+
+@dataclass
 class KeyedTable:
-    """A stored table with at most one row per value of ``keys``, none of which is null."""
+    """A stored table with at most one row per value of ``keys``, none of which is null.
+
+    Layers are kept in order of the column ``clustered_by``, if given, so that a filter on it skips most of them.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType | str
     keys: tuple[str, ...]
+    clustered_by: str = ""
     max_layers: int = 12
 
     @classmethod
@@ -43,54 +52,75 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything was ever upserted."""
-        return bool(self._layers())
+        return self._head is not None
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self._overlay([self._scan(layer) for layer in self._layers()])
 
     def read_for(self, batch: DataFrame, on: Sequence[str] = (), where: Column | str = "true") -> DataFrame:
-        """At least the current rows that meet ``where`` and match a row of ``batch``; for a small batch, only those.
+        """The current rows that meet ``where`` and match a row of ``batch``.
 
-        This keeps the stored table out of the shuffle when a small batch is joined to it. Rows
-        match by key unless ``on`` names other columns. Neither that nor ``where`` may use a value
-        that an upsert can change.
+        Rows match by key unless ``on`` names other columns. Neither that nor ``where`` may use a
+        value that an upsert can change. A batch that fits a broadcast shuffles no stored row.
         """
+        if not self.exists():
+            return self.read()
         columns = on or self.keys
-        scans = [self._scan(layer).where(where) for layer in self._layers()]
-        if scans and (wanted := Lookup.of_stored(batch.select(*columns), *columns)).is_small:
-            scans = [wanted.attach(scan, "left_semi").select(*scan.columns) for scan in scans]
-        return self._overlay(scans)
+        wanted = Lookup.of(batch.select(*columns).distinct(), *columns)
+        nearby = covering_ranges(wanted.rows, self.clustered_by) if self.clustered_by in columns else "true"
+        scans = (self._scan(layer).where(where).where(nearby) for layer in self._layers())
+        return self._overlay([wanted.attach(scan, "left_semi").select(*scan.columns) for scan in scans])
 
     def upsert(self, rows: DataFrame, **notes: object) -> None:
         """Add ``rows``, which replace any stored rows with the same key. Repeating it is harmless."""
+        if self.clustered_by:
+            rows = materialize(rows).repartitionByRange(self.clustered_by).sortWithinPartitions(self.clustered_by)
+        after, parent = (self._head.number, self._head.name) if self._head else (0, None)
         columns = self.schema if isinstance(self.schema, str) else self.schema.toDDL()
-        with new_version(self.spark, self.path, schema=columns, keys=self.keys, **notes) as version:
+        notes |= {"schema": columns, "keys": self.keys, "parent": parent}
+        with new_version(self.spark, self.path, after, **notes) as version:
             rows.write.parquet(version / _ROWS)
             layers = [version / _ROWS, *self._layers()]
             if len(layers) > self.max_layers:
                 layers = self._merge_newest(layers, version / _MERGED)
             version.notes["layers"] = [layer.removeprefix(f"{self.path}/") for layer in layers]
+        self._head = version
+
+    def add_unseen(self, rows: DataFrame) -> None:
+        """Add the rows whose key is not stored yet. Rows with the same key must be copies of each other."""
+        fresh = materialize(rows.distinct())
+        if self.exists():
+            fresh = materialize(fresh.join(self.read_for(fresh), list(self.keys), "left_anti"))
+        if not fresh.isEmpty():
+            self.upsert(fresh)
 
     def follow(self, source: "KeyedTable", derive: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert what ``derive`` makes of the rows upserted into ``source`` since the last call.
 
-        The position in ``source`` is committed together with the rows, so each upsert of the
-        source takes effect here exactly once, wherever a run was stopped.
+        The position in ``source`` is committed together with the rows, and each of its versions
+        names the one before. So each upsert of the source takes effect here exactly once, wherever
+        a run was stopped, and one that has been removed in the meantime is an error.
         """
-        position = self._notes().get("followed_to", 0)
-        newest_first = committed_versions(self.spark, source.path)
-        unseen = list(takewhile(lambda version: version.number > position, newest_first))
+        position = self._head and self._head.notes.get("followed_to")
+        name, unseen = source._head and source._head.name, []
+        while name != position:
+            version = name and committed_version(self.spark, source.path, name)
+            if not version:
+                raise BrokenHistoryError(f"{self.path} has not seen all upserts of {source.path}, and some are gone")
+            unseen.append(version)
+            name = version.notes["parent"]
         if unseen:
             rows = source._scan(*(version / _ROWS for version in unseen))
-            self.upsert(derive(rows), followed_to=unseen[0].number)
+            self.upsert(derive(rows), followed_to=unseen[0].name)
 
-    def _notes(self) -> dict:
-        current = current_version(self.spark, self.path)
-        return current.notes if current else {}
+    @cached_property
+    def _head(self) -> Version | None:
+        """Looked up once. After that, the sole writer knows what it last committed."""
+        return current_version(self.spark, self.path)
 
     def _layers(self) -> list[str]:
-        return [f"{self.path}/{layer}" for layer in self._notes().get("layers", [])]
+        return [f"{self.path}/{layer}" for layer in self._head.notes["layers"]] if self._head else []
 
     def _scan(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders)

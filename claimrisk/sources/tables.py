@@ -3,12 +3,13 @@
 from collections.abc import Iterable
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import stash
-from claimrisk.distributed.windows import with_run_position
+from claimrisk.distributed.windows import over_slices, running_sum, with_run_position
 from claimrisk.schemas import conform
 from claimrisk.sources.csv_files import read_claims_csv
 from claimrisk.sources.files import Location
@@ -26,7 +27,7 @@ class StoredTable:
             self.rows = keyed.read()
         elif (file := Location(spark, self._path).first_data_file()) is None:
             raise FileNotFoundError(f"No data files at {path}")
-        elif ".csv" in PurePosixPath(file.path.lower()).suffixes:
+        elif ".csv" in PurePosixPath(file.lower()).suffixes:
             self.rows = read_claims_csv(spark, self._path)
         else:
             self.rows, self._is_plain_parquet = spark.read.parquet(self._path), True
@@ -62,6 +63,16 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, in the order in which its files, by name, hold them."""
+    """Number rows from 1, in the order in which their files, by name, hold them. Each file must be one split."""
+    in_files = scan.withColumn("_file", F.col("_metadata.file_path"))
+    ends = over_slices(in_files.groupBy("_file").count(), [], ["_file"], end=running_sum("count"))
+    offsets = Lookup.of(ends.selectExpr("_file", "end - count AS _before"), "_file")
+    numbered = offsets.attach(in_files.withColumn("_read", F.monotonically_increasing_id()))
+    position = F.col("_before") + F.row_number().over(Window.partitionBy("_before").orderBy("_read"))
+    return numbered.select(*scan.columns, position.alias(name))
+
+
+def with_split_position(scan: DataFrame, name: str) -> DataFrame:
+    """Like ``with_file_position``, for files of any size. Splits vary with the cluster, so the rows are stored."""
     split = {"_file": F.col("_metadata.file_path"), "_offset": F.col("_metadata.file_block_start")}
     return with_run_position(scan.withColumns(split), list(split), name).drop(*split)

@@ -1,10 +1,11 @@
 """Output that is replaced all at once.
 
-Each run of a job fills a new numbered folder, such as ``<output>/v000002-3f9a2c1b``, and marks it
-committed as its last step. The output *is* its newest committed version. A run that stops halfway
-therefore leaves the earlier output in force, whoever is still reading the earlier output is not
-disturbed, and runs that overlap never mix their files. Superseded versions are left to the
-storage's retention rules.
+Each run of a job fills a new numbered folder, such as ``<output>/_versions/v000002-3f9a2c1b``, and
+marks it committed as its last step. The output *is* its newest committed version. A run that stops
+halfway therefore leaves the earlier output in force, and runs that overlap never mix their files.
+
+CSV tables are for other tools, so after the commit each moves to ``<output>/<name>.csv``, a path
+that never changes. What was there before is kept under ``_superseded``. Nothing is ever deleted.
 """
 
 import re
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from claimrisk.sources.files import Location
 
-_NOTES, _COMMITTED = "_notes.json", "_COMMITTED"
+_VERSIONS, _SUPERSEDED, _NOTES, _COMMITTED = "_versions", "_superseded", "_notes.json", "_COMMITTED"
 _FOLDER_PATTERN = r"v[0-9]{6,}-[0-9a-f]{8}"
 
 
@@ -25,34 +26,91 @@ _FOLDER_PATTERN = r"v[0-9]{6,}-[0-9a-f]{8}"
 class Version:
     """One run's output. ``notes`` are small facts about it, such as what it was made from."""
 
-    number: int
-    path: str
+    output: str
+    name: str
     notes: dict
 
+    @property
+    def number(self) -> int:
+        """The run's place among all that were started, from 1."""
+        return _number(self.name)
+
+    @property
+    def path(self) -> str:
+        """The run's own folder."""
+        return version_folder(self.output, self.name)
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def stage_csv(self, table: str) -> str:
+        """Where to write a CSV table that is to appear at ``published_csv`` once the run is committed."""
+        self.notes.setdefault("csv_tables", []).append(table)
+        return _staged(self, table)
+
+    def published_csv(self, table: str) -> str:
+        """The fixed path of a CSV table."""
+        return f"{self.output}/{table}.csv"
+
+
+def version_folder(output: str, name: str) -> str:
+    """The folder of the version with this name."""
+    return f"{output}/{_VERSIONS}/{name}"
+
 
 @contextmanager
-def new_version(spark: SparkSession, output: str, **notes: object) -> Iterator[Version]:
-    """Replace ``output`` by what the block writes, provided that the block finishes."""
-    number = max((number for number, _ in _started(spark, output)), default=0) + 1
-    version = Version(number, f"{output}/v{number:06d}-{uuid.uuid4().hex[:8]}", notes)
+def new_version(spark: SparkSession, output: str, after: int | None = None, **notes: object) -> Iterator[Version]:
+    """Replace ``output`` by what the block writes, provided that the block finishes.
+
+    A sole writer that knows the number of the last version passes it as ``after``, which saves a listing.
+    """
+    if after is None:
+        after = max(map(_number, _started(spark, output)), default=0)
+    version = Version(str(output), f"v{after + 1:06d}-{uuid.uuid4().hex[:8]}", notes)
     yield version
     Location(spark, version / _NOTES).write_json(version.notes)
     Location(spark, version / _COMMITTED).create()
+    expose_csv_tables(spark, version)
+
+
+def expose_csv_tables(spark: SparkSession, version: Version) -> None:
+    """Move a committed version's CSV tables to their fixed paths. Repeating it completes a stopped attempt."""
+    for table in version.notes.get("csv_tables", ()):
+        staged, fixed = Location(spark, _staged(version, table)), Location(spark, version.published_csv(table))
+        if not staged.exists():
+            continue
+        earlier = Location(spark, f"{version.output}/{_SUPERSEDED}/by-{version.name}/{table}.csv")
+        try:
+            if fixed.exists():
+                fixed.move_to(earlier)
+            staged.move_to(fixed)
+        finally:
+            if earlier.exists() and not fixed.exists():
+                earlier.move_to(fixed)
 
 
-def committed_versions(spark: SparkSession, output: str) -> Iterator[Version]:
-    """The finished versions of ``output``, newest first."""
-    for number, folder in sorted(_started(spark, output), reverse=True):
-        if Location(spark, f"{folder}/{_COMMITTED}").exists():
-            yield Version(number, folder, Location(spark, f"{folder}/{_NOTES}").read_json())
+def committed_version(spark: SparkSession, output: str, name: str) -> Version | None:
+    """The version with this name, if it finished and is still there."""
+    folder = version_folder(output, name)
+    if not Location(spark, f"{folder}/{_COMMITTED}").exists():
+        return None
+    return Version(str(output), name, Location(spark, f"{folder}/{_NOTES}").read_json())
 
 
 def current_version(spark: SparkSession, output: str) -> Version | None:
     """The version in force, if any run has finished."""
-    return next(committed_versions(spark, output), None)
+    newest_first = sorted(_started(spark, output), key=lambda name: (_number(name), name), reverse=True)
+    return next(filter(None, (committed_version(spark, output, name) for name in newest_first)), None)
+
+
+def version_holding(spark: SparkSession, path: str) -> Version | None:
+    """The version in force of the output at ``path``, or of the output that published it as a CSV table."""
+    path = str(path).rstrip("/")
+    if version := current_version(spark, path):
+        return version
+    output, _, name = path.rpartition("/")
+    version = current_version(spark, output) if output else None
+    return version if version and name.removesuffix(".csv") in version.notes.get("csv_tables", ()) else None
 
 
 def resolve(spark: SparkSession, path: str) -> str:
@@ -62,23 +120,45 @@ def resolve(spark: SparkSession, path: str) -> str:
     """
     path = str(path).rstrip("/")
     if version := current_version(spark, path):
-        return version.path
+        tables = version.notes.get("csv_tables", ())
+        is_only_csv = len(tables) == 1 and not Location(spark, version.path).first_data_file()
+        return _csv_folder(spark, version, tables[0]) if is_only_csv else version.path
+    output, _, name = path.rpartition("/")
+    if output and (version := current_version(spark, output)):
+        if Location(spark, version / name).exists():
+            return version / name
+        if (table := name.removesuffix(".csv")) in version.notes.get("csv_tables", ()):
+            return _csv_folder(spark, version, table)
     if Location(spark, path).exists() and not _started(spark, path):
         return path
-    output, _, table = path.rpartition("/")
-    if output and (version := current_version(spark, output)) and Location(spark, version / table).exists():
-        return version / table
     raise FileNotFoundError(f"No table or finished output at {path}")
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when the table at ``path`` is replaced or added to."""
+    """Text that changes with the name, length or time of any data file of the table at ``path``."""
     location = Location(spark, resolve(spark, path))
-    first_file, modified = location.first_data_file() or (location.uri, 0)
-    return f"{location.total_bytes()} bytes, starting with {first_file} written at {modified}"
+    if not location.is_folder():
+        return f"{location.uri}: {location.total_bytes()} bytes written at {location.modified()}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location.uri)
+    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{location.uri}: {count} files with digest {digest}"
+
+
+def _staged(version: Version, table: str) -> str:
+    return version / f"_staged/{table}.csv"
+
+
+def _csv_folder(spark: SparkSession, version: Version, table: str) -> str:
+    """A run that stopped just after its commit has not moved all of its tables yet."""
+    staged = _staged(version, table)
+    return staged if Location(spark, staged).exists() else version.published_csv(table)
+
+
+def _started(spark: SparkSession, output: str) -> list[str]:
+    """The name of every run, finished or not."""
+    names = Location(spark, f"{output}/{_VERSIONS}").names("v[0-9]*")
+    return [name for name in names if re.fullmatch(_FOLDER_PATTERN, name)]
 
 
-def _started(spark: SparkSession, output: str) -> list[tuple[int, str]]:
-    """The number and folder of every run, finished or not."""
-    names = (name for name in Location(spark, output).names("v[0-9]*") if re.fullmatch(_FOLDER_PATTERN, name))
-    return [(int(name[1:].partition("-")[0]), f"{output}/{name}") for name in names]
+def _number(name: str) -> int:
+    return int(name[1:].partition("-")[0])

@@ -13,10 +13,10 @@ def stopped_before_commit(output: str) -> Iterator[None]:
     """Fail the block just before it commits a version of any output whose path contains ``output``."""
     create = Location.create
 
-    def create_or_stop(location: Location, text: str = "") -> None:
+    def create_or_stop(location: Location, content: bytes = b"") -> None:
         if output in location.uri and location.uri.endswith("_COMMITTED"):
             raise RuntimeError("stopped for the test")
-        create(location, text)
+        create(location, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(Location, "create", create_or_stop)

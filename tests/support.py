@@ -20,11 +20,17 @@ from pyspark.sql.types import StructType
 
 from claimrisk.distributed import skew
 from claimrisk.schemas import CLAIMS, LABEL
-from claimrisk.sources.versions import resolve
 
 FIRST_DAY = datetime.date(2024, 1, 1)
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "DOUBLE": "double",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
 _ORDINARY_VALUES = {
     "provider_id": "p1",
     "provider_category": "A",
@@ -78,10 +84,10 @@ def largest_partition_share(frame: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
-def written_csv(spark: SparkSession, output: str | Path) -> list[dict[str, str]]:
-    """The rows of a published CSV table in file order, as a reader outside Spark sees them."""
+def written_csv(output: str | Path, name: str) -> list[dict[str, str]]:
+    """The rows of a published CSV table in file order, as a reader that knows only its fixed path sees them."""
     rows = []
-    for path in sorted(Path(resolve(spark, output)).glob("*.csv")):
+    for path in sorted(Path(output, f"{name}.csv").glob("*.csv")):
         with path.open(newline="", encoding="utf-8") as lines:
             rows += csv.DictReader(lines)
     return rows
