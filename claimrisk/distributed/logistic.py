@@ -1,64 +1,106 @@
-"""Penalised logistic regression by Newton's method, for several models at once.
+"""Penalised logistic regression by Newton's method, for several models of the same rows.
 
-With a handful of features, one aggregation yields the loss, gradient and Hessian of every model,
-and about seven such passes reach the optimum. MLlib's solver takes some twenty passes for each
-model on its own, which adds up in cross-validation and backtesting.
+With a handful of features, one aggregation yields the loss, gradient and Hessian of a group of
+models, and about seven such passes reach the optimum. MLlib's solver takes some twenty passes for
+each model on its own, which adds up in cross-validation and backtesting.
 """
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MODEL = "model"
+MODELS_PER_PASS = 32
 MAX_PASSES = 200
 # Convergence is quadratic, so after a step this small the remaining error is about its square.
 STEP_TOLERANCE = 1e-5
 
 _LOSS_NOISE = 1e-9
+_TRIALS = "array<struct<model: int, before: int, without: int, class_weights: array<double>, beta: array<double>>>"
 
 
-def per_model(values: Iterable[float]) -> Column:
-    """The value that belongs to a row's ``model``."""
-    literals = ", ".join(f"{float(value)!r}D" for value in values)
-    return F.expr(f"array({literals})[{MODEL}]")
+@dataclass(frozen=True)
+class Parts:
+    """The rows that a model learns from: those whose ``part`` is below ``before`` and is not ``without``."""
 
+    before: int = 2**31 - 1
+    without: int = 2**31 - 1
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], models: int, penalty: float) -> np.ndarray:
+
+@dataclass(frozen=True)
+class Problem:
+    """A model's rows, the weights of labels 0 and 1, and the centre and divisor of each feature."""
+
+    parts: Parts
+    class_weights: tuple[float, float]
+    means: tuple[float, ...]
+    scales: tuple[float, ...]
+
+    @property
+    def unscaling(self) -> np.ndarray:
+        """The matrix that turns coefficients of the standardised features into those of the raw ones."""
+        matrix = np.diag(1 / np.append(self.scales, 1))
+        matrix[-1, :-1] = -np.divide(self.means, self.scales)
+        return matrix
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[str], problems: Sequence[Problem], penalty: float) -> np.ndarray:
     """Minimise each model's weighted log loss plus ``penalty / 2`` times its squared coefficients.
 
-    ``examples`` has the ``features``, a 0/1 ``label``, a ``weight`` and a ``model`` counted from 0.
-    Returns a row per model: its coefficients, then its intercept, which is not penalised.
+    ``examples`` has the raw ``features``, a 0/1 ``label`` and a whole-numbered ``part``. Returns a row per
+    problem: its standardised coefficients, then its intercept, which is not penalised. Each group of
+    models starts from the optimum of the model before it, and a model leaves the passes once it has converged.
     """
+    fitted = np.zeros((1, len(features) + 1))
+    for first in range(0, len(problems), MODELS_PER_PASS):
+        group = problems[first : first + MODELS_PER_PASS]
+        fitted = np.vstack([fitted, _fit_group(examples, features, group, penalty, fitted[-1])])
+    return fitted[1:]
+
+
+def _fit_group(
+    examples: DataFrame, features: Sequence[str], problems: Sequence[Problem], penalty: float, start: np.ndarray
+) -> np.ndarray:
     ridge = np.array([penalty] * len(features) + [0.0])
-    best, step = np.zeros((2, models, len(ridge)))
-    best_loss = np.full(models, np.inf)
+    best, step = np.tile(start, (len(problems), 1)), np.zeros((len(problems), len(ridge)))
+    best_loss, moving = np.full(len(problems), np.inf), np.arange(len(problems))
     for _ in range(MAX_PASSES):
-        trial = best + step
-        loss, gradient, hessian = _log_loss(examples, features, trial)
+        trial = (best + step)[moving]
+        loss, gradient, hessian = _log_loss(examples, features, [problems[model] for model in moving], trial)
         loss += trial**2 @ ridge / 2
         newton_step = -np.linalg.solve(hessian + np.diag(ridge), (gradient + trial * ridge)[..., None])[..., 0]
         # A step that overshoots is tried again at half its length.
-        improved = loss <= best_loss * (1 + _LOSS_NOISE)
-        best[improved], best_loss[improved] = trial[improved], loss[improved]
-        step = np.where(improved[:, None], newton_step, step / 2)
-        if np.abs(step).max() < STEP_TOLERANCE:
+        improved = loss <= best_loss[moving] * (1 + _LOSS_NOISE)
+        best[moving[improved]], best_loss[moving[improved]] = trial[improved], loss[improved]
+        step[moving] = np.where(improved[:, None], newton_step, step[moving] / 2)
+        if not (moving := np.flatnonzero(np.abs(step).max(axis=1) >= STEP_TOLERANCE)).size:
             return best + step
     raise ArithmeticError(f"Logistic regression did not converge in {MAX_PASSES} passes")
 
 
-def _log_loss(examples: DataFrame, features: Sequence[str], coefficients: np.ndarray) -> tuple[np.ndarray, ...]:
+def _log_loss(
+    examples: DataFrame, features: Sequence[str], problems: Sequence[Problem], coefficients: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """Each model's weighted log loss at ``coefficients``, with its gradient and Hessian, from one pass."""
+    unscaling = np.array([problem.unscaling for problem in problems])
+    trials = [
+        vars(problem.parts) | {"model": model, "class_weights": problem.class_weights, "beta": beta.tolist()}
+        for model, (problem, beta) in enumerate(zip(problems, np.einsum("mij,mj->mi", unscaling, coefficients)))
+    ]
     terms = [*features, "1"]
-    margin = sum(per_model(column) * F.expr(term) for term, column in zip(terms, coefficients.T, strict=True))
     slopes = (f"sum(weight * (p - label) * {a})" for a in terms)
     curvatures = (f"sum(weight * p * (1 - p) * {a} * {b})" for a, b in combinations_with_replacement(terms, 2))
+    # As one constant, the trials stay out of the generated code, which all passes can therefore share.
     sums = (
-        examples.withColumn("margin", margin)
-        .withColumn("p", F.expr("1 / (1 + exp(-margin))"))
-        .groupBy(MODEL)
+        examples.select("*", F.inline(F.from_json(F.lit(json.dumps(trials)), _TRIALS)))
+        .where("part < before AND part != without")
+        .selectExpr("*", " + ".join(f"beta[{index}] * {term}" for index, term in enumerate(terms)) + " AS margin")
+        .selectExpr("*", "1 / (1 + exp(-margin)) AS p", "class_weights[label] AS weight")
+        .groupBy("model")
         .agg(
             F.expr("sum(weight * (greatest(margin, 0) + log1p(exp(-abs(margin))) - label * margin))"),
             F.expr(f"array({', '.join(slopes)})"),
@@ -66,7 +108,7 @@ def _log_loss(examples: DataFrame, features: Sequence[str], coefficients: np.nda
         )
     )
     _, loss, gradient, triangle = map(np.array, zip(*sorted(sums.collect()), strict=True))
-    hessian = np.empty((len(loss), len(terms), len(terms)))
+    hessian = np.empty_like(unscaling)
     rows, columns = np.triu_indices(len(terms))
     hessian[:, rows, columns] = hessian[:, columns, rows] = triangle
-    return loss, gradient, hessian
+    return loss, np.einsum("mi,mij->mj", gradient, unscaling), unscaling.transpose(0, 2, 1) @ hessian @ unscaling

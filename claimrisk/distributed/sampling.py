@@ -21,10 +21,14 @@ from claimrisk.functions.draws import seeded_draw
 Cuts = Callable[[Column, Column], Sequence[Column]]
 
 _RANGES_PER_PARTITION = 32
-_MAX_RANGE_BITS = 16
 _STRATUM, _DRAW = "_stratum", "_draw"
 
 
+def unique_draw(key: str, purpose: str, seed: int) -> Column:
+    """A row's place in the random order: its seeded ``hash``, and its key to settle equal hashes."""
+    return F.struct(seeded_draw(key, purpose, seed).alias("hash"), key)
+
+
 @dataclass(frozen=True)
 class Division:
     """Strata divided into parts, held as the last draw of every part but the final one."""
@@ -39,19 +43,22 @@ class Division:
         cuts_passed = (F.when(F.col(_DRAW) <= F.col(cut), 0).otherwise(1) for cut in self.cut_names)
         return drawn.select(*frame.columns, "stratum_size", reduce(add, cuts_passed).alias("part"))
 
+    def first_cuts(self, *strata: object) -> tuple[tuple | None, ...]:
+        """For each of the named strata, the last draw of its first part; None if that part is empty."""
+        value = F.col(_STRATUM)["value"]
+        found = dict(self.last_draws.rows.where(value.isin(*strata)).select(value, self.cut_names[0]).collect())
+        return tuple(tuple(found[stratum]) if found.get(stratum) else None for stratum in strata)
+
 
 class RandomOrder:
     """A repeatable random order of the rows in each stratum. Null is a stratum; keys must be unique."""
 
     def __init__(self, rows: DataFrame, key: str, stratum: str, purpose: str, seed: int):
         ranges = _RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        draw = seeded_draw(key, purpose, seed)
-        # Wrapped in a struct, a null stratum joins like any other. The key settles equal hashes.
-        self._draw_columns = {
-            _STRATUM: F.struct(F.col(stratum).alias("value")),
-            _DRAW: F.struct(draw.alias("hash"), key),
-        }
-        hash_range = F.shiftright(draw, 64 - min(ranges.bit_length(), _MAX_RANGE_BITS))
+        draw = unique_draw(key, purpose, seed)
+        # Wrapped in a struct, a null stratum joins like any other.
+        self._draw_columns = {_STRATUM: F.struct(F.col(stratum).alias("value")), _DRAW: draw}
+        hash_range = F.shiftright(draw["hash"], 64 - ranges.bit_length())
         self._draws = rows.withColumns(self._draw_columns).select(_STRATUM, _DRAW, hash_range.alias("range"))
         in_stratum = Window.partitionBy(_STRATUM)
         counts = self._draws.groupBy(_STRATUM, "range").count()

@@ -1,23 +1,23 @@
 """The fraud classifier: a class-balanced logistic regression on the four indicators.
 
-It is fitted on a tally of distinct feature rows rather than on the claims: amounts and volumes
-repeat, so the tally stops growing long before the table does, and every pass of the optimiser is
-that much cheaper. The fitted model is a handful of numbers, and predicting is a column expression.
+It is fitted on a narrow stored copy of the features, so the optimiser's passes repeat none of the
+joins behind them. The fitted model is a handful of numbers, and predicting is a column expression.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.logistic import MODEL, fit_logistic, per_model
+from claimrisk.distributed.logistic import Parts, Problem, fit_logistic
+from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import stash
 from claimrisk.functions.nulls import present
-from claimrisk.functions.numbers import as_flag, total
+from claimrisk.functions.numbers import as_flag
 from claimrisk.operators.indicators import INDICATORS
-from claimrisk.operators.metrics import as_tally, claims_by_label
+from claimrisk.operators.metrics import as_tally
 from claimrisk.schemas import LABEL
 from claimrisk.sources.literals import literal_table
 
@@ -46,30 +46,37 @@ class Feature:
 
 
 @dataclass(frozen=True)
-class TrainingProfile:
-    """The class sizes and feature scaling of a set of training claims."""
+class PartProfiles:
+    """Per part of the claims, such as a fold or a quarter, in order: its class sizes and feature moments.
 
-    legit: int
-    frauds: int
-    features: tuple[Feature, ...]
+    ``moments[part, feature]`` holds the minimum, the maximum, the sum and the sum of squares, from
+    which the scaling of any union of parts follows without another pass.
+    """
 
-    @staticmethod
-    def aggregates(names: Sequence[str]) -> list[Column]:
-        """What ``from_row`` needs to know of a tally."""
-        legit, frauds = claims_by_label()
-        return [total(legit).alias("legit"), total(frauds).alias("frauds"), *map(_weighted_moments, names)]
+    numbers: np.ndarray
+    class_sizes: np.ndarray
+    moments: np.ndarray
 
     @classmethod
-    def from_row(cls, row: Row, names: Sequence[str]) -> "TrainingProfile":
-        """Scale by the mean and the population deviation. A constant feature is only centred."""
-
-        def feature(name: str) -> Feature:
-            low, high, mean, mean_square = row[name]
-            if low == high:
-                return Feature(name, low or 0.0, 1.0)
-            return Feature(name, mean, math.sqrt(max(mean_square - mean**2, 0)) or 1.0)
-
-        return cls(row.legit, row.frauds, tuple(map(feature, names)))
+    def of(cls, claims: DataFrame, part: Column, features: Sequence[str] = INDICATORS) -> "PartProfiles":
+        """One pass over the claims, and a few numbers per part."""
+        moments = (F.array(F.min(x), F.max(x), F.sum(x), F.sum(x * x)) for x in map(_filled, features))
+        sizes = F.array(*(F.count_if(F.col(LABEL) == label) for label in (0, 1)))
+        rows = sorted(claims.groupBy(part.alias("part")).agg(sizes, F.array(*moments)).collect())
+        numbers, class_sizes, sums = ([row[index] for row in rows] for index in range(3))
+        return cls(np.array(numbers), np.reshape(class_sizes, (-1, 2)), np.reshape(sums, (-1, len(features), 4)))
+
+    def problem(self, parts: Parts) -> Problem:
+        """Weigh both classes alike, and scale by mean and population deviation. A constant is only centred."""
+        chosen = (self.numbers < parts.before) & (self.numbers != parts.without)
+        sizes, (lows, highs, sums, squares) = self.class_sizes[chosen].sum(axis=0), self.moments[chosen].T
+        count, low = max(sizes.sum(), 1), lows.min(axis=1, initial=np.inf)
+        constant = low == highs.max(axis=1, initial=-np.inf)
+        means = np.where(constant, low, sums.sum(axis=1) / count)
+        deviations = np.sqrt(np.maximum(squares.sum(axis=1) / count - means**2, 0))
+        scales = np.where(constant | (deviations == 0), 1, deviations)
+        weights = tuple(float(size and count / 2 / size) for size in sizes)
+        return Problem(parts, weights, tuple(means.tolist()), tuple(scales.tolist()))
 
 
 @dataclass(frozen=True)
@@ -82,7 +89,7 @@ class FraudModel:
 
     def probability(self) -> Column:
         """The probability of fraud; never null."""
-        terms = (feature.standardized() * coefficient for feature, coefficient in self._weighted_features())
+        terms = (feature.standardized() * coefficient for feature, coefficient in self.weighted_features())
         return _logistic(sum(terms, self.intercept))
 
     def predict(self, indicators: DataFrame) -> DataFrame:
@@ -92,67 +99,66 @@ class FraudModel:
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """The model as a table, with a row per feature and one for the intercept."""
-        rows = [(f.name, f.mean, f.scale, coefficient) for f, coefficient in self._weighted_features()]
+        rows = [(f.name, f.mean, f.scale, coefficient) for f, coefficient in self.weighted_features()]
         return literal_table(spark, [*rows, ("intercept", None, None, self.intercept)], TERMS_SCHEMA)
 
-    def _weighted_features(self) -> list[tuple[Feature, float]]:
+    def weighted_features(self) -> list[tuple[Feature, float]]:
+        """Each feature with its coefficient."""
         return list(zip(self.features, self.coefficients, strict=True))
 
 
-def feature_tally(indicators: DataFrame, *by: str, features: Sequence[str] = INDICATORS) -> DataFrame:
-    """The ``claim_count`` of labelled claims per distinct features, label and value of ``by``; stored."""
-    labelled = indicators.where(present(LABEL))
-    return stash(labelled.groupBy(*features, LABEL, *by).agg(F.count("*").alias("claim_count")))
+def stored_features(indicators: DataFrame, *kept: str, features: Sequence[str] = INDICATORS) -> DataFrame:
+    """The features, label and ``kept`` columns of the labelled claims, stored without a shuffle, as a tally."""
+    return as_tally(stash(indicators.where(present(LABEL)).select(*features, LABEL, *kept)))
 
 
 def model_input(indicators: DataFrame) -> DataFrame:
     """Per claim: its standardised features, label and class weight, all claims being training claims."""
-    row = as_tally(indicators).agg(*TrainingProfile.aggregates(INDICATORS)).first()
-    profile = TrainingProfile.from_row(row, INDICATORS)
-    scaled = (feature.standardized().alias(name) for feature, name in zip(profile.features, _SCALED_NAMES, strict=True))
-    weight = _class_weight(F.lit(float(profile.legit)), F.lit(float(profile.frauds)))
-    return indicators.select("claim_id", *scaled, LABEL, weight.alias("class_weight"))
+    problem = PartProfiles.of(indicators, F.lit(0)).problem(Parts())
+    features = zip(_scaling(problem, INDICATORS), _SCALED_NAMES, strict=True)
+    weight = F.get(F.lit(list(problem.class_weights)), LABEL).alias("class_weight")
+    return indicators.select("claim_id", *(feature.standardized().alias(name) for feature, name in features), LABEL, weight)
 
 
-def fit_classifier(tally: DataFrame, features: Sequence[str] = INDICATORS, penalty: float = PENALTY) -> FraudModel:
+def fit_classifier(claims: DataFrame, features: Sequence[str] = INDICATORS, penalty: float = PENALTY) -> FraudModel:
     """Minimise the class-weighted log loss of all claims plus ``penalty / 2`` times the squared coefficients."""
-    return fit_classifiers(tally, [F.lit(True)], features, penalty)[0]
+    whole = F.lit(0)
+    return fit_classifiers(claims, whole, [PartProfiles.of(claims, whole, features).problem(Parts())], features, penalty)[0]
 
 
 def fit_classifiers(
-    tally: DataFrame, training_sets: Sequence[Column], features: Sequence[str] = INDICATORS, penalty: float = PENALTY
+    claims: DataFrame,
+    part: Column,
+    problems: Sequence[Problem],
+    features: Sequence[str] = INDICATORS,
+    penalty: float = PENALTY,
 ) -> list[FraudModel]:
-    """Fit a model on the rows that meet each condition. All of them share every pass over the tally."""
-    members = tally.select("*", F.posexplode(F.array(*training_sets)).alias(MODEL, "is_member")).where("is_member")
-    rows = sorted(members.groupBy(MODEL).agg(*TrainingProfile.aggregates(features)).collect())
-    profiles = [TrainingProfile.from_row(row, features) for row in rows if row.legit and row.frauds]
-    if len(profiles) < len(training_sets):
+    """Fit a model for each problem, on the claims whose ``part`` it names."""
+    if not all(min(problem.class_weights) for problem in problems):
         raise OneLabelError("Cannot train the classifier: the training claims must include both labels, 0 and 1")
-
-    scaled = _standardized_per_model([profile.features for profile in profiles])
-    class_weight = _class_weight(per_model(p.legit for p in profiles), per_model(p.frauds for p in profiles))
-    examples = members.withColumns(scaled | {"label": F.col(LABEL), "weight": F.col("claim_count") * class_weight})
-    fitted = fit_logistic(examples, list(scaled), len(profiles), penalty).tolist()
+    filled = (_filled(name).alias(name) for name in features)
+    examples = claims.select(*filled, F.col(LABEL).alias("label"), part.alias("part"))
+    fitted = fit_logistic(examples, features, problems, penalty).tolist()
     return [
-        FraudModel(profile.features, tuple(coefficients), intercept)
-        for profile, (*coefficients, intercept) in zip(profiles, fitted, strict=True)
+        FraudModel(_scaling(problem, features), tuple(coefficients), intercept)
+        for problem, (*coefficients, intercept) in zip(problems, fitted, strict=True)
     ]
 
 
-def probability_per_model(models: Sequence[FraudModel]) -> Column:
-    """The probability of fraud under the one of ``models`` that a row's ``model`` points to."""
-    scaled = _standardized_per_model([model.features for model in models]).values()
-    coefficients = zip(*(model.coefficients for model in models), strict=True)
-    terms = (value * per_model(each) for value, each in zip(scaled, coefficients, strict=True))
-    return _logistic(sum(terms, per_model(model.intercept for model in models)))
+def predict_by_part(claims: DataFrame, part: str, models: Mapping[int, FraudModel]) -> DataFrame:
+    """The claims whose ``part`` has a model of the indicators, each with that model's ``probability``."""
+    rows = [
+        (number, model.intercept, [[f.mean, f.scale, weight] for f, weight in model.weighted_features()])
+        for number, model in models.items()
+    ]
+    table = literal_table(claims.sparkSession, rows, f"{part} int, intercept double, terms array<array<double>>")
+    terms = ((_filled(name), F.col("terms")[index]) for index, name in enumerate(INDICATORS))
+    margin = sum(((value - term[0]) / term[1] * term[2] for value, term in terms), F.col("intercept"))
+    return Lookup.of_stored(table, part).attach(claims, "inner").withColumn("probability", _logistic(margin))
 
 
-def _standardized_per_model(features: Sequence[Sequence[Feature]]) -> dict[str, Column]:
-    """The features as ``x0``, ``x1`` and so on, each scaled as the row's ``model`` scales it."""
-    return {
-        f"x{index}": (_filled(each[0].name) - per_model(f.mean for f in each)) / per_model(f.scale for f in each)
-        for index, each in enumerate(zip(*features, strict=True))
-    }
+def _scaling(problem: Problem, names: Sequence[str]) -> tuple[Feature, ...]:
+    return tuple(map(Feature, names, problem.means, problem.scales))
 
 
 def _logistic(margin: Column) -> Column:
@@ -162,18 +168,3 @@ def _logistic(margin: Column) -> Column:
 def _filled(feature: str) -> Column:
     """A missing feature counts as 0 before scaling."""
     return F.coalesce(feature, F.lit(0.0))
-
-
-def _class_weight(legit: Column, frauds: Column) -> Column:
-    """The weight that gives both classes the same total, and all claims an average of 1."""
-    return F.try_divide((legit + frauds) / 2, F.when(F.col(LABEL) == 1, frauds).otherwise(legit))
-
-
-def _weighted_moments(feature: str) -> Column:
-    value, count = _filled(feature), F.col("claim_count")
-    return F.struct(
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
-        (F.sum(value * count) / F.sum(count)).alias("mean"),
-        (F.sum(value * value * count) / F.sum(count)).alias("mean_square"),
-    ).alias(feature)

@@ -17,7 +17,7 @@ from claimrisk.functions.numbers import safe_ratio, total
 from claimrisk.schemas import LABEL
 from claimrisk.sources.literals import literal_table
 
-_ROC_SCHEMA = "threshold double, false_positives long, true_positives long, fpr double, tpr double, roc_auc double"
+ROC_SCHEMA = "threshold double, false_positives long, true_positives long, fpr double, tpr double, roc_auc double"
 _REPORT_COLUMNS = ("label", "precision", "recall", "f1_score", "support")
 
 
@@ -102,7 +102,7 @@ def roc_curve(ladder: DataFrame) -> DataFrame:
     ladder = stash(ladder)
     frauds, legit, area = roc_auc(ladder).first()
     if area is None:
-        return literal_table(ladder.sparkSession, [], _ROC_SCHEMA)
+        return literal_table(ladder.sparkSession, [], ROC_SCHEMA)
     is_highest = F.expr("legit_so_far + frauds_so_far") == legit + frauds
     changes_step = ~F.col("below").eqNullSafe(F.struct("legit", "frauds"))
     false_positives = F.expr("legit - legit_so_far") + legit
@@ -110,7 +110,7 @@ def roc_curve(ladder: DataFrame) -> DataFrame:
     points = ladder.where(is_highest | changes_step).select(
         "score", false_positives, true_positives, false_positives / legit, true_positives / frauds, F.lit(area)
     )
-    return literal_table(ladder.sparkSession, [(None, 0, 0, 0.0, 0.0, area)], _ROC_SCHEMA).union(points)
+    return literal_table(ladder.sparkSession, [(None, 0, 0, 0.0, 0.0, area)], ROC_SCHEMA).union(points)
 
 
 def probability_metrics(ladder: DataFrame, cutoff: float, by: Sequence[str] = ()) -> DataFrame:

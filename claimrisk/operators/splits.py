@@ -6,12 +6,13 @@ columns, and the function that comes back marks any frame that holds the same cl
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.sampling import RandomOrder
+from claimrisk.distributed.sampling import RandomOrder, unique_draw
 from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.schemas import LABEL
 
@@ -22,8 +23,25 @@ IS_TRAINING, IS_TEST = "split = 'train'", "split = 'test'"
 Marker = Callable[[DataFrame], DataFrame]
 
 
-def draw_holdout(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> Marker:
-    """Choose the test claims; the marker adds ``split``, which is 'train' or 'test'.
+@dataclass(frozen=True)
+class Holdout:
+    """The test claims: those whose draw is at most the last one of their label, if that has any."""
+
+    seed: int
+    last_draws: tuple[tuple[int, str] | None, ...]
+
+    def __call__(self, claims: DataFrame) -> DataFrame:
+        """Add ``split``, which is 'train' or 'test'."""
+        draw, is_test = unique_draw("claim_id", "holdout", self.seed), F.lit(False)
+        for label, last in enumerate(self.last_draws):
+            if last:
+                cut = F.struct(F.lit(last[0]).cast("long").alias("hash"), F.lit(last[1]).cast("string").alias("claim_id"))
+                is_test |= (F.col(LABEL) == label) & (draw <= cut)
+        return claims.withColumn("split", F.when(is_test, "test").otherwise("train"))
+
+
+def draw_holdout(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> Holdout:
+    """Choose the test claims.
 
     The holdout is ``test_size`` of the claims, rounded up, and holds the nearest whole number to
     its proportional share of the frauds.
@@ -37,8 +55,7 @@ def draw_holdout(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DE
     division = shuffled.divide(
         lambda label, _: [F.when(label == 1, test_frauds).when(label == 0, test_claims - test_frauds).otherwise(0)]
     )
-    split = F.expr("if(part = 0, 'test', 'train') AS split")
-    return lambda frame: division.attach(frame).select(*frame.columns, split)
+    return Holdout(seed, division.first_cuts(0, 1))
 
 
 def draw_folds(claims: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> Marker:

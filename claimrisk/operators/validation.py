@@ -4,24 +4,25 @@ The indicators are taken from the whole table before it is divided. They use no
 verdict leaks into a test set, but the statistics behind them do include the test claims.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.distributed.logistic import MODEL
+from claimrisk.distributed.logistic import Parts, Problem
 from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.functions.nulls import present
-from claimrisk.functions.numbers import number
 from claimrisk.operators.classifier import (
     FRAUD_CUTOFF,
     FraudModel,
-    feature_tally,
+    PartProfiles,
     fit_classifier,
     fit_classifiers,
-    probability_per_model,
+    predict_by_part,
+    stored_features,
 )
 from claimrisk.operators.indicators import with_indicators
 from claimrisk.operators.metrics import claims_by_label, mean_over_claims, probability_metrics, score_ladder
@@ -33,12 +34,12 @@ from claimrisk.sources.literals import literal_table
 def holdout_predictions(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every claim with its ``split`` and the prediction of a model fitted on the training claims."""
     divided = _divided_indicators(claims, partial(draw_holdout, test_size=test_size, seed=seed))
-    return fit_classifier(feature_tally(divided.where(IS_TRAINING))).predict(divided)
+    return fit_classifier(stored_features(divided.where(IS_TRAINING))).predict(divided)
 
 
 def holdout_ladder(claims: DataFrame, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The ladder of the test claims' probabilities under a model fitted on the training claims."""
-    tally = feature_tally(_divided_indicators(claims, partial(draw_holdout, test_size=test_size, seed=seed)), "split")
+    tally = stored_features(_divided_indicators(claims, partial(draw_holdout, test_size=test_size, seed=seed)), "split")
     return probability_ladder(fit_classifier(tally.where(IS_TRAINING)), tally.where(IS_TEST))
 
 
@@ -74,9 +75,10 @@ def reliability(ladder: DataFrame, bands: int = 10) -> DataFrame:
 
 def cross_validate(claims: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
     """Per ``fold``, the metrics of a model fitted on the others. No rows if a label cannot fill every fold."""
-    tally = feature_tally(_divided_indicators(claims, partial(draw_folds, folds=folds, seed=seed)), "fold")
-    complete = [fold for fold, legit, frauds in _class_sizes(tally, "fold") if legit and frauds]
-    return _test_each(tally, "fold", complete if len(complete) == folds else [], lambda fold: F.col("fold") != fold)
+    stored = stored_features(_divided_indicators(claims, partial(draw_folds, folds=folds, seed=seed)), "fold")
+    profiles = PartProfiles.of(stored, F.col("fold"))
+    tested = range(1, folds + 1) if np.count_nonzero(profiles.class_sizes) == 2 * folds else ()
+    return _test_each(stored, "fold", {fold: profiles.problem(Parts(without=fold)) for fold in tested})
 
 
 def backtest(claims: DataFrame, min_per_label: int = 50) -> DataFrame:
@@ -85,21 +87,18 @@ def backtest(claims: DataFrame, min_per_label: int = 50) -> DataFrame:
     A quarter is tested once the earlier claims include ``min_per_label`` of each label.
     """
     dated = with_indicators(claims).where(present("claim_date"))
-    tally = feature_tally(dated.withColumn("quarter_start", F.trunc("claim_date", "quarter")), "quarter_start")
-    training_sizes = {}
-    legit_before = frauds_before = 0
-    for quarter, legit, frauds in _class_sizes(tally, "quarter_start"):
-        if min(legit_before, frauds_before) >= min_per_label:
-            training_sizes[quarter] = legit_before + frauds_before
-        legit_before, frauds_before = legit_before + legit, frauds_before + frauds
-    tested = _test_each(tally, "quarter_start", list(training_sizes), lambda start: F.col("quarter_start") < start)
-    sizes = literal_table(claims.sparkSession, list(training_sizes.items()), "quarter_start date, n_train long")
-    return tested.join(sizes, "quarter_start")
+    stored = stored_features(dated.selectExpr("*", "4 * year(claim_date) + quarter(claim_date) - 1 AS quarter"), "quarter")
+    profiles = PartProfiles.of(stored, F.col("quarter"))
+    earlier = zip(profiles.numbers.tolist(), (profiles.class_sizes.cumsum(axis=0) - profiles.class_sizes).tolist())
+    sizes = [(quarter, sum(by_label)) for quarter, by_label in earlier if min(by_label) >= min_per_label]
+    tested = _test_each(stored, "quarter", {quarter: profiles.problem(Parts(before=quarter)) for quarter, _ in sizes})
+    sized = tested.join(literal_table(claims.sparkSession, sizes, "quarter int, n_train long"), "quarter")
+    return sized.withColumn("quarter_start", F.expr("add_months(make_date(0, 1, 1), 3 * quarter)")).drop("quarter")
 
 
 def rule_model_agreement(scored: DataFrame) -> DataFrame:
     """Claims and frauds for each combination of the rule flag and the prediction of a model of all claims."""
-    tally = feature_tally(scored, "high_risk")
+    tally = stored_features(scored, "high_risk")
     counted = ("high_risk", "prediction", "claim_count", f"claim_count * {LABEL} AS fraud_count")
     cells = fit_classifier(tally).predict(tally).selectExpr(*counted)
     empty_cells = [(high_risk, prediction, 0, 0) for high_risk in (0, 1) for prediction in (0, 1)]
@@ -115,17 +114,8 @@ def _divided_indicators(claims: DataFrame, draw: Callable[[DataFrame], Marker])
     return mark(indicators)
 
 
-def _class_sizes(tally: DataFrame, part: str) -> list[tuple]:
-    """Legitimate claims and frauds per fold or quarter, in order: a row for each model to be fitted."""
-    return sorted(tally.groupBy(part).agg(*map(F.sum, claims_by_label())).collect())
-
-
-def _test_each(tally: DataFrame, part: str, tested: list, trains_for: Callable[[object], Column]) -> DataFrame:
-    """Fit a model per tested part and measure each on its own part, all in the same passes."""
-    predicted = tally.where(F.col(part).isin(tested))
-    probability = number(None)
-    if tested:
-        probability = probability_per_model(fit_classifiers(tally, [trains_for(value) for value in tested]))
-        predicted = predicted.withColumn(MODEL, F.array_position(F.lit(tested), F.col(part)) - 1)
-    ladder = score_ladder(predicted.withColumn("probability", probability), "probability", [part])
+def _test_each(stored: DataFrame, part: str, problems: Mapping[int, Problem]) -> DataFrame:
+    """Fit a model per tested part, and measure each on its own part."""
+    models = dict(zip(problems, fit_classifiers(stored, F.col(part), list(problems.values())), strict=True))
+    ladder = score_ladder(predict_by_part(stored, part, models), "probability", [part])
     return probability_metrics(ladder, FRAUD_CUTOFF, [part])

@@ -14,16 +14,21 @@ from claimrisk.distributed.lookup import Lookup
 from claimrisk.operators.classifier import Feature, FraudModel
 from claimrisk.operators.indicators import PeerStatistics, ProviderVolumes
 from claimrisk.operators.scoring import Baseline, ScoreScale, ScoringRules
+from claimrisk.operators.splits import Holdout
 from claimrisk.sources.files import Location
 from claimrisk.sources.versions import Version, resolve
 
-_PEERS, _BASELINE, _CLASSIFIER = "peers.json", "baseline.json", "classifier.json"
+# The underscore hides the statistics from readers of a table that is stored in the same version.
+_STATISTICS = "_statistics"
+_PEERS, _BASELINE = f"{_STATISTICS}/peers.json", f"{_STATISTICS}/baseline.json"
+_CLASSIFIER, _HOLDOUT = "classifier.json", "holdout.json"
 
 
 def save_peers(spark: SparkSession, peers: PeerStatistics, version: Version) -> None:
     """Store the category and provider statistics, along with their measured sizes."""
     lookups = {"categories": peers.categories, "provider_volumes": peers.volumes.counts}
-    concurrently(spark, *(partial(lookup.rows.write.parquet, version / name) for name, lookup in lookups.items()))
+    writes = (partial(lookup.rows.write.parquet, version / f"{_STATISTICS}/{name}") for name, lookup in lookups.items())
+    concurrently(spark, *writes)
     tables = {
         name: {"keys": lookup.keys, "size": lookup.size, "schema": lookup.rows.schema.jsonValue()}
         for name, lookup in lookups.items()
@@ -33,12 +38,13 @@ def save_peers(spark: SparkSession, peers: PeerStatistics, version: Version) ->
 
 
 def load_peers(spark: SparkSession, path: str) -> PeerStatistics:
-    """The statistics stored with a baseline or with a model of all claims."""
+    """The statistics stored with a baseline, a model or scored claims."""
     folder = resolve(spark, path)
     stored = Location(spark, f"{folder}/{_PEERS}").read_json()
 
     def lookup(name: str) -> Lookup:
-        rows = spark.read.schema(T.StructType.fromJson(stored[name]["schema"])).parquet(f"{folder}/{name}")
+        schema = T.StructType.fromJson(stored[name]["schema"])
+        rows = spark.read.schema(schema).parquet(f"{folder}/{_STATISTICS}/{name}")
         return Lookup(rows, tuple(stored[name]["keys"]), stored[name]["size"])
 
     volumes = ProviderVolumes(lookup("provider_volumes"), stored["volume_mean"], stored["volume_scale"])
@@ -51,6 +57,11 @@ def save_baseline(spark: SparkSession, baseline: Baseline, version: Version) ->
     Location(spark, version / _BASELINE).write_json({"rules": asdict(baseline.rules), "scale": asdict(baseline.scale)})
 
 
+def has_baseline(spark: SparkSession, folder: str) -> bool:
+    """Whether a baseline was saved in this version's folder."""
+    return Location(spark, f"{folder}/{_BASELINE}").exists()
+
+
 def load_baseline(spark: SparkSession, path: str) -> Baseline:
     """The baseline in force at ``path``."""
     folder = resolve(spark, path)
@@ -68,3 +79,14 @@ def load_model(spark: SparkSession, path: str) -> FraudModel:
     stored = Location(spark, f"{resolve(spark, path)}/{_CLASSIFIER}").read_json()
     features = tuple(Feature(**feature) for feature in stored["features"])
     return FraudModel(features, tuple(stored["coefficients"]), stored["intercept"])
+
+
+def save_holdout(spark: SparkSession, holdout: Holdout, claims_digest: list[int], version: Version) -> None:
+    """Store which claims were held out, and what identifies the table that they were drawn from."""
+    Location(spark, version / _HOLDOUT).write_json(asdict(holdout) | {"claims_digest": claims_digest})
+
+
+def load_holdout(spark: SparkSession, path: str) -> tuple[Holdout, list[int]]:
+    """What ``save_holdout`` stored with the model in force at ``path``."""
+    stored = Location(spark, f"{resolve(spark, path)}/{_HOLDOUT}").read_json()
+    return Holdout(stored["seed"], tuple(stored["last_draws"])), stored["claims_digest"]

@@ -1,12 +1,13 @@
 """Inputs that need a step of preparation before a job can use them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.operators.quality import with_provider_category
-from claimrisk.schemas import CLAIMS, NEW_CLAIMS, PROVIDERS, SCORE_COLUMNS, schema_of
+from claimrisk.operators.scoring import Baseline, fit_baseline
+from claimrisk.plans.artifacts import has_baseline, load_baseline
+from claimrisk.schemas import CLAIMS, NEW_CLAIMS, PROVIDERS, SCORE_COLUMNS, SCORED_CLAIMS
 from claimrisk.sources.tables import StoredTable, read_table
+from claimrisk.sources.versions import version_holding
 
 
 def read_new_claims(spark: SparkSession, new_claims: str, providers: str) -> DataFrame:
@@ -17,15 +18,18 @@ def read_new_claims(spark: SparkSession, new_claims: str, providers: str) -> Dat
 class LabelledClaims:
     """Stored claims that may or may not have been scored already.
 
-    ``rows`` holds the wanted ``columns`` of scored claims, or all ten columns of unscored ones.
-    Work that needs no score should use it directly, and so avoid the joins of scoring.
+    Work that needs no score should use ``rows`` directly, and so avoid the joins of scoring.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *columns: str):
+    def __init__(self, spark: SparkSession, path: str):
         table = StoredTable(spark, path)
-        self._has_scores = table.has_columns(SCORE_COLUMNS)
-        self.rows = table.read(schema_of(*columns) if self._has_scores else CLAIMS)
-
-    def scored_by(self, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows with their stored scores, or else with those that ``score`` adds."""
-        return self.rows if self._has_scores else score(self.rows)
+        self.has_scores = table.has_columns(SCORE_COLUMNS)
+        self.rows = table.read(SCORED_CLAIMS if self.has_scores else CLAIMS)
+        self._made_by = version_holding(spark, path) if self.has_scores else None
+
+    def baseline(self) -> Baseline:
+        """The baseline and rules that the scores were stored with, or else those of the default rules."""
+        spark = self.rows.sparkSession
+        if self._made_by and has_baseline(spark, self._made_by.path):
+            return load_baseline(spark, self._made_by.path)
+        return fit_baseline(self.rows.select(*CLAIMS.names))

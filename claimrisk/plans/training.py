@@ -7,19 +7,19 @@ from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.scratch import materialize
 from claimrisk.functions.draws import DEFAULT_SEED
 from claimrisk.operators import metrics
-from claimrisk.operators.classifier import FRAUD_CUTOFF, feature_tally, fit_classifier
+from claimrisk.operators.classifier import FRAUD_CUTOFF, fit_classifier, stored_features
 from claimrisk.operators.effectiveness import rule_metrics
-from claimrisk.operators.indicators import INDICATORS, PeerStatistics, with_indicators
-from claimrisk.operators.scoring import DEFAULT_RULES, score_claims
+from claimrisk.operators.indicators import INDICATORS, PeerStatistics
+from claimrisk.operators.scoring import ScoringRules
 from claimrisk.operators.splits import IS_TEST, IS_TRAINING, TEST_SIZE, draw_holdout
 from claimrisk.operators.validation import probability_ladder
-from claimrisk.plans.artifacts import load_model, load_peers, save_model, save_peers
+from claimrisk.plans import artifacts
 from claimrisk.plans.inputs import LabelledClaims, read_new_claims
 from claimrisk.plans.publishing import Sorted, publish, report, write_parquet, write_tables
 from claimrisk.schemas import CLAIMS, LABEL
 from claimrisk.sources.files import Location
 from claimrisk.sources.literals import literal_table
-from claimrisk.sources.tables import read_table
+from claimrisk.sources.tables import read_table, spread
 from claimrisk.sources.versions import resolve
 
 METRICS_DOCUMENT = "metrics.json"
@@ -36,41 +36,57 @@ _CONFUSION_CELLS = {
 }
 
 
+class ChangedClaimsError(ValueError):
+    """The claims are not those that a model was trained and validated on."""
+
+
 def train_and_validate(
     spark: SparkSession, claims: str, output: str, test_size: float = TEST_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train on part of the claims, measure on the rest, and save the model with its metrics.
+    """Train on part of the claims, measure on the rest, and save one bundle with its metrics.
 
-    The rule flag is measured on all claims alongside. Returns the figures as one row.
+    The bundle holds the classifier, the scoring baseline and the holdout, so it serves both to
+    evaluate and to predict. The rule flag is measured on all claims. Returns the figures as one row.
     """
     with publish(spark, output, claims) as version:
-        source = LabelledClaims(spark, claims, "claim_id", *INDICATORS, "high_risk", LABEL)
-        scored, with_split = concurrently(
-            spark, lambda: source.scored_by(score_claims), lambda: draw_holdout(source.rows, test_size, seed)
+        source = LabelledClaims(spark, claims)
+        baseline, with_split, digest = concurrently(
+            spark, source.baseline, lambda: draw_holdout(source.rows, test_size, seed), lambda: _digest(source.rows)
         )
-        tally = feature_tally(with_split(scored), "split", "high_risk")
-        rules = _rounded(rule_metrics(tally), *_RULE_COUNTS, "rule_recall", "rule_precision")
-        model, rules_row = concurrently(spark, lambda: fit_classifier(tally.where(IS_TRAINING)), rules.first)
-        ladder = probability_ladder(model, tally.where(IS_TEST))
+        scored = source.rows if source.has_scores else baseline.score(spread(source.rows))
+        stored = stored_features(with_split(scored), "split", "high_risk")
+        rules = _rounded(rule_metrics(stored), *_RULE_COUNTS, "rule_recall", "rule_precision")
+        model, rules_row, _ = concurrently(
+            spark,
+            lambda: fit_classifier(stored.where(IS_TRAINING)),
+            rules.first,
+            lambda: artifacts.save_baseline(spark, baseline, version),
+        )
+        ladder = probability_ladder(model, stored.where(IS_TEST))
         holdout = _rounded(metrics.probability_metrics(ladder, FRAUD_CUTOFF), *_HOLDOUT_FIGURES, *_CONFUSION_CELLS)
         holdout_row = holdout.first()
         figures = literal_table(spark, [holdout_row + rules_row], f"{holdout.schema.toDDL()}, {rules.schema.toDDL()}")
 
-        save_model(spark, model, version)
+        artifacts.save_model(spark, model, version)
+        artifacts.save_holdout(spark, with_split, digest, version)
         settings = {"features": INDICATORS, "test_size": test_size, "random_state": seed}
-        Location(spark, version / METRICS_DOCUMENT).write_json(_nested(holdout_row, rules_row) | settings)
+        document = _nested(holdout_row, rules_row, baseline.rules) | settings
+        Location(spark, version / METRICS_DOCUMENT).write_json(document)
         by_class = [row.asDict() for row in metrics.classification_report(figures).collect()]
         report(version, {row.pop("label"): row for row in by_class})
     return figures
 
 
 def evaluate_model(spark: SparkSession, model: str, claims: str, output: str) -> DataFrame:
-    """Rebuild a saved model's holdout and write its confusion matrix, class report and ROC curve.
+    """Measure a saved model on its own holdout, and write the confusion matrix, class report and ROC curve.
 
-    Nothing is fitted. Returns the unrounded ``summary``, which is written too.
+    Nothing is fitted, and claims that have changed since training are refused. Returns the
+    unrounded ``summary``, which is written too.
     """
     with publish(spark, output, model, claims) as version:
-        ladder = _rebuild_holdout(spark, resolve(spark, model), claims)
+        bundle = resolve(spark, model)
+        holdout = _as_in_training(spark, bundle, claims).where(IS_TEST)
+        ladder = probability_ladder(artifacts.load_model(spark, bundle), metrics.as_tally(holdout))
         measured, curve = concurrently(
             spark,
             lambda: materialize(metrics.probability_metrics(ladder, FRAUD_CUTOFF)),
@@ -84,7 +100,8 @@ def evaluate_model(spark: SparkSession, model: str, claims: str, output: str) ->
             "roc_curve": Sorted(curve, ["false_positives", "true_positives"]),
         }
         report(version, summary.first().asDict())
-        return write_tables(spark, version, tables)["summary"]
+        write_tables(spark, version, tables)
+    return summary
 
 
 def fit_model(spark: SparkSession, claims: str, output: str) -> DataFrame:
@@ -97,30 +114,53 @@ def fit_model(spark: SparkSession, claims: str, output: str) -> DataFrame:
         peers = PeerStatistics.of(rows)
         model, _ = concurrently(
             spark,
-            lambda: fit_classifier(feature_tally(peers.with_indicators(rows))),
-            lambda: save_peers(spark, peers, version),
+            lambda: fit_classifier(stored_features(peers.with_indicators(rows))),
+            lambda: artifacts.save_peers(spark, peers, version),
         )
-        save_model(spark, model, version)
+        artifacts.save_model(spark, model, version)
     return model.terms(spark)
 
 
 def predict_new_claims(spark: SparkSession, model: str, new_claims: str, providers: str, output: str) -> DataFrame:
-    """Apply a saved model of all claims to unlabelled ones, and write the predictions as Parquet."""
+    """Apply any saved model to unlabelled claims, and write the predictions as Parquet."""
     with publish(spark, output, model, new_claims, providers) as version:
         folder = resolve(spark, model)
-        indicators = load_peers(spark, folder).with_indicators(read_new_claims(spark, new_claims, providers))
-        predicted = load_model(spark, folder).predict(indicators)
+        indicators = artifacts.load_peers(spark, folder).with_indicators(read_new_claims(spark, new_claims, providers))
+        predicted = artifacts.load_model(spark, folder).predict(indicators)
         return write_parquet(predicted.select("claim_id", "fraud_probability", "prediction"), version.path)
 
 
-def _rebuild_holdout(spark: SparkSession, model: str, claims: str) -> DataFrame:
-    """The probability ladder of the very claims that the model's training run held out."""
-    classifier = load_model(spark, model)
-    settings = Location(spark, f"{model}/{METRICS_DOCUMENT}").read_json()
-    source = LabelledClaims(spark, claims, "claim_id", *(feature.name for feature in classifier.features), LABEL)
-    with_split = draw_holdout(source.rows, settings["test_size"], settings["random_state"])
-    holdout = with_split(source.scored_by(with_indicators)).where(IS_TEST)
-    return probability_ladder(classifier, metrics.as_tally(holdout))
+def apply_bundle(
+    spark: SparkSession, model: str, claims: str, new_claims: str, providers: str, output: str
+) -> DataFrame:
+    """With one validated bundle, re-check the claims that it was trained on and score and classify new ones."""
+    with publish(spark, output, model, claims, new_claims, providers) as version:
+        bundle = resolve(spark, model)
+        audited = _as_in_training(spark, bundle, claims).withColumn("source", F.lit("claims"))
+        recent = artifacts.load_baseline(spark, bundle).score(read_new_claims(spark, new_claims, providers))
+        marked = recent.withColumns({"source": F.lit("new_claims"), "split": F.lit("new")})
+        predicted = artifacts.load_model(spark, bundle).predict(audited.unionByName(marked, allowMissingColumns=True))
+        columns = ("source", "claim_id", "split", "risk_score", "high_risk", "fraud_probability", "prediction")
+        return write_parquet(predicted.select(*columns), version.path)
+
+
+def _as_in_training(spark: SparkSession, bundle: str, claims: str) -> DataFrame:
+    """The claims with the scores and the ``split`` that they had when the bundle was trained."""
+    source = LabelledClaims(spark, claims)
+    with_split, digest = artifacts.load_holdout(spark, bundle)
+    if _digest(source.rows) != digest:
+        raise ChangedClaimsError(f"The claims at {claims} have changed since {bundle} was trained; train it again")
+    baseline = artifacts.load_baseline(spark, bundle)
+    if source.has_scores and source.baseline().rules == baseline.rules:
+        return with_split(source.rows)
+    return baseline.score(with_split(source.rows.select(*CLAIMS.names)))
+
+
+def _digest(claims: DataFrame) -> list[int]:
+    """The row count and a hash of all that training looks at, whatever the order. CSV stores empty text as null."""
+    texts = (f"coalesce({name}, '')" for name in ("claim_id", "provider_id", "provider_category"))
+    row_hash = f"xxhash64({', '.join(texts)}, claim_amount, '', submission_count, '', {LABEL})"
+    return list(claims.selectExpr("count(*)", f"bit_xor({row_hash})").first())
 
 
 def _rounded(figures: DataFrame, *names: str) -> DataFrame:
@@ -128,12 +168,12 @@ def _rounded(figures: DataFrame, *names: str) -> DataFrame:
     return figures.select(*(F.round(name, METRIC_DECIMALS).alias(name) for name in names))
 
 
-def _nested(holdout: Row, rules: Row) -> dict:
+def _nested(holdout: Row, rules: Row, scoring: ScoringRules) -> dict:
     confusion = {label: holdout[cell] for cell, label in _CONFUSION_CELLS.items()}
     return {
         "holdout": {name: holdout[name] for name in _HOLDOUT_FIGURES} | {"confusion_matrix": confusion},
         "rule_based_top_pct": {
-            "flag_threshold_pct": round(100 * (1 - DEFAULT_RULES.review_quantile)),
+            "flag_threshold_pct": round(100 * (1 - scoring.review_quantile)),
             **{name: rules[name] for name in _RULE_COUNTS},
             "recall": rules.rule_recall,
             "precision": rules.rule_precision,

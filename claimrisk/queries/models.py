@@ -64,6 +64,17 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.evaluate_model(spark, model, scored, data.output("evaluation"))
 
 
+@_empty_without_a_model(f"source string, claim_id string, split string, risk_score double, high_risk int, {_PREDICTION}")
+def release_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audited and new claims, scored and classified by one saved bundle. It is trained first if it is not there."""
+    data = DataFolder(spark, data_dir)
+    claims, model = data.path("claims"), data.output("validated_model")
+    run_unless_current(training.train_and_validate, spark, claims, model)
+    return training.apply_bundle(
+        spark, model, claims, data.path("new_claims"), data.path("providers"), data.output("released_predictions")
+    )
+
+
 @_empty_without_a_model(classifier.TERMS_SCHEMA)
 def fit_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model of all claims, and show what each indicator contributes."""
@@ -89,17 +100,23 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("claim_id", LABEL, "split", "fraud_probability", "prediction")
 
 
+@_empty_without_a_model("label string, precision double, recall double, f1_score double, support double")
 def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's precision, recall and F1 on the holdout, per class."""
     ladder = validation.holdout_ladder(load(spark, data_dir, "claims"))
     return metrics.classification_report(metrics.probability_metrics(ladder, classifier.FRAUD_CUTOFF))
 
 
+@_empty_without_a_model(metrics.ROC_SCHEMA)
 def holdout_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classifier's exact ROC curve on the holdout, for choosing a cutoff other than 0.5."""
     return metrics.roc_curve(validation.holdout_ladder(load(spark, data_dir, "claims")))
 
 
+@_empty_without_a_model(
+    "band int, band_low double, band_high double, claim_count long, fraud_count long,"
+    " mean_probability double, corrected_probability double, fraud_rate double"
+)
 def classifier_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against observed fraud rates on the holdout, to see how far the probabilities can be trusted."""
     return validation.reliability(validation.holdout_ladder(load(spark, data_dir, "claims")))

@@ -5,16 +5,20 @@ import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
-from claimrisk.operators import splits
-from claimrisk.operators.classifier import OneLabelError, feature_tally, fit_classifier
+from claimrisk.distributed import logistic
+from claimrisk.operators import splits, validation
+from claimrisk.operators.classifier import OneLabelError, fit_classifier, stored_features
 from claimrisk.operators.indicators import INDICATORS, with_indicators
+from claimrisk.plans import training
 from claimrisk.queries import models
 from claimrisk.queries.data_folder import load
 from claimrisk.queries.scores_sql import SCORED_NEW
 from claimrisk.schemas import LABEL
 from tests import brute_force
-from tests.support import assert_same_rows, by_claim, table, write_table
+from tests.event_log import recorded_stages
+from tests.support import assert_same_rows, by_claim, table, write_table, written_csv
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +77,7 @@ def test_mllib_finds_the_same_model_from_the_feature_table(spark, awkward_data,
 
 
 def test_constant_features_get_no_weight(spark):
-    model = fit_classifier(feature_tally(with_indicators(table(spark, [{LABEL: 1}, {}, {}]))))
+    model = fit_classifier(stored_features(with_indicators(table(spark, [{LABEL: 1}, {}, {}]))))
     assert [*model.coefficients, model.intercept] == pytest.approx([0] * 5, abs=1e-12)
     assert [feature.scale for feature in model.features] == [1] * 4
 
@@ -139,7 +143,11 @@ def test_cross_validation_tests_each_fold_on_a_model_of_the_others(spark, awkwar
         assert_figures(row, brute_force.Model.fit(scored[fold != row.fold]).measure(scored[fold == row.fold]))
 
 
-def test_backtesting_tests_each_quarter_on_a_model_of_earlier_claims(spark, awkward_data, scored):
+@pytest.mark.parametrize("models_per_pass", [logistic.MODELS_PER_PASS, 3])
+def test_backtesting_tests_each_quarter_on_a_model_of_earlier_claims(
+    spark, awkward_data, scored, monkeypatch, models_per_pass
+):
+    monkeypatch.setattr(logistic, "MODELS_PER_PASS", models_per_pass)
     expected = {}
     for quarter, tested in scored.groupby(scored.claim_date.dt.to_period("Q")):
         earlier = scored[scored.claim_date < quarter.start_time]
@@ -152,6 +160,44 @@ def test_backtesting_tests_each_quarter_on_a_model_of_earlier_claims(spark, awkw
         assert_figures(row, expected[row.quarter_start])
 
 
+def test_stray_years_add_only_a_few_passes_to_a_backtest(spark, medium_data):
+    claims = load(spark, medium_data, "claims")
+    years = F.make_date(F.monotonically_increasing_id().cast("int") + 2030, F.lit(1), F.lit(1))
+    strays = claims.limit(200).withColumn("claim_date", years).checkpoint()
+    with recorded_stages(spark) as stages:
+        quarters = validation.backtest(claims.union(strays)).where("year(quarter_start) >= 2030").collect()
+    assert len(quarters) == 200 and stages.passes_over(30_200) < 35
+
+
+def test_a_bundle_serves_its_own_holdout_and_new_claims(spark, awkward_data, scored, holdout):
+    model, test_claims = holdout
+    released, recent = models.release_model_bundle(spark, awkward_data), brute_force.frame_of(SCORED_NEW, awkward_data)
+    for source, expected in (("claims", scored), ("new_claims", recent)):
+        found = by_claim(released.where(F.col("source") == source))
+        assert found.fraud_probability.to_numpy() == pytest.approx(model.probability(expected), abs=1e-7)
+        assert np.array_equal(found[["risk_score", "high_risk"]], expected[["risk_score", "high_risk"]], equal_nan=True)
+    assert set(by_claim(released.where(splits.IS_TEST)).index) == set(test_claims.index)
+
+
+def test_the_evaluation_tables_and_the_refusal_of_changed_claims(spark, awkward_data, holdout, tmp_path):
+    claims, bundle = f"{awkward_data}/claims.parquet", f"{tmp_path}/model"
+    training.train_and_validate(spark, claims, bundle)
+    training.evaluate_model(spark, bundle, claims, str(tmp_path))
+    expected = holdout[0].measure(holdout[1])
+    cells = [int(row[side]) for row in written_csv(tmp_path, "confusion_matrix") for side in list(row)[1:]]
+    assert cells == [expected[cell] for cell in ("tn", "fp", "fn", "tp")]
+    report = {row["label"]: row for row in written_csv(tmp_path, "classification_report")}
+    assert len(report) == 5 and float(report["Fraud"]["f1_score"]) == pytest.approx(expected["f1_fraud"])
+    fpr, tpr = np.array([[row["fpr"], row["tpr"]] for row in written_csv(tmp_path, "roc_curve")], float).T
+    assert np.trapezoid(tpr, fpr) == pytest.approx(expected["roc_auc"])
+
+    edited = pd.read_parquet(claims, dtype_backend="pyarrow")
+    edited.loc[0, LABEL] = 1 - edited.loc[0, LABEL]
+    edited.to_parquet(tmp_path / "edited.parquet")
+    with pytest.raises(training.ChangedClaimsError, match="have changed"):
+        training.evaluate_model(spark, bundle, f"{tmp_path}/edited.parquet", str(tmp_path))
+
+
 def test_new_claims_are_predicted_with_the_saved_statistics(spark, awkward_data, scored):
     expected = brute_force.Model.fit(scored).probability(brute_force.frame_of(SCORED_NEW, awkward_data))
     found = by_claim(models.predict_new_claims(spark, awkward_data))
@@ -173,6 +219,10 @@ def test_agreement_between_rule_and_model(spark, awkward_data, scored):
         models.fit_classifier,
         models.predict_new_claims,
         models.holdout_predictions,
+        models.holdout_classification_report,
+        models.holdout_roc_curve,
+        models.classifier_reliability,
+        models.release_model_bundle,
         models.cross_validate_classifier,
         models.backtest_classifier,
         models.rule_model_agreement,

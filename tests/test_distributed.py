@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from claimrisk.distributed import windows
 from claimrisk.distributed.components import connected_components
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.distributed.logistic import fit_logistic
+from claimrisk.distributed.logistic import Parts, Problem, fit_logistic
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.sampling import RandomOrder
 from claimrisk.distributed.scratch import CHECKPOINT_SETTING, scratch_root
@@ -109,17 +109,17 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, at_either_s
 
 
 def test_newton_reaches_the_optimum_of_separable_and_of_badly_scaled_problems(spark):
-    problems = [
-        [(-2, 0, 0, 1e6), (-1, 0, 0, 1e6), (1, 0, 1, 1e6)],
-        [(0, 1, 0, 5000), (0.1, 0, 1, 1), (300, -80, 0, 1), (1, 2, 1, 9000), (-40, 9, 1, 2)],
-    ]
-    rows = [(model, *row) for model, problem in enumerate(problems) for row in problem]
-    examples = literal_table(spark, rows, "model int, a double, b double, label int, weight double")
-    for problem, fitted in zip(problems, fit_logistic(examples, ["a", "b"], 2, penalty=1.0), strict=True):
-        a, b, label, weight = np.array(problem).T
+    separable = [(-2, 0, 0), (-1, 0, 0), (1, 0, 1)]
+    badly_scaled = [(0, 1, 0)] * 5000 + [(0.1, 0, 1), (300, -80, 0)] + [(1, 2, 1)] * 9000 + [(-40, 9, 1)] * 2
+    rows = [(part, *row) for part, own in enumerate((separable, badly_scaled)) for row in own]
+    examples = literal_table(spark, rows, "part int, a double, b double, label int")
+    problems = [Problem(Parts(without=1 - part), (weight, weight), (0, 0), (1, 1)) for part, weight in enumerate((1e6, 1))]
+    optima = fit_logistic(examples, ["a", "b"], problems, penalty=1.0)
+    for own, problem, fitted in zip((separable, badly_scaled), problems, optima, strict=True):
+        a, b, label = np.array(own).T
         terms = np.column_stack([a, b, np.ones_like(a)])
-        probability = (1 + np.tanh(terms @ fitted / 2)) / 2
-        assert terms.T @ (weight * (probability - label)) + fitted * [1, 1, 0] == pytest.approx(0, abs=1e-6)
+        errors = problem.class_weights[0] * ((1 + np.tanh(terms @ fitted / 2)) / 2 - label)
+        assert terms.T @ errors + fitted * [1, 1, 0] == pytest.approx(0, abs=1e-6)
 
 
 def test_concurrent_actions_keep_their_order_and_pass_on_failures(spark):
