@@ -89,13 +89,17 @@ def over_slices(frame: DataFrame, keys: Sequence[str], order: Ordering, **measur
     )
 
 
+def over_window(frame: DataFrame, keys: Sequence[str], order: Ordering, **measures: Measure) -> DataFrame:
+    """Like ``over_slices``, with a plain window: for groups that each fit a task."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return frame.withColumns({name: measure.over_rows(window) for name, measure in measures.items()})
+
+
 def over_groups(frame: DataFrame, groups: HotKeys, order: Ordering, **measures: Measure) -> DataFrame:
     """Like ``over_slices``, but only hot groups pay for slicing; the rest use a plain window."""
-    window = Window.partitionBy(*groups.keys).orderBy(*order)
-    plain = {name: measure.over_rows(window) for name, measure in measures.items()}
     return groups.route(
         frame,
-        ordinary=lambda rows: rows.withColumns(plain),
+        ordinary=lambda rows: over_window(rows, groups.keys, order, **measures),
         hot=lambda rows: over_slices(rows, groups.keys, order, **measures),
     )
 

@@ -6,17 +6,21 @@ late arrival cannot undo a newer one. It also carries the values that it ``repla
 totals can be corrected without a recount.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.scratch import stash
+from claimrisk.distributed.skew import HotKeys
+from claimrisk.distributed.windows import group_sum, over_slices, over_window, previous, running_sum
 from claimrisk.functions.nulls import present
 from claimrisk.operators.scoring import SCORING_INPUTS, fit_baseline
-from claimrisk.schemas import LABEL
+from claimrisk.schemas import CLAIMS, LABEL
 
+_ARRIVAL = ("received_at", "submission_id")
 _RECORD_TEXT = ("provider_id", "provider_category", "drug_code", "patient_id", "region")
 RECORD = (*_RECORD_TEXT, "claim_amount", "claim_date")
 
@@ -78,6 +82,42 @@ def apply_submissions(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return paired.selectExpr(*_merged(*stored.columns))
 
 
+def merged_claims(claims: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Any columns of the claims, ``claim_id`` among them, as they stand once all submissions are merged in."""
+    return _paired_in_full(claims, submissions).selectExpr(*_merged(*claims.columns))
+
+
+def version_history(claims: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Every version of every claim: when it held, its values, and which of them it changed.
+
+    A claim's records are its row in ``claims`` and then its submissions in order. A record opens a
+    version if it is the first, or if it differs from the one before it.
+    """
+    fields = [name for name in CLAIMS.names if name in RECORD]
+    delivered = submissions.where(present("claim_id")).select("claim_id", *_ARRIVAL, *fields).distinct()
+    records = claims.select("claim_id", *fields).unionByName(delivered, allowMissingColumns=True)
+    differing = (F.when(~F.col(name).eqNullSafe(F.col("before")[name]), name) for name in fields)
+    changed_fields = F.when(present("before"), F.concat_ws("+", *differing))
+
+    def versions(over: Callable[..., DataFrame], rows: DataFrame) -> DataFrame:
+        compared = over(rows, ["claim_id"], _ARRIVAL, before=previous(*fields))
+        opening = compared.withColumn("changed_fields", changed_fields).where("changed_fields IS DISTINCT FROM ''")
+        one, newest_first = F.lit(1), [F.desc(name) for name in _ARRIVAL]
+        counts = {"later": running_sum(one), "versions": group_sum(one), "successor": previous("received_at")}
+        return over(opening.drop("before"), ["claim_id"], newest_first, **counts)
+
+    hot = HotKeys.find(submissions, ["claim_id"])
+    return hot.route(records, partial(versions, over_window), partial(versions, over_slices)).selectExpr(
+        "claim_id",
+        "versions - later + 1 AS version",
+        "submission_id",
+        "received_at AS valid_from",
+        "successor.received_at AS valid_to",
+        *fields,
+        "changed_fields",
+    )
+
+
 def with_retractions(changed: DataFrame) -> DataFrame:
     """Turn changed rows into entries with a ``sign``: 1 for new values, -1 for those they replaced."""
     fields = ", ".join(changed.schema["replaced"].dataType.names)
@@ -98,11 +138,8 @@ def flag_movements(claims: DataFrame, submissions: DataFrame) -> DataFrame:
     The table is scored on its own terms before and after, so untouched claims can move too. One
     join puts both states of a claim in one row, which is then scored against both baselines.
     """
-    stored = as_unchanged(claims.select("claim_id", *SCORING_INPUTS))
-    fields = [name for name in SCORING_INPUTS if name in RECORD]
-    distinct = submissions.select("submission_id", "received_at", "claim_id", *fields).distinct()
     earlier_values = f"struct({', '.join(f'stored.{name}' for name in SCORING_INPUTS)}) AS earlier"
-    paired = latest_against_stored(distinct, stored, fields, "full")
+    paired = _paired_in_full(claims.select("claim_id", *SCORING_INPUTS), submissions)
     merged = stash(paired.selectExpr(*_merged("claim_id", "change_type", *SCORING_INPUTS), earlier_values))
 
     before, after = concurrently(claims.sparkSession, lambda: fit_baseline(claims), lambda: fit_baseline(merged))
@@ -122,5 +159,11 @@ def flag_movements(claims: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
+def _paired_in_full(claims: DataFrame, submissions: DataFrame) -> DataFrame:
+    fields = [name for name in claims.columns if name in RECORD]
+    distinct = submissions.select(*_ARRIVAL, "claim_id", *fields).distinct()
+    return latest_against_stored(distinct, as_unchanged(claims), fields, "full")
+
+
 def _merged(*columns: str) -> list[str]:
     return [f"{_MERGED[name]} AS {name}" for name in columns]

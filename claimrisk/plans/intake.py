@@ -14,8 +14,10 @@ from claimrisk.operators.submissions import (
     add_to_totals,
     apply_submissions,
     as_unchanged,
+    version_history,
     with_retractions,
 )
+from claimrisk.plans.publishing import publish, write_parquet
 from claimrisk.schemas import CLAIMS, SUBMISSIONS
 from claimrisk.sources.keyed_table import KeyedTable
 from claimrisk.sources.tables import read_table
@@ -24,7 +26,7 @@ _TOTALS_COLUMNS = "month date, claims long, cents double"
 
 
 class ClaimStore:
-    """Four tables in one folder: a ``ledger`` of submissions, ``quarantine``, ``claims`` and ``monthly_totals``.
+    """A folder with a ``ledger`` of submissions, ``quarantine``, ``claims``, ``monthly_totals`` and ``opening_totals``.
 
     A submission enters the ledger once, however often it is delivered. The claims and the
     quarantine follow the ledger, and the totals follow the claims. Each step commits on its own
@@ -37,18 +39,18 @@ class ClaimStore:
         self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SUBMISSIONS, ("submission_id",))
         self.claims = KeyedTable(spark, f"{folder}/claims", f"{CLAIMS.toDDL()}, {MERGE_COLUMNS}", ("claim_id",))
         self.totals = KeyedTable(spark, f"{folder}/monthly_totals", _TOTALS_COLUMNS, ("month",))
+        self.opening_totals = KeyedTable(spark, f"{folder}/opening_totals", _TOTALS_COLUMNS, ("month",))
 
     def start_from(self, claims: DataFrame) -> None:
-        """Store a copy of ``claims``, unless the store already holds claims."""
+        """Store a copy of ``claims`` and their totals, unless the store already holds them."""
         if not self.claims.exists():
             self.claims.upsert(as_unchanged(claims))
+        if not self.opening_totals.exists():
+            self.opening_totals.upsert(_increments(self.claims.read()))
 
     def record(self, submissions: DataFrame) -> None:
         """Add the submissions that the ledger has not seen yet."""
-        seen = self.ledger.read_for(submissions)
-        fresh = materialize(submissions.distinct().join(seen, "submission_id", "left_anti"))
-        if not fresh.isEmpty():
-            self.ledger.upsert(fresh)
+        self.ledger.add_unseen(submissions)
 
     def merge(self) -> DataFrame:
         """Apply the recorded submissions, and return all claims with their ``change_type``."""
@@ -71,13 +73,12 @@ def upsert_submissions(spark: SparkSession, claims: str, submissions: str, outpu
 
 
 def refresh_monthly_totals(spark: SparkSession, claims: str, submissions: str, output: str) -> DataFrame:
-    """Merge submissions, update the stored monthly totals and return each month before and after."""
+    """Merge submissions, update the stored monthly totals, and return each month as in ``claims`` and as it is now."""
     store = _store_with(spark, claims, submissions, output)
-    before = store.refresh_totals()
     store.merge()
     sides = (
         totals.selectExpr("month", f"claims AS claims_{side}", f"cents / 100 AS amount_{side}")
-        for side, totals in (("before", before), ("after", store.refresh_totals()))
+        for side, totals in (("before", store.opening_totals.read()), ("after", store.refresh_totals()))
     )
     restated = DataFrame.join(*sides, on="month", how="full").fillna(0).where("claims_before + claims_after > 0")
     return restated.select(
@@ -85,6 +86,13 @@ def refresh_monthly_totals(spark: SparkSession, claims: str, submissions: str, o
     )
 
 
+def record_claim_history(spark: SparkSession, claims: str, submissions: str, output: str) -> DataFrame:
+    """Store every version of every claim as Parquet, so that what a resubmission changed stays visible."""
+    with publish(spark, output, claims, submissions) as version:
+        history = version_history(read_table(spark, claims, CLAIMS), read_table(spark, submissions, SUBMISSIONS))
+        return write_parquet(history, version.path)
+
+
 def _store_with(spark: SparkSession, claims: str, submissions: str, output: str) -> ClaimStore:
     store = ClaimStore(spark, output)
     concurrently(

@@ -1,5 +1,7 @@
 """Outputs are replaced all at once, and upserts take effect exactly once wherever a run stops."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,12 +11,14 @@ from claimrisk.queries import intake_sql
 from claimrisk.queries.data_folder import load
 from claimrisk.schemas import CLAIMS
 from claimrisk.sources.files import Location
-from claimrisk.sources.keyed_table import KeyedTable
+from claimrisk.sources.keyed_table import BrokenHistoryError, KeyedTable
 from claimrisk.sources.literals import literal_table
+from claimrisk.sources.pruning import days_around
 from claimrisk.sources.tables import read_table
 from claimrisk.sources.versions import new_version, resolve
+from tests.event_log import recorded_stages
 from tests.failures import stopped_before_commit
-from tests.support import assert_matches_sql, assert_same_rows, write_table
+from tests.support import assert_matches_sql, assert_same_rows, column, write_table
 
 COLUMNS = "name string, value long"
 TOTALS_AFTER_MERGE = f"""
@@ -110,10 +114,47 @@ def test_batches_in_any_order_with_replays_and_stops_give_the_same_store(spark,
     assert_same_rows(store.quarantine.read(), submissions.where(F.col("claim_id").isNull()).distinct())
 
 
-def test_applying_the_same_submissions_again_writes_nothing(spark, awkward_data, tmp_path):
+def test_a_restart_and_a_replay_restate_the_same_months(spark, awkward_data, tmp_path):
     paths = (f"{awkward_data}/claims.parquet", f"{awkward_data}/claim_submissions.parquet", str(tmp_path))
-    intake.refresh_monthly_totals(spark, *paths)
+    with stopped_before_commit(f"{tmp_path}/monthly_totals"):
+        intake.refresh_monthly_totals(spark, *paths)
+    assert_matches_sql(intake.refresh_monthly_totals(spark, *paths), intake_sql.REFRESH_MONTHLY_TOTALS, awkward_data)
     files = set(tmp_path.rglob("*"))
-    again = intake.refresh_monthly_totals(spark, *paths)
-    assert again.where("claims_before != claims_after OR amount_before != amount_after").isEmpty()
+    assert_matches_sql(intake.refresh_monthly_totals(spark, *paths), intake_sql.REFRESH_MONTHLY_TOTALS, awkward_data)
     assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_follower_stops_rather_than_skip_an_upsert_that_is_gone(spark, tmp_path):
+    source = KeyedTable(spark, f"{tmp_path}/source", COLUMNS, ("name",))
+    for step in range(3):
+        source.upsert(literal_table(spark, [(f"key{step}", step)], COLUMNS))
+    shutil.copytree(source.path, tmp_path / "reclaimed", ignore=shutil.ignore_patterns("v000002-*"))
+    follower = KeyedTable(spark, f"{tmp_path}/follower", COLUMNS, ("name",))
+    with pytest.raises(BrokenHistoryError):
+        follower.follow(KeyedTable.find(spark, f"{tmp_path}/reclaimed"), lambda rows: rows)
+    follower.follow(source, lambda rows: rows)
+    assert_same_rows(follower.read(), source.read())
+
+
+def test_a_small_batch_gets_only_its_rows_and_reads_little_of_a_large_store(spark, tmp_path, at_either_size):
+    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ("name",), clustered_by="name")
+    keyed.upsert(spark.range(600_000).selectExpr("string(id) AS name", "id AS value"))
+    batch = literal_table(spark, [("17", 0), ("17", 0), ("99999", 0), ("absent", 0)], COLUMNS)
+    with recorded_stages(spark) as stages:
+        assert_same_rows(keyed.read_for(batch), [("17", 17), ("99999", 99_999)])
+    assert 0 < max(stages.values()) <= 60_000
+
+
+def test_one_late_date_does_not_widen_the_days_that_are_read(spark):
+    days = spark.range(2_000).selectExpr("date_from_unix_date(int(id)) AS claim_date", "id")
+    batch = days.where("id = 50 OR id BETWEEN 1900 AND 1940")
+    read = days.where(days_around(batch, "claim_date", 7))
+    assert column(read, "id", "id") == [*range(43, 58), *range(1893, 1948)]
+
+
+def test_a_writer_lists_its_versions_only_once(spark, tmp_path, monkeypatch):
+    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ("name",))
+    keyed.upsert(literal_table(spark, [("a", 1)], COLUMNS))
+    monkeypatch.delattr(Location, "names")
+    keyed.add_unseen(literal_table(spark, [("a", 1), ("b", 2), ("b", 2)], COLUMNS))
+    assert_same_rows(keyed.read(), [("a", 1), ("b", 2)])
