@@ -1,11 +1,12 @@
 """The numbers behind the charts: histograms, a density curve, box plots and correlations.
 
-Amounts repeat heavily, so the order statistics and the density first reduce the claims to a
-count per distinct amount.
+Amounts repeat heavily, so the claims are first reduced to a count per distinct amount. One such
+tally serves the histogram, the density and the box plots.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import materialize
 from claimrisk.distributed.windows import group_sum, over_slices, running_sum
-from claimrisk.functions.hundredths import exact_mean, hundredths
+from claimrisk.functions.hundredths import hundredths
 from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import number, total
 from claimrisk.sources.literals import literal_table
@@ -29,12 +30,40 @@ _KERNEL_REACH = 39
 _NEGLIGIBLE_DENSITY = 1e-15
 
 
-def amount_histogram(claims: DataFrame, bins: int = OVERVIEW_BINS) -> DataFrame:
-    """Amounts in equal bins from the smallest to the largest, with their mean on every row."""
-    amount = F.col("claim_amount")
-    low, high, mean = claims.agg(F.min(amount), F.max(amount), exact_mean(amount)).first()
+def amount_tally(claims: DataFrame, *by: str) -> DataFrame:
+    """The ``claim_count`` of each distinct amount and value of ``by``; stored. Claims without an amount are left out."""
+    priced = claims.where(present("claim_amount"))
+    return materialize(priced.groupBy(*by, "claim_amount").agg(F.count("*").alias("claim_count")))
+
+
+@dataclass(frozen=True)
+class AmountRange:
+    """The number of amounts in a tally, with their extremes, mean and sample deviation where those exist."""
+
+    count: int
+    low: float | None
+    high: float | None
+    mean: float | None
+    deviation: float | None
+
+    @classmethod
+    def of(cls, tally: DataFrame) -> "AmountRange":
+        """The moments are summed exactly, in cents."""
+        amount, claims = F.col("claim_amount"), F.col("claim_count")
+        cents = hundredths(amount).cast("decimal(38,0)")
+        sums = (F.sum(claims), F.sum(cents * claims), F.sum(cents * cents * claims))
+        low, high, *found = tally.where(amount.isNotNull()).agg(F.min(amount), F.max(amount), *sums).first()
+        n, first, second = (int(value or 0) for value in found)
+        deviation = math.sqrt((n * second - first**2) / (n * (n - 1))) / 100 if n > 1 else None
+        return cls(n, low, high, first / (100 * n) if n else None, deviation)
+
+
+def amount_histogram(tally: DataFrame, bins: int = OVERVIEW_BINS, known: AmountRange | None = None) -> DataFrame:
+    """A tally of amounts in equal bins from the smallest to the largest, with their mean on every row."""
+    _, low, high, mean, _ = astuple(known or AmountRange.of(tally))
     span = None if low is None else (low, high) if low < high else (low - 0.5, high + 0.5)
-    return _histogram(claims, amount, F.lit(1), span, bins).withColumn("mean_amount", number(mean))
+    histogram = _histogram(tally, F.col("claim_amount"), F.col("claim_count"), span, bins)
+    return histogram.withColumn("mean_amount", number(mean))
 
 
 def risk_score_histogram(tally: DataFrame, threshold: float | None, bins: int = OVERVIEW_BINS) -> DataFrame:
@@ -44,25 +73,27 @@ def risk_score_histogram(tally: DataFrame, threshold: float | None, bins: int =
     return histogram.withColumn("threshold", number(threshold))
 
 
-def amount_density(claims: DataFrame, points: int = 200, bins: int = PROFILE_BINS) -> DataFrame:
-    """The Gaussian kernel density of the amounts, with Scott's bandwidth, at evenly spaced points.
+def amount_density(
+    tally: DataFrame, points: int = 200, bins: int = PROFILE_BINS, known: AmountRange | None = None
+) -> DataFrame:
+    """The Gaussian kernel density of a tally of amounts, with Scott's bandwidth, at evenly spaced points.
 
     ``scaled_count`` is the density on the scale of a histogram with ``bins`` bins. Without two
     different amounts there is no curve and there are no rows.
     """
     amount, index = F.col("claim_amount"), F.col("index")
-    count, low, high, deviation = claims.agg(F.count(amount), F.min(amount), F.max(amount), F.stddev(amount)).first()
+    count, low, high, _, deviation = astuple(known or AmountRange.of(tally))
     if low == high:
-        return literal_table(claims.sparkSession, [], "point int, amount double, density double, scaled_count double")
+        return literal_table(tally.sparkSession, [], "point int, amount double, density double, scaled_count double")
     bandwidth, step = deviation * count**-0.2, (high - low) / (points - 1)
     nearest, reach = F.rint((amount - low) / step).cast("int"), math.ceil(_KERNEL_REACH * bandwidth / step)
     in_reach = F.sequence(F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(points - 1)))
     point = F.when(index == points - 1, high).otherwise(index * step + low)
     distance = (point - amount) / bandwidth
     kernels = (
-        claims.where(amount.isNotNull())
+        tally.where(amount.isNotNull())
         .groupBy(amount)
-        .count()
+        .agg(F.sum("claim_count").alias("count"))
         .withColumn("index", F.explode(in_reach))
         .select(index, (F.col("count") * F.exp(distance * distance * -0.5)).alias("weight"))
     )
@@ -76,10 +107,10 @@ def amount_density(claims: DataFrame, points: int = 200, bins: int = PROFILE_BIN
     )
 
 
-def amount_box_stats(claims: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
-    """Per category: exact quartiles, whisker ends and the number of amounts beyond each fence."""
-    counts = materialize(_amount_counts(claims))
-    amount, count = F.col("claim_amount"), F.col("count")
+def amount_box_stats(tally: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
+    """From a tally of amounts by category: exact quartiles, whisker ends and the amounts beyond each fence."""
+    counts = tally.where(present("provider_category"))
+    amount, count = F.col("claim_amount"), F.col("claim_count")
     return (
         _fences(counts, reach)
         .attach(counts)
@@ -108,7 +139,7 @@ def amount_box_stats(claims: DataFrame, reach: float = WHISKER_REACH) -> DataFra
 def amount_box_outliers(claims: DataFrame, reach: float = WHISKER_REACH) -> DataFrame:
     """The rows whose amount lies beyond a fence of their category, with the fence that they pass."""
     return (
-        _fences(_amount_counts(claims), reach)
+        _fences(amount_tally(claims.where(present("provider_category")), "provider_category"), reach)
         .attach(claims.select("claim_id", "provider_category", "claim_amount"), "inner")
         .where(_below_fence() | _above_fence())
         .select(
@@ -161,15 +192,9 @@ def _sum_per_index(weights: DataFrame, size: int) -> DataFrame:
     return weights.unionByName(zeros).groupBy("index").agg(F.sum("weight").alias("weight"))
 
 
-def _amount_counts(claims: DataFrame) -> DataFrame:
-    keys = ["provider_category", "claim_amount"]
-    return claims.where(present(*keys)).groupBy(*keys).count()
-
-
 def _fences(amount_counts: DataFrame, reach: float) -> Lookup:
-    ladder = over_slices(
-        amount_counts, ["provider_category"], ["claim_amount"], so_far=running_sum("count"), n=group_sum("count")
-    )
+    measures = {"so_far": running_sum("claim_count"), "n": group_sum("claim_count")}
+    ladder = over_slices(amount_counts, ["provider_category"], ["claim_amount"], **measures)
     quartiles = ladder.groupBy("provider_category").agg(
         _quantile(0.25).alias("q1"), _quantile(0.5).alias("median"), _quantile(0.75).alias("q3")
     )

@@ -8,12 +8,13 @@ from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import materialize
 from claimrisk.distributed.windows import group_sum, over_slices, running_sum
 from claimrisk.functions.dates import month_start, month_text
-from claimrisk.functions.hundredths import exact_mean, exact_sum
+from claimrisk.functions.hundredths import exact_sum
 from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import number, safe_ratio, total, whole_number_quantiles
 from claimrisk.operators.indicators import PeerStatistics, ProviderVolumes, duplicate_flag, high_amount_flag
 from claimrisk.operators.repeats import SERIES, SERIES_ORDER, with_previous_claim
 from claimrisk.operators.scoring import DEFAULT_RULES, ScoringRules, assess_with_repeats
+from claimrisk.operators.summaries import provider_mean_scores
 
 _TOLERANCE = 1e-9
 
@@ -50,14 +51,12 @@ def anomaly_counts(claims: DataFrame) -> DataFrame:
 
 def top_risky_providers(scored: DataFrame, count: int = 15) -> DataFrame:
     """The ``count`` providers with the highest mean risk score, ranked from 1, ties by id."""
-    top = (
-        scored.where(present("provider_id"))
-        .groupBy("provider_id")
-        .agg(exact_mean(F.col("risk_score")).alias("avg_risk_score"))
-        .where(present("avg_risk_score"))
-        .orderBy(F.desc("avg_risk_score"), "provider_id")
-        .limit(count)
-    )
+    return highest_mean_scores(provider_mean_scores().of(scored), count)
+
+
+def highest_mean_scores(means: DataFrame, count: int = 15) -> DataFrame:
+    """``top_risky_providers`` from a table of each provider's ``avg_risk_score``."""
+    top = means.where(present("avg_risk_score")).orderBy(F.desc("avg_risk_score"), "provider_id").limit(count)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("avg_risk_score"), "provider_id", "avg_risk_score")))
     return top.select(F.posexplode(in_order)).selectExpr(
         "col.provider_id", "col.avg_risk_score", "pos + 1 AS risk_rank"

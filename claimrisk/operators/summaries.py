@@ -28,7 +28,7 @@ UPCODING_SCORE_LIMIT = 0.25
 
 @dataclass(frozen=True)
 class Summary:
-    """A table with a row per value of ``keys``. Claims with a null key are left out.
+    """A table with a row per value of ``keys``. Claims with a null key are left out, unless ``with_nulls``.
 
     ``month`` may be a key: it is the first day of ``claim_date``'s month, or ``yyyy-MM`` text.
     """
@@ -36,12 +36,17 @@ class Summary:
     keys: tuple[str, ...]
     measures: dict[str, Column]
     month_as_text: bool = False
+    with_nulls: bool = False
 
     def of(self, claims: DataFrame) -> DataFrame:
         """Compute the table."""
-        groups = _with_month(claims, self.keys).where(present(*self.keys)).groupBy(*self.keys)
+        groups = _with_month(claims, self.keys).where(self.counted()).groupBy(*self.keys)
         return self.present(groups.agg(*self.aggregates()))
 
+    def counted(self) -> Column:
+        """Whether a row's keys earn it a place in the table."""
+        return F.lit(True) if self.with_nulls else present(*self.keys)
+
     def aggregates(self, prefix: str = "") -> list[Column]:
         """The measures, named."""
         return [measure.alias(prefix + name) for name, measure in self.measures.items()]
@@ -61,7 +66,7 @@ def summarise_together(claims: DataFrame, summaries: Mapping[str, Summary]) -> d
     tables = {}
     for name, summary in summaries.items():
         rolled_up = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in summary.keys)
-        rows = grouped.where(F.col("rolled_up") == rolled_up).where(present(*summary.keys))
+        rows = grouped.where(F.col("rolled_up") == rolled_up).where(summary.counted())
         tables[name] = summary.present(rows, f"{name}_")
     return tables
 
@@ -156,6 +161,16 @@ def monthly_claim_counts() -> Summary:
     return Summary(MONTH, {"claim_count": F.count("*")}, month_as_text=True)
 
 
+def claim_counts(key: str) -> Summary:
+    """The number of rows per value of one column, null included."""
+    return Summary((key,), {"claim_count": F.count("*")}, with_nulls=True)
+
+
+def provider_mean_scores() -> Summary:
+    """Each provider's unrounded mean score, over all its categories."""
+    return Summary(("provider_id",), {"avg_risk_score": exact_mean(F.col("risk_score"))})
+
+
 def category_fraud_rates() -> Summary:
     """The share of each category's claims that is labelled fraud."""
     return Summary(CATEGORY, {"fraud_rate": F.avg(LABEL)})

@@ -1,21 +1,26 @@
-"""Jobs that publish CSV tables for dashboards and charts. Each returns its tables as read back."""
+"""Jobs that publish CSV tables for dashboards and charts, each at ``<output>/<name>.csv``.
 
-from collections.abc import Mapping
+Each returns its tables as read back from there, so they last until the output is published again.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.distributed.scratch import materialize
-from claimrisk.functions.hundredths import exact_mean
-from claimrisk.functions.numbers import number
+from claimrisk.distributed.scratch import materialize, stash
 from claimrisk.operators import distributions, summaries
-from claimrisk.operators.providers import top_risky_providers
-from claimrisk.operators.scoring import DEFAULT_RULES, assess_claims, risk_thresholds
+from claimrisk.operators.distributions import AmountRange
+from claimrisk.operators.providers import highest_mean_scores
+from claimrisk.operators.scoring import DEFAULT_RULES, SCORING_INPUTS, ScoringRules, assess_claims
+from claimrisk.operators.submissions import merged_claims
 from claimrisk.operators.summaries import Summary, summarise_together
 from claimrisk.plans.inputs import LabelledClaims
-from claimrisk.plans.publishing import Sorted, publish, write_tables
-from claimrisk.schemas import LABEL, PROCESSED_CLAIMS, SCORED_CLAIMS, SCREENED_CLAIMS
+from claimrisk.plans.publishing import Sorted, publish, read_back, write_tables
+from claimrisk.schemas import CLAIMS, LABEL, PROCESSED_CLAIMS, SCORED_CLAIMS, SCREENED_CLAIMS, SUBMISSIONS
+from claimrisk.sources.literals import literal_table
 from claimrisk.sources.tables import read_table
 
 MONTHLY_TABLE = "monthly_claim_volumes"
@@ -24,17 +29,48 @@ CATEGORY_TABLE = "anomaly_rates_by_category"
 
 Tables = dict[str, DataFrame]
 
+_MARKERS = "claims long, mean_amount double, threshold double"
+_CELL = ["table_name", "row_key", "sub_key", "measure"]
+# Per dashboard table, the expressions for a cell's row key and sub key.
+_CELL_KEYS = {
+    MONTHLY_TABLE: ("month", "'-'"),
+    PROVIDER_TABLE: ("provider_id", "provider_category"),
+    CATEGORY_TABLE: ("provider_category", "'-'"),
+}
+
 
 def export_dashboards(spark: SparkSession, scored_claims: str, output: str) -> Tables:
     """Publish the month, provider and category tables of stored scored claims, from a single scan."""
-    dashboard = {
-        MONTHLY_TABLE: summaries.monthly_claim_volumes(),
-        PROVIDER_TABLE: summaries.provider_risk_scores(),
-        CATEGORY_TABLE: summaries.anomaly_rates_by_category(),
-    }
-    with publish(spark, output, scored_claims) as version:
-        rows = read_table(spark, scored_claims, SCORED_CLAIMS, single_pass=True)
-        return write_tables(spark, version, _sorted_by_key(rows, dashboard))
+
+    def build() -> dict[str, Sorted]:
+        return _main_dashboard(read_table(spark, scored_claims, SCORED_CLAIMS, single_pass=True))
+
+    return _publish_tables(spark, output, [scored_claims], build)
+
+
+def republish_dashboards(
+    spark: SparkSession, claims: str, submissions: str, output: str, rules: ScoringRules = DEFAULT_RULES
+) -> DataFrame:
+    """Publish the dashboard of the claims, then at the same paths that of the claims with the submissions merged in.
+
+    Each edition is scored on its own terms. Returns every figure of either, and how it moved.
+    """
+    audited, feed = read_table(spark, claims, CLAIMS), read_table(spark, submissions, SUBMISSIONS)
+
+    def edition(rows: DataFrame, *inputs: str) -> DataFrame:
+        tables = _publish_tables(spark, output, inputs, lambda: _main_dashboard(assess_claims(rows, rules)))
+        return materialize(dashboard_cells(tables))
+
+    old, merged = concurrently(
+        spark,
+        lambda: edition(audited, claims),
+        lambda: stash(merged_claims(audited.select("claim_id", *SCORING_INPUTS, "claim_date", LABEL), feed)),
+    )
+    sides = {"old": old, "new": edition(merged, claims, submissions)}
+    old, new = (cells.selectExpr(*_CELL, f"value AS {side}_value", f"true AS in_{side}") for side, cells in sides.items())
+    change = """CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed'
+        WHEN old_value <=> new_value THEN 'same' ELSE 'changed' END AS change_type"""
+    return old.join(new, _CELL, "full").selectExpr(*_CELL, "old_value", "new_value", change)
 
 
 def export_bi_dashboards(spark: SparkSession, screened_claims: str, output: str) -> Tables:
@@ -44,68 +80,107 @@ def export_bi_dashboards(spark: SparkSession, screened_claims: str, output: str)
         PROVIDER_TABLE: summaries.bi_provider_risk(),
         CATEGORY_TABLE: summaries.bi_category_anomalies(),
     }
-    with publish(spark, output, screened_claims) as version:
-        rows = read_table(spark, screened_claims, SCREENED_CLAIMS, single_pass=True)
-        return write_tables(spark, version, _sorted_by_key(rows, dashboard))
+
+    def build() -> dict[str, Sorted]:
+        return _sorted_by_key(read_table(spark, screened_claims, SCREENED_CLAIMS, single_pass=True), dashboard)
+
+    return _publish_tables(spark, output, [screened_claims], build)
 
 
 def profile_claims(spark: SparkSession, processed_claims: str, output: str) -> Tables:
-    """Profile a processed extract: provider and monthly summaries, correlations and amount distributions."""
-    with publish(spark, output, processed_claims) as version:
+    """Profile a processed extract in three scans: summaries, correlations and amount distributions."""
+
+    def build() -> dict[str, Sorted]:
         rows = read_table(spark, processed_claims, PROCESSED_CLAIMS)
-        histogram, density, boxes = concurrently(
+        wanted = {"providers": summaries.provider_profile(), "months": summaries.monthly_profile()}
+        grouped, correlations, charts = concurrently(
             spark,
-            lambda: distributions.amount_histogram(rows, distributions.PROFILE_BINS),
-            lambda: distributions.amount_density(rows),
-            lambda: distributions.amount_box_stats(rows),
+            lambda: summarise_together(rows, wanted),
+            lambda: materialize(distributions.correlation_matrix(rows)),
+            lambda: _amount_charts(distributions.amount_tally(rows, *summaries.CATEGORY)),
         )
-        busiest_first = [F.desc("claim_count"), *summaries.PROVIDER]
-        tables = {
-            "provider_summary": Sorted(summaries.provider_profile().of(rows), busiest_first),
-            "eda_monthly_summary": Sorted(summaries.monthly_profile().of(rows), summaries.MONTH),
-            "correlation_matrix": Sorted(distributions.correlation_matrix(rows)),
-            "amount_histogram": Sorted(histogram, ["bin"]),
-            "amount_density": Sorted(density, ["point"]),
-            "amount_box_stats": Sorted(boxes, summaries.CATEGORY),
-        }
-        return write_tables(spark, version, tables)
+        return {
+            "provider_summary": Sorted(grouped["providers"], [F.desc("claim_count"), *summaries.PROVIDER]),
+            "eda_monthly_summary": Sorted(grouped["months"], summaries.MONTH),
+            "correlation_matrix": Sorted(correlations),
+        } | charts
+
+    return _publish_tables(spark, output, [processed_claims], build)
 
 
 def overview_report(spark: SparkSession, claims: str, output: str) -> Tables:
-    """Publish a table for each of the five overview charts, and a ``summary`` of their marker lines."""
-    with publish(spark, output, claims) as version:
-        source = LabelledClaims(spark, claims, *summaries.PROVIDER, "claim_amount", "claim_date", LABEL, "risk_score")
-        claim_charts, score_charts = concurrently(
-            spark,
-            lambda: write_tables(spark, version, _claim_charts(source.rows)),
-            lambda: write_tables(spark, version, _score_charts(source)),
+    """Publish a table for each of the five overview charts, and a ``summary`` of their marker lines.
+
+    Scored claims take one scan. Others take three narrow ones before it, to fit their baseline.
+    """
+    return _publish_tables(spark, output, [claims], lambda: _overview_charts(LabelledClaims(spark, claims)))
+
+
+def dashboard_cells(tables: Tables) -> DataFrame:
+    """A row per dashboard table, table row and numeric column, with its ``value``."""
+
+    def cells_of(name: str) -> DataFrame:
+        row_key, sub_key = _CELL_KEYS[name]
+        numbers = (f"double({column})" for column in tables[name].drop(row_key, sub_key).columns)
+        keyed = tables[name].selectExpr(
+            f"'{name}' AS table_name", f"string({row_key}) AS row_key", f"{sub_key} AS sub_key", *numbers
         )
-    return claim_charts | score_charts
+        return keyed.unpivot(_CELL[:-1], None, "measure", "value")
 
+    return reduce(DataFrame.union, map(cells_of, tables))
 
-def _claim_charts(claims: DataFrame) -> dict[str, Sorted]:
-    rates = summaries.category_fraud_rates().of(claims)
-    percentages = rates.selectExpr("provider_category", "100 * fraud_rate AS fraud_pct")
+
+def _publish_tables(
+    spark: SparkSession, output: str, inputs: Sequence[str], build: Callable[[], dict[str, Sorted]]
+) -> Tables:
+    with publish(spark, output, *inputs) as version:
+        write_tables(spark, version, tables := build())
+    return read_back(spark, version, tables)
+
+
+def _main_dashboard(scored: DataFrame) -> dict[str, Sorted]:
+    dashboard = {
+        MONTHLY_TABLE: summaries.monthly_claim_volumes(),
+        PROVIDER_TABLE: summaries.provider_risk_scores(),
+        CATEGORY_TABLE: summaries.anomaly_rates_by_category(),
+    }
+    return _sorted_by_key(scored, dashboard)
+
+
+def _amount_charts(tally: DataFrame) -> dict[str, Sorted]:
+    known, boxes = concurrently(
+        tally.sparkSession, lambda: AmountRange.of(tally), lambda: distributions.amount_box_stats(tally)
+    )
     return {
-        "amount_histogram": Sorted(distributions.amount_histogram(claims), ["bin"]),
-        "fraud_by_category": Sorted(percentages, [F.desc("fraud_pct"), "provider_category"]),
-        "monthly_volume": Sorted(summaries.monthly_claim_counts().of(claims), summaries.MONTH),
+        "amount_histogram": Sorted(distributions.amount_histogram(tally, distributions.PROFILE_BINS, known), ["bin"]),
+        "amount_density": Sorted(distributions.amount_density(tally, known=known), ["point"]),
+        "amount_box_stats": Sorted(boxes, summaries.CATEGORY),
     }
 
 
-def _score_charts(source: LabelledClaims) -> dict[str, Sorted]:
-    scored = source.scored_by(assess_claims)
-    tally = materialize(scored.groupBy("risk_score").agg(F.count("*").alias("claim_count")))
-    (threshold,) = risk_thresholds(tally, [DEFAULT_RULES.review_quantile])
-    summary = source.rows.agg(
-        F.count("*").alias("claims"),
-        exact_mean(F.col("claim_amount")).alias("mean_amount"),
-        number(threshold).alias("threshold"),
+def _overview_charts(source: LabelledClaims) -> dict[str, Sorted]:
+    baseline = source.baseline()
+    wanted = {
+        "amounts": summaries.claim_counts("claim_amount"),
+        "scores": summaries.claim_counts("risk_score"),
+        "categories": summaries.category_fraud_rates(),
+        "months": summaries.monthly_claim_counts(),
+        "providers": summaries.provider_mean_scores(),
+    }
+    grouped = summarise_together(source.rows if source.has_scores else baseline.assess(source.rows), wanted)
+    amounts, threshold = grouped["amounts"], baseline.scale.threshold
+    known, (claims,) = concurrently(
+        amounts.sparkSession, lambda: AmountRange.of(amounts), amounts.agg(F.sum("claim_count")).first
     )
+    markers = [(claims or 0, known.mean, threshold)]
+    percentages = grouped["categories"].selectExpr("provider_category", "100 * fraud_rate AS fraud_pct")
     return {
-        "top_providers": Sorted(top_risky_providers(scored)),
-        "risk_score_histogram": Sorted(distributions.risk_score_histogram(tally, threshold), ["bin"]),
-        "summary": Sorted(summary),
+        "amount_histogram": Sorted(distributions.amount_histogram(amounts, known=known), ["bin"]),
+        "fraud_by_category": Sorted(percentages, [F.desc("fraud_pct"), "provider_category"]),
+        "monthly_volume": Sorted(grouped["months"], summaries.MONTH),
+        "top_providers": Sorted(highest_mean_scores(grouped["providers"])),
+        "risk_score_histogram": Sorted(distributions.risk_score_histogram(grouped["scores"], threshold), ["bin"]),
+        "summary": Sorted(literal_table(amounts.sparkSession, markers, _MARKERS)),
     }
 
 

@@ -1,10 +1,10 @@
 """Dashboard tables, one by one and as published sets."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimrisk.distributed.scratch import new_scratch_folder
 from claimrisk.operators import summaries
 from claimrisk.operators.scoring import assess_claims
 from claimrisk.operators.upcoding import with_high_amount_flag
@@ -20,12 +20,6 @@ _CHART_AXES = {
     "top_providers": ("provider_id", "avg_risk_score"),
     "risk_score_histogram": ("bin", "claim_count"),
 }
-# Per dashboard table, the expressions for a cell's row key and sub key.
-_CELL_KEYS = {
-    reporting.MONTHLY_TABLE: ("month", "'-'"),
-    reporting.PROVIDER_TABLE: ("provider_id", "provider_category"),
-    reporting.CATEGORY_TABLE: ("provider_category", "'-'"),
-}
 
 
 def export_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +27,25 @@ def export_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     scored = data.output("scored_claims")
     run_unless_current(scoring.score_claims, spark, data.path("claims"), scored)
-    return _cells(reporting.export_dashboards(spark, scored, data.output("dashboards")))
+    return reporting.dashboard_cells(reporting.export_dashboards(spark, scored, new_scratch_folder(spark, "dashboards")))
+
+
+def republish_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the main dashboard before and after merging the feed, and show how each figure moved."""
+    data, output = DataFolder(spark, data_dir), new_scratch_folder(spark, "dashboards")
+    return reporting.republish_dashboards(spark, data.path("claims"), data.path("claim_submissions"), output)
 
 
 def export_bi_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the BI tables of the screened claims, and list every number written."""
-    data = DataFolder(spark, data_dir)
-    return _cells(reporting.export_bi_dashboards(spark, data.path("screened_claims"), data.output("bi_dashboards")))
+    data, output = DataFolder(spark, data_dir), new_scratch_folder(spark, "bi-dashboards")
+    return reporting.dashboard_cells(reporting.export_bi_dashboards(spark, data.path("screened_claims"), output))
 
 
 def claims_overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tables of the five overview charts, and list every data point."""
     data = DataFolder(spark, data_dir)
-    tables = reporting.overview_report(spark, data.path("claims"), data.output("charts"))
+    tables = reporting.overview_report(spark, data.path("claims"), new_scratch_folder(spark, "charts"))
     tables["summary"] = tables["summary"].unpivot([], None, "figure", "number")
     points = (
         tables[chart].selectExpr(f"'{chart}' AS chart", f"string({label}) AS label", f"double({value}) AS value")
@@ -92,17 +92,3 @@ def bi_provider_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def bi_category_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the screening's upcoding score passes its limit in each category."""
     return summaries.bi_category_anomalies().of(load(spark, data_dir, "screened_claims"))
-
-
-def _cells(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A row per table, table row and numeric column."""
-
-    def cells_of(name: str) -> DataFrame:
-        row_key, sub_key = _CELL_KEYS[name]
-        numbers = (f"double({column})" for column in tables[name].drop(row_key, sub_key).columns)
-        keyed = tables[name].selectExpr(
-            f"'{name}' AS table_name", f"string({row_key}) AS row_key", f"{sub_key} AS sub_key", *numbers
-        )
-        return keyed.unpivot(["table_name", "row_key", "sub_key"], None, "measure", "value")
-
-    return reduce(DataFrame.union, map(cells_of, tables))

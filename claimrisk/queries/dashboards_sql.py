@@ -1,8 +1,9 @@
 """DuckDB definitions of the results in ``dashboards``."""
 
 from claimrisk.queries.exploration_sql import AMOUNT_HISTOGRAM, RISK_SCORE_HISTOGRAM
+from claimrisk.queries.intake_sql import UPSERT_CLAIM_SUBMISSIONS
 from claimrisk.queries.investigations_sql import TOP_RISKY_PROVIDERS
-from claimrisk.queries.scores_sql import CLAIMS, SCORED, money_sum, without_nan
+from claimrisk.queries.scores_sql import CLAIMS, SCORED, money_sum, scored, without_nan
 
 SCREENED = without_nan("screened_claims", "risk_score", "upcoding_score")
 
@@ -103,6 +104,19 @@ GROUP BY provider_category
 
 EXPORT_DASHBOARDS = _cells(MONTHLY_CLAIM_VOLUMES, PROVIDER_RISK_SCORES, ANOMALY_RATES_BY_CATEGORY)
 
+REPUBLISH_DASHBOARDS = f"""
+WITH earlier AS ({EXPORT_DASHBOARDS}),
+later AS ({EXPORT_DASHBOARDS.replace(SCORED, scored(f"({UPSERT_CLAIM_SUBMISSIONS})"))})
+SELECT table_name, row_key, sub_key, measure, earlier.value AS old_value, later.value AS new_value,
+    CASE
+        WHEN earlier.measure IS NULL THEN 'added'
+        WHEN later.measure IS NULL THEN 'removed'
+        WHEN old_value IS DISTINCT FROM new_value THEN 'changed'
+        ELSE 'same'
+    END AS change_type
+FROM earlier FULL JOIN later USING (table_name, row_key, sub_key, measure)
+"""
+
 EXPORT_BI_DASHBOARDS = _cells(BI_MONTHLY_VOLUMES, BI_PROVIDER_RISK, BI_CATEGORY_ANOMALIES)
 
 CLAIMS_OVERVIEW_REPORT = f"""

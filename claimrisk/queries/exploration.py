@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimrisk.distributed.scratch import new_scratch_folder
 from claimrisk.operators import distributions, estimates, summaries
 from claimrisk.operators.scoring import tally_scores
 from claimrisk.plans import reporting
@@ -10,8 +11,8 @@ from claimrisk.queries.data_folder import DataFolder, load
 
 def profile_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole profile of the processed extract, and return its provider summary."""
-    data = DataFolder(spark, data_dir)
-    return reporting.profile_claims(spark, data.path("processed_claims"), data.output("profile"))["provider_summary"]
+    data, output = DataFolder(spark, data_dir), new_scratch_folder(spark, "profile")
+    return reporting.profile_claims(spark, data.path("processed_claims"), output)["provider_summary"]
 
 
 def eda_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim amounts in 60 equal bins, with their mean."""
-    return distributions.amount_histogram(load(spark, data_dir, "claims"))
+    return distributions.amount_histogram(distributions.amount_tally(load(spark, data_dir, "claims")))
 
 
 def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +43,13 @@ def risk_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth curve over the processed extract's histogram of amounts."""
-    return distributions.amount_density(load(spark, data_dir, "processed_claims"))
+    return distributions.amount_density(distributions.amount_tally(load(spark, data_dir, "processed_claims")))
 
 
 def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of each category's amounts in the processed extract."""
-    return distributions.amount_box_stats(load(spark, data_dir, "processed_claims"))
+    processed = load(spark, data_dir, "processed_claims")
+    return distributions.amount_box_stats(distributions.amount_tally(processed, "provider_category"))
 
 
 def amount_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,13 +45,13 @@ def test_the_roc_curve_drops_points_between_equal_steps(spark, at_either_size):
     [((0, 1, 10), [2, 0, 0, 0, 1]), ((0.1, 0.3, 0.6), [1, 0, 1, 0, 1]), ((7, 7), [0, 0, 2, 0, 0]), ((None,), [])],
 )
 def test_histogram_edges(spark, values, counts):
-    histogram = distributions.amount_histogram(table(spark, amounts(*values)), bins=5)
+    histogram = distributions.amount_histogram(distributions.amount_tally(table(spark, amounts(*values))), bins=5)
     assert column(histogram, "claim_count", "bin") == counts
 
 
 def test_an_amount_on_a_fence_is_inside(spark):
-    claims = table(spark, amounts(-0.21, 0.1, 0.2, 0.3, 0.6))
-    assert distributions.amount_box_stats(claims).first()[1:] == pytest.approx((5, 0.1, 0.2, 0.3, 0.1, 0.6, 1, 0))
+    tally = distributions.amount_tally(table(spark, amounts(-0.21, 0.1, 0.2, 0.3, 0.6)), "provider_category")
+    assert distributions.amount_box_stats(tally).first()[1:] == pytest.approx((5, 0.1, 0.2, 0.3, 0.1, 0.6, 1, 0))
 
 
 def test_a_constant_column_has_no_correlation_even_with_itself(spark):

@@ -6,8 +6,9 @@ import pytest
 
 from claimrisk.operators import repeats
 from claimrisk.operators.scoring import score_claims
-from claimrisk.queries import dashboards, intake
+from claimrisk.queries import dashboards, exploration, intake
 from claimrisk.queries.data_folder import load
+from tests.event_log import recorded_stages
 from tests.support import physical_plan, settings
 
 
@@ -47,3 +48,17 @@ def test_repeat_searches_scan_and_shuffle_once(spark, small_data, search):
 
 def test_filtering_validated_lines_does_not_split_them_again(spark, small_data):
     assert physical_plan(intake.claims_csv_rejects(spark, small_data)).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "passes"),
+    [(dashboards.claims_overview_report, "claims", 4), (exploration.profile_claims, "processed_claims", 3)],
+)
+def test_reports_make_few_passes_in_all(spark, medium_data, query, table, passes):
+    with recorded_stages(spark) as stages:
+        query(spark, medium_data).collect()
+    assert stages.passes_over(load(spark, medium_data, table).count()) == passes
+
+
+def test_an_export_is_numbered_straight_from_its_files(spark, small_data):
+    assert "region" in scanned_columns(physical_plan(intake.export_claims_by_date(spark, small_data)))
