@@ -13,16 +13,17 @@ from claimrisk.operators.scoring import ScoringRules
 from claimrisk.plans import exchange, feeds, intake, reporting, scoring, stages, training
 from claimrisk.queries import catalog
 from claimrisk.session import build_session
-from claimrisk.sources import tables, versions
+from claimrisk.sources import csv_files, tables, versions
 
 COMMANDS: dict[str, Callable[..., object]] = {
-    "generate": exchange.generate_claims,
     "load-csv": exchange.load_csv_files,
     "export-csv": exchange.export_claims_by_date,
     "upsert": intake.upsert_submissions,
     "refresh-totals": intake.refresh_monthly_totals,
+    "history": intake.record_claim_history,
     "label": scoring.label_claims,
     "score": scoring.score_claims,
+    "score-csv": scoring.score_csv_files,
     "route": scoring.route_claims,
     "freeze-baseline": scoring.freeze_baseline,
     "score-new": scoring.score_new_claims,
@@ -30,7 +31,9 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "evaluate": training.evaluate_model,
     "fit": training.fit_model,
     "predict": training.predict_new_claims,
+    "apply-bundle": training.apply_bundle,
     "dashboards": reporting.export_dashboards,
+    "republish": reporting.republish_dashboards,
     "bi-dashboards": reporting.export_bi_dashboards,
     "profile": reporting.profile_claims,
     "overview": reporting.overview_report,
@@ -40,6 +43,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "stream-review-alerts": feeds.alert_on_new_claims,
     "query": catalog.run_query,
     "show": tables.open_table,
+    "show-csv": csv_files.read_csv_inferred,
     "locate": versions.resolve,
 }
 

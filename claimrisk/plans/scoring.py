@@ -9,12 +9,14 @@ from claimrisk.operators import labels, scoring
 from claimrisk.operators.review import deep_review_queue, review_summary
 from claimrisk.operators.scoring import DEFAULT_RULES, ScoringRules
 from claimrisk.plans.artifacts import load_baseline, save_baseline
-from claimrisk.plans.exchange import date_order
+from claimrisk.plans.exchange import date_order, sort_lines
 from claimrisk.plans.inputs import read_new_claims
 from claimrisk.plans.publishing import publish, report, write_parquet
-from claimrisk.schemas import CLAIMS, SCORED_CLAIMS
-from claimrisk.sources.csv_files import read_csv, write_csv
+from claimrisk.schemas import CLAIMS, CSV_LINES, SCORED_CLAIMS
+from claimrisk.sources.csv_files import write_csv
+from claimrisk.sources.csv_lines import read_lines
 from claimrisk.sources.tables import read_table, spread
+from claimrisk.sources.versions import Version, resolve
 
 
 def label_claims(
@@ -25,12 +27,13 @@ def label_claims(
     fraud_rate: float = labels.FRAUD_RATE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Label new claims by rule, top the labels up to the fraud rate and write them as CSV in date order."""
+    """Label new claims by rule, top the labels up to the fraud rate and write ``labelled_claims.csv`` in date order."""
     with publish(spark, output, new_claims, providers) as version:
-        labelled = labels.label_claims(read_new_claims(spark, new_claims, providers), fraud_rate, seed)
+        categorised = read_new_claims(spark, new_claims, providers)
+        labelled = write_parquet(labels.label_claims(categorised, fraud_rate, seed), version.path)
         _, summary = concurrently(
             spark,
-            lambda: write_csv(labelled.select(*CLAIMS.names), version.path, date_order()),
+            lambda: write_csv(labelled.select(*CLAIMS.names), version.stage_csv("labelled_claims"), date_order()),
             labels.label_summary(labelled).first,
         )
         report(version, summary.asDict())
@@ -38,20 +41,24 @@ def label_claims(
 
 
 def score_claims(spark: SparkSession, claims: str, output: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """Score claims against their own table, flag the riskiest and write all 19 columns as CSV."""
+    """Score claims against their own table, flag the riskiest and write all 19 columns as ``scored_claims.csv``.
+
+    Later jobs that are given ``output`` read the same rows as Parquet, along with the rules and the baseline.
+    """
     with publish(spark, output, claims) as version:
-        rows = read_table(spark, claims, CLAIMS)
-        baseline, tally = scoring.tally_scores(rows, rules=rules)
-        _, summary = concurrently(
-            spark,
-            lambda: write_csv(baseline.score(spread(rows)), version.path),
-            review_summary(tally, baseline.scale.threshold).first,
-        )
-        report(version, summary.asDict())
-    # Scoring the rows again is cheaper than parsing the files, unless it takes a shuffle.
-    if baseline.peers.volumes.counts.is_small:
-        return baseline.score(rows)
-    return read_csv(spark, version.path, SCORED_CLAIMS)
+        return _store_scored(read_table(spark, claims, CLAIMS), rules, version, version.path)
+
+
+def score_csv_files(spark: SparkSession, files: str, output: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Score a folder of senders' CSV files as one table, setting bad lines aside in ``quarantine``."""
+    with publish(spark, output, files) as version:
+        return _score_lines(read_lines(spark, resolve(spark, files)), rules, version)
+
+
+def score_csv_lines(spark: SparkSession, lines: str, output: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Score claim CSV files that have already been landed as a table of lines."""
+    with publish(spark, output, lines) as version:
+        return _score_lines(read_table(spark, lines, CSV_LINES), rules, version)
 
 
 def freeze_baseline(spark: SparkSession, claims: str, output: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -80,3 +87,22 @@ def route_claims(spark: SparkSession, claims: str, output: str, rules: ScoringRu
             lambda: write_parquet(unflagged, version / "light_triage"),
         )
     return queue
+
+
+def _score_lines(lines: DataFrame, rules: ScoringRules, version: Version) -> DataFrame:
+    return _store_scored(sort_lines(lines, version, "file_name"), rules, version, version / "scored_claims")
+
+
+def _store_scored(claims: DataFrame, rules: ScoringRules, version: Version, path: str) -> DataFrame:
+    """Claims are joined to their statistics once, into Parquet at ``path``. The CSV is derived from that."""
+    spark = claims.sparkSession
+    baseline, tally = scoring.tally_scores(claims, rules=rules)
+    scored = write_parquet(baseline.score(spread(claims)), path)
+    *_, summary = concurrently(
+        spark,
+        lambda: write_csv(scored.select(*SCORED_CLAIMS.names), version.stage_csv("scored_claims")),
+        lambda: save_baseline(spark, baseline, version),
+        review_summary(tally, baseline.scale.threshold).first,
+    )
+    report(version, summary.asDict())
+    return scored

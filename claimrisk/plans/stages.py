@@ -1,6 +1,6 @@
 """The whole run, from unlabelled claims to model, evaluation and dashboards.
 
-Stages hand over through their stored outputs only. A stage counts as finished once it has
+Stages hand over through their stored Parquet only. A stage counts as finished once it has
 committed an output made from the current versions of its inputs. A restart therefore keeps what
 is finished, and redoing a stage makes everything downstream of it due again.
 """
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.plans import exchange, reporting, scoring, training
+from claimrisk.plans import reporting, scoring, training
 from claimrisk.plans.publishing import run_unless_current
-from claimrisk.schemas import CLAIMS, LABEL, SCORED_CLAIMS
+from claimrisk.schemas import LABEL
 from claimrisk.sources.tables import open_table
 
 
@@ -29,19 +29,17 @@ class Stage(NamedTuple):
 # A stage's name is also the folder, below the run's output folder, that it writes.
 STAGES = {
     "labelled_claims": Stage(scoring.label_claims, ("new_claims", "providers")),
-    "labelled_parquet": Stage(partial(exchange.convert_to_parquet, schema=CLAIMS), ("labelled_claims",)),
-    "scored_claims": Stage(scoring.score_claims, ("labelled_parquet",)),
-    "scored_parquet": Stage(partial(exchange.convert_to_parquet, schema=SCORED_CLAIMS), ("scored_claims",)),
-    "model": Stage(training.train_and_validate, ("scored_parquet",)),
-    "evaluation": Stage(training.evaluate_model, ("model", "scored_parquet")),
-    "dashboards": Stage(reporting.export_dashboards, ("scored_parquet",)),
-    "charts": Stage(reporting.overview_report, ("scored_parquet",)),
+    "scored_claims": Stage(scoring.score_claims, ("labelled_claims",)),
+    "model": Stage(training.train_and_validate, ("scored_claims",)),
+    "evaluation": Stage(training.evaluate_model, ("model", "scored_claims")),
+    "dashboards": Stage(reporting.export_dashboards, ("scored_claims",)),
+    "charts": Stage(reporting.overview_report, ("scored_claims",)),
 }
 
 # The stored tables that sum up a run, each with the figures that are taken from it.
 _FIGURES = {
-    "labelled_parquet": ("count(*) AS labelled_claims", f"count_if({LABEL} = 1) AS fraud_claims"),
-    "scored_parquet": ("count(*) AS scored_claims", "count_if(high_risk = 1) AS flagged_claims"),
+    "labelled_claims": ("count(*) AS labelled_claims", f"count_if({LABEL} = 1) AS fraud_claims"),
+    "scored_claims": ("count(*) AS scored_claims", "count_if(high_risk = 1) AS flagged_claims"),
     "evaluation/summary": ("bigint(n_test)", "bigint(n_fraud_test)", "double(roc_auc)"),
     f"dashboards/{reporting.MONTHLY_TABLE}": ("count(*) AS monthly_rows",),
     f"dashboards/{reporting.PROVIDER_TABLE}": ("count(*) AS provider_rows",),
@@ -56,7 +54,7 @@ def run_all_stages(spark: SparkSession, new_claims: str, providers: str, output:
         for name in names:
             run_unless_current(STAGES[name].job, spark, *_paths(name, new_claims, providers, output))
 
-    finish("labelled_claims", "labelled_parquet", "scored_claims", "scored_parquet")
+    finish("labelled_claims", "scored_claims")
     branches = (("model", "evaluation"), ("dashboards",), ("charts",))
     concurrently(spark, *(partial(finish, *branch) for branch in branches))
     return stored_figures(spark, output)

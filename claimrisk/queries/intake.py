@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.distributed.scratch import new_scratch_folder
 from claimrisk.operators import quality, submissions
-from claimrisk.plans import exchange, intake
+from claimrisk.plans import exchange, intake, scoring
 from claimrisk.queries.data_folder import DataFolder, load
+from claimrisk.schemas import SCORE_COLUMNS
 from claimrisk.sources import csv_lines
 
 
@@ -20,6 +21,14 @@ def claims_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.rejected_lines(csv_lines.validate_lines(load(spark, data_dir, "claim_csv_lines")))
 
 
+def score_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines of senders' CSV files, scored together as one table. Bad lines are quarantined."""
+    data = DataFolder(spark, data_dir)
+    scored = scoring.score_csv_lines(spark, data.path("claim_csv_lines"), data.output("scored_csv_files"))
+    described_by = ("line_id", "file_name", "claim_id", "provider_id", "provider_category", "claim_amount")
+    return scored.select(*described_by, *SCORE_COLUMNS)
+
+
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column of each CSV file turns out to have."""
     return csv_lines.infer_column_types(load(spark, data_dir, "claim_csv_lines"))
@@ -28,7 +37,7 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_claims_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """All claims written as CSV in date order and read back, each with its place in the files."""
     data = DataFolder(spark, data_dir)
-    return exchange.export_claims_by_date(spark, data.path("claims"), data.output("claims_by_date"))
+    return exchange.export_claims_by_date(spark, data.path("claims"), new_scratch_folder(spark, "claims-by-date"))
 
 
 def claims_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +62,13 @@ def refresh_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.refresh_monthly_totals(spark, data.path("claims"), data.path("claim_submissions"), store)
 
 
+def claim_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of each claim, when it held and what it changed, so that quietly raised amounts stay visible."""
+    data = DataFolder(spark, data_dir)
+    inputs = (data.path("claims"), data.path("claim_submissions"))
+    return intake.record_claim_history(spark, *inputs, data.output("claim_history"))
+
+
 def rescore_after_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that enter or leave the high-risk set once the feed is merged."""
     return submissions.flag_movements(load(spark, data_dir, "claims"), load(spark, data_dir, "claim_submissions"))

@@ -2,6 +2,7 @@
 
 from claimrisk.queries.scores_sql import CLAIMS, money_sum, ratio, scored, without_nan
 from claimrisk.schemas import CLAIMS as CLAIM_SCHEMA
+from claimrisk.schemas import SCORE_COLUMNS
 
 _CSV_FIELD = '("([^"]|"")*"|[^",]*)'
 
@@ -137,3 +138,25 @@ SELECT claim_id, if(rescored.high_risk = 1, 'entered', 'left') AS movement, chan
 FROM {scored(f"({UPSERT_CLAIM_SUBMISSIONS})")} AS rescored LEFT JOIN {scored(CLAIMS)} AS earlier USING (claim_id)
 WHERE rescored.high_risk != coalesce(earlier.high_risk, 0)
 """
+
+_VERSIONED = ("provider_id", "provider_category", "drug_code", "claim_amount", "claim_date", "patient_id", "region")
+_DIFFERING = ", ".join(f"if({name} IS DISTINCT FROM lag({name}) OVER arrival, '{name}', NULL)" for name in _VERSIONED)
+_ARRIVAL = "arrival AS (PARTITION BY claim_id ORDER BY received_at NULLS FIRST, submission_id)"
+
+CLAIM_VERSION_HISTORY = f"""
+WITH compared AS (
+    SELECT *, if(row_number() OVER arrival = 1, NULL, concat_ws('+', {_DIFFERING})) AS changed_fields
+    FROM (FROM {CLAIMS} UNION ALL BY NAME FROM {SUBMISSIONS} WHERE claim_id IS NOT NULL)
+    WINDOW {_ARRIVAL}
+)
+SELECT claim_id, row_number() OVER arrival AS version, submission_id, received_at AS valid_from,
+    lead(received_at) OVER arrival AS valid_to, {", ".join(_VERSIONED)}, changed_fields
+FROM compared
+WHERE changed_fields IS DISTINCT FROM ''
+WINDOW {_ARRIVAL}
+"""
+
+SCORE_CSV_FILES = f"""
+SELECT line_id, file_name, claim_id, provider_id, provider_category, claim_amount, {", ".join(SCORE_COLUMNS)}
+FROM {scored(f"({LOAD_CLAIMS_CSV})")} JOIN claim_csv_lines USING (line_id)
+"""

@@ -6,14 +6,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from claimrisk.plans import exchange
+from claimrisk.plans import exchange, scoring
 from claimrisk.schemas import CLAIMS, CSV_LINES, LABEL, PROVIDERS
 from claimrisk.sources import csv_lines
 from claimrisk.sources.csv_files import read_csv, read_csv_inferred
 from claimrisk.sources.tables import open_table, read_table
 from claimrisk.sources.versions import current_version
 from tests.awkward_tables import AWKWARD_TEXTS
-from tests.support import amounts, column, day, settings, table, write_table, written_csv
+from tests.support import amounts, assert_same_rows, column, day, settings, table, write_table, written_csv
 
 HEADER = ",".join(CLAIMS.names)
 GOOD_FIELDS = dict(zip(CLAIMS.names, "c1,p1,GP,d1,12.50,2024-02-29,patient1,1,north,0".split(","), strict=True))
@@ -78,18 +78,32 @@ def test_other_tools_read_the_export_in_date_order_and_unchanged(spark, tmp_path
     claims = write_table(tmp_path / "claims.parquet", [{"region": None, "claim_date": None}, *dated])
     read_back = exchange.export_claims_by_date(spark, claims, str(tmp_path / "new" / "export"))
     assert column(read_back, "region", "row_position") == [*reversed(AWKWARD_TEXTS), None]
-    assert [row["region"] for row in written_csv(spark, tmp_path / "new" / "export")] == [*reversed(AWKWARD_TEXTS), ""]
+    assert [row["region"] for row in written_csv(tmp_path / "new/export", "claims")] == [*reversed(AWKWARD_TEXTS), ""]
 
 
 def test_large_amounts_are_written_in_full_and_load_again(spark, tmp_path):
     texts = ["9999999.99", "10000000.0", "-12345678.9", "987654321098.76"]
     claims = write_table(tmp_path / "claims.parquet", amounts(*map(float, texts)))
     exchange.export_claims_by_date(spark, claims, f"{tmp_path}/export")
-    assert [row["claim_amount"] for row in written_csv(spark, tmp_path / "export")] == texts
+    assert [row["claim_amount"] for row in written_csv(tmp_path / "export", "claims")] == texts
     loaded = exchange.load_csv_files(spark, f"{tmp_path}/export", f"{tmp_path}/loaded")
     assert column(loaded, "claim_amount") == list(map(float, texts))
 
 
+def test_both_readers_take_na_as_missing_but_an_export_keeps_it_as_text(spark, tmp_path):
+    missing = [{name: text} for name in CLAIMS.names[1:-1] for text in ("NA", '"NaN"', '""')]
+    changes = [*missing, {"provider_id": "na"}, {"provider_category": " NA"}, {"claim_amount": "99.00"}]
+    inbox = tmp_path / "claims.csv"
+    inbox.write_text("\n".join([HEADER, *(line(claim_id=f"c{at}", **changed) for at, changed in enumerate(changes))]))
+    exchange.load_csv_files(spark, str(inbox), f"{tmp_path}/loaded")
+    after_loading = scoring.score_claims(spark, f"{tmp_path}/loaded/claims", f"{tmp_path}/a").collect()
+    assert len(after_loading) == len(changes) and {row.provider_id for row in after_loading} == {"p1", "na", None}
+    assert_same_rows(scoring.score_claims(spark, str(inbox), f"{tmp_path}/b"), after_loading)
+    assert_same_rows(scoring.score_csv_files(spark, str(inbox), f"{tmp_path}/c").drop("line_id", "file_name"), after_loading)
+    claims = write_table(tmp_path / "claims.parquet", [{"region": "NA"}])
+    assert column(exchange.export_claims_by_date(spark, claims, f"{tmp_path}/export"), "region") == ["NA"]
+
+
 def test_trusted_files_are_read_by_column_name_or_with_inferred_types(spark, tmp_path):
     path = tmp_path / "providers.csv"
     path.write_text("beds,provider_category,provider_id\n12,GP,007\n")
@@ -102,3 +116,9 @@ def test_a_trusted_file_with_a_wrong_value_or_header_is_an_error(spark, tmp_path
     (tmp_path / "claims.csv").write_text(f"{HEADER}\n{line()}".replace(spoiled, "oops"))
     with pytest.raises((Py4JJavaError, PySparkException), match="claims.csv"):
         read_csv(spark, str(tmp_path), CLAIMS).collect()
+
+
+def test_an_unreadable_value_is_reported_with_its_file(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text(f"{HEADER}\n{line(claim_amount='oops')}")
+    with pytest.raises(PySparkException, match="'oops' as claim_amount in .*claims.csv"):
+        read_table(spark, str(tmp_path), CLAIMS)

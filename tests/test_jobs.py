@@ -7,22 +7,26 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimrisk.operators.indicators import INDICATORS
-from claimrisk.plans import exchange, reporting, scoring, stages, training
+from claimrisk.operators.scoring import ScoringRules
+from claimrisk.plans import reporting, scoring, stages, training
+from claimrisk.plans.publishing import run_unless_current
 from claimrisk.queries import scores
 from claimrisk.schemas import CLAIMS, PROVIDERS, SCORED_CLAIMS, SchemaError
-from claimrisk.sources import synthetic
+from claimrisk.sources.files import Location
 from claimrisk.sources.tables import open_table
 from claimrisk.sources.versions import current_version, resolve
+from tests import invented_claims
 from tests.failures import stopped_before_commit
-from tests.support import assert_same_rows, column, write_table, written_csv
+from tests.support import amounts, assert_same_rows, column, large_data_paths, write_table, written_csv
 
 
 @pytest.fixture(scope="module")
 def run_paths(spark, tmp_path_factory) -> tuple[str, str, str]:
     """The inputs and output folder of a run on 50,000 claims that was stopped once and then finished."""
     folder = tmp_path_factory.mktemp("run")
-    exchange.generate_claims(spark, f"{folder}/input")
-    paths = (f"{folder}/input/new_claims", f"{folder}/input/providers", f"{folder}/output")
+    paths = (f"{folder}/new_claims", f"{folder}/providers", f"{folder}/output")
+    invented_claims.generate_claims(spark).write.parquet(paths[0])
+    invented_claims.generate_providers(spark).write.parquet(paths[1])
     with stopped_before_commit(f"{folder}/output/scored_claims"):
         stages.run_all_stages(spark, *paths)
     stages.run_all_stages(spark, *paths)
@@ -39,7 +43,7 @@ def version_numbers(spark, output):
 
 
 def test_invented_claims_have_the_stated_shape_and_depend_only_on_row_and_seed(spark):
-    claims = synthetic.generate_claims(spark)
+    claims = invented_claims.generate_claims(spark)
     shape = claims.selectExpr(
         *(f"count(DISTINCT {name})" for name in ("claim_id", "provider_id", "drug_code", "region", "claim_date")),
         "min(claim_amount)",
@@ -48,7 +52,7 @@ def test_invented_claims_have_the_stated_shape_and_depend_only_on_row_and_seed(s
         "max(submission_count)",
     )
     assert shape.first() == (50_000, 100, 50, 4, 729, 20, 0.02, 0.05, 3)
-    assert_same_rows(synthetic.generate_claims(spark, 30), claims.where(F.col("claim_id") <= "CLM_0000030"))
+    assert_same_rows(invented_claims.generate_claims(spark, 30), claims.where(F.col("claim_id") <= "CLM_0000030"))
 
 
 def test_the_run_recovers_the_planted_fraud(spark, output):
@@ -60,19 +64,19 @@ def test_the_run_recovers_the_planted_fraud(spark, output):
     assert holdout["roc_auc"] > 0.96 and holdout["f1_fraud"] > 0.9
     assert (rules["flag_threshold_pct"], rules["total_claims"], rules["total_fraud"]) == (8, 50_000, 4_000)
     assert rules["recall"] > 0.93 and rules["precision"] > 0.93
-    (evaluated,) = written_csv(spark, f"{output}/evaluation/summary")
+    (evaluated,) = written_csv(f"{output}/evaluation", "summary")
     assert all(float(value) == pytest.approx(holdout[name], abs=0.000051) for name, value in evaluated.items())
 
 
 def test_the_stored_tables_reconcile(spark, output):
     figures = stages.stored_figures(spark, output).first()
-    labelled, scored = (written_csv(spark, f"{output}/{stage}") for stage in ("labelled_claims", "scored_claims"))
+    labelled, scored = (written_csv(f"{output}/{stage}", stage) for stage in ("labelled_claims", "scored_claims"))
     assert (list(labelled[0]), list(scored[0])) == (CLAIMS.names, SCORED_CLAIMS.names)
     assert figures.labelled_claims == figures.scored_claims == len(labelled) == len(scored) == 50_000
     assert labelled == sorted(labelled, key=lambda row: row["claim_date"])
     assert (figures.monthly_rows, figures.provider_rows, figures.category_rows) == (24, 100, 12)
     for name, flags in ((reporting.MONTHLY_TABLE, "flagged_claims"), (reporting.PROVIDER_TABLE, "high_risk_count")):
-        rows = written_csv(spark, f"{output}/dashboards/{name}")
+        rows = written_csv(f"{output}/dashboards", name)
         assert rows == sorted(rows, key=lambda row: list(row.values()))
         assert sum(int(row["total_claims"]) for row in rows) == 50_000
         assert sum(int(row[flags]) for row in rows) == figures.flagged_claims
@@ -87,6 +91,72 @@ def test_a_restart_keeps_finished_stages_and_redoes_what_depends_on_a_changed_on
     assert {stage for stage in stages.STAGES if after[stage] != before[stage]} == {"model", "evaluation"}
 
 
+def test_the_model_of_a_run_predicts_new_claims(spark, run_paths, output, tmp_path):
+    predicted = training.predict_new_claims(spark, f"{output}/model", *run_paths[:2], str(tmp_path))
+    claims, share = predicted.agg(F.count("fraud_probability"), F.avg("prediction")).first()
+    assert claims == 50_000 and share == pytest.approx(0.08, abs=0.01)
+
+
+def test_an_edit_of_the_same_length_to_any_file_makes_a_job_due(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "scored")
+    inbox.mkdir()
+
+    def deliver(name: str, amount: str) -> None:
+        (inbox / f"{name}.csv").write_text(f"{','.join(CLAIMS.names)}\n{name},p,A,d,{amount},2024-01-01,x,1,north,0")
+
+    for name in "abc":
+        deliver(name, "10.00")
+    assert [run_unless_current(scoring.score_claims, spark, str(inbox), output) for _ in range(2)] == [True, False]
+    deliver("b", "99.00")
+    assert run_unless_current(scoring.score_claims, spark, str(inbox), output)
+    assert column(open_table(spark, output), "claim_amount") == [10, 99, 10]
+
+
+def test_scored_rows_are_the_same_at_any_size(spark, tmp_path):
+    claims = write_table(tmp_path / "claims.parquet", [*amounts(1, 2, region=""), {"provider_id": ""}])
+    small = scoring.score_claims(spark, claims, f"{tmp_path}/small")
+    with large_data_paths(spark):
+        assert_same_rows(scoring.score_claims(spark, claims, f"{tmp_path}/large"), small)
+    assert column(small, "region") == ["", "", "north"]
+
+
+def test_a_chosen_review_quantile_reaches_the_overview_and_the_metrics(spark, small_data, tmp_path):
+    scored = f"{tmp_path}/scored"
+    scoring.score_claims(spark, f"{small_data}/claims.parquet", scored, ScoringRules(review_quantile=0.97))
+    threshold = open_table(spark, scored).agg(F.percentile("risk_score", 0.97)).first()[0]
+    overview = reporting.overview_report(spark, f"{scored}/scored_claims.csv", f"{tmp_path}/charts")
+    assert overview["summary"].first().threshold == pytest.approx(threshold)
+    training.train_and_validate(spark, scored, f"{tmp_path}/model")
+    document = Location(spark, resolve(spark, f"{tmp_path}/model/{training.METRICS_DOCUMENT}")).read_json()
+    assert document["rule_based_top_pct"]["flag_threshold_pct"] == 3
+
+
+def test_a_fixed_path_holds_exactly_the_last_finished_edition(spark, tmp_path, monkeypatch):
+    output = str(tmp_path / "published")
+    first, second = (write_table(tmp_path / f"{size}.parquet", amounts(*range(size))) for size in (5, 3))
+
+    def published() -> int:
+        found = len(written_csv(output, "scored_claims"))
+        assert spark.read.csv(output, header=True, recursiveFileLookup=True).count() == found
+        return found
+
+    def move_or_stop(source: Location, target: Location, move=Location.move_to) -> None:
+        if "_staged" in source.uri:
+            raise OSError("stopped for the test")
+        move(source, target)
+
+    scoring.score_claims(spark, first, output)
+    with stopped_before_commit(output):
+        scoring.score_claims(spark, second, output)
+    assert published() == 5
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+        patch.setattr(Location, "move_to", move_or_stop)
+        scoring.score_claims(spark, second, output)
+    assert published() == 5
+    assert not run_unless_current(scoring.score_claims, spark, second, output)
+    assert published() == 3
+
+
 def test_a_whole_run_on_awkward_claims(spark, awkward_data):
     figures = scores.run_all_stages(spark, awkward_data).first()
     assert (figures.labelled_claims, figures.scored_claims, figures.n_test) == (900, 900, 180)
@@ -101,10 +171,10 @@ def test_every_claim_is_routed_exactly_once(spark, awkward_data, tmp_path):
 
 def test_the_profile_writes_all_its_tables(spark, small_data, tmp_path):
     tables = reporting.profile_claims(spark, f"{small_data}/processed_claims.parquet", str(tmp_path))
-    sizes = {name: len(written_csv(spark, tmp_path / name)) for name in tables}
+    sizes = {name: len(written_csv(tmp_path, name)) for name in tables}
     assert sizes.items() >= {"correlation_matrix": 3, "amount_histogram": 50, "amount_density": 200}.items()
     assert sizes["eda_monthly_summary"] and sizes["amount_box_stats"]
-    counts = [int(row["claim_count"]) for row in written_csv(spark, tmp_path / "provider_summary")]
+    counts = [int(row["claim_count"]) for row in written_csv(tmp_path, "provider_summary")]
     assert counts == sorted(counts, reverse=True)
 
 
