@@ -117,6 +117,10 @@ class Baseline:
         """
         return self.scale.with_risk(with_raw_score(claims, self.peers, self.rules))
 
+    def for_flagging(self) -> "Baseline":
+        """A smaller baseline with the same scores and flags. Providers up to the mean volume count as unseen."""
+        return replace(self, peers=replace(self.peers, volumes=self.peers.volumes.above_mean()))
+
 
 def risk_thresholds(tally: DataFrame, quantiles: Sequence[float]) -> list[float | None]:
     """Exact quantiles of ``risk_score``, each row counting ``claim_count`` times; None without scores.

@@ -21,15 +21,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# No feed row is ever too late, so the state of a stream outgrows the heap.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. SQL settings made by the cluster or in ``settings`` win over the defaults here."""
@@ -37,7 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.getOrCreate()
-    set_defaults(spark, SQL_DEFAULTS | STATE_ON_DISK)
+    set_defaults(spark, SQL_DEFAULTS)
     if is_local(spark):
         # Streams cannot merge small partitions, and on one machine Spark's 200 would only be overhead.
         set_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})

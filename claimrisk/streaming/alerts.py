@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import materialize
-from claimrisk.operators.quality import with_provider_category
 from claimrisk.operators.repeats import REPEAT_DAYS, SERIES, in_a_series, with_previous_claim
 from claimrisk.operators.scoring import Baseline
 from claimrisk.schemas import NEW_CLAIMS, schema_of
 from claimrisk.sources.keyed_table import KeyedTable
+from claimrisk.sources.pruning import days_around
 from claimrisk.streaming.feed import FeedJob
 
 _REVIEW_ALERTS = schema_of("claim_id", "provider_id", "provider_category", "claim_date", "claim_amount", "risk_score")
@@ -19,27 +19,26 @@ _PLACED_CLAIMS = schema_of("claim_id", *SERIES, "claim_date")
 class ReviewAlerts(FeedJob):
     """An alert for each arriving claim that a frozen baseline rates as high risk.
 
-    Each batch is scored as a table of its own, so that its hot providers can be found and salted
-    when the register is too large to broadcast.
+    The baseline and the register are measured once. Each batch is scored as a table of its own, so
+    that its hot providers can be found and salted when the register is too large to broadcast.
     """
 
     schema = NEW_CLAIMS
 
     def __init__(self, spark: SparkSession, output: str, baseline: Baseline, providers: DataFrame):
         super().__init__(spark, output)
-        self._baseline = baseline
-        self._providers = providers
+        self._baseline = baseline.for_flagging()
+        self._register = Lookup.of(providers, "provider_id")
         self._alerts = KeyedTable(spark, f"{output}/alerts", _REVIEW_ALERTS, ("claim_id",))
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        needed = feed.drop(*SERIES, "region")
-        return needed.writeStream.foreachBatch(lambda batch, _: self._apply(batch))
+    def select(self, feed: DataFrame) -> DataFrame:
+        return feed.drop(*SERIES, "region")
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _apply(self, arrivals: DataFrame) -> None:
-        assessed = self._baseline.assess(with_provider_category(arrivals, self._providers))
+    def apply(self, batch: DataFrame) -> None:
+        assessed = self._baseline.score(self._register.attach(batch))
         self._alerts.upsert(assessed.where(F.col("high_risk") == 1).select(*_REVIEW_ALERTS.names).distinct())
 
 
@@ -57,27 +56,24 @@ class RepeatAlerts(FeedJob):
         super().__init__(spark, output)
         alert_columns = f"{_PLACED_CLAIMS.toDDL()}, previous_claim_id string, days_since int"
         self._alerts = KeyedTable(spark, f"{output}/alerts", alert_columns, ("claim_id",))
-        self._seen = KeyedTable(spark, f"{output}/seen_claims", _PLACED_CLAIMS, ("claim_id",))
+        self._seen = KeyedTable(spark, f"{output}/seen_claims", _PLACED_CLAIMS, ("claim_id",), "claim_date")
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        placed = feed.where(in_a_series()).select(*_PLACED_CLAIMS.names)
-        return placed.writeStream.foreachBatch(lambda batch, _: self._apply(materialize(batch.distinct())))
+    def select(self, feed: DataFrame) -> DataFrame:
+        return feed.where(in_a_series()).select(*_PLACED_CLAIMS.names)
 
     def result(self) -> DataFrame:
         return self._alerts.read()
 
-    def _apply(self, arrivals: DataFrame) -> None:
+    def apply(self, batch: DataFrame) -> None:
+        arrivals = materialize(batch.distinct())
         claims = arrivals.withColumn("is_new", F.lit(True))
         if self._seen.exists():
             claims = materialize(claims.unionByName(self._neighbours(arrivals).withColumn("is_new", F.lit(False))))
         affected = with_previous_claim(claims, also=["is_new"]).where("repeat_flag = 1 AND (is_new OR previous_is_new)")
         self._alerts.upsert(affected.select(*_PLACED_CLAIMS.names, "previous_claim_id", "days_since"))
-        self._seen.upsert(arrivals.sortWithinPartitions("claim_date"))
+        self._seen.upsert(arrivals)
 
     def _neighbours(self, arrivals: DataFrame) -> DataFrame:
-        """Earlier arrivals of the same series, from the only stretch of days that the new ones can affect."""
-        # Day numbers, because a week beyond a placeholder such as 9999-12-31 is no Python date.
-        day = F.unix_date("claim_date")
-        reach = arrivals.agg(F.min(day) - REPEAT_DAYS, F.max(day) + REPEAT_DAYS).first()
-        in_reach = F.col("claim_date").between(*(F.date_from_unix_date(F.lit(end)) for end in reach))
+        """Earlier arrivals of the same series, from the only stretches of days that the new ones can affect."""
+        in_reach = days_around(arrivals, "claim_date", REPEAT_DAYS)
         return self._seen.read_for(arrivals, SERIES, in_reach).join(arrivals, "claim_id", "left_anti")

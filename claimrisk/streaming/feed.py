@@ -1,21 +1,26 @@
 """What the streaming jobs share: the file source, the checkpoint, and starting and resuming."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from claimrisk.schemas import conform
-from claimrisk.session import STATE_ON_DISK, is_local, set_defaults
 from claimrisk.sources.files import Location
-from claimrisk.sources.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 10_000
 
+# Per type, a value that no feed holds. A file that lacks a column yields it in place of null.
+_ABSENT = {
+    T.StringType(): "'<absent column 5f0c9b1e>'",
+    T.LongType(): "-9223372036854775807L",
+    T.DoubleType(): "-1.5E308D",
+    T.DateType(): "DATE '-99999-01-01'",
+    T.TimestampNTZType(): "TIMESTAMP_NTZ '-99999-01-01 00:00:00'",
+}
+
 
 class FeedJob(ABC):
     """A stream from a folder of Parquet files into tables below ``output``.
@@ -30,8 +35,12 @@ class FeedJob(ABC):
         self.output = output
 
     @abstractmethod
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """The job's work on the feed, up to and including its sink."""
+    def select(self, feed: DataFrame) -> DataFrame:
+        """The rows and columns of the feed that the job needs."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame) -> None:
+        """Bring the stored tables up to date with one batch. Applying it again must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -39,10 +48,9 @@ class FeedJob(ABC):
 
     def start(self, source: str, interval: str = "", files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
         """Look for new files every ``interval``, such as '1 minute'. Without one, stop at the last file."""
-        if not is_local(self.spark):
-            set_defaults(self.spark, STATE_ON_DISK)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(read_feed(self.spark, source, self.schema, files_per_batch))
+        feed = self.select(read_feed(self.spark, source, self.schema, files_per_batch))
+        writer = feed.writeStream.foreachBatch(lambda batch, _: self.apply(batch))
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").trigger(**trigger).start()
 
     def run(self, source: str, interval: str = "", files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -52,36 +60,26 @@ class FeedJob(ABC):
 
 
 def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    """A folder of Parquet files, or one file, as a stream with a declared schema."""
+    """A folder of Parquet files, or one file, as a stream with a declared schema.
+
+    Any file that lacks a needed column stops the stream before its batch takes effect.
+    """
     location = Location(spark, source)
     if not location.exists():
         raise FileNotFoundError(f"No feed at {source}")
     if location.first_data_file():
-        # Under a declared schema, a missing column would silently read as null.
         conform(spark.read.parquet(source), schema, source)
     if not location.is_folder():
         # The file source takes folders and patterns only; this pattern matches just the one file.
         folder, slash, name = str(source).rpartition("/")
         source = f"{folder}{slash}{{{name}}}"
+    marked = [T.StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in schema]
     # By default Spark ignores a file that turns up with a timestamp more than a week behind the others.
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return conform(reader.parquet(source), schema)
-
-
-def first_deliveries(submissions: DataFrame) -> DataFrame:
-    """Each ``submission_id`` once, however far apart its deliveries.
-
-    Spark's streaming deduplication shuffles every row to its key's task. Copies are therefore
-    thinned out where they are read, or a storm of redeliveries would land on a single task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["submission_id"], return_index=True)[1])
-
-    return submissions.mapInArrow(thin_out, submissions.schema).dropDuplicates(["submission_id"])
+    reader = spark.readStream.schema(T.StructType(marked)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return conform(reader.parquet(source).select(*map(_required, schema)), schema)
 
 
-def upsert_into(updates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A sink for a streaming aggregate. It emits whole values, so a replayed batch changes nothing."""
-    return updates.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+def _required(field: T.StructField) -> Column:
+    complaint = F.format_string(f"Cannot use %s: column {field.name} is missing", "_metadata.file_path")
+    absent = F.col(field.name) == F.expr(_ABSENT[field.dataType])
+    return F.when(absent, F.raise_error(complaint)).otherwise(F.col(field.name)).alias(field.name)

@@ -1,8 +1,9 @@
 """Running totals over the intake feed, which has a row per delivery of a submission."""
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from claimrisk.distributed.scratch import materialize
 from claimrisk.functions.dates import month_start, month_text
@@ -10,118 +11,133 @@ from claimrisk.functions.hundredths import exact_sum, hundredths
 from claimrisk.functions.nulls import present
 from claimrisk.functions.numbers import total
 from claimrisk.operators.submissions import SOURCE_TYPE, add_to_totals, latest_against_stored, with_retractions
-from claimrisk.schemas import SUBMISSIONS
+from claimrisk.schemas import SUBMISSIONS, schema_of
 from claimrisk.sources.keyed_table import KeyedTable
-from claimrisk.streaming.feed import FeedJob, first_deliveries, upsert_into
+from claimrisk.streaming.feed import FeedJob
 
 LATE_AFTER_DAYS = 30
 PERIOD_DAYS = 7
 
+_BASELINE_INPUTS = ("provider_category", "claim_amount")
 
-class MonthlyVolumes(FeedJob):
-    """Submissions, money and late filings per month of service."""
+
+class SubmissionTotals(FeedJob):
+    """Totals in which each submission counts once, however often and however late it is delivered.
+
+    A ``ledger`` takes the submissions that it has not seen, and the totals follow the ledger. Copies
+    within a batch collapse where they are read, so a storm of redeliveries cannot swamp a task.
+    """
 
     schema = SUBMISSIONS
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, totals: KeyedTable, about: str):
         super().__init__(spark, output)
-        columns = "month string, submissions long, total_amount double, late_submissions long"
-        self._months = KeyedTable(spark, f"{output}/months", columns, ("month",))
-
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        dated = feed.where(present("claim_date")).select(
-            "submission_id",
-            "claim_amount",
-            month_start("claim_date").alias("month"),
-            (F.datediff(F.to_date("received_at"), "claim_date") > LATE_AFTER_DAYS).alias("is_late"),
-        )
-        months = first_deliveries(dated).groupBy("month")
-        totals = months.agg(
-            F.count("*").alias("submissions"),
-            exact_sum(F.col("claim_amount")).alias("total_amount"),
-            F.count_if("is_late").alias("late_submissions"),
-        )
-        return upsert_into(totals.withColumn("month", month_text("month")), self._months)
+        self._totals, self._about = totals, about
+        entry = schema_of("submission_id", "received_at", "claim_amount", about)
+        self._ledger = KeyedTable(spark, f"{output}/ledger", entry, ("submission_id",), "submission_id")
+
+    @abstractmethod
+    def contributions(self, submissions: DataFrame) -> DataFrame:
+        """What new submissions add, in the columns of the totals."""
+
+    @abstractmethod
+    def merged(self) -> list[Column]:
+        """Aggregates that combine the stored row of a key with its contributions."""
+
+    def select(self, feed: DataFrame) -> DataFrame:
+        return feed.where(present(self._about)).select(*self._ledger.schema.names)
+
+    def apply(self, batch: DataFrame) -> None:
+        self._ledger.add_unseen(batch)
+        self._totals.follow(self._ledger, self._new_totals)
 
     def result(self) -> DataFrame:
-        return self._months.read()
+        return self._totals.read()
 
+    def _new_totals(self, submissions: DataFrame) -> DataFrame:
+        added = self.contributions(submissions)
+        return added.unionByName(self._totals.read_for(added)).groupBy(*self._totals.keys).agg(*self.merged())
 
-class DuplicateSubmissions(FeedJob):
-    """Claims submitted more than once, with their first and last submission. Redeliveries do not count."""
 
-    schema = SUBMISSIONS
+class MonthlyVolumes(SubmissionTotals):
+    """Submissions, money and late filings per month of service."""
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+        columns = "month string, submissions long, total_amount double, late_submissions long"
+        super().__init__(spark, output, KeyedTable(spark, f"{output}/months", columns, ("month",)), "claim_date")
+
+    def contributions(self, submissions: DataFrame) -> DataFrame:
+        is_late = F.datediff(F.to_date("received_at"), "claim_date") > LATE_AFTER_DAYS
+        months = submissions.groupBy(month_start("claim_date").alias("month"))
+        totals = months.agg(*_volume(F.lit(1), "claim_amount"), F.count_if(is_late).alias("late_submissions"))
+        return totals.withColumn("month", month_text("month"))
+
+    def merged(self) -> list[Column]:
+        return [*_volume("submissions", "total_amount"), F.sum("late_submissions").alias("late_submissions")]
+
+
+class DuplicateSubmissions(SubmissionTotals):
+    """Claims submitted more than once, with their first and last submission. Redeliveries do not count."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        submission = "struct<received_at: timestamp_ntz, submission_id: bigint, claim_amount: double>"
+        spans = f"claim_id string, submission_count long, earliest {submission}, latest {submission}"
+        submitted = KeyedTable(spark, f"{output}/submitted_claims", spans, ("claim_id",), "claim_id")
+        super().__init__(spark, output, submitted, "claim_id")
         columns = (
             "claim_id string, submission_count long, first_submission_id long, last_submission_id long,"
             " first_amount double, last_amount double"
         )
         self._resubmitted = KeyedTable(spark, f"{output}/resubmitted_claims", columns, ("claim_id",))
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        in_order = ("received_at", "submission_id", "claim_amount")
-        claims = first_deliveries(feed.where(present("claim_id")).select("claim_id", *in_order))
-        spans = claims.groupBy("claim_id").agg(
-            F.count("*").alias("submission_count"),
-            F.min(F.struct(*in_order)).alias("earliest"),
-            F.max(F.struct(*in_order)).alias("latest"),
-        )
-        resubmitted = spans.where("submission_count > 1").selectExpr(
-            "claim_id",
-            "submission_count",
-            "earliest.submission_id AS first_submission_id",
-            "latest.submission_id AS last_submission_id",
-            "earliest.claim_amount AS first_amount",
-            "latest.claim_amount AS last_amount",
-        )
-        return upsert_into(resubmitted, self._resubmitted)
+    def contributions(self, submissions: DataFrame) -> DataFrame:
+        only = "struct(received_at, submission_id, claim_amount)"
+        return submissions.selectExpr("claim_id", "1L AS submission_count", f"{only} AS earliest", f"{only} AS latest")
+
+    def merged(self) -> list[Column]:
+        count = F.sum("submission_count").alias("submission_count")
+        return [count, F.min("earliest").alias("earliest"), F.max("latest").alias("latest")]
+
+    def apply(self, batch: DataFrame) -> None:
+        super().apply(batch)
+        self._resubmitted.follow(self._totals, self._newly_resubmitted)
 
     def result(self) -> DataFrame:
         return self._resubmitted.read()
 
+    @staticmethod
+    def _newly_resubmitted(changed: DataFrame) -> DataFrame:
+        """After a stop a claim can have changed twice. Its newer row has the higher count."""
+        newest = F.max(F.struct("submission_count", "earliest", "latest")).alias("span")
+        return changed.where("submission_count > 1").groupBy("claim_id").agg(newest).selectExpr(
+            "claim_id",
+            "span.submission_count",
+            "span.earliest.submission_id AS first_submission_id",
+            "span.latest.submission_id AS last_submission_id",
+            "span.earliest.claim_amount AS first_amount",
+            "span.latest.claim_amount AS last_amount",
+        )
+
 
-class ProviderVolume(FeedJob):
+class ProviderVolume(SubmissionTotals):
     """Each provider's submissions and money in the seven-day period that starts on every day.
 
-    A row of state holds all periods that start in one calendar week, so a submission touches two
-    rows rather than seven. Plain dates keep the periods on the feed's own clock in any time zone.
+    Submissions are summed by day before they are dealt to their seven periods. Plain dates keep the
+    periods on the feed's own clock in any time zone.
     """
 
-    schema = SUBMISSIONS
-
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
         columns = "provider_id string, period_start date, submissions long, total_amount double"
-        self._periods = KeyedTable(spark, f"{output}/periods", columns, ("provider_id", "period_start"))
+        periods = KeyedTable(spark, f"{output}/periods", columns, ("provider_id", "period_start"), "period_start")
+        super().__init__(spark, output, periods, "provider_id")
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        billed = feed.where(present("provider_id")).select(
-            "submission_id", "provider_id", "claim_amount", F.to_date("received_at").alias("day")
-        )
-        weeks = F.array_distinct(F.array(F.trunc(F.date_sub("day", PERIOD_DAYS - 1), "week"), F.trunc("day", "week")))
-        periods = (
-            first_deliveries(billed)
-            .withColumn("week", F.explode(weeks))
-            .groupBy("provider_id", "week")
-            .agg(F.array(*map(self._period_totals, range(PERIOD_DAYS))).alias("periods"))
-            .select("provider_id", F.inline("periods"))
-        )
-        return upsert_into(periods.where("submissions > 0"), self._periods)
+    def contributions(self, submissions: DataFrame) -> DataFrame:
+        days = submissions.groupBy("provider_id", F.to_date("received_at").alias("day"))
+        starts = F.explode(F.array(*(F.date_sub("day", back) for back in range(PERIOD_DAYS))))
+        return days.agg(*_volume(F.lit(1), "claim_amount")).withColumn("period_start", starts).drop("day")
 
-    def result(self) -> DataFrame:
-        return self._periods.read()
-
-    @staticmethod
-    def _period_totals(weekday: int) -> Column:
-        start = F.date_add("week", weekday)
-        inside = F.datediff("day", start).between(0, PERIOD_DAYS - 1)
-        return F.struct(
-            start.alias("period_start"),
-            F.count_if(inside).alias("submissions"),
-            exact_sum(F.col("claim_amount"), where=inside).alias("total_amount"),
-        )
+    def merged(self) -> list[Column]:
+        return _volume("submissions", "total_amount")
 
 
 class CategoryStats(FeedJob):
@@ -141,21 +157,20 @@ class CategoryStats(FeedJob):
             "provider_category string, claim_count long, amounts long, cents decimal(38,0), squares decimal(38,0),"
             " cat_mean double, cat_std double"
         )
-        self._claims = KeyedTable(spark, f"{output}/latest_claims", claim_columns, ("claim_id",))
+        self._claims = KeyedTable(spark, f"{output}/latest_claims", claim_columns, ("claim_id",), "claim_id")
         self._baselines = KeyedTable(spark, f"{output}/baselines", baseline_columns, ("provider_category",))
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.writeStream.foreachBatch(lambda batch, _: self._apply(batch))
+    def select(self, feed: DataFrame) -> DataFrame:
+        return feed.where(present("claim_id")).select("claim_id", "received_at", "submission_id", *_BASELINE_INPUTS)
 
     def result(self) -> DataFrame:
         in_use = self._baselines.read().where("claim_count > 0")
         return in_use.select("provider_category", "claim_count", "cat_mean", "cat_std")
 
-    def _apply(self, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """A replayed or redelivered submission is no newer than what is stored, so it changes nothing."""
-        record = ("provider_category", "claim_amount")
-        submitted = materialize(batch.select("claim_id", "received_at", "submission_id", *record))
-        paired = latest_against_stored(submitted, self._claims.read_for(submitted), record)
+        submitted = materialize(batch)
+        paired = latest_against_stored(submitted, self._claims.read_for(submitted), _BASELINE_INPUTS)
         replaced = "if(stored IS NULL, NULL, struct(stored.provider_category, stored.claim_amount)) AS replaced"
         self._claims.upsert(paired.where("is_newer").selectExpr("claim_id", "latest.*", replaced))
         self._baselines.follow(self._claims, self._new_baselines)
@@ -178,3 +193,7 @@ class CategoryStats(FeedJob):
             "try_divide(double(cents), 100 * amounts) AS cat_mean",
             "sqrt(try_divide(double(amounts * squares - cents * cents), amounts * (amounts - 1D))) / 100 AS cat_std",
         )
+
+
+def _volume(count: Column | str, amount: str) -> list[Column]:
+    return [F.sum(count).alias("submissions"), exact_sum(F.col(amount)).alias("total_amount")]

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from claimrisk.plans import feeds, scoring
 from claimrisk.queries import streams_sql
@@ -96,6 +97,15 @@ def test_a_stream_refuses_a_feed_of_the_wrong_table(spark, awkward_data, tmp_pat
         feeds.follow_feed(spark, "monthly_volumes", f"{awkward_data}/claims.parquet", str(tmp_path))
 
 
+@pytest.mark.parametrize("lacking", ["submission_id", "received_at", "claim_amount", "claim_date", "claim_id"])
+def test_a_later_file_that_lacks_a_column_stops_the_stream(spark, awkward_data, tmp_path, lacking):
+    inbox, job = tmp_path / "inbox", "category_stats" if lacking == "claim_id" else "monthly_volumes"
+    deliver(awkward_data, "claim_submissions", inbox, 0)
+    pq.write_table(pq.read_table(inbox / "delivery0.parquet").drop_columns(lacking), inbox / "spoiled.parquet")
+    with pytest.raises(StreamingQueryException, match=f"spoiled.parquet: column {lacking} is missing"):
+        feeds.follow_feed(spark, job, str(inbox), str(tmp_path / "output"))
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward_data, tmp_path):
     inbox, staging = tmp_path / "inbox", tmp_path / "staging"
     inbox.mkdir()
