@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimrisk.distributed.scratch import new_scratch_folder
 from claimrisk.operators import indicators, labels, upcoding
+from claimrisk.operators.point_in_time import with_past_indicators
 from claimrisk.plans import scoring, stages
 from claimrisk.queries.data_folder import DataFolder, load
+from claimrisk.schemas import CLAIMS, LABEL
 
 
 def label_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +64,12 @@ def standardized_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.standardized_indicators(load(spark, data_dir, "claims"))
 
 
+def point_in_time_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every claim's indicators from earlier claims only, so that no statistic leaks from its future."""
+    indicated = with_past_indicators(load(spark, data_dir, "claims"))
+    return indicated.select("claim_id", "claim_date", LABEL, *indicated.drop(*CLAIMS.names).columns)
+
+
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of audited claims, and how many of them were fraud."""
     return labels.label_summary(load(spark, data_dir, "claims"))

@@ -190,3 +190,27 @@ SELECT duplicate_rule, upcoding_rule, repeat_rule, count(*) AS claim_count,
 FROM {with_label_rules(CLAIMS)}
 GROUP BY duplicate_rule, upcoding_rule, repeat_rule
 """
+
+_WITH_PAST_STATISTICS = f"""(
+    WITH days AS (SELECT DISTINCT claim_date AS day FROM claims),
+    history AS (SELECT day, provider_id, provider_category, claim_amount FROM days JOIN {CLAIMS} ON claim_date < day),
+    categories AS (
+        SELECT day AS claim_date, provider_category, avg(claim_amount::DECIMAL(30, 2)) AS cat_mean,
+            round(stddev_samp(claim_amount), 11) AS cat_std
+        FROM history GROUP BY ALL),
+    volumes AS (
+        SELECT day AS claim_date, provider_id, count(*) AS volume FROM history WHERE provider_id IS NOT NULL GROUP BY ALL),
+    spreads AS (
+        SELECT claim_date, avg(volume) AS volume_mean, stddev_samp(volume) AS volume_std
+        FROM history JOIN volumes ON day = claim_date AND history.provider_id = volumes.provider_id GROUP BY ALL)
+    SELECT *, if(provider_id IS NULL, NULL, coalesce(volume, 0)) AS provider_volume
+    FROM {CLAIMS}
+    LEFT JOIN categories USING (claim_date, provider_category)
+    LEFT JOIN volumes USING (claim_date, provider_id)
+    LEFT JOIN spreads USING (claim_date))"""
+
+POINT_IN_TIME_INDICATORS = f"""
+SELECT claim_id, claim_date, is_fraud_ground_truth, duplicate_flag, cat_mean, cat_std, amount_zscore, high_amount_flag,
+    provider_volume, provider_volume_zscore
+FROM {_with_points(_WITH_PAST_STATISTICS)}
+"""
