@@ -60,10 +60,7 @@ class CharacterModel:
         tokens = _with_spellings_joined(_trimmed(Words.of(texts)))
         suspicious = _suspicious(tokens.vocabulary)
         decoded = pa.array(self.decode(as_numpy(tokens.vocabulary.filter(suspicious))), tokens.vocabulary.type)
-        parts = Words.of(pc.replace_with_mask(tokens.vocabulary, suspicious, decoded))
-        counts = parts.counts[tokens.ids]
-        ids = parts.ids[ranges(parts.offsets[tokens.ids], counts)]
-        return Words(parts.vocabulary, ids, offsets_of(counts)[tokens.offsets])
+        return tokens.rewritten(pc.replace_with_mask(tokens.vocabulary, suspicious, decoded))
 
     def decode(self, stretches: np.ndarray) -> list[str]:
         """The likeliest source of each stretch. One longer than any word is decoded in pieces."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from claimrisk.llm.arrays import bounded_stretches, offsets_of, owners_of, run_starts, sums_between
+from claimrisk.llm.arrays import bounded_stretches, offsets_of, owners_of, ranges, run_starts, sums_between
 
 SLICE_BYTES = 2 * 1024**2
 
@@ -82,6 +82,13 @@ class Words:
         pairs = np.sort(self.owners * width + self.ids)
         return np.divmod(pairs[run_starts(pairs)], width)
 
+    def rewritten(self, replacements: pa.Array) -> "Words":
+        """With each vocabulary entry replaced by the words, possibly none, of its replacement."""
+        parts = Words.of(replacements)
+        counts = parts.counts[self.ids]
+        ids = parts.ids[ranges(parts.offsets[self.ids], counts)]
+        return Words(parts.vocabulary, ids, offsets_of(counts)[self.offsets])
+
     def joined(self) -> pa.Array:
         """Each text as its words with single spaces between them."""
         lists = pa.LargeListArray.from_arrays(self.offsets, self.vocabulary.take(self.ids))
