@@ -27,8 +27,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 MIN_EVIDENCE = 6.0
 MIN_CUE_PRECISION = 0.5
 
-_RIDGE, _SWEEPS = 0.02, 30
-_DROPOUT_COPIES, _DROPOUT_SURVIVAL = 3, 0.2
+_SWEEPS = 30
 
 
 @dataclass(frozen=True)
@@ -51,13 +50,13 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn spelling from all documents, and ``labels.toxic`` from up to ``max_examples`` of them.
 
-    Copies of a text count once. The regression sees the ``max_cues`` cues with most evidence.
-    Without toxic examples, no text reaches a score of 0.5.
+    Copies of a text count once. The regression sees the ``max_cues`` cues with most evidence, and
+    trusts each by its evidence. Without toxic examples, no text reaches a score of 0.5.
     """
     characters = fit_character_model(documents)
     labelled = labelled_examples(documents, labels, "toxic", max_examples)
     examples = stash(restore_texts(labelled, characters).select("restored_text", "label").distinct())
-    cues = _select_cues(examples, max_cues)
+    cues, evidence = _select_cues(examples, max_cues)
 
     def present(texts: pa.Array) -> Columns:
         owners, found = _cues_in(Words.of(texts), cues).distinct()
@@ -66,7 +65,8 @@ def fit_toxicity_model(
     described = with_text_results(examples.withColumnRenamed("restored_text", "text"), present, "cues array<long>")
     ordered = described.select("cues", "label", F.xxhash64("text").alias("draw")).orderBy("draw", "label")
     table = ordered.limit(max_examples).toArrow()
-    return ToxicityModel(characters, cues, *_fit_weights(table["cues"], table["label"].to_numpy(), len(cues)))
+    penalties = (MIN_EVIDENCE / evidence) ** 2
+    return ToxicityModel(characters, cues, *_fit_weights(table["cues"], table["label"].to_numpy(), penalties))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,7 +102,7 @@ def _cues_in(words: Words, known: pa.Array | None = None) -> Words:
     return Words(known, cues[cues >= 0], offsets_of(counts)[words.offsets])
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> pa.Array:
+def _select_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     tallies = map_batches(examples, _tally_cues, "cue string, texts long, toxic long")
     cues = tallies.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
@@ -113,7 +113,8 @@ def _select_cues(examples: DataFrame, max_cues: int) -> pa.Array:
     rate = (toxic + 0.5) / (total + 1)
     evidence = surprise(F.col("toxic"), rate) + surprise(F.col("texts") - F.col("toxic"), 1 - rate)
     telling = cues.where((F.col("toxic") > F.col("texts") * max(rate, MIN_CUE_PRECISION)) & (evidence >= MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()["cue"].combine_chunks()
+    best = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
+    return best["cue"].combine_chunks(), best["evidence"].to_numpy()
 
 
 def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -125,31 +126,30 @@ def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             yield {"cue": found.vocabulary, "texts": np.bincount(cues), "toxic": toxic}
 
 
-def _fit_weights(cues: pa.ChunkedArray, labels: np.ndarray, count: int) -> tuple[np.ndarray, float]:
+def _fit_weights(cues: pa.ChunkedArray, labels: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """Non-negative ridge logistic regression, by damped Newton steps on one weight at a time."""
     owners, cues, labels = _with_dropout(cues, labels)
     rows_of = [(cue, owners[places]) for cue, places in members_by_value(cues)]
-    weights, sums, bias = np.zeros(count), np.zeros(len(labels)), 0.0
+    weights, sums, bias = np.zeros(len(penalties)), np.zeros(len(labels)), 0.0
     for _ in range(_SWEEPS):
         # One imagined, mostly clean example keeps the bias finite, and below zero when there are no others.
         p = sigmoid(bias + np.append(sums, 0))
         bias += np.clip((labels.sum() + 0.25 - p.sum()) / (p @ (1 - p)), -1, 1)
         for cue, rows in rows_of:
             p = sigmoid(bias + sums[rows])
-            slope = (labels[rows] - p).sum() - _RIDGE * weights[cue]
-            step = max(min(slope / (p @ (1 - p) + _RIDGE), 1), -1, -weights[cue])
+            slope = (labels[rows] - p).sum() - penalties[cue] * weights[cue]
+            step = max(min(slope / (p @ (1 - p) + penalties[cue]), 1), -1, -weights[cue])
             weights[cue] += step
             sums[rows] += step
     return weights, float(bias)
 
 
 def _with_dropout(lists: pa.ChunkedArray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Example numbers, cues and labels, with each toxic example added again with only some of its cues.
+    """Example numbers, cues and labels, with each toxic example added again with about half of its cues.
 
     Insults come in clusters. Without this they would share the credit, and none would convict alone.
     """
     owners, cues = owners_of(pc.list_value_length(lists).to_numpy()), pc.list_flatten(lists).to_numpy()
-    draws = np.random.default_rng(0).random((_DROPOUT_COPIES, len(cues)))
-    copies, kept = np.nonzero((draws < _DROPOUT_SURVIVAL) & (labels[owners] == 1))
-    added, numbers = np.unique(copies * len(labels) + owners[kept], return_inverse=True)
+    kept = (np.random.default_rng(0).random(len(cues)) < 0.5) & (labels[owners] == 1)
+    added, numbers = np.unique(owners[kept], return_inverse=True)
     return np.append(owners, len(labels) + numbers), np.append(cues, cues[kept]), np.append(labels, np.ones_like(added))
