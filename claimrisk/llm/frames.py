@@ -36,13 +36,6 @@ def spare_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def content_hash(frame: DataFrame) -> Column:
-    """A hash of a row's plain columns, to settle ties the same way in every attempt of a task."""
-    nested = T.MapType | T.StructType | T.ArrayType | T.VariantType
-    names = (field.name.replace("`", "``") for field in frame.schema if not isinstance(field.dataType, nested))
-    return F.xxhash64(F.lit(0), *(f"`{name}`" for name in names))
-
-
 def as_stored(frame: DataFrame) -> DataFrame:
     """The frame itself if it comes straight from Parquet files, and otherwise a copy in the shared folder."""
     return frame if _is_plain_parquet(frame) else stash(frame)

@@ -14,11 +14,11 @@ from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.skew import HotKeys, shuffle_partitions
 from claimrisk.distributed.windows import over_groups, running_sum
-from claimrisk.llm.frames import content_hash
 
 # The key None stands for all documents whose source is null or not named.
 Weights = Mapping[str | None, float]
@@ -170,7 +170,7 @@ def _ranked_in_streams(documents: DataFrame, stream: Column, streams: int, seed:
         F.struct("*").alias("document"),
         stream.alias("stream"),
         F.shiftright(draw, 64 - bits).alias("range"),
-        F.struct(draw.alias("hash"), content_hash(documents).alias("content")).alias("draw"),
+        F.struct(draw.alias("hash"), _content_hash(documents).alias("content")).alias("draw"),
     )
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("range")) - F.col("count")
     ranges = Lookup.of(drawn.groupBy("stream", "range").count().withColumn("before", before), "stream", "range")
@@ -181,3 +181,10 @@ def _ranked_in_streams(documents: DataFrame, stream: Column, streams: int, seed:
     numbered = over_groups(copies, crowded, ["draw", "copy"], in_range=running_sum(F.lit(1)))
     ranked = ranges.attach(numbered).select("document", "stream", F.expr("before + in_range - 1").alias("rank"))
     return ranked, [sizes.get(number, 0) for number in range(streams)]
+
+
+def _content_hash(frame: DataFrame) -> Column:
+    """A hash of a row's plain columns, to settle ties the same way in every attempt of a task."""
+    nested = T.MapType | T.StructType | T.ArrayType | T.VariantType
+    names = (field.name.replace("`", "``") for field in frame.schema if not isinstance(field.dataType, nested))
+    return F.xxhash64(F.lit(0), *(f"`{name}`" for name in names))

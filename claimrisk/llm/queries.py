@@ -74,14 +74,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens."""
-    return packing_manifest(_table(spark, data_dir, "documents"))
+    """Where each piece of each document lies in sequences of 2048 tokens, with a checksum in place of its ids."""
+    return packing.pack_pieces(token_pieces(_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Pack any documents with the production tokenizer, keeping a checksum in place of each piece's ids."""
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """Any documents cut up with the production tokenizer, each piece with its ``ids`` and their checksum."""
     pieces = tokenizing.cut_into_pieces(documents, tokenizing.tokenizer_file(TOKENIZER), SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:

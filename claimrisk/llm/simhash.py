@@ -32,6 +32,7 @@ from claimrisk.llm.texts import as_bytes
 HASH_SEED = 42
 FINGERPRINT_BYTES = 8
 
+_VOTES_AT_ONCE = 2**16 - 1
 _TALLIES_AT_ONCE = 1_000_000
 _LINKS_AT_ONCE = 1_000_000
 
@@ -105,7 +106,10 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 
