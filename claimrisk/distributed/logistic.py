@@ -48,7 +48,9 @@ class Problem:
         return matrix
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], problems: Sequence[Problem], penalty: float) -> np.ndarray:
+def fit_logistic(
+    examples: DataFrame, features: Sequence[str], problems: Sequence[Problem], penalty: float
+) -> np.ndarray:
     """Minimise each model's weighted log loss plus ``penalty / 2`` times its squared coefficients.
 
     ``examples`` has the raw ``features``, a 0/1 ``label`` and a whole-numbered ``part``. Returns a row per

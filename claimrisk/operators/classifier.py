@@ -117,13 +117,14 @@ def model_input(indicators: DataFrame) -> DataFrame:
     problem = PartProfiles.of(indicators, F.lit(0)).problem(Parts())
     features = zip(_scaling(problem, INDICATORS), _SCALED_NAMES, strict=True)
     weight = F.get(F.lit(list(problem.class_weights)), LABEL).alias("class_weight")
-    return indicators.select("claim_id", *(feature.standardized().alias(name) for feature, name in features), LABEL, weight)
+    scaled = (feature.standardized().alias(name) for feature, name in features)
+    return indicators.select("claim_id", *scaled, LABEL, weight)
 
 
 def fit_classifier(claims: DataFrame, features: Sequence[str] = INDICATORS, penalty: float = PENALTY) -> FraudModel:
     """Minimise the class-weighted log loss of all claims plus ``penalty / 2`` times the squared coefficients."""
-    whole = F.lit(0)
-    return fit_classifiers(claims, whole, [PartProfiles.of(claims, whole, features).problem(Parts())], features, penalty)[0]
+    problem = PartProfiles.of(claims, F.lit(0), features).problem(Parts())
+    return fit_classifiers(claims, F.lit(0), [problem], features, penalty)[0]
 
 
 def fit_classifiers(

@@ -31,7 +31,7 @@ _NEGLIGIBLE_DENSITY = 1e-15
 
 
 def amount_tally(claims: DataFrame, *by: str) -> DataFrame:
-    """The ``claim_count`` of each distinct amount and value of ``by``; stored. Claims without an amount are left out."""
+    """The ``claim_count`` of each distinct non-null amount and value of ``by``; stored."""
     priced = claims.where(present("claim_amount"))
     return materialize(priced.groupBy(*by, "claim_amount").agg(F.count("*").alias("claim_count")))
 

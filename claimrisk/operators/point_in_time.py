@@ -78,7 +78,8 @@ def _volume_history(provider_days: DataFrame) -> Lookup:
     running = over_slices(days, [], ["claim_date"], **{f"{name}_so_far": running_sum(name) for name in growth})
     n, total, squares = (F.col(f"{name}_so_far") - F.col(name) for name in growth)
     mean, deviation = F.try_divide(total.cast("double"), n), _sample_deviation(n, total, squares)
-    return Lookup.of(running.select("claim_date", mean.alias("volume_mean"), deviation.alias("volume_std")), "claim_date")
+    statistics = running.select("claim_date", mean.alias("volume_mean"), deviation.alias("volume_std"))
+    return Lookup.of(statistics, "claim_date")
 
 
 def _on_earlier_days(column: str, key: str) -> Column:

@@ -35,7 +35,7 @@ class Holdout:
         draw, is_test = unique_draw("claim_id", "holdout", self.seed), F.lit(False)
         for label, last in enumerate(self.last_draws):
             if last:
-                cut = F.struct(F.lit(last[0]).cast("long").alias("hash"), F.lit(last[1]).cast("string").alias("claim_id"))
+                cut = F.struct(F.lit(last[0]).cast("long").alias("hash"), F.lit(last[1]).alias("claim_id"))
                 is_test |= (F.col(LABEL) == label) & (draw <= cut)
         return claims.withColumn("split", F.when(is_test, "test").otherwise("train"))
 

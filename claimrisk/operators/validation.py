@@ -87,7 +87,8 @@ def backtest(claims: DataFrame, min_per_label: int = 50) -> DataFrame:
     A quarter is tested once the earlier claims include ``min_per_label`` of each label.
     """
     dated = with_indicators(claims).where(present("claim_date"))
-    stored = stored_features(dated.selectExpr("*", "4 * year(claim_date) + quarter(claim_date) - 1 AS quarter"), "quarter")
+    numbered = dated.withColumn("quarter", 4 * F.year("claim_date") + F.quarter("claim_date") - 1)
+    stored = stored_features(numbered, "quarter")
     profiles = PartProfiles.of(stored, F.col("quarter"))
     earlier = zip(profiles.numbers.tolist(), (profiles.class_sizes.cumsum(axis=0) - profiles.class_sizes).tolist())
     sizes = [(quarter, sum(by_label)) for quarter, by_label in earlier if min(by_label) >= min_per_label]

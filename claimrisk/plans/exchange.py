@@ -37,7 +37,7 @@ def export_claims_by_date(spark: SparkSession, claims: str, output: str) -> Data
 
 
 def sort_lines(lines: DataFrame, version: Version, *kept: str) -> DataFrame:
-    """Store the good lines as ``claims``, with the ``kept`` columns, and the bad as ``quarantine``. Returns the good."""
+    """Store and return the good lines as ``claims``, with the ``kept`` columns. The bad go to ``quarantine``."""
     validated = csv_lines.validate_lines(lines)
 
     def write(name: str, rows: DataFrame) -> DataFrame:

@@ -57,17 +57,16 @@ def republish_dashboards(
     """
     audited, feed = read_table(spark, claims, CLAIMS), read_table(spark, submissions, SUBMISSIONS)
 
-    def edition(rows: DataFrame, *inputs: str) -> DataFrame:
+    def edition(side: str, rows: DataFrame, *inputs: str) -> DataFrame:
         tables = _publish_tables(spark, output, inputs, lambda: _main_dashboard(assess_claims(rows, rules)))
-        return materialize(dashboard_cells(tables))
+        return materialize(dashboard_cells(tables).selectExpr(*_CELL, f"value AS {side}_value", f"true AS in_{side}"))
 
     old, merged = concurrently(
         spark,
-        lambda: edition(audited, claims),
+        lambda: edition("old", audited, claims),
         lambda: stash(merged_claims(audited.select("claim_id", *SCORING_INPUTS, "claim_date", LABEL), feed)),
     )
-    sides = {"old": old, "new": edition(merged, claims, submissions)}
-    old, new = (cells.selectExpr(*_CELL, f"value AS {side}_value", f"true AS in_{side}") for side, cells in sides.items())
+    new = edition("new", merged, claims, submissions)
     change = """CASE WHEN in_old IS NULL THEN 'added' WHEN in_new IS NULL THEN 'removed'
         WHEN old_value <=> new_value THEN 'same' ELSE 'changed' END AS change_type"""
     return old.join(new, _CELL, "full").selectExpr(*_CELL, "old_value", "new_value", change)

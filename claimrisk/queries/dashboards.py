@@ -27,7 +27,8 @@ def export_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     scored = data.output("scored_claims")
     run_unless_current(scoring.score_claims, spark, data.path("claims"), scored)
-    return reporting.dashboard_cells(reporting.export_dashboards(spark, scored, new_scratch_folder(spark, "dashboards")))
+    tables = reporting.export_dashboards(spark, scored, new_scratch_folder(spark, "dashboards"))
+    return reporting.dashboard_cells(tables)
 
 
 def republish_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:

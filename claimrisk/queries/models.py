@@ -64,7 +64,9 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.evaluate_model(spark, model, scored, data.output("evaluation"))
 
 
-@_empty_without_a_model(f"source string, claim_id string, split string, risk_score double, high_risk int, {_PREDICTION}")
+@_empty_without_a_model(
+    f"source string, claim_id string, split string, risk_score double, high_risk int, {_PREDICTION}"
+)
 def release_model_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audited and new claims, scored and classified by one saved bundle. It is trained first if it is not there."""
     data = DataFolder(spark, data_dir)

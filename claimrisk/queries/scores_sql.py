@@ -199,7 +199,8 @@ _WITH_PAST_STATISTICS = f"""(
             round(stddev_samp(claim_amount), 11) AS cat_std
         FROM history GROUP BY ALL),
     volumes AS (
-        SELECT day AS claim_date, provider_id, count(*) AS volume FROM history WHERE provider_id IS NOT NULL GROUP BY ALL),
+        SELECT day AS claim_date, provider_id, count(*) AS volume
+        FROM history WHERE provider_id IS NOT NULL GROUP BY ALL),
     spreads AS (
         SELECT claim_date, avg(volume) AS volume_mean, stddev_samp(volume) AS volume_std
         FROM history JOIN volumes ON day = claim_date AND history.provider_id = volumes.provider_id GROUP BY ALL)

@@ -73,9 +73,11 @@ def read_feed(spark: SparkSession, source: str, schema: T.StructType, files_per_
         # The file source takes folders and patterns only; this pattern matches just the one file.
         folder, slash, name = str(source).rpartition("/")
         source = f"{folder}{slash}{{{name}}}"
-    marked = [T.StructField(f.name, f.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[f.dataType]}) for f in schema]
+    marked = T.StructType()
+    for field in schema:
+        marked.add(field.name, field.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[field.dataType]})
     # By default Spark ignores a file that turns up with a timestamp more than a week behind the others.
-    reader = spark.readStream.schema(T.StructType(marked)).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    reader = spark.readStream.schema(marked).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return conform(reader.parquet(source).select(*map(_required, schema)), schema)
 
 

@@ -22,10 +22,10 @@ class RowsRead(Counter):
 def recorded_stages(spark: SparkSession) -> Iterator[RowsRead]:
     """Log the block's events. The result is filled in when the block ends."""
     jvm, context, stages = spark._jvm, spark._jsc.sc(), RowsRead()
-    plain_file = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with TemporaryDirectory() as folder:
-        target = jvm.java.net.URI(Path(folder).as_uri())
-        listener = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), target, plain_file)
+        attempt, target = jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri())
+        listener = jvm.org.apache.spark.scheduler.EventLoggingListener("events", attempt, target, plain)
         listener.start()
         context.listenerBus().waitUntilEmpty()
         context.addSparkListener(listener)

@@ -99,7 +99,8 @@ def test_both_readers_take_na_as_missing_but_an_export_keeps_it_as_text(spark, t
     after_loading = scoring.score_claims(spark, f"{tmp_path}/loaded/claims", f"{tmp_path}/a").collect()
     assert len(after_loading) == len(changes) and {row.provider_id for row in after_loading} == {"p1", "na", None}
     assert_same_rows(scoring.score_claims(spark, str(inbox), f"{tmp_path}/b"), after_loading)
-    assert_same_rows(scoring.score_csv_files(spark, str(inbox), f"{tmp_path}/c").drop("line_id", "file_name"), after_loading)
+    in_one_run = scoring.score_csv_files(spark, str(inbox), f"{tmp_path}/c")
+    assert_same_rows(in_one_run.drop("line_id", "file_name"), after_loading)
     claims = write_table(tmp_path / "claims.parquet", [{"region": "NA"}])
     assert column(exchange.export_claims_by_date(spark, claims, f"{tmp_path}/export"), "region") == ["NA"]
 

@@ -113,7 +113,7 @@ def test_newton_reaches_the_optimum_of_separable_and_of_badly_scaled_problems(sp
     badly_scaled = [(0, 1, 0)] * 5000 + [(0.1, 0, 1), (300, -80, 0)] + [(1, 2, 1)] * 9000 + [(-40, 9, 1)] * 2
     rows = [(part, *row) for part, own in enumerate((separable, badly_scaled)) for row in own]
     examples = literal_table(spark, rows, "part int, a double, b double, label int")
-    problems = [Problem(Parts(without=1 - part), (weight, weight), (0, 0), (1, 1)) for part, weight in enumerate((1e6, 1))]
+    problems = [Problem(Parts(before=1), (1e6, 1e6), (0, 0), (1, 1)), Problem(Parts(without=0), (1, 1), (0, 0), (1, 1))]
     optima = fit_logistic(examples, ["a", "b"], problems, penalty=1.0)
     for own, problem, fitted in zip((separable, badly_scaled), problems, optima, strict=True):
         a, b, label = np.array(own).T

@@ -26,7 +26,8 @@ def at(hour):
 
 
 def submitted(spark, *rows):
-    return table(spark, [{"submission_id": number, "received_at": at(hour)} | row for number, hour, row in rows], SUBMISSIONS)
+    deliveries = [{"submission_id": number, "received_at": at(hour)} | row for number, hour, row in rows]
+    return table(spark, deliveries, SUBMISSIONS)
 
 
 def test_ablation_shows_which_signal_carries_the_flag(spark):
@@ -54,7 +55,8 @@ def test_drift_smooths_empty_bands_and_needs_scores_on_both_sides(spark):
 
 def test_idle_months_count_towards_a_spike(spark):
     december = {"claim_date": datetime.date(2024, 12, 31)}
-    rows = [{}, *billed_by("burst", *[december] * 12), *billed_by("too few", *[december] * 9), *billed_by(None, *[{}] * 20)]
+    rows = [{}, *billed_by("burst", *[december] * 12), *billed_by("too few", *[december] * 9)]
+    rows += billed_by(None, *[{}] * 20)
     assert_same_rows(providers.monthly_spikes(table(spark, rows)), [("burst", "2024-12", 12, 1.0, 11 / sqrt(12))])
 
 
@@ -67,7 +69,8 @@ def test_concentration_breaks_ties_by_id_and_leaves_out_unknown_providers(spark)
 def test_a_review_budget_takes_all_ties_and_never_an_unscored_claim(spark):
     rows = [{"risk_score": 0.0}, {"risk_score": 50.0}, {"risk_score": 50.0} | FRAUD, {"risk_score": 50.0}]
     curve = effectiveness.capacity_curve(as_tally(scored(spark, [*rows, {"risk_score": 100.0} | FRAUD, FRAUD, FRAUD])))
-    expected = [(1, 98.0, 1, 1, 0.25, 1.0), (24, 52.0, 1, 1, 0.25, 1.0), (25, 50.0, 4, 2, 0.5, 0.5), (100, 0.0, 5, 2, 0.5, 0.4)]
+    expected = [(1, 98.0, 1, 1, 0.25, 1.0), (24, 52.0, 1, 1, 0.25, 1.0)]
+    expected += [(25, 50.0, 4, 2, 0.5, 0.5), (100, 0.0, 5, 2, 0.5, 0.4)]
     assert_same_rows(curve.where("review_pct IN (1, 24, 25, 100)"), expected)
 
 
@@ -93,13 +96,14 @@ def test_a_null_region_is_not_mistaken_for_a_subtotal(spark):
 
 def test_missed_fraud_and_its_causes(spark):
     quick_repeat = [{"patient_id": "same"}, {"patient_id": "same", "claim_date": day(7)} | FRAUD]
-    claims = table(spark, [RESUBMITTED | FRAUD, *quick_repeat, {"provider_category": None} | FRAUD, {"provider_category": "B"}])
+    other_groups = [{"provider_category": None} | FRAUD, {"provider_category": "B"}]
+    claims = table(spark, [RESUBMITTED | FRAUD, *quick_repeat, *other_groups])
     assert_same_rows(effectiveness.missed_fraud(claims), [("A", 2, 1, 0.5, 10.0, 0, 1), (None, 1, 1, 1.0, 10.0, 1, 0)])
 
 
 def test_shopping_needs_three_known_providers_in_one_quarter(spark):
     def visits(patient, *stops):
-        return [{"patient_id": patient, "provider_id": provider, "claim_date": day(offset)} for provider, offset in stops]
+        return [{"patient_id": patient, "provider_id": where, "claim_date": day(when)} for where, when in stops]
 
     rows = [
         *visits("shopper", ("a", 0), ("b", 1), ("b", 2), ("c", 90), (None, 3)),
@@ -110,7 +114,7 @@ def test_shopping_needs_three_known_providers_in_one_quarter(spark):
 
 
 def test_the_quality_report_lists_passed_checks_too(spark):
-    rows = [{"claim_amount": 0.0, "provider_category": "a"}, {"provider_id": "new"}, {"provider_id": None}, {"provider_id": "p2"}]
+    rows = [{"claim_amount": 0.0, "provider_category": "a"}, *({"provider_id": key} for key in ("new", None, "p2"))]
     register = table(spark, [{}, {"provider_id": "p2", "provider_category": None}], PROVIDERS)
     report = quality.quality_report(table(spark, rows), register)
     failed = ("amount_not_positive", "category_mismatch", "unlisted_provider", "missing_provider_id")
@@ -127,7 +131,7 @@ def test_any_flag_among_repeated_screenings_marks_a_claim_once(spark):
 
 
 def test_providers_that_tie_at_the_volume_cutoff_are_all_outliers(spark):
-    rows = [row for provider, volume in {"a": 3, "b": 3, "c": 1, "d": 1, None: 9}.items() for row in billed_by(provider, {}) * volume]
+    rows = [{"provider_id": provider} for provider in [*"aaabbbcd", *[None] * 9]]
     zscore = 0.5 / sqrt(6 / 7)
     found = providers.volume_outliers(ProviderVolumes.of(table(spark, rows)))
     assert_same_rows(found, [("a", 3, 3.0, zscore), ("b", 3, 3.0, zscore)])
@@ -140,7 +144,8 @@ def test_equal_mean_scores_rank_by_id_at_the_cut(spark):
 
 
 def test_a_ring_is_a_chain_of_links_with_two_patients_each(spark):
-    hops = [("b", "a", 7), ("a", "b", 0), ("b", "c", 1), ("b", "c", 1), ("c", "d", 1), ("c", "d", 8), ("e", "e", 1), ("e", "e", 1)]
+    hops = [("b", "a", 7), ("a", "b", 0), ("b", "c", 1), ("b", "c", 1)]
+    hops += [("c", "d", 1), ("c", "d", 8), ("e", "e", 1), ("e", "e", 1)]
     rows = [
         {"patient_id": f"patient {patient}", "provider_id": provider, "claim_date": day(offset)}
         for patient, (first, second, gap) in enumerate(hops)
