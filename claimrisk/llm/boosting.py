@@ -115,7 +115,8 @@ class _Grower:
         histograms = [np.bincount(cells, part[rows].repeat(width), width * _BINS) for part in (residuals, curvatures)]
         left = np.reshape(histograms, (2, width, _BINS)).cumsum(axis=2)
         whole = left[..., -1:]
-        (left_value, left_gain), (right_value, right_gain) = self._leaf(*left, bounds), self._leaf(*whole - left, bounds)
+        left_value, left_gain = self._leaf(*left, bounds)
+        right_value, right_gain = self._leaf(*(whole - left), bounds)
         gains = left_gain + right_gain - self._leaf(*whole, bounds)[1]
         gains[self._directions * (right_value - left_value) < 0] = 0
         best = np.unravel_index(gains.argmax(), gains.shape)

@@ -17,7 +17,9 @@ UNMISTAKABLE = {
         "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "O dot O dot O dot O", "2001:HHH::HHHH", "fe80::HHH:HHHH:HHHH:HHHH",
         "2HHH:HHHH:HHH:HHHH:HH:HHHH:HHHH:HHHH",
     ),
-    "card": ("C##############L", "C### #### #### ###L", "C###-####-####-###L", "C###.####.####.###L", "37## ###### ####L"),
+    "card": (
+        "C##############L", "C### #### #### ###L", "C###-####-####-###L", "C###.####.####.###L", "37## ###### ####L",
+    ),
     "phone": (
         "+1 (###) N##-####", "+N# ## #### ####", "+N# # ## ## ## ##", "+N##########", "+N# (0)## #######",
         "(N##) N##-####", "N##-N##-####", "N##.N##.####", "1-8##-N##-####", "0# ## ## ## ##", "0#.##.##.##.##",

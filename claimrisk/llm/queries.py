@@ -88,7 +88,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language, learned without the held-out fifth of the documents."""
     documents = _table(spark, data_dir, "documents").withColumn("held_out", _in_fold(0, 5))
     model = language.fit_language_model(documents.where("NOT held_out"))
-    return language.identify_language(documents, model).select("doc_id", "held_out", "lang_pred", "score", "match_length")
+    identified = language.identify_language(documents, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "match_length")
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

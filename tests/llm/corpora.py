@@ -35,7 +35,7 @@ def odd_rows() -> list[tuple]:
     texts = [None, "", " \t\r\n", "one", "Two WORDS", "123 !!!", "É ß 😀 漢字\x0bend", "x" * 30_000, prose(30_000, 1)]
     rows = [(number, text, "xx", "web", len(text or "")) for number, text in enumerate(texts)]
     repeated = (20, prose(80, 2), "xx", "books", 400)
-    return [*rows, repeated, repeated, repeated, (20, prose(70, 3), None, None, None), (None, prose(60, 4), "xx", None, 1)]
+    return [*rows, *[repeated] * 3, (20, prose(70, 3), None, None, None), (None, prose(60, 4), "xx", None, 1)]
 
 
 def documents(spark: SparkSession, rows: Sequence[Sequence]) -> DataFrame:
@@ -61,9 +61,9 @@ def write_folder(folder: Path, rows: Sequence[Sequence]) -> str:
     kinds = {"text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
     columns = {name: pa.array([row[at] for row in rows], kind) for at, (name, kind) in enumerate(kinds.items(), 1)}
     flags = pa.array([(0, 1, None)[number % 3] for number in range(len(rows))], pa.int32())
-    vectors = pa.array([[number / 7, 1] if number % 5 < 4 else None for number in range(len(rows))], pa.list_(pa.float32()))
+    vectors = pa.array([[at / 7, 1] if at % 5 < 4 else None for at in range(len(rows))], pa.list_(pa.float32()))
     clashes = {name: flags for name in ("score", "held_out", "shard", "position", "spans", "label")}
     pq.write_table(pa.table({"doc_id": ids} | columns | clashes), folder / "documents.parquet")
-    pq.write_table(pa.table({"doc_id": ids, "quality": flags, "toxic": flags, "text": flags}), folder / "labels.parquet")
+    pq.write_table(pa.table([ids, *[flags] * 3], ["doc_id", "quality", "toxic", "text"]), folder / "labels.parquet")
     pq.write_table(pa.table({"vec_id": ids, "embedding": vectors} | clashes), folder / "embeddings.parquet")
     return str(folder)

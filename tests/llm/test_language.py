@@ -14,7 +14,8 @@ OTHER_SYLLABLES = ("sch", "ung", "keit", "ö", "ver", "te", "ri")
 
 def bilingual(spark):
     rows = [(seed, prose(200, seed), "xx", None, None) for seed in range(20)]
-    return documents(spark, rows + [(None, prose(900, 0, OTHER_SYLLABLES), "yy", None, None), (1, "?", "zz", None, None)])
+    rows += [(None, prose(900, 0, OTHER_SYLLABLES), "yy", None, None), (1, "?", "zz", None, None)]
+    return documents(spark, rows)
 
 
 def plain_phrases(text, reference):
@@ -40,7 +41,8 @@ def test_the_whole_text_decides_and_references_are_bounded(spark):
     assert model.languages == ("xx", "yy") and max(map(len, model.references)) <= 2_000
     assert fit_language_model(bilingual(spark).repartition(3), reference_bytes=2_000) == model
     mostly_other = f"{prose(2_000, 50)} {prose(9_000, 51, OTHER_SYLLABLES).upper()}"
-    assert list(by_id(identify_language(numbered(spark, [mostly_other, prose(9, 52)]), model)).lang_pred) == ["yy", "xx"]
+    found = by_id(identify_language(numbered(spark, [mostly_other, prose(9, 52)]), model))
+    assert list(found.lang_pred) == ["yy", "xx"]
 
 
 def test_odd_rows(spark):

@@ -36,9 +36,9 @@ def test_the_repeated_cycle_is_the_schedule(spark, shares):
 @pytest.mark.parametrize("block_size", [1, 3])
 def test_every_prefix_is_less_than_one_block_off(spark, block_size, at_either_size):
     weights = {"a": 10, "b": 1, "c": 1, "d": 1, "e": 7}
-    mixed = mixing.mix_sources(corpus(spark, a=200, b=50, c=9, d=40, e=60), weights, 360, block_size).orderBy("position")
+    mixed = mixing.mix_sources(corpus(spark, a=200, b=50, c=9, d=40, e=60), weights, 360, block_size)
     seen = Counter()
-    for position, row in enumerate(mixed.collect()):
+    for position, row in enumerate(mixed.orderBy("position").collect()):
         seen[row.source] += 1
         assert row.position == position and row.release <= row.slot < row.deadline
         assert all(abs(seen[name] - (position + 1) * weight / 20) < block_size for name, weight in weights.items())
@@ -49,8 +49,9 @@ def test_small_sources_repeat_by_whole_epochs_up_to_the_limit(spark):
     mixed = mixing.mix_sources(corpus(spark, big=40, small=15, tiny=2), {"big": 1, "small": 1, "tiny": 1}, max_epochs=3)
     dealt = mixed.select("source", "epoch", "doc_id").collect()
     assert len(set(dealt)) == len(dealt)
-    expected = {"big": [40], "small": [15, 15, 10], "tiny": [2, 2, 2]}
-    assert Counter(row[:2] for row in dealt) == {(s, e): n for s, sizes in expected.items() for e, n in enumerate(sizes)}
+    per_epoch = {"big": [40], "small": [15, 15, 10], "tiny": [2, 2, 2]}
+    expected = {(source, epoch): size for source, sizes in per_epoch.items() for epoch, size in enumerate(sizes)}
+    assert Counter(row[:2] for row in dealt) == expected
 
 
 def test_the_order_follows_the_seed_and_not_the_partitioning(spark):

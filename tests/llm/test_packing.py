@@ -62,7 +62,8 @@ def test_an_elite_takes_over_the_next_island():
 
 def test_islands_improve_every_lot_whatever_the_partitioning(spark):
     lengths = triplets(60)
-    pieces = literal_table(spark, [(at, 0, n) for at, n in enumerate(lengths.tolist())], "doc_id long, piece int, length long")
+    rows = [(doc_id, 0, length) for doc_id, length in enumerate(lengths.tolist())]
+    pieces = literal_table(spark, rows, "doc_id long, piece int, length long")
     evolution = Evolution(lot_pieces=90, generations=40)
     packed = pack_pieces(pieces, 1_000, evolution).collect()
     greedy = Island(lengths, 1_000, np.random.default_rng(0)).founder(0)
@@ -72,14 +73,15 @@ def test_islands_improve_every_lot_whatever_the_partitioning(spark):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
-    texts = ["é ́x ΟΔΟΣ İ", "it's <|endoftext|>'ll a\x1cb\x85c  12.5%\n", None]
+    texts = ["é ́x ΟΔΟΣ İ", "it's <|endoftext|>'ll a\x1cb\x85c  12.5%\n", "İ. ÉTÉ! <|ENDOFTEXT|>", None]
     found = cut_into_pieces(numbered(spark, texts), tokenizer_file(name), 5)
     assert_same_rows(found, plain_pieces(enumerate(texts), tokenizer_file(name), 5))
 
 
 def test_odd_rows_survive_the_round_trip(spark, tokenizer_path, at_either_size):
     pieces = cut_into_pieces(with_clashes(documents(spark, odd_rows()), "pieces", "ids"), tokenizer_path, 512)
-    packed = pack_pieces(with_clashes(pieces, "offset", "place", "_piece_row"), 512, Evolution(lot_pieces=5)).checkpoint()
+    clashing = with_clashes(pieces, "offset", "place", "_piece_row")
+    packed = pack_pieces(clashing, 512, Evolution(lot_pieces=5)).checkpoint()
     sequences, rows = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}, packed.collect()
     assert count_gapless_sequences(rows, 512) == len(sequences) and {row.place for row in rows} == {"mine"}
     restored = ((*row[:4], sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]) for row in rows)

@@ -19,6 +19,10 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+LOOK_ALIKES = [
+    "2024-05-17", "12:30:45", "1999-2004", "meet at noon.", "Version 2.0.", "300.1.2.3",
+    "order 2025550143", "ISBN 978-3-16-148410-0", "3.141592653", "1 250 000", "9807915762804491",
+]
 FRAGMENTS = [*"@.-+ ()_aé01٣", "a@b.c", "1.2", "255.", "256", "0000", "4111 1111 1111 1111", "+1 555", "00255"]
 
 
@@ -28,7 +32,9 @@ def plain_spans(text):
         checksum = sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(reversed(digits)))
         if kind == "ip":
             return max(map(int, value.split("."))) <= 255
-        return {"email": True, "card": 12 <= len(digits) <= 19 and checksum % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and checksum % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
 
     found = [(kind, *m.span()) for kind in KINDS for m in re.finditer(PATTERNS[kind], text) if passes(kind, m[0])]
     return sorted(found, key=lambda span: span[1])
@@ -66,21 +72,22 @@ def test_the_model_adds_what_the_patterns_miss(model, before, kind, value):
     assert found_in(model, f"Tane so {before}{value} kado me.") == [(kind, value)]
 
 
-@pytest.mark.parametrize(
-    "harmless",
-    ["2024-05-17", "order 2025550143", "ISBN 978-3-16-148410-0", "3.141592653", "300.1.2.3", "12:30:45", "meet at noon.",
-     "1999-2004", "Version 2.0.", "1 250 000", "9807915762804491"],
-)
+@pytest.mark.parametrize("harmless", LOOK_ALIKES)
 def test_look_alikes_are_left_alone(model, harmless):
     assert found_in(model, f"Tane so {harmless} kado me.") == []
 
 
+def test_the_model_completes_a_partial_base_match(model):
+    assert found_in(model, "so jörg@example.org me") == [("email", "jörg@example.org"), ("email", "rg@example.org")]
+
+
 def test_held_out_precision_and_recall(model):
     texts, truths = zip(*(plant(prose(20, seed), seed) for seed in range(1_500)))
     found = [(row, *span) for row, spans in enumerate(model.find(pa.array(texts))) for span in spans]
     truth = {(row, *span) for row, spans in enumerate(truths) for span in spans}
     base, added = ({span[:4] for span in found if span[4] == is_base} for is_base in (True, False))
-    assert len(added & truth) > 0.97 * len(added) and len((base | added) & truth) > 0.92 * len(truth) > 2 * len(base & truth)
+    assert len(added & truth) > 0.97 * len(added)
+    assert len((base | added) & truth) > 0.92 * len(truth) > 2 * len(base & truth)
 
 
 def test_redaction_covers_neighbouring_and_overlapping_spans(spark, model):
@@ -94,7 +101,8 @@ def test_odd_rows_and_texts_that_make_plain_patterns_quadratic(spark, model):
     rows = odd_rows() + [(100 + at, f"{text}\nend@example.org", None, None, None) for at, text in enumerate(hard)]
     found = pii.find_personal_data(with_clashes(documents(spark, rows), "spans"), model).collect()
     assert len(found) == len(rows)
-    assert [(row.doc_id, len(row.text) - span.start) for row in found for span in row.spans] == [(100 + at, 15) for at in range(4)]
+    from_the_end = [(row.doc_id, len(row.text) - span.start) for row in found for span in row.spans]
+    assert from_the_end == [(100 + at, 15) for at in range(4)]
 
 
 def test_the_query_digests_the_base_spans(spark, medium_data, sample_documents):

@@ -61,7 +61,8 @@ def test_odd_rows_keep_their_values(spark, shards):
 
 
 def test_the_result_survives_a_change_in_how_files_are_split(spark, tmp_path):
-    pq.write_table(pa.table({"number": np.arange(PARTITION_ROWS + 999)}), tmp_path / "rows.parquet", row_group_size=99_999)
+    numbers = pa.table({"number": np.arange(PARTITION_ROWS + 999)})
+    pq.write_table(numbers, tmp_path / "rows.parquet", row_group_size=99_999)
     sharded = shuffle_into_shards(spark.read.parquet(str(tmp_path)), 3)
     digest = ("count(DISTINCT shard, slot)", "max(slot)", "bit_xor(xxhash64(*))")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700k"}):

@@ -60,7 +60,8 @@ def test_cells_and_count_filter_lose_no_pair(distance):
 def test_crowded_cells_and_long_chains(spark, monkeypatch, tile_rows, links_at_once):
     prints = clustered_prints()
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
-    monkeypatch.setattr(simhash, "with_fingerprint", lambda rows, _: rows.withColumn("fingerprint", F.expr("bigint(text)")))
+    as_written = F.col("text").cast("long")
+    monkeypatch.setattr(simhash, "with_fingerprint", lambda rows, _: rows.withColumn("fingerprint", as_written))
     monkeypatch.setattr(simhash, "_LINKS_AT_ONCE", links_at_once)
     found = simhash.near_duplicate_groups(numbered(spark, map(str, signed)), SimHash(tile_rows=tile_rows))
     assert_same_rows(found, zip(range(len(prints)), signed, plain_components(range(len(prints)), prints)))

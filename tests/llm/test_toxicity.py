@@ -51,7 +51,8 @@ def path_costs(characters, seen):
 
 
 def test_the_character_model_is_a_distribution(model):
-    assert np.exp(-model.characters.costs).reshape(-1, len(model.characters.letters) + 2).sum(axis=1) == pytest.approx(1, 1e-4)
+    by_context = np.exp(-model.characters.costs).reshape(-1, len(model.characters.letters) + 2)
+    assert by_context.sum(axis=1) == pytest.approx(1, 1e-4)
 
 
 def test_viterbi_finds_the_cheapest_path(model):
