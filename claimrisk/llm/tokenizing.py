@@ -3,20 +3,26 @@
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from claimrisk.llm.arrays import offsets_of, ranges
 from claimrisk.llm.frames import Columns, with_text_results
-from claimrisk.llm.texts import as_bytes
+from claimrisk.llm.texts import Words, as_numpy
 
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
-_SPACING_PROBE = b" It's 12  words,\n\tor so .\r\n"
+_LONGEST_REMEMBERED = 32
+_WORDS_PER_CALL = 100
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PROBE = " It's 12  WORDS,\n\tor Café!? so .\r\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,7 +41,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     end, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def pieces(texts: pa.Array) -> Columns:
-        encoded = (ids + end for ids in map(_encoder(tokenizer_path), as_bytes(texts)))
+        encoded = (ids + end for ids in _encoder(tokenizer_path)(texts))
         return {"pieces": [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in encoded]}
 
     cut = with_text_results(documents.select("doc_id", "text"), pieces, "pieces array<binary>")
@@ -48,29 +54,55 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     )
 
 
-class _WordMemory(dict):
-    """The ids of the words met first, among which are all the frequent ones."""
+class _WordEncoder:
+    """Encodes each distinct word once, for a tokenizer that ignores spacing and case and splits off punctuation."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
-        self._encode = encode
+    def __init__(self, tokenizer_path: str):
+        self._tokenizer = Tokenizer.from_file(tokenizer_path)
+        # No word holds a line break, so as a token it can separate many words in one call.
+        self._tokenizer.add_special_tokens(["\n"])
+        self._separator = self._tokenizer.token_to_id("\n")
+        self._remembered: dict[str, bytes] = {}
 
-    def __missing__(self, word: bytes) -> bytes:
-        ids = self._encode(word)
-        if len(self) < _REMEMBERED_WORDS and len(word) < 32:
-            self[word] = ids
-        return ids
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        words = _in_plainest_form(Words.of(texts))
+        encoded = self._encode(as_numpy(words.vocabulary).tolist())
+        starts = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded))) // ID_TYPE.itemsize
+        lengths = np.diff(starts)[words.ids]
+        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(starts[words.ids], lengths)]
+        return [part.tobytes() for part in np.split(ids, offsets_of(lengths)[words.offsets[1:-1]])]
 
-    def encode_text(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def _encode(self, words: list[str]) -> list[bytes]:
+        """The words met first are remembered, and all the frequent ones are among those."""
+        encoded = list(map(self._remembered.get, words))
+        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        for first in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[first : first + _WORDS_PER_CALL]
+            ids = _ids_of(self._tokenizer, "".join(f"{words[place]}\n" for place in places))
+            start, ends = 0, np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._separator) * ID_TYPE.itemsize
+            for place, end in zip(places, ends.tolist(), strict=True):
+                encoded[place], start = ids[start:end], end + ID_TYPE.itemsize
+                if len(self._remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
+                    self._remembered[words[place]] = encoded[place]
+        return encoded
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_path: str) -> Callable[[bytes], bytes]:
-    """A tokenizer that drops white space is applied word by word, which is many times faster."""
-    tokenizer = Tokenizer.from_file(tokenizer_path)
+def _in_plainest_form(words: Words) -> Words:
+    """Where a word is just letters and then punctuation, lower-case it and make the two separate words."""
+    stems, tails = pc.ascii_rtrim(words.vocabulary, punctuation), pc.utf8_ltrim(words.vocabulary, _LATIN_LETTERS)
+    is_simple = pc.equal(pc.add(pc.binary_length(stems), pc.binary_length(tails)), pc.binary_length(words.vocabulary))
+    parted = pc.binary_join_element_wise(pc.ascii_lower(stems), tails, pa.scalar(" ", stems.type))
+    return words.rewritten(pc.if_else(is_simple, parted, words.vocabulary))
+
 
-    def encode(text: bytes) -> bytes:
-        return np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, ID_TYPE).tobytes()
+def _ids_of(tokenizer: Tokenizer, text: str) -> bytes:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE).tobytes()
 
-    by_word = _WordMemory(encode).encode_text
-    return by_word if by_word(_SPACING_PROBE) == encode(_SPACING_PROBE) else encode
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str) -> Callable[[pa.Array], list[bytes]]:
+    """Word by word is many times faster, so it is used for any tokenizer that it gives the same ids for."""
+    tokenizer, by_word = Tokenizer.from_file(tokenizer_path), _WordEncoder(tokenizer_path)
+    if by_word(pa.array([_PROBE])) == [_ids_of(tokenizer, _PROBE)]:
+        return by_word
+    return lambda texts: [_ids_of(tokenizer, text) for text in as_numpy(texts)]
