@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimrisk.distributed.skew import shuffle_partitions
 from claimrisk.distributed.windows import with_position
 from claimrisk.llm.bin_evolution import Island
 from claimrisk.llm.frames import Columns, map_groups, spare_name, with_origin
@@ -98,8 +99,11 @@ def _sequences(short: DataFrame, capacity: int, evolution: Evolution) -> DataFra
         F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island"),
         F.lit(None).cast("array<int>").alias("packing"),
     )
+    # Left to itself, Spark would judge these tasks by their few bytes and merge them.
+    tasks = min(lots * evolution.islands, shuffle_partitions(short.sparkSession))
     for epoch in range(evolution.epochs):
-        populations = map_groups(populations, ["lot", "island"], run_epoch, _POPULATIONS, capacity, evolution, epoch)
+        islands = populations.repartition(tasks, "lot", "island")
+        populations = map_groups(islands, ["lot", "island"], run_epoch, _POPULATIONS, capacity, evolution, epoch)
     best = populations.groupBy("lot").agg(F.min(F.struct("bins", "evenness", "packing")).alias("best"))
     items = best.select("lot", F.posexplode("best.packing").alias("item", "bin"))
     return items.selectExpr(f"item * {lots}L + lot AS place", f"bin * {lots}L + lot AS sequence_id")
