@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimrisk.functions.nulls import present
 from claimrisk.llm.arrays import offsets_of, sums_between
 from claimrisk.llm.examples import OVERSAMPLING, unit_draw
 from claimrisk.llm.frames import Columns, spare_name, whole_text, with_text_results
@@ -67,14 +68,12 @@ def fit_language_model(labelled: DataFrame, reference_bytes: int = 2**16) -> Lan
     Rows without a language or without a letter are left out. The ``MAX_LANGUAGES`` most frequent
     languages are learned, and they share ``MAX_TOTAL_REFERENCE_BYTES``.
     """
-    usable = labelled.select(F.col("lang").cast("string"), "doc_id", whole_text().alias("text")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    sizes = dict(usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
+    named = labelled.select(F.col("lang").cast("string"), "doc_id", whole_text().alias("text")).where(present("lang"))
+    sizes = dict(named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
     if not sizes:
         return LanguageModel((), ())
     reference_bytes = min(reference_bytes, MAX_TOTAL_REFERENCE_BYTES // len(sizes))
-    drawn = _passages(usable, sizes, ceil(reference_bytes / _PASSAGE_CHARS)).toArrow().sort_by("turn")
+    drawn = _passages(named, sizes, ceil(reference_bytes / _PASSAGE_CHARS)).toArrow().sort_by("turn")
     languages = tuple(sorted(drawn["lang"].unique().to_pylist()))
     passages = (drawn.filter(pc.field("lang") == language)["passage"] for language in languages)
     return LanguageModel(languages, tuple(b"".join(_normalised(texts))[:reference_bytes] for texts in passages))
@@ -113,7 +112,7 @@ def keep_identified(
     return judged.where(F.col(verdict).isNotNull()).withColumn("lang", F.col(verdict)).drop(verdict)
 
 
-def _passages(usable: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
+def _passages(named: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
     """Up to ``wanted`` passages per language. No document gives a second one before all have given a first."""
 
     def first(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -121,11 +120,11 @@ def _passages(usable: DataFrame, sizes: dict[str, int], wanted: int) -> DataFram
         return rows.withColumn("turn", turn).where(F.col("turn") <= wanted)
 
     size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    thinned = usable.withColumn("draw", unit_draw("doc_id", "text")).where(F.col("draw") * size < OVERSAMPLING * wanted)
+    thinned = named.withColumn("draw", unit_draw("doc_id", "text")).where(F.col("draw") * size < OVERSAMPLING * wanted)
     cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}"), 0)
     shuffled = F.array_sort(F.transform(cut, lambda passage: F.struct(F.xxhash64(passage), passage.alias("text"))))
     picked = F.posexplode(F.slice(shuffled["text"], 1, wanted)).alias("round", "passage")
-    passages = first(thinned, "draw").select("lang", "draw", picked)
+    passages = first(thinned.where(F.col("text").rlike(r"\p{L}")), "draw").select("lang", "draw", picked)
     return first(passages, "round", "draw").select("lang", "turn", "passage")
 
 
