@@ -25,7 +25,7 @@ from claimrisk.operators.classifier import (
     stored_features,
 )
 from claimrisk.operators.indicators import with_indicators
-from claimrisk.operators.metrics import claims_by_label, mean_over_claims, probability_metrics, score_ladder
+from claimrisk.operators.metrics import mean_over_claims, probability_metrics, score_ladder
 from claimrisk.operators.splits import FOLDS, IS_TEST, IS_TRAINING, TEST_SIZE, Marker, draw_folds, draw_holdout
 from claimrisk.schemas import LABEL
 from claimrisk.sources.literals import literal_table
