@@ -22,10 +22,13 @@ from claimrisk.llm.texts import Words, hashes_of
 NOTHING, BOUNDARY = 0, 1
 ROOT_KEY = np.zeros(1, np.int64)
 
+# The odd multipliers of SplitMix64.
+_SPREAD, _STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+
 
 def extend_keys(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The 64-bit keys of n-grams that reach one word further back."""
-    mixed = (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ words.view(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (keys.view(np.uint64) * _SPREAD ^ words.view(np.uint64)) * _STIR
     return (mixed ^ mixed >> np.uint64(31)).view(np.int64)
 
 
@@ -36,14 +39,18 @@ def keys_of(grams: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Grams:
-    """``words[ids[back, token]]`` is the word ``back`` places before a token, whose text is ``owners[token]``."""
+    """``words[ids[back, token]]`` is the word ``back`` places before a token, whose text is ``owners[token]``.
+
+    ``short_names`` has each word's place among the common words, from 1, or else 0.
+    """
 
     words: np.ndarray
+    short_names: np.ndarray
     ids: np.ndarray
     owners: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, order: int) -> "Grams":
+    def of(cls, texts: pa.Array, order: int, common: np.ndarray) -> "Grams":
         """One n-gram per word, with A-Z lower-cased, and one for the end of each text."""
         found = Words.of(pc.ascii_lower(texts))
         hashes = np.maximum(hashes_of(found.vocabulary) >> np.uint64(1), BOUNDARY + 1).view(np.int64)
@@ -52,7 +59,9 @@ class Grams:
         ids[1] = np.roll(ids[0], 1)
         for back in range(2, order):
             ids[back] = np.where(ids[back - 1] > BOUNDARY, np.roll(ids[0], back), NOTHING)
-        return cls(np.append([NOTHING, BOUNDARY], hashes), ids, owners_of(found.counts + 1))
+        words = np.append([NOTHING, BOUNDARY], hashes)
+        short_names = pc.index_in(words, pa.array(common)).fill_null(-1).to_numpy() + 1
+        return cls(words, short_names, ids, owners_of(found.counts + 1))
 
     def tally(self, tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """One of the tokens for each distinct suffix of this length, and how many have it."""
@@ -61,34 +70,18 @@ class Grams:
         examples[codes] = tokens
         return examples, np.bincount(codes)
 
-    def parcel(self, tokens: np.ndarray, extra: np.ndarray) -> bytes:
-        """These tokens' n-grams and one more array. Each word is spelled out once, where it first occurs."""
-        codes, distinct = factorize(self.ids[:, tokens].ravel())
-        is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        return pack(extra, self.words[distinct], *np.where(is_new, 0, codes + 1).reshape(len(self.ids), -1))
-
-
-def open_parcels(parcels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The distinct words of the parcels, all their n-grams as places among those, and each parcel's extra array."""
-    words, grams, extras, before = [], [], [], 0
-    for parcel in parcels:
-        extra, spelled, *columns = unpack(parcel)
-        codes = np.concatenate(columns)
-        places = np.where(codes == 0, np.cumsum(codes == 0), codes) + (before - 1)
-        grams.append(places.astype(np.int32).reshape(len(columns), -1))
-        words.append(spelled)
-        extras.append(extra)
-        before += len(spelled)
-    codes, distinct = factorize(np.concatenate(words))
-    return distinct, codes.astype(np.int32)[np.hstack(grams)], extras
-
 
 @dataclass(frozen=True)
 class Routing:
-    """The number of shards, and the hot suffixes as columns of words that are filled up with ``NOTHING``."""
+    """The number of shards, and two bounded lists that every task knows.
+
+    ``hot`` has a column of words per hot suffix, filled up with ``NOTHING``. The ``common`` words, in
+    order, travel as their place in that list instead of as a whole hash.
+    """
 
     shards: int
     hot: np.ndarray
+    common: np.ndarray
 
     @property
     def order(self) -> int:
@@ -112,8 +105,32 @@ class Routing:
             spread = spread[self.is_hot(keys[spread], back + 1)]
         return members_by_value(self.home(keys))
 
+    def parcel(self, grams: Grams, tokens: np.ndarray, extra: np.ndarray) -> bytes:
+        """These tokens' n-grams and one more array. Each word is named once, where it first occurs."""
+        codes, distinct = factorize(grams.ids[:, tokens].ravel())
+        is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+        short = grams.short_names[distinct]
+        columns = np.where(is_new, 0, codes + 1).reshape(self.order, -1)
+        return pack(extra, short, grams.words[distinct[short == 0]], *columns)
+
+    def open_parcels(self, parcels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        """The parcels' distinct words, all their n-grams as places among those, and each one's extra array."""
+        named, words, grams, extras, before = np.append(NOTHING, self.common), [], [], [], 0
+        for parcel in parcels:
+            extra, short, spelled, *columns = unpack(parcel)
+            words.append(named[short])
+            words[-1][short == 0] = spelled
+            codes = np.concatenate(columns)
+            places = np.where(codes == 0, np.cumsum(codes == 0), codes) + (before - 1)
+            grams.append(places.astype(np.int32).reshape(self.order, -1))
+            extras.append(extra)
+            before += len(short)
+        codes, distinct = factorize(np.concatenate(words))
+        return distinct, codes.astype(np.int32)[np.hstack(grams)], extras
+
     def hot_parcel(self) -> bytes:
         """The hot suffixes with a count of zero, which gives each of them a node in every shard."""
         ids, words = factorize(self.hot.ravel())
         tokens = np.arange(self.hot.shape[1])
-        return Grams(words, ids.reshape(self.hot.shape), tokens).parcel(tokens, np.zeros_like(tokens))
+        grams = Grams(words, np.zeros_like(words), ids.reshape(self.hot.shape), tokens)
+        return self.parcel(grams, tokens, np.zeros_like(tokens))

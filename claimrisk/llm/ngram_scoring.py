@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimrisk.llm.arrays import bounded_stretches, members_by_value, offsets_of, owners_of, sums_between
 from claimrisk.llm.frames import Columns, map_batches, map_groups, spare_name, whole_text, with_origin
-from claimrisk.llm.ngram_routing import Grams, open_parcels
+from claimrisk.llm.ngram_routing import Grams
 from claimrisk.llm.ngram_training import NgramModel
 from claimrisk.llm.ngram_trie import LOG_STEP, Trie
 from claimrisk.llm.parcels import pack, unpack
@@ -52,11 +52,12 @@ def _ask_shards(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterato
     """A batch is known by its first row, and a token count per text says whose n-grams a parcel holds."""
     for files, numbers, texts in (batch.columns for batch in batches):
         for rows in text_stretches(texts, model.settings.shard_bytes):
-            grams, roster = Grams.of(texts[rows], model.settings.order), (files[rows], numbers[rows])
+            grams = Grams.of(texts[rows], model.routing.order, model.routing.common)
+            roster = (files[rows], numbers[rows])
             requests = [(_ROSTER, 0, pack(*(part.to_numpy() for part in roster)))]
             for shard, tokens in model.routing.deal(grams):
                 per_text = np.bincount(grams.owners[tokens], minlength=rows.stop - rows.start)
-                requests.append((shard, len(tokens), grams.parcel(tokens, per_text)))
+                requests.append((shard, len(tokens), model.routing.parcel(grams, tokens, per_text)))
             first_file, first_row = (pa.repeat(part[0], len(requests)) for part in roster)
             columns = dict(zip(("shard", "tokens", "parcel"), zip(*requests), strict=True))
             yield columns | {"first_file": first_file, "first_row": first_row}
@@ -72,7 +73,7 @@ def _look_up(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[C
             trie = Trie(model.trie_uri(shard))
             for some in bounded_stretches(batch["tokens"].to_numpy()[rows], _TOKENS_AT_ONCE):
                 requests = batch.take(rows[some]).to_pydict()
-                words, grams, per_text = open_parcels(requests["parcel"])
+                words, grams, per_text = model.routing.open_parcels(requests["parcel"])
                 sums = _sums_per_text(*trie.look_up(words, grams, unknown), np.concatenate(per_text))
                 answers = np.hsplit(sums, offsets_of([len(counts) for counts in per_text])[1:-1])
                 yield requests | {"parcel": [pack(*answer) for answer in answers]}
@@ -81,8 +82,8 @@ def _look_up(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[C
 def _sums_per_text(counts: np.ndarray, values: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """Tokens, known tokens, model values, and the bits of the summed logarithms of the add-one counts."""
     offsets = offsets_of(tokens)
-    log_counts = np.bincount(owners_of(tokens), np.log10(counts + 1), len(tokens))
-    return np.stack([tokens, sums_between(counts > 0, offsets), sums_between(values, offsets), log_counts.view(np.int64)])
+    log_counts = np.bincount(owners_of(tokens), np.log10(counts + 1), len(tokens)).view(np.int64)
+    return np.stack([tokens, sums_between(counts > 0, offsets), sums_between(values, offsets), log_counts])
 
 
 def _add_up(group: pa.Table, model: NgramModel) -> Columns:

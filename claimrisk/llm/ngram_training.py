@@ -10,35 +10,38 @@ stored probabilities (Heafield et al., "Language Model Rest Costs and Space-Effi
 
 N-grams are counted per batch, then per shard. A context's counts lie in other shards than its
 continuations, so each shard then sends what it knows of a key to the key's home and gets the
-totals back. Last, each shard writes its trie to the shared folder. The driver holds only the hot
-suffixes and a few totals.
+totals back. Last, each shard writes its trie to the shared folder. Only two bounded lists and a
+few totals are ever collected.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.scratch import freeing_shuffles, new_scratch_folder, stash
 from claimrisk.llm.arrays import factorize, members_by_value, offsets_of
 from claimrisk.llm.frames import Columns, map_batches, map_groups, whole_text
-from claimrisk.llm.ngram_routing import NOTHING, ROOT_KEY, Grams, Routing, extend_keys, open_parcels
+from claimrisk.llm.ngram_routing import NOTHING, ROOT_KEY, Grams, Routing, extend_keys
 from claimrisk.llm.ngram_trie import Level, write_trie
 from claimrisk.llm.parcels import pack, unpack
 from claimrisk.llm.texts import text_stretches
+from claimrisk.sources.files import Location
 
-MAX_HOT_SUFFIXES = 2**16
+# The most hot suffixes, and the most common words, that every task is told of.
+MAX_LISTED = 2**16
 
 _PROBE_BYTES_PER_SHARD = 100_000
 _BYTES_PER_TOKEN = 6
 # A suffix is hot if it would fill this much of a shard.
 _HOT_SHARE = 0.25
 _OWN_COUNTS = -1
+_DESCRIPTION = "model.json"
 
 
 @dataclass(frozen=True)
@@ -79,65 +82,87 @@ class NgramModel:
 
 
 def fit_ngram_model(documents: DataFrame, settings: NgramSettings = NgramSettings(), folder: str = "") -> NgramModel:
-    """Learn from all whole texts, and store the tries in ``folder``, by default a new one in shared scratch.
+    """Learn from all whole texts, and store the model in the new ``folder``, by default in shared scratch.
 
     A null or empty text is just an end token, and each copy of a repeated row counts. An empty table
     gives a model that knows no word.
     """
     spark, texts = documents.sparkSession, documents.select(whole_text().alias("text"))
+    if folder and Location(spark, folder).exists():
+        raise FileExistsError(f"{folder} exists already")
     shards = max(1, ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) / settings.shard_bytes))
-    routing = Routing(shards, _hot_suffixes(texts, shards, settings))
+    routing = _probed_routing(texts, shards, settings)
 
-    parcels = map_batches(texts, partial(_count_batches, routing=routing, settings=settings), "shard long, parcel binary")
-    every_shard = spark.range(shards).select(F.col("id").alias("shard"), F.lit(routing.hot_parcel()).alias("parcel"))
-    schema = "shard long, parcel binary, tokens long, words long"
+    def per_shard(rows: DataFrame, key: str, *work: object) -> DataFrame:
+        return map_groups(rows.repartitionById(shards, key), [key], *work)
+
+    counting = partial(_count_batches, routing=routing, settings=settings)
+    seeds = spark.range(shards).select(F.col("id").cast("int"), F.lit(routing.hot_parcel()))
+    parcels = map_batches(texts, counting, "shard int, parcel binary").union(seeds)
     with freeing_shuffles(spark):
-        counted = stash(map_groups(parcels.union(every_shard), ["shard"], _count_shard, schema, routing, settings))
+        schema = "shard int, parcel binary, tokens long, words long"
+        counted = stash(per_shard(parcels, "shard", _count_shard, schema, routing, settings))
         totals = counted.agg(F.sum("tokens"), F.sum("words")).first()
         model = NgramModel(folder or new_scratch_folder(spark, "ngrams"), routing, settings, *totals)
 
-        schema = "shard long, home long, parcel binary"
+        schema = "shard int, home int, parcel binary"
         questions = map_batches(counted, partial(_ask_homes, routing=routing), schema)
-        answers = map_groups(questions, ["home"], _answer_shards, schema)
+        answers = per_shard(questions, "home", _answer_shards, schema)
         inputs = answers.union(counted.select("shard", F.lit(_OWN_COUNTS), "parcel"))
-        map_groups(inputs, ["shard"], _build_shard, "bytes long", model).agg(F.sum("bytes")).collect()
+        (size,) = per_shard(inputs, "shard", _build_shard, "bytes long", model).agg(F.sum("bytes")).first()
+
+    lists = {"shards": shards, "hot": routing.hot.tolist(), "common": routing.common.tolist()}
+    figures = {"tokens": model.tokens, "words": model.words, "trie_bytes": size}
+    Location(spark, f"{model.folder}/{_DESCRIPTION}").write_json({"settings": asdict(settings)} | figures | lists)
     return model
 
 
-def _hot_suffixes(texts: DataFrame, shards: int, settings: NgramSettings) -> np.ndarray:
-    """Found in a probe of the texts. They only steer where n-grams are kept, never what the model is."""
+def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
+    """The model that ``fit_ngram_model`` finished in ``folder``."""
+    stored = Location(spark, f"{folder}/{_DESCRIPTION}").read_json()
+    routing = Routing(stored["shards"], *(np.array(stored[name], np.int64) for name in ("hot", "common")))
+    return NgramModel(folder, routing, NgramSettings(**stored["settings"]), stored["tokens"], stored["words"])
+
+
+def _probed_routing(texts: DataFrame, shards: int, settings: NgramSettings) -> Routing:
+    """From a probe of the texts. It only steers where and how n-grams travel, never what the model is."""
     probed_bytes = min(_PROBE_BYTES_PER_SHARD, settings.shard_bytes)
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for grams in _grams_of(batches, settings):
+        for grams in _grams_of(batches, settings, np.empty(0, np.int64)):
             for length in range(1, settings.order):
                 tokens, counts = grams.tally(np.flatnonzero(grams.ids[length - 1] != NOTHING), length)
-                often = 2 * counts * shards >= _HOT_SHARE * len(grams.owners)
+                often = (length == 1) | (2 * counts * shards >= _HOT_SHARE * len(grams.owners))
                 yield {"suffix": grams.words[grams.ids[:length, tokens[often]]].T.tolist(), "n": counts[often]}
 
-    probe = texts.sample(probed_bytes / settings.shard_bytes, seed=0)
-    counts = map_batches(probe, frequent, "suffix array<long>, n long").groupBy("suffix").agg(F.sum("n").alias("n"))
-    hot = counts.where(F.col("n") >= max(settings.min_count, _HOT_SHARE * probed_bytes / _BYTES_PER_TOKEN))
-    found = [suffix for suffix, _ in hot.orderBy(F.desc("n"), "suffix").limit(MAX_HOT_SUFFIXES).collect()]
-    closed = {(*suffix[:end], *[NOTHING] * (settings.order - end)) for suffix in found for end in range(1, len(suffix) + 1)}
-    return np.array(sorted(closed), np.int64).reshape(-1, settings.order).T.copy()
+    def most_frequent(condition: Column) -> list[list[int]]:
+        return counts.where(condition).orderBy(F.desc("n"), "suffix").limit(MAX_LISTED).toArrow()["suffix"].to_pylist()
+
+    probe = map_batches(texts.sample(probed_bytes / settings.shard_bytes, 0), frequent, "suffix array<long>, n long")
+    counts = stash(probe.groupBy("suffix").agg(F.sum("n").alias("n")).where("n > 1"))
+    found = most_frequent(F.col("n") >= max(settings.min_count, _HOT_SHARE * probed_bytes / _BYTES_PER_TOKEN))
+    with_shorter = (suffix[:end] for suffix in found for end in range(1, len(suffix) + 1))
+    hot = {(*suffix, *[NOTHING] * (settings.order - len(suffix))) for suffix in with_shorter}
+    common = np.array(sorted(word for (word,) in most_frequent(F.size("suffix") == 1)), np.int64)
+    return Routing(shards, np.array(sorted(hot), np.int64).reshape(-1, settings.order).T.copy(), common)
 
 
-def _grams_of(batches: Iterator[pa.RecordBatch], settings: NgramSettings) -> Iterator[Grams]:
+def _grams_of(batches: Iterator[pa.RecordBatch], settings: NgramSettings, common: np.ndarray) -> Iterator[Grams]:
     for batch in batches:
         for rows in text_stretches(batch["text"], settings.shard_bytes):
-            yield Grams.of(batch["text"][rows], settings.order)
+            yield Grams.of(batch["text"][rows], settings.order, common)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch], routing: Routing, settings: NgramSettings) -> Iterator[Columns]:
-    for grams in _grams_of(batches, settings):
-        parcels = {shard: grams.parcel(*grams.tally(tokens, settings.order)) for shard, tokens in routing.deal(grams)}
-        yield {"shard": list(parcels), "parcel": list(parcels.values())}
+    for grams in _grams_of(batches, settings, routing.common):
+        dealt = dict(routing.deal(grams))
+        parcels = [routing.parcel(grams, *grams.tally(tokens, settings.order)) for tokens in dealt.values()]
+        yield {"shard": list(dealt), "parcel": parcels}
 
 
 def _count_shard(group: pa.Table, routing: Routing, settings: NgramSettings) -> Columns:
     """Merge a shard's parcels into the levels of its trie, keeping the n-grams that are to be stored."""
-    words, grams, weights = open_parcels(group["parcel"].to_pylist())
+    words, grams, weights = routing.open_parcels(group["parcel"].to_pylist())
     order, weights = np.argsort(words), np.concatenate(weights)
     words, rank = words[order], np.argsort(order)
     tokens, nodes, keys, levels = np.arange(len(weights)), np.zeros(len(weights), np.int64), ROOT_KEY, []
@@ -161,7 +186,7 @@ def _count_shard(group: pa.Table, routing: Routing, settings: NgramSettings) ->
 
 @dataclass(frozen=True)
 class _Nodes:
-    """A level with the keys of its n-grams and of their contexts. Of a hot n-gram, one shard has the ``is_own`` node."""
+    """A level with the keys of its n-grams and their contexts. A hot n-gram ``is_own`` in one shard only."""
 
     level: Level
     keys: np.ndarray

@@ -10,6 +10,7 @@ search. Words are ranks in the shard's vocabulary, which is a rising sequence of
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,7 @@ def write_trie(
         above = len(level.parents)
     table = pa.table({name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})
 
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _file_system(uri)
     files.create_dir(path.rpartition("/")[0])
     with files.open_output_stream(unfinished := f"{path}.{uuid.uuid4().hex}") as sink:
         with pa.ipc.new_file(sink, table.schema) as writer:
@@ -62,7 +63,7 @@ class Trie:
     """A stored shard. It is mapped where the shared folder is mounted, and fetched from any other store."""
 
     def __init__(self, uri: str):
-        files, path = fs.FileSystem.from_uri(uri)
+        files, path = _file_system(uri)
         with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as source:
             batch = pa.ipc.open_file(source).get_batch(0)
         self._arrays = {name: batch[name].values.to_numpy() for name in batch.schema.names}
@@ -97,3 +98,8 @@ class Trie:
 
     def _sequence(self, name: str) -> EliasFano:
         return EliasFano.over(self._arrays[name])
+
+
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Spark writes a URI without escapes, and Arrow wants them."""
+    return fs.FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@"))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from claimrisk.llm import queries
 from claimrisk.llm.elias_fano import EliasFano
 from claimrisk.llm.ngram_scoring import score_texts
-from claimrisk.llm.ngram_training import NgramSettings, fit_ngram_model
+from claimrisk.llm.ngram_training import NgramSettings, fit_ngram_model, load_ngram_model
 from claimrisk.llm.ngram_trie import LOG_STEP
 from claimrisk.llm.parcels import pack, unpack
 from tests.llm.corpora import by_id, documents, numbered, odd_rows, prose, with_clashes, words_of
@@ -97,7 +97,8 @@ def test_scores_match_the_formula_however_the_model_is_sharded(spark, chosen):
 
 @pytest.mark.parametrize("training", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows(spark, training):
-    model, plain = fit_ngram_model(documents(spark, training)), PlainModel([row[1] for row in training], NgramSettings())
+    model = fit_ngram_model(documents(spark, training))
+    plain = PlainModel([row[1] for row in training], NgramSettings())
     scored = score_texts(with_clashes(documents(spark, odd_rows()), "score", "row", "_scored_row"), model).collect()
     assert len(scored) == len(odd_rows()) and {row["_scored_row"] for row in scored} == {"mine"}
     for row in scored:
@@ -105,6 +106,15 @@ def test_odd_rows(spark, training):
     assert score_texts(documents(spark, []), model).collect() == []
 
 
+def test_a_stored_model_loads_again_and_is_never_overwritten(spark, tmp_path):
+    texts, folder = [prose(200, 1)], f"file:{tmp_path}/a model"
+    fit_ngram_model(numbered(spark, texts), NgramSettings(shard_bytes=500), folder)
+    scored = score_texts(numbered(spark, texts), load_ngram_model(spark, folder)).first()
+    PlainModel(texts, NgramSettings()).check(texts[0], scored)
+    with pytest.raises(FileExistsError):
+        fit_ngram_model(numbered(spark, texts), folder=folder)
+
+
 def test_the_query_learns_from_the_training_fold_and_beats_single_words(spark, medium_data, sample_documents):
     scored = by_id(queries.score_likelihood(spark, medium_data)).join(sample_documents)
     plain, held_out = PlainModel(scored.text[~scored.held_out], NgramSettings()), scored[scored.held_out]
