@@ -41,9 +41,13 @@ def source_sizes(documents: DataFrame) -> dict[str | None, int]:
     return sizes | ({None: others} if others else {})
 
 
-def tempered_weights(sizes: Weights, exponent: float = 0.5) -> Weights:
-    """Weights that lift small sources: 1 keeps the natural mix, and 0 gives every source the same."""
-    return {source: size**exponent for source, size in sizes.items()}
+def tempered_weights(sizes: Weights, exponent: float = 0.5, max_lift: float = 3.5) -> Weights:
+    """Weights that lift small sources: 1 keeps the natural mix, and 0 gives every source the same.
+
+    No source is to be repeated more than ``max_lift`` times while the largest is dealt once.
+    """
+    largest = max(sizes.values(), default=0)
+    return {source: size * min((largest / size) ** (1 - exponent), max_lift) for source, size in sizes.items()}
 
 
 def capped_weights(sizes: Weights, times_mean: float = 2.0) -> Weights:

@@ -81,6 +81,10 @@ def test_unweighted_and_absent_sources_take_no_part(spark):
 def test_sources_beyond_the_named_ones_share_a_stream(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", 2)
     assert mixing.source_sizes(corpus(spark, a=5, b=4, c=2, d=1)) == {"a": 5, "b": 4, None: 3}
+
+
+def test_weights_from_sizes():
+    assert mixing.tempered_weights({"a": 400, "b": 100, "c": 4}) == {"a": 400, "b": 200, "c": 14}
     assert mixing.capped_weights({"a": 90, "b": 6, "c": 3}) == {"a": 66, "b": 6, "c": 3}
 
 
