@@ -40,7 +40,7 @@ _BREAK, _RARE_LETTER, _NOTHING = 0, 1, -1
 _OPENING, _CLOSING = "\"'“‘«[{<#.,;:-_", "\"'”’»)]}>#%&*|.,;:!?-_"
 _MIN_SPELLED_OUT = 3
 _LATTICE_CHARS = 96
-_CHARS_AT_ONCE = 100_000
+_CHARS_AT_ONCE = 25_000
 _CODE_BITS = 16
 
 
@@ -64,13 +64,11 @@ class CharacterModel:
 
     def decode(self, stretches: np.ndarray) -> list[str]:
         """The likeliest source of each stretch. One longer than any word is decoded in pieces."""
-        cuts = [(row, at) for row, text in enumerate(stretches) for at in range(0, len(text), _LATTICE_CHARS)]
-        pieces = [stretches[row][at : at + _LATTICE_CHARS] + "\n" for row, at in cuts]
-        restored = [[] for _ in stretches]
+        cut = [[text[at : at + _LATTICE_CHARS] for at in range(0, len(text), _LATTICE_CHARS)] for text in stretches]
+        pieces, decoded = list(dict.fromkeys(piece for parts in cut for piece in parts)), {}
         for some in bounded_stretches(np.array([len(piece) for piece in pieces], int), _CHARS_AT_ONCE):
-            for (row, _), piece in zip(cuts[some], self._viterbi(pieces[some]), strict=True):
-                restored[row].append(piece)
-        return list(map("".join, restored))
+            decoded.update(zip(pieces[some], self._viterbi([f"{piece}\n" for piece in pieces[some]]), strict=True))
+        return ["".join(map(decoded.get, parts)) for parts in cut]
 
     def _viterbi(self, pieces: list[str]) -> list[str]:
         """Decode all pieces in step. Each ends in a line break, which leads all of its paths to one state."""

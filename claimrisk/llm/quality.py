@@ -10,7 +10,7 @@ from claimrisk.llm.arrays import factorize, owners_of, sums_between
 from claimrisk.llm.boosting import Boosting, Forest, fit_forest, sigmoid
 from claimrisk.llm.examples import labelled_examples
 from claimrisk.llm.frames import Columns, with_text_results
-from claimrisk.llm.texts import Words, as_numpy, utf8_of
+from claimrisk.llm.texts import Words, utf8_of
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -101,7 +101,7 @@ def _word_counts(words: Words) -> dict[str, np.ndarray]:
         "word_chars": words.total(lengths),
         "n_short_words": words.total(pc.less_equal(lengths, 3)),
         "n_plain_words": words.total(pc.utf8_is_alpha(words.vocabulary)),
-        "n_distinct_words": np.bincount(words.distinct()[0], minlength=len(words.counts)),
+        "n_distinct_words": words.distinct().counts,
         "n_repeat_words": _repeated_words(words),
     }
 
@@ -124,11 +124,9 @@ def _line_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     lines = Words.of_parts(pc.split_pattern(texts, "\n"))
     has_word = pc.invert(pc.ascii_is_space(lines.vocabulary))
     endings = pc.utf8_slice_codeunits(pc.ascii_rtrim_whitespace(lines.vocabulary), -1)
-    owners, ids = lines.distinct()
-    distinct = np.bincount(owners[as_numpy(has_word)[ids]], minlength=len(texts))
     return {
         "n_lines": lines.total(has_word),
-        "n_dup_lines": lines.total(has_word) - distinct,
+        "n_dup_lines": lines.total(has_word) - lines.distinct().total(has_word),
         "n_finished_lines": lines.total(pc.match_substring_regex(endings, '[.?!"]')),
     }
 

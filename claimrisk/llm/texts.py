@@ -76,11 +76,12 @@ class Words:
         """For each word, the number of its text."""
         return owners_of(self.counts)
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's words once: the numbers of the texts, rising, and the vocabulary entries."""
+    def distinct(self) -> "Words":
+        """With each text's words once, in the order of the vocabulary."""
         width = max(len(self.vocabulary), 1)
         pairs = np.sort(self.owners * width + self.ids)
-        return np.divmod(pairs[run_starts(pairs)], width)
+        first = run_starts(pairs)
+        return Words(self.vocabulary, pairs[first] % width, offsets_of(first)[self.offsets])
 
     def rewritten(self, replacements: pa.Array) -> "Words":
         """With each vocabulary entry replaced by the words, possibly none, of its replacement."""

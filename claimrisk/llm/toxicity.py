@@ -41,8 +41,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
-        owners, cues = _cues_in(self.characters.restore(texts), self.cues).distinct()
-        return sigmoid(self.bias + np.bincount(owners, self.weights[cues], len(texts)))
+        found = _cues_in(self.characters.restore(texts), self.cues).distinct()
+        return sigmoid(self.bias + np.bincount(found.owners, self.weights[found.ids], len(texts)))
 
 
 def fit_toxicity_model(
@@ -59,8 +59,8 @@ def fit_toxicity_model(
     cues, evidence = _select_cues(examples, max_cues)
 
     def present(texts: pa.Array) -> Columns:
-        owners, found = _cues_in(Words.of(texts), cues).distinct()
-        return {"cues": np.split(found, np.searchsorted(owners, np.arange(1, len(texts))))}
+        found = _cues_in(Words.of(texts), cues).distinct()
+        return {"cues": np.split(found.ids, found.offsets[1:-1])}
 
     described = with_text_results(examples.withColumnRenamed("restored_text", "text"), present, "cues array<long>")
     ordered = described.select("cues", "label", F.xxhash64("text").alias("draw")).orderBy("draw", "label")
@@ -93,9 +93,10 @@ def restore_texts(documents: DataFrame, characters: CharacterModel) -> DataFrame
 def _cues_in(words: Words, known: pa.Array | None = None) -> Words:
     """The cues of each text: all of them, or those that are ``known``. A whole word ends in a space."""
     nothing, space = (pa.scalar(text, words.vocabulary.type) for text in ("", " "))
-    whole = pc.binary_join_element_wise(words.vocabulary, nothing, space)
-    forms = pa.concat_arrays([whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS)])
-    known = pc.unique(forms) if known is None else known
+    whole, lengths = pc.binary_join_element_wise(words.vocabulary, nothing, space), pc.utf8_length(words.vocabulary)
+    stems = (pc.if_else(pc.less(lengths, n), None, pc.utf8_slice_codeunits(whole, 0, n)) for n in STEM_LENGTHS)
+    forms = pa.concat_arrays([whole, *stems])
+    known = pc.unique(forms).drop_null() if known is None else known
     cues_of_entry = pc.index_in(forms, known).fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1).T
     counts = (cues_of_entry >= 0).sum(axis=1)[words.ids]
     cues = cues_of_entry[words.ids[counts > 0]]
@@ -103,16 +104,18 @@ def _cues_in(words: Words, known: pa.Array | None = None) -> Words:
 
 
 def _select_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
+    """A cue is met once per text and different word, so a stem with many toxic endings shows in few examples."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    tallies = map_batches(examples, _tally_cues, "cue string, texts long, toxic long")
-    cues = tallies.groupBy("cue").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    tallies = map_batches(examples, _tally_cues, "cue string, met long, toxic long, toxic_texts long")
+    cues = tallies.groupBy("cue").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
 
     def surprise(seen: Column, share: float) -> Column:
-        return seen * F.log(F.greatest(seen, F.lit(1)) / (F.col("texts") * share))
+        return seen * F.log(F.greatest(seen, F.lit(1)) / (F.col("met") * share))
 
     rate = (toxic + 0.5) / (total + 1)
-    evidence = surprise(F.col("toxic"), rate) + surprise(F.col("texts") - F.col("toxic"), 1 - rate)
-    telling = cues.where((F.col("toxic") > F.col("texts") * max(rate, MIN_CUE_PRECISION)) & (evidence >= MIN_EVIDENCE))
+    evidence = surprise(F.col("toxic"), rate) + surprise(F.col("met") - F.col("toxic"), 1 - rate)
+    mostly_toxic = F.col("toxic") > F.col("met") * max(rate, MIN_CUE_PRECISION)
+    telling = cues.where(mostly_toxic & (evidence >= MIN_EVIDENCE) & (F.col("toxic_texts") > 1))
     best = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "cue").limit(max_cues).toArrow()
     return best["cue"].combine_chunks(), best["evidence"].to_numpy()
 
@@ -120,10 +123,12 @@ def _select_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarr
 def _tally_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for texts, labels in (batch.columns for batch in batches):
         for rows in text_stretches(texts):
-            found = _cues_in(Words.of(texts[rows]))
-            owners, cues = found.distinct()
-            toxic = np.bincount(cues[labels[rows].to_numpy()[owners] == 1], minlength=len(found.vocabulary))
-            yield {"cue": found.vocabulary, "texts": np.bincount(cues), "toxic": toxic}
+            found, is_toxic = _cues_in(Words.of(texts[rows]).distinct()), labels[rows].to_numpy() == 1
+            toxic, toxic_texts = (
+                np.bincount(cues.ids[is_toxic[cues.owners]], minlength=len(found.vocabulary))
+                for cues in (found, found.distinct())
+            )
+            yield {"cue": found.vocabulary, "met": np.bincount(found.ids), "toxic": toxic, "toxic_texts": toxic_texts}
 
 
 def _fit_weights(cues: pa.ChunkedArray, labels: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
