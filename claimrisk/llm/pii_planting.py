@@ -38,7 +38,7 @@ HARMLESS = (
     "################", "#### #### #### ####", "####-####-####-####", "1############", "########", "N##########",
     "####################", "B.O.O.O", "O.O.B.O", "O.B.O.B", "O.O.O.B", "N# N# N# N# N# N# N# N#", "N## N# N### N N##",
     "HHHHHHHH#########HHHHHHHHHHHHHHH", "HHHHHHHH-####-####-####-############", "W########", "HH:HH:HH:HH:HH:HH",
-    "W@2x.png", "W@#.#.#", "W @ N#.##", "+N ###", "+N# ### ##", "+N###.###", "#####-####",
+    "W@2x.png", "W@#.#.#", "W @ N#.##", "+N ###", "+N# ### ##", "+N###.###", "#####-####", " ".join(["####"] * 16),
 )
 
 _FIELDS = {

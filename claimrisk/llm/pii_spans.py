@@ -83,7 +83,7 @@ def describe(text: str, span: Span) -> dict[str, float]:
     """What the trees know of a candidate: its format, and its surroundings."""
     value = text[span.start : span.end]
     before = text[max(0, span.start - _CONTEXT_CHARS) : span.start].lower()
-    after = text[span.end : span.end + 3]
+    after = text[span.end : span.end + _CONTEXT_CHARS]
     groups = _DIGITS.findall(value) or [""]
     number, lengths = "".join(groups), [len(group) for group in groups]
     last_word = (_LETTERS.findall(value) or [""])[-1].lower()
@@ -113,6 +113,7 @@ def describe(text: str, span: Span) -> dict[str, float]:
         "inside_number": any(side and " " not in side[0] for side in (number_before, number_after)),
         "number_before": bool(number_before),
         "number_after": bool(number_after),
+        "digits_around": sum(map(len, _DIGITS.findall(before + after))),
         "cue": any(word in CUES[span.kind] for word in nearby),
         "counter_cue": any(word in COUNTER_CUES for word in nearby),
     }

@@ -22,6 +22,7 @@ PATTERNS = {
 LOOK_ALIKES = [
     "2024-05-17", "12:30:45", "1999-2004", "meet at noon.", "Version 2.0.", "300.1.2.3",
     "order 2025550143", "ISBN 978-3-16-148410-0", "3.141592653", "1 250 000", "9807915762804491",
+    " ".join(str(1_000 + 37 * step) for step in range(150)),
 ]
 FRAGMENTS = [*"@.-+ ()_aé01٣", "a@b.c", "1.2", "255.", "256", "0000", "4111 1111 1111 1111", "+1 555", "00255"]
 
@@ -72,7 +73,7 @@ def test_the_model_adds_what_the_patterns_miss(model, before, kind, value):
     assert found_in(model, f"Tane so {before}{value} kado me.") == [(kind, value)]
 
 
-@pytest.mark.parametrize("harmless", LOOK_ALIKES)
+@pytest.mark.parametrize("harmless", LOOK_ALIKES, ids=lambda text: text[:24])
 def test_look_alikes_are_left_alone(model, harmless):
     assert found_in(model, f"Tane so {harmless} kado me.") == []
 
