@@ -21,7 +21,7 @@ from claimrisk.plans.inputs import LabelledClaims
 from claimrisk.plans.publishing import Sorted, publish, read_back, write_tables
 from claimrisk.schemas import CLAIMS, LABEL, PROCESSED_CLAIMS, SCORED_CLAIMS, SCREENED_CLAIMS, SUBMISSIONS
 from claimrisk.sources.literals import literal_table
-from claimrisk.sources.tables import read_table
+from claimrisk.sources.tables import read_table, spread
 
 MONTHLY_TABLE = "monthly_claim_volumes"
 PROVIDER_TABLE = "provider_risk_scores"
@@ -166,7 +166,8 @@ def _overview_charts(source: LabelledClaims) -> dict[str, Sorted]:
         "months": summaries.monthly_claim_counts(),
         "providers": summaries.provider_mean_scores(),
     }
-    grouped = summarise_together(source.rows if source.has_scores else baseline.assess(source.rows), wanted)
+    rows = spread(source.rows)
+    grouped = summarise_together(rows if source.has_scores else baseline.assess(rows), wanted)
     amounts, threshold = grouped["amounts"], baseline.scale.threshold
     known, (claims,) = concurrently(
         amounts.sparkSession, lambda: AmountRange.of(amounts), amounts.agg(F.sum("claim_count")).first

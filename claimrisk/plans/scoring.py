@@ -29,15 +29,15 @@ def label_claims(
 ) -> DataFrame:
     """Label new claims by rule, top the labels up to the fraud rate and write ``labelled_claims.csv`` in date order."""
     with publish(spark, output, new_claims, providers) as version:
-        categorised = read_new_claims(spark, new_claims, providers)
-        labelled = write_parquet(labels.label_claims(categorised, fraud_rate, seed), version.path)
-        _, summary = concurrently(
+        labelled = labels.label_claims(read_new_claims(spark, new_claims, providers), fraud_rate, seed)
+        stored, _, summary = concurrently(
             spark,
+            lambda: write_parquet(labelled, version.path),
             lambda: write_csv(labelled.select(*CLAIMS.names), version.stage_csv("labelled_claims"), date_order()),
             labels.label_summary(labelled).first,
         )
         report(version, summary.asDict())
-    return labelled
+    return stored
 
 
 def score_claims(spark: SparkSession, claims: str, output: str, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
@@ -94,15 +94,22 @@ def _score_lines(lines: DataFrame, rules: ScoringRules, version: Version) -> Dat
 
 
 def _store_scored(claims: DataFrame, rules: ScoringRules, version: Version, path: str) -> DataFrame:
-    """Claims are joined to their statistics once, into Parquet at ``path``. The CSV is derived from that."""
+    """Write the scored claims as CSV and as Parquet at ``path``, and return the latter."""
     spark = claims.sparkSession
     baseline, tally = scoring.tally_scores(claims, rules=rules)
-    scored = write_parquet(baseline.score(spread(claims)), path)
-    *_, summary = concurrently(
-        spark,
-        lambda: write_csv(scored.select(*SCORED_CLAIMS.names), version.stage_csv("scored_claims")),
-        lambda: save_baseline(spark, baseline, version),
-        review_summary(tally, baseline.scale.threshold).first,
-    )
-    report(version, summary.asDict())
-    return scored
+    scored = baseline.score(spread(claims))
+
+    def export(rows: DataFrame) -> DataFrame:
+        write_csv(rows.select(*SCORED_CLAIMS.names), version.stage_csv("scored_claims"))
+        return rows
+
+    def write_both() -> DataFrame:
+        # Scoring twice costs no more than reading the result back, unless it takes a shuffle.
+        if baseline.peers.volumes.counts.is_small and baseline.peers.categories.is_small:
+            return concurrently(spark, lambda: write_parquet(scored, path), lambda: export(scored))[0]
+        return export(write_parquet(scored, path))
+
+    summary = review_summary(tally, baseline.scale.threshold)
+    stored, _, figures = concurrently(spark, write_both, lambda: save_baseline(spark, baseline, version), summary.first)
+    report(version, figures.asDict())
+    return stored

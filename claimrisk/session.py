@@ -10,6 +10,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Outputs carry their own commit marker, so a marker per folder would only be one more file to write.
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # A whole run compiles several hundred classes, and later stages reuse those of earlier ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
