@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from claimrisk.operators import estimates
 from claimrisk.queries import exploration
 from claimrisk.queries.scores_sql import CLAIMS
-from claimrisk.sources.synthetic import generate_claims
 from tests import brute_force
 
 

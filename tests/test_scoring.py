@@ -12,7 +12,7 @@ from claimrisk.operators.upcoding import price_index, trimmed_baselines
 from claimrisk.queries import scores, scores_sql
 from claimrisk.queries.data_folder import load
 from claimrisk.schemas import LABEL, schema_of
-from claimrisk.sources.synthetic import generate_claims
+from tests.invented_claims import generate_claims
 from tests.support import amounts, assert_matches_sql, assert_same_rows, column, day, table
 
 # Category A varies, B is constant and C has a single amount. The providers have 5, 2 and 1 claims.
