@@ -51,8 +51,8 @@ def read_back(spark: SparkSession, version: Version, tables: Mapping[str, Sorted
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table, and return it as read back from its files."""
-    rows.write.parquet(path)
+    """Write a Parquet table into a folder of the run, which may hold hidden entries already, and read it back."""
+    rows.write.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
