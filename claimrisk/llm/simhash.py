@@ -80,16 +80,15 @@ def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> D
 
     It is one with the smallest id; a row without an id stays only if its group has no other.
     """
-    name = spare_name(documents, "_identity")
-    parts = (F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    identified = documents.withColumn(name, F.struct(*parts))
-    prints = stash(with_fingerprint(identified.select(name, "text"), method).drop("text"))
-    keepers = _with_first_of_group(prints, name, method).where(F.col(name) == F.col("component_id"))
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    prints = stash(with_fingerprint(documents.select(identity.alias("identity"), "text"), method).drop("text"))
+    firsts = _with_first_of_group(prints, "identity", method).where("identity = component_id")
+    key, copy = spare_name(documents, "_identity"), spare_name(documents, "_copy")
+    keepers = firsts.select(F.col("identity").cast("string").alias(key)).distinct()
     # Spark applies this limit before the shuffle as well, so a much-repeated row cannot swamp a task.
-    copy = spare_name(identified, "_copy")
-    numbered = identified.withColumn(copy, F.row_number().over(Window.partitionBy(name).orderBy(F.isnull("text"))))
-    single = numbered.where(F.col(copy) == 1)
-    return single.join(keepers.select(name).distinct(), name, "semi").drop(name, copy)
+    number = F.row_number().over(Window.partitionBy(key).orderBy(F.isnull("text")))
+    single = documents.withColumn(key, identity.cast("string")).withColumn(copy, number).where(F.col(copy) == 1)
+    return single.join(keepers, key, "semi").drop(key, copy)
 
 
 def with_fingerprint(documents: DataFrame, method: SimHash = SimHash()) -> DataFrame:
