@@ -120,6 +120,13 @@ def mix_sources(
     )
 
 
+def in_order(mixed: DataFrame, length: int) -> DataFrame:
+    """Sort a mix of known length by position. Unlike ``orderBy``, this needs no extra pass to find the ranges."""
+    partitions = shuffle_partitions(mixed.sparkSession)
+    stretch = F.expr(f"int(position div {_ceil(max(length, 1), partitions)})")
+    return mixed.repartitionById(partitions, stretch).sortWithinPartitions("position")
+
+
 def earliest_deadline_cycle(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
     """One cycle of the schedule: the ``cycle_slot`` of each ``turn`` (from 0) of each ``stream``."""
     period, streams = sum(shares), len(shares)

@@ -38,7 +38,7 @@ def test_every_prefix_is_less_than_one_block_off(spark, block_size, at_either_si
     weights = {"a": 10, "b": 1, "c": 1, "d": 1, "e": 7}
     mixed = mixing.mix_sources(corpus(spark, a=200, b=50, c=9, d=40, e=60), weights, 360, block_size)
     seen = Counter()
-    for position, row in enumerate(mixed.orderBy("position").collect()):
+    for position, row in enumerate(mixing.in_order(mixed, 360).collect()):
         seen[row.source] += 1
         assert row.position == position and row.release <= row.slot < row.deadline
         assert all(abs(seen[name] - (position + 1) * weight / 20) < block_size for name, weight in weights.items())
