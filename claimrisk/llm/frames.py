@@ -3,8 +3,10 @@
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from pathlib import Path
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -19,6 +21,7 @@ from claimrisk.llm.texts import SLICE_BYTES, text_stretches
 from claimrisk.sources.files import Location
 
 Columns = Mapping[str, object]
+Built = TypeVar("Built")
 
 _shipped_to, _shipping = WeakSet(), threading.Lock()
 
@@ -99,6 +102,12 @@ def with_text_results(
     return computed.withColumns({name: F.col(result)[name] for name in layout.names}).drop(result)
 
 
+@lru_cache(maxsize=1)
+def kept_in_worker(build: Callable[[Hashable], Built], recipe: Hashable) -> Built:
+    """What ``build`` makes of ``recipe``, kept between tasks. A worker keeps only the last such thing."""
+    return build(recipe)
+
+
 def arrow_layout(schema: str) -> pa.Schema:
     """The Arrow form of a schema in Spark's notation."""
     return to_arrow_schema(T.DataType.fromDDL(schema))

@@ -6,7 +6,6 @@ that language (Ziv and Merhav, 1993), and the language that needs the fewest win
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
 from math import ceil
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from claimrisk.functions.nulls import present
 from claimrisk.llm.arrays import offsets_of, sums_between
 from claimrisk.llm.examples import OVERSAMPLING, unit_draw
-from claimrisk.llm.frames import Columns, spare_name, whole_text, with_text_results
+from claimrisk.llm.frames import Columns, kept_in_worker, spare_name, whole_text, with_text_results
 from claimrisk.llm.suffix_automaton import PADDING, SuffixAutomaton
 from claimrisk.llm.texts import as_bytes, as_numpy
 
@@ -49,7 +48,7 @@ class LanguageModel:
         stretches = -(-sizes // STRETCH_BYTES)
         padded = (text.ljust(n * STRETCH_BYTES, bytes([PADDING])) for text, n in zip(normalised, stretches.tolist()))
         matrix = np.ascontiguousarray(np.frombuffer(b"".join(padded), np.uint8).reshape(-1, STRETCH_BYTES).T)
-        parsed = (automaton.count_phrases(matrix) for automaton in _automata(self.references))
+        parsed = (automaton.count_phrases(matrix) for automaton in kept_in_worker(_automata, self.references))
         phrases = np.array([sums_between(counts, offsets_of(stretches)) for counts in parsed])
 
         bits = phrases * np.log2([len(reference) for reference in self.references])[:, None]
@@ -133,7 +132,6 @@ def _normalised(texts: pa.Array) -> list[bytes]:
     return [b" ".join(text.translate(_ONLY_LETTERS).split()) + b" " for text in as_bytes(pc.utf8_lower(texts))]
 
 
-@lru_cache(maxsize=1)
 def _automata(references: tuple[bytes, ...]) -> list[SuffixAutomaton]:
-    """Built once per worker, as the tables are a few hundred times the size of the references."""
+    """Built in the workers, as the tables are a few hundred times the size of the references."""
     return [SuffixAutomaton(reference) for reference in references]

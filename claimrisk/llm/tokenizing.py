@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from string import ascii_letters, punctuation
 
 import numpy as np
@@ -13,13 +12,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimrisk.llm.arrays import offsets_of, ranges
-from claimrisk.llm.frames import Columns, with_text_results
+from claimrisk.llm.frames import Columns, kept_in_worker, with_text_results
 from claimrisk.llm.texts import Words, as_numpy
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_IDS = 5_000_000
 _WORDS_PER_CALL = 100
 _LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PROBE = " It's 12  WORDS,\n\tor Café!? so .\r\n"
@@ -41,7 +39,7 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
     end, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def pieces(texts: pa.Array) -> Columns:
-        encoded = (ids + end for ids in _encoder(tokenizer_path)(texts))
+        encoded = (ids + end for ids in kept_in_worker(_encoder, tokenizer_path)(texts))
         return {"pieces": [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in encoded]}
 
     cut = with_text_results(documents.select("doc_id", "text"), pieces, "pieces array<binary>")
@@ -62,29 +60,34 @@ class _WordEncoder:
         # No word holds a line break, so as a token it can separate many words in one call.
         self._tokenizer.add_special_tokens(["\n"])
         self._separator = self._tokenizer.token_to_id("\n")
-        self._remembered: dict[str, bytes] = {}
+        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.empty(0, ID_TYPE), offsets_of([])
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         words = _in_plainest_form(Words.of(texts))
-        encoded = self._encode(as_numpy(words.vocabulary).tolist())
-        starts = offsets_of(np.fromiter(map(len, encoded), np.int64, len(encoded))) // ID_TYPE.itemsize
-        lengths = np.diff(starts)[words.ids]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(starts[words.ids], lengths)]
-        return [part.tobytes() for part in np.split(ids, offsets_of(lengths)[words.offsets[1:-1]])]
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        """The words met first are remembered, and all the frequent ones are among those."""
-        encoded = list(map(self._remembered.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            ids = _ids_of(self._tokenizer, "".join(f"{words[place]}\n" for place in places))
-            start, ends = 0, np.flatnonzero(np.frombuffer(ids, ID_TYPE) == self._separator) * ID_TYPE.itemsize
-            for place, end in zip(places, ends.tolist(), strict=True):
-                encoded[place], start = ids[start:end], end + ID_TYPE.itemsize
-                if len(self._remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[words[place]] = encoded[place]
-        return encoded
+        entries = self._entries(words.vocabulary.cast(pa.string()))[words.ids]
+        starts = self._offsets[entries]
+        lengths = self._offsets[entries + 1] - starts
+        per_text = np.split(self._ids[ranges(starts, lengths)], offsets_of(lengths)[words.offsets[1:-1]])
+        # The words met first are remembered, and all the frequent ones are among those.
+        self._offsets = self._offsets[: np.searchsorted(self._offsets, _REMEMBERED_IDS, "right")]
+        self._words, self._ids = self._words[: len(self._offsets) - 1], self._ids[: self._offsets[-1]]
+        return [ids.tobytes() for ids in per_text]
+
+    def _entries(self, vocabulary: pa.Array) -> np.ndarray:
+        """Each word's place among the encoded ones, to which new words are added."""
+        places = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        entries = np.full(len(vocabulary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = vocabulary.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+
+        spelled = as_numpy(new)
+        lines = ("\n".join(spelled[at : at + _WORDS_PER_CALL]) + "\n" for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = np.frombuffer(b"".join(_ids_of(self._tokenizer, text) for text in lines), ID_TYPE)
+        ends = len(self._ids) + np.flatnonzero(ids == self._separator) - np.arange(len(new))
+        self._words, self._offsets = pa.concat_arrays([self._words, new]), np.append(self._offsets, ends)
+        self._ids = np.append(self._ids, ids[ids != self._separator])
+        return entries
 
 
 def _in_plainest_form(words: Words) -> Words:
@@ -99,7 +102,6 @@ def _ids_of(tokenizer: Tokenizer, text: str) -> bytes:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE).tobytes()
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_path: str) -> Callable[[pa.Array], list[bytes]]:
     """Word by word is many times faster, so it is used for any tokenizer that it gives the same ids for."""
     tokenizer, by_word = Tokenizer.from_file(tokenizer_path), _WordEncoder(tokenizer_path)

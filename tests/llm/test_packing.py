@@ -9,12 +9,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from claimrisk.llm import queries
+from claimrisk.llm import queries, tokenizing
 from claimrisk.llm.bin_evolution import Island
 from claimrisk.llm.packing import Evolution, assemble_sequences, pack_pieces, run_epoch
 from claimrisk.llm.tokenizing import ID_TYPE, cut_into_pieces, tokenizer_file
 from claimrisk.sources.literals import literal_table
-from tests.llm.corpora import documents, numbered, odd_rows, with_clashes
+from tests.llm.corpora import documents, numbered, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows
 
 
@@ -78,6 +78,14 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     assert_same_rows(found, plain_pieces(enumerate(texts), tokenizer_file(name), 5))
 
 
+def test_forgetting_words_changes_no_id(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_IDS", 150)
+    encode = tokenizing._WordEncoder(tokenizer_path)
+    for text in (prose(40, seed) for seed in range(8)):
+        ((*_, ids),) = plain_pieces([(0, text)], tokenizer_path, 1_000)
+        assert encode(pa.array([text, ""])) == [ids[:-4], b""]
+
+
 def test_odd_rows_survive_the_round_trip(spark, tokenizer_path, at_either_size):
     pieces = cut_into_pieces(with_clashes(documents(spark, odd_rows()), "pieces", "ids"), tokenizer_path, 512)
     clashing = with_clashes(pieces, "offset", "place", "_piece_row")
