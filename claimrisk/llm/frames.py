@@ -4,6 +4,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 from typing import TypeVar
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 import claimrisk
 from claimrisk.distributed.scratch import new_scratch_folder, stash
-from claimrisk.llm.texts import SLICE_BYTES, text_stretches
+from claimrisk.llm.texts import text_stretches
 from claimrisk.sources.files import Location
 
 Columns = Mapping[str, object]
@@ -81,9 +82,7 @@ def map_groups(
     return frame.groupBy(*keys).applyInArrow(run, schema)
 
 
-def with_text_results(
-    documents: DataFrame, work: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def with_text_results(documents: DataFrame, work: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` computes from slices of whole texts.
 
     Only the text goes to Python. Columns that have the same names already are replaced.
@@ -93,7 +92,8 @@ def with_text_results(
 
     @F.arrow_udf(T.DataType.fromDDL(schema))
     def text_results(texts: pa.Array) -> pa.Array:
-        parts = [as_batch(work(texts[rows]), layout).to_struct_array() for rows in text_stretches(texts, slice_bytes)]
+        with _tidying_worker():
+            parts = [as_batch(work(texts[rows]), layout).to_struct_array() for rows in text_stretches(texts)]
         return pa.chunked_array(parts, pa.struct(layout)).combine_chunks()
 
     # Unmarked, the function would be copied into a later filter and so run twice.
@@ -133,6 +133,16 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+@contextmanager
+def _tidying_worker() -> Iterator[None]:
+    """Workers outlive jobs, so after a batch they drop what an earlier job kept and hand back free memory."""
+    uses = kept_in_worker.cache_info()
+    yield
+    if kept_in_worker.cache_info() == uses:
+        kept_in_worker.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _is_plain_parquet(frame: DataFrame) -> bool:
     node = frame._jdf.queryExecution().analyzed()
     while node.nodeName() == "Project" and node.deterministic():
