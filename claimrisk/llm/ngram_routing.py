@@ -6,7 +6,7 @@ is frequent enough to overload a shard is *hot*: it is kept in every shard, and
 end in it are spread by the word before it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimrisk.llm.arrays import factorize, members_by_value, owners_of
+from claimrisk.llm.arrays import factorize
+from claimrisk.llm.delivery import Load
 from claimrisk.llm.parcels import pack, unpack
 from claimrisk.llm.texts import Words, hashes_of
 
@@ -39,18 +40,13 @@ def keys_of(grams: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Grams:
-    """``words[ids[back, token]]`` is the word ``back`` places before a token, whose text is ``owners[token]``.
-
-    ``short_names`` has each word's place among the common words, from 1, or else 0.
-    """
+    """``words[ids[back, token]]`` is the word ``back`` places before a token."""
 
     words: np.ndarray
-    short_names: np.ndarray
     ids: np.ndarray
-    owners: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, order: int, common: np.ndarray) -> "Grams":
+    def of(cls, texts: pa.Array, order: int) -> "Grams":
         """One n-gram per word, with A-Z lower-cased, and one for the end of each text."""
         found = Words.of(pc.ascii_lower(texts))
         hashes = np.maximum(hashes_of(found.vocabulary) >> np.uint64(1), BOUNDARY + 1).view(np.int64)
@@ -59,16 +55,19 @@ class Grams:
         ids[1] = np.roll(ids[0], 1)
         for back in range(2, order):
             ids[back] = np.where(ids[back - 1] > BOUNDARY, np.roll(ids[0], back), NOTHING)
-        words = np.append([NOTHING, BOUNDARY], hashes)
-        short_names = pc.index_in(words, pa.array(common)).fill_null(-1).to_numpy() + 1
-        return cls(words, short_names, ids, owners_of(found.counts + 1))
+        return cls(np.append([NOTHING, BOUNDARY], hashes), ids)
 
-    def tally(self, tokens: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """One of the tokens for each distinct suffix of this length, and how many have it."""
+    @property
+    def text_lengths(self) -> np.ndarray:
+        """For the n-grams of whole texts, how many each text has."""
+        return np.diff(np.flatnonzero(self.ids[0] == BOUNDARY), prepend=-1)
+
+    def tally(self, tokens: np.ndarray, length: int, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """One of the tokens for each distinct suffix of this length, and how many have it, or their total count."""
         codes, distinct = factorize(keys_of(self.words[self.ids[:length, tokens]]))
         examples = np.empty(len(distinct), np.int64)
         examples[codes] = tokens
-        return examples, np.bincount(codes)
+        return examples, np.bincount(codes, None if counts is None else counts[tokens]).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -94,43 +93,51 @@ class Routing:
 
     def home(self, keys: np.ndarray) -> np.ndarray:
         """The shard that answers for each key."""
-        return (keys % self.shards).astype(np.min_scalar_type(self.shards))
+        return keys % self.shards
 
-    def deal(self, grams: Grams) -> Iterator[tuple[int, np.ndarray]]:
-        """Each shard with its tokens, which go by their shortest suffix that is not hot."""
-        word_keys = extend_keys(ROOT_KEY, grams.words)
-        keys, spread = word_keys[grams.ids[0]], np.flatnonzero(self.is_hot(word_keys, 1)[grams.ids[0]])
-        for back in range(1, self.order):
-            keys[spread] = extend_keys(keys[spread], grams.words[grams.ids[back, spread]])
-            spread = spread[self.is_hot(keys[spread], back + 1)]
-        return members_by_value(self.home(keys))
-
-    def parcel(self, grams: Grams, tokens: np.ndarray, extra: np.ndarray) -> bytes:
-        """These tokens' n-grams and one more array. Each word is named once, where it first occurs."""
-        codes, distinct = factorize(grams.ids[:, tokens].ravel())
-        is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        short = grams.short_names[distinct]
-        columns = np.where(is_new, 0, codes + 1).reshape(self.order, -1)
-        return pack(extra, short, grams.words[distinct[short == 0]], *columns)
-
-    def open_parcels(self, parcels: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-        """The parcels' distinct words, all their n-grams as places among those, and each one's extra array."""
+    def load(self, grams: Grams, contents: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> Load:
+        """The n-grams, addressed to their shards. In a parcel each word is named once, where it first occurs.
+
+        Given a parcel's tokens, ``contents`` returns those that are to be packed, and then any extra arrays.
+        """
+        short_names = pc.index_in(grams.words, pa.array(self.common)).fill_null(-1).to_numpy() + 1
+
+        def packed(tokens: np.ndarray) -> bytes:
+            tokens, *extras = contents(tokens)
+            codes, distinct = factorize(grams.ids[:, tokens].ravel())
+            is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+            short = short_names[distinct]
+            columns = np.where(is_new, 0, codes + 1).reshape(self.order, -1)
+            return pack(short, grams.words[distinct[short == 0]], *columns, *extras)
+
+        return Load(self._shards_of(grams), packed)
+
+    def open_parcels(self, parcels: Sequence[bytes]) -> tuple[Grams, list[list[np.ndarray]]]:
+        """All the parcels' n-grams, and each one's extra arrays."""
         named, words, grams, extras, before = np.append(NOTHING, self.common), [], [], [], 0
         for parcel in parcels:
-            extra, short, spelled, *columns = unpack(parcel)
+            short, spelled, *arrays = unpack(parcel)
             words.append(named[short])
             words[-1][short == 0] = spelled
-            codes = np.concatenate(columns)
+            codes = np.concatenate(arrays[: self.order])
             places = np.where(codes == 0, np.cumsum(codes == 0), codes) + (before - 1)
             grams.append(places.astype(np.int32).reshape(self.order, -1))
-            extras.append(extra)
+            extras.append(arrays[self.order :])
             before += len(short)
         codes, distinct = factorize(np.concatenate(words))
-        return distinct, codes.astype(np.int32)[np.hstack(grams)], extras
+        return Grams(distinct, codes.astype(np.int32)[np.hstack(grams)]), extras
 
     def hot_parcel(self) -> bytes:
         """The hot suffixes with a count of zero, which gives each of them a node in every shard."""
         ids, words = factorize(self.hot.ravel())
-        tokens = np.arange(self.hot.shape[1])
-        grams = Grams(words, np.zeros_like(words), ids.reshape(self.hot.shape), tokens)
-        return self.parcel(grams, tokens, np.zeros_like(tokens))
+        load = self.load(Grams(words, ids.reshape(self.hot.shape)), lambda tokens: (tokens, np.zeros_like(tokens)))
+        return load.packed(np.arange(self.hot.shape[1]))
+
+    def _shards_of(self, grams: Grams) -> np.ndarray:
+        """A token goes by its shortest suffix that is not hot."""
+        word_keys = extend_keys(ROOT_KEY, grams.words)
+        keys, spread = word_keys[grams.ids[0]], np.flatnonzero(self.is_hot(word_keys, 1)[grams.ids[0]])
+        for back in range(1, self.order):
+            keys[spread] = extend_keys(keys[spread], grams.words[grams.ids[back, spread]])
+            spread = spread[self.is_hot(keys[spread], back + 1)]
+        return self.home(keys)

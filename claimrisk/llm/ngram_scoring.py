@@ -1,31 +1,31 @@
 """Scoring documents against a sharded n-gram model.
 
-The model grows with its corpus, so it is never broadcast. Each batch of documents sends a parcel of
-n-grams to each shard, and gets back one partial sum per document.
+The model grows with its corpus, so it is never broadcast. A document's n-grams travel to their
+shards in parcels, and each shard that gets any sends one partial sum on to the document's home.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
 from math import log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimrisk.llm.arrays import bounded_stretches, members_by_value, offsets_of, owners_of, sums_between
-from claimrisk.llm.frames import Columns, map_batches, map_groups, spare_name, whole_text, with_origin
-from claimrisk.llm.ngram_routing import Grams
+from claimrisk.llm.arrays import factorize, offsets_of, owners_of, run_offsets, sums_between
+from claimrisk.llm.delivery import Delivery, Load, arrivals, open_table
+from claimrisk.llm.frames import Columns, map_groups, spare_name, whole_text, with_origin
+from claimrisk.llm.ngram_routing import Grams, Routing
 from claimrisk.llm.ngram_training import NgramModel
 from claimrisk.llm.ngram_trie import LOG_STEP, Trie
-from claimrisk.llm.parcels import pack, unpack
 from claimrisk.llm.texts import text_stretches
 
 SCORE_COLUMNS = ("n_tokens", "n_known", "base_score", "score")
 
-_TOKENS_AT_ONCE = 1_000_000
-# In place of a shard, this marks the parcel that says which rows a batch consists of.
-_ROSTER = -1
+# So many neighbouring rows share a home, which lets their numbers compress.
+_ROWS_TOGETHER = 64
 
 
 def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
@@ -36,68 +36,77 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
     one. Repeated rows and rows without an id are each scored. An empty table stays empty. Other
     columns pass through; ones named like ``SCORE_COLUMNS`` are replaced.
     """
-    row = spare_name(documents, "_scored_row")
+    row, routing = spare_name(documents, "_scored_row"), model.routing
     documents = with_origin(documents.drop(*SCORE_COLUMNS), row)
-    schema = "shard long, first_file long, first_row long, tokens long, parcel binary"
-    requests = map_batches(documents.select(f"{row}.*", whole_text()), partial(_ask_shards, model=model), schema)
+    requests = Delivery(routing.shards, model.settings.fan_out).parcels(
+        documents.select(f"{row}.*", whole_text()),
+        partial(_ask_shards, model=model),
+        lambda parcels: _Request.opened(routing, parcels).load(routing),
+    )
     # Any task can open any shard, so Spark is free to split the requests of a busy one.
-    by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
-    partial_sums = map_batches(by_shard, partial(_look_up, model=model), schema)
+    by_shard = requests.hint("rebalance", "target").sortWithinPartitions("target")
+    to_homes = model.settings.delivery_for(documents)
+    partial_sums = to_homes.parcels(by_shard, partial(_look_up, model=model, homes=to_homes.targets))
     schema = "file long, row long, n_tokens long, n_known long, base_score double, score double"
-    scores = map_groups(partial_sums, ["first_file", "first_row"], _add_up, schema, model)
+    scores = map_groups(partial_sums, ["target"], _add_up, schema, model)
     return documents.join(scores.select(F.struct("file", "row").alias(row), *SCORE_COLUMNS), row).drop(row)
 
 
-def _ask_shards(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[Columns]:
-    """A batch is known by its first row, and a token count per text says whose n-grams a parcel holds."""
+class _Request(NamedTuple):
+    """N-grams in runs of these ``lengths``. A column of ``origins`` is the file and row of a run's text."""
+
+    grams: Grams
+    lengths: np.ndarray
+    origins: np.ndarray
+
+    @classmethod
+    def opened(cls, routing: Routing, parcels: Sequence[bytes]) -> "_Request":
+        grams, extras = routing.open_parcels(parcels)
+        origins = np.hstack([np.cumsum(steps, axis=1) for _, *steps in extras])
+        return cls(grams, np.concatenate([lengths for lengths, *_ in extras]), origins)
+
+    def load(self, routing: Routing) -> Load:
+        owners = owners_of(self.lengths)
+
+        def with_runs(tokens: np.ndarray) -> tuple[np.ndarray, ...]:
+            runs = run_offsets(owners[tokens])
+            return tokens, np.diff(runs), *np.diff(self.origins[:, owners[tokens[runs[:-1]]]], prepend=0)
+
+        return routing.load(self.grams, with_runs)
+
+
+def _ask_shards(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[Load]:
     for files, numbers, texts in (batch.columns for batch in batches):
+        origins = np.stack([files.to_numpy(), numbers.to_numpy()])
         for rows in text_stretches(texts, model.settings.shard_bytes):
-            grams = Grams.of(texts[rows], model.routing.order, model.routing.common)
-            roster = (files[rows], numbers[rows])
-            requests = [(_ROSTER, 0, pack(*(part.to_numpy() for part in roster)))]
-            for shard, tokens in model.routing.deal(grams):
-                per_text = np.bincount(grams.owners[tokens], minlength=rows.stop - rows.start)
-                requests.append((shard, len(tokens), model.routing.parcel(grams, tokens, per_text)))
-            first_file, first_row = (pa.repeat(part[0], len(requests)) for part in roster)
-            columns = dict(zip(("shard", "tokens", "parcel"), zip(*requests), strict=True))
-            yield columns | {"first_file": first_file, "first_row": first_row}
-
-
-def _look_up(batches: Iterator[pa.RecordBatch], model: NgramModel) -> Iterator[Columns]:
-    unknown = round(-log10(model.word_mass) / LOG_STEP)
-    for batch in batches:
-        for shard, rows in members_by_value(batch["shard"].to_numpy()):
-            if shard == _ROSTER:
-                yield batch.take(rows)
-                continue
-            trie = Trie(model.trie_uri(shard))
-            for some in bounded_stretches(batch["tokens"].to_numpy()[rows], _TOKENS_AT_ONCE):
-                requests = batch.take(rows[some]).to_pydict()
-                words, grams, per_text = model.routing.open_parcels(requests["parcel"])
-                sums = _sums_per_text(*trie.look_up(words, grams, unknown), np.concatenate(per_text))
-                answers = np.hsplit(sums, offsets_of([len(counts) for counts in per_text])[1:-1])
-                yield requests | {"parcel": [pack(*answer) for answer in answers]}
-
-
-def _sums_per_text(counts: np.ndarray, values: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """Tokens, known tokens, model values, and the bits of the summed logarithms of the add-one counts."""
-    offsets = offsets_of(tokens)
-    log_counts = np.bincount(owners_of(tokens), np.log10(counts + 1), len(tokens)).view(np.int64)
-    return np.stack([tokens, sums_between(counts > 0, offsets), sums_between(values, offsets), log_counts])
+            grams = Grams.of(texts[rows], model.routing.order)
+            yield _Request(grams, grams.text_lengths, origins[:, rows]).load(model.routing)
+
+
+def _look_up(batches: Iterator[pa.RecordBatch], model: NgramModel, homes: int) -> Iterator[Load]:
+    """Per run: its tokens, known tokens, model values, and the bits of the summed logarithms of add-one counts."""
+    unknown, opened = round(-log10(model.word_mass) / LOG_STEP), lru_cache(maxsize=1)(Trie)
+    for shard, parcels in arrivals(batches):
+        grams, tokens, (files, rows) = _Request.opened(model.routing, parcels)
+        counts, values = opened(model.trie_uri(shard)).look_up(grams.words, grams.ids, unknown)
+        sums = (sums_between(per_token, offsets_of(tokens)) for per_token in (counts > 0, values))
+        log_counts = np.bincount(owners_of(tokens), np.log10(counts + 1)).view(np.int64)
+        address = ((files + rows // _ROWS_TOGETHER) % homes, np.full_like(rows, shard), files, rows)
+        yield Load.of_table(np.stack([*address, tokens, *sums, log_counts]))
 
 
 def _add_up(group: pa.Table, model: NgramModel) -> Columns:
     """Shards are added in order, so that a retry gives the same last digit."""
-    parcels = map(unpack, group.sort_by("shard")["parcel"].to_pylist())
-    (files, rows), whole, log_counts = next(parcels), 0, 0.0
-    for *sums, logarithms in parcels:
-        whole, log_counts = whole + np.array(sums), log_counts + logarithms.view(np.float64)
-    tokens, known, values = whole
+    _, shards, files, rows, *whole, log_counts = open_table(group["parcel"].to_pylist())
+    file_codes, files = factorize(files)
+    texts, distinct = factorize(rows * len(files) + file_codes)
+    tokens, known, values = (np.bincount(texts, sums).astype(np.int64) for sums in whole)
+    order = np.argsort(shards, kind="stable")
     return {
-        "file": files,
-        "row": rows,
+        "file": files[distinct % len(files)],
+        "row": distinct // len(files),
         "n_tokens": tokens,
         "n_known": known,
-        "base_score": log_counts - tokens * log10(model.word_mass),
+        "base_score": np.bincount(texts[order], log_counts.view(np.float64)[order]) - tokens * log10(model.word_mass),
         "score": values * LOG_STEP,
     }

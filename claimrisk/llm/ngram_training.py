@@ -14,18 +14,20 @@ totals back. Last, each shard writes its trie to the shared folder. Only two bou
 few totals are ever collected.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.scratch import freeing_shuffles, new_scratch_folder, stash
-from claimrisk.llm.arrays import factorize, members_by_value, offsets_of
+from claimrisk.llm.arrays import factorize, offsets_of
+from claimrisk.llm.delivery import Delivery, Load, open_table
 from claimrisk.llm.frames import Columns, map_batches, map_groups, whole_text
 from claimrisk.llm.ngram_routing import NOTHING, ROOT_KEY, Grams, Routing, extend_keys
 from claimrisk.llm.ngram_trie import Level, write_trie
@@ -40,25 +42,33 @@ _PROBE_BYTES_PER_SHARD = 100_000
 _BYTES_PER_TOKEN = 6
 # A suffix is hot if it would fill this much of a shard.
 _HOT_SHARE = 0.25
-_OWN_COUNTS = -1
 _DESCRIPTION = "model.json"
 
 
 @dataclass(frozen=True)
 class NgramSettings:
-    """The model, and ``shard_bytes``: how much text a task takes on, which does not change any score.
+    """The model, and how its work is divided, which does not change any score.
 
     Every word is stored. Longer n-grams seen fewer than ``min_count`` times leave their mass to the backoff.
+    A task takes on ``shard_bytes`` of text, and cuts what it has to send into at most ``fan_out`` parcels.
     """
 
     order: int = 3
     discount: float = 0.9
     min_count: int = 2
     shard_bytes: int = 10 * 1024**2
+    fan_out: int = 1_024
 
     def __post_init__(self) -> None:
         if self.order < 2 or not 0 < self.discount < self.min_count:
             raise ValueError("The order must be 2 or more, and the discount between 0 and the minimum count")
+        if self.shard_bytes < 1 or self.fan_out < 2:
+            raise ValueError("A shard must hold some text, and the fan-out must be 2 or more")
+
+    def delivery_for(self, documents: DataFrame) -> Delivery:
+        """The way to as many tasks as the texts call for."""
+        size = documents.agg(F.sum(F.octet_length(whole_text()) + 1)).first()[0] or 1
+        return Delivery(ceil(size / self.shard_bytes), self.fan_out)
 
 
 @dataclass(frozen=True)
@@ -90,28 +100,28 @@ def fit_ngram_model(documents: DataFrame, settings: NgramSettings = NgramSetting
     spark, texts = documents.sparkSession, documents.select(whole_text().alias("text"))
     if folder and Location(spark, folder).exists():
         raise FileExistsError(f"{folder} exists already")
-    shards = max(1, ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0) / settings.shard_bytes))
-    routing = _probed_routing(texts, shards, settings)
+    delivery = settings.delivery_for(texts)
+    routing = _probed_routing(texts, delivery.targets, settings)
 
-    def per_shard(rows: DataFrame, key: str, *work: object) -> DataFrame:
-        return map_groups(rows.repartitionById(shards, key), [key], *work)
+    def per_shard(parcels: DataFrame, *work: object) -> DataFrame:
+        return map_groups(delivery.gather(parcels), ["target"], *work)
 
     counting = partial(_count_batches, routing=routing, settings=settings)
-    seeds = spark.range(shards).select(F.col("id").cast("int"), F.lit(routing.hot_parcel()))
-    parcels = map_batches(texts, counting, "shard int, parcel binary").union(seeds)
+    tallies = delivery.parcels(texts, counting, partial(_merge_counts, routing=routing)).drop("items")
+    seeds = spark.range(routing.shards).select(F.col("id").cast("int"), F.lit(routing.hot_parcel()))
     with freeing_shuffles(spark):
         schema = "shard int, parcel binary, tokens long, words long"
-        counted = stash(per_shard(parcels, "shard", _count_shard, schema, routing, settings))
+        counted = stash(per_shard(tallies.union(seeds), _count_shard, schema, routing, settings))
         totals = counted.agg(F.sum("tokens"), F.sum("words")).first()
         model = NgramModel(folder or new_scratch_folder(spark, "ngrams"), routing, settings, *totals)
 
-        schema = "shard int, home int, parcel binary"
-        questions = map_batches(counted, partial(_ask_homes, routing=routing), schema)
-        answers = per_shard(questions, "home", _answer_shards, schema)
-        inputs = answers.union(counted.select("shard", F.lit(_OWN_COUNTS), "parcel"))
-        (size,) = per_shard(inputs, "shard", _build_shard, "bytes long", model).agg(F.sum("bytes")).first()
+        questions = delivery.parcels(counted, partial(_ask_homes, routing=routing))
+        answers = delivery.parcels(delivery.gather(questions), _answer_shards)
+        own_counts = counted.selectExpr("shard", "parcel", "false")
+        inputs = answers.selectExpr("target", "parcel", "true AS is_answer").union(own_counts)
+        (size,) = per_shard(inputs, _build_shard, "bytes long", model).agg(F.sum("bytes")).first()
 
-    lists = {"shards": shards, "hot": routing.hot.tolist(), "common": routing.common.tolist()}
+    lists = {"shards": routing.shards, "hot": routing.hot.tolist(), "common": routing.common.tolist()}
     figures = {"tokens": model.tokens, "words": model.words, "trie_bytes": size}
     Location(spark, f"{model.folder}/{_DESCRIPTION}").write_json({"settings": asdict(settings)} | figures | lists)
     return model
@@ -129,10 +139,10 @@ def _probed_routing(texts: DataFrame, shards: int, settings: NgramSettings) -> R
     probed_bytes = min(_PROBE_BYTES_PER_SHARD, settings.shard_bytes)
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for grams in _grams_of(batches, settings, np.empty(0, np.int64)):
+        for grams in _grams_of(batches, settings):
             for length in range(1, settings.order):
                 tokens, counts = grams.tally(np.flatnonzero(grams.ids[length - 1] != NOTHING), length)
-                often = (length == 1) | (2 * counts * shards >= _HOT_SHARE * len(grams.owners))
+                often = (length == 1) | (2 * counts * shards >= _HOT_SHARE * grams.ids.shape[1])
                 yield {"suffix": grams.words[grams.ids[:length, tokens[often]]].T.tolist(), "n": counts[often]}
 
     def most_frequent(condition: Column) -> list[list[int]]:
@@ -147,26 +157,33 @@ def _probed_routing(texts: DataFrame, shards: int, settings: NgramSettings) -> R
     return Routing(shards, np.array(sorted(hot), np.int64).reshape(-1, settings.order).T.copy(), common)
 
 
-def _grams_of(batches: Iterator[pa.RecordBatch], settings: NgramSettings, common: np.ndarray) -> Iterator[Grams]:
+def _grams_of(batches: Iterator[pa.RecordBatch], settings: NgramSettings) -> Iterator[Grams]:
     for batch in batches:
         for rows in text_stretches(batch["text"], settings.shard_bytes):
-            yield Grams.of(batch["text"][rows], settings.order, common)
+            yield Grams.of(batch["text"][rows], settings.order)
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch], routing: Routing, settings: NgramSettings) -> Iterator[Load]:
+    return (routing.load(grams, partial(grams.tally, length=routing.order)) for grams in _grams_of(batches, settings))
+
+
+def _merge_counts(parcels: Sequence[bytes], routing: Routing) -> Load:
+    grams, counts = _open_counts(parcels, routing)
+    return routing.load(grams, partial(grams.tally, length=routing.order, counts=counts))
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch], routing: Routing, settings: NgramSettings) -> Iterator[Columns]:
-    for grams in _grams_of(batches, settings, routing.common):
-        dealt = dict(routing.deal(grams))
-        parcels = [routing.parcel(grams, *grams.tally(tokens, settings.order)) for tokens in dealt.values()]
-        yield {"shard": list(dealt), "parcel": parcels}
+def _open_counts(parcels: Sequence[bytes], routing: Routing) -> tuple[Grams, np.ndarray]:
+    grams, extras = routing.open_parcels(parcels)
+    return grams, np.concatenate([counts for (counts,) in extras])
 
 
 def _count_shard(group: pa.Table, routing: Routing, settings: NgramSettings) -> Columns:
     """Merge a shard's parcels into the levels of its trie, keeping the n-grams that are to be stored."""
-    words, grams, weights = routing.open_parcels(group["parcel"].to_pylist())
-    order, weights = np.argsort(words), np.concatenate(weights)
-    words, rank = words[order], np.argsort(order)
+    grams, weights = _open_counts(group["parcel"].to_pylist(), routing)
+    order = np.argsort(grams.words)
+    words, rank = grams.words[order], np.argsort(order)
     tokens, nodes, keys, levels = np.arange(len(weights)), np.zeros(len(weights), np.int64), ROOT_KEY, []
-    for length, column in enumerate(grams, 1):
+    for length, column in enumerate(grams.ids, 1):
         codes, distinct = factorize(nodes * len(words) + rank[column[tokens]])
         parents, added = np.divmod(distinct, max(len(words), 1))
         counts, keys = np.bincount(codes, weights[tokens]).astype(np.int64), extend_keys(keys[parents], words[added])
@@ -179,7 +196,7 @@ def _count_shard(group: pa.Table, routing: Routing, settings: NgramSettings) ->
         nodes, keys = numbers[codes], keys[kept]
         tokens, nodes = tokens[nodes >= 0], nodes[nodes >= 0]
 
-    shard = _Shard.of_used_words(group["shard"][0].as_py(), routing, words, levels)
+    shard = _Shard.of_used_words(group["target"][0].as_py(), routing, words, levels)
     totals = {"tokens": [levels[0].counts.sum()], "words": [next(shard.nodes()).is_own.sum()]}
     return {"shard": [shard.number], "parcel": [shard.packed()]} | totals
 
@@ -246,30 +263,29 @@ class _Shard:
         return ledger, own, contexts
 
 
-def _ask_homes(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[Columns]:
+def _ask_homes(batches: Iterator[pa.RecordBatch], routing: Routing) -> Iterator[Load]:
     for batch in batches:
         for number, parcel in zip(batch["shard"].to_pylist(), batch["parcel"], strict=True):
             ledger, *_ = _Shard.unpacked(number, routing, parcel.as_py()).ledger()
-            parcels = {home: pack(*ledger[:, keys]) for home, keys in members_by_value(routing.home(ledger[0]))}
-            yield {"shard": [number] * len(parcels), "home": list(parcels), "parcel": list(parcels.values())}
+            yield Load.of_table(np.vstack([routing.home(ledger[0]), np.full_like(ledger[0], number), ledger]))
 
 
-def _answer_shards(group: pa.Table) -> Columns:
-    """Add up what all shards know of this home's keys, and answer each shard in the order in which it asked."""
-    ledgers = [unpack(parcel) for parcel in group["parcel"].to_pylist()]
-    keys, *known = np.hstack(ledgers)
-    codes, _ = factorize(keys)
-    totals = np.array([np.bincount(codes, part)[codes] for part in known], np.int64)
-    answers = np.hsplit(totals, offsets_of([len(ledger[0]) for ledger in ledgers])[1:-1])
-    return group.select(["shard", "home"]).to_pydict() | {"parcel": [pack(*answer) for answer in answers]}
+def _answer_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Load]:
+    """Add up what all shards know of this task's keys, and answer each shard in the order in which it asked."""
+    if parcels := [parcel for batch in batches for parcel in batch["parcel"].to_pylist()]:
+        homes, shards, keys, *known = open_table(parcels)
+        codes, _ = factorize(keys)
+        yield Load.of_table(np.array([shards, homes, *(np.bincount(codes, part)[codes] for part in known)], np.int64))
 
 
 def _build_shard(group: pa.Table, model: NgramModel) -> Columns:
-    parcels = dict(zip(group["home"].to_pylist(), group["parcel"].to_pylist(), strict=True))
-    shard = _Shard.unpacked(group["shard"][0].as_py(), model.routing, parcels[_OWN_COUNTS])
+    (own_counts,) = group.filter(~pc.field("is_answer")).to_pylist()
+    shard = _Shard.unpacked(own_counts["target"], model.routing, own_counts["parcel"])
     ledger, own, contexts = shard.ledger()
-    for home, keys in members_by_value(model.routing.home(ledger[0])):
-        ledger[1:, keys] = unpack(parcels[home])
+    if answers := group.filter(pc.field("is_answer"))["parcel"].to_pylist():
+        _, homes, *totals = open_table(answers)
+        asked, answered = (np.argsort(side, kind="stable") for side in (model.routing.home(ledger[0]), homes))
+        ledger[1:, asked] = [total[answered] for total in totals]
     _, counts, continued, continuations = ledger
     discount = model.settings.discount
     backoffs = (counts - continued + discount * continuations) / counts

@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from claimrisk.llm import queries
+from claimrisk.llm.delivery import Delivery
 from claimrisk.llm.elias_fano import EliasFano
 from claimrisk.llm.ngram_scoring import score_texts
 from claimrisk.llm.ngram_training import NgramSettings, fit_ngram_model, load_ngram_model
@@ -95,6 +96,18 @@ def test_scores_match_the_formula_however_the_model_is_sharded(spark, chosen):
     assert scores[0].score.equals(scores[1].score)
 
 
+def test_relays_change_no_score(spark):
+    texts = [prose(60, seed, ("a", "b", "C")) + " of the" * (seed % 30) for seed in range(40)] + ["", None, "a"]
+    corpus, plain = numbered(spark, texts), PlainModel(texts, NgramSettings())
+    model = fit_ngram_model(corpus, NgramSettings(shard_bytes=1_800, fan_out=2))
+    assert len(Delivery(model.routing.shards, model.settings.fan_out).spans) == 3
+    relayed = by_id(score_texts(corpus, model))
+    for row in relayed.itertuples():
+        plain.check(row.text, row)
+    direct = replace(model, settings=NgramSettings())
+    assert len(relayed) == len(texts) and relayed.equals(by_id(score_texts(corpus, direct)))
+
+
 @pytest.mark.parametrize("training", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows(spark, training):
     model = fit_ngram_model(documents(spark, training))
