@@ -56,6 +56,16 @@ def capped_weights(sizes: Weights, times_mean: float = 2.0) -> Weights:
     return {source: min(size, cap) for source, size in sizes.items()}
 
 
+def covering_mix(quotas: Mapping[str | None, int]) -> tuple[Weights, int]:
+    """Whole weights and a length with which blocks of one document give every source at least its quota.
+
+    Weights are rounded up, by less than a slot per cycle. Rounded down, they would cut off a source's last documents.
+    """
+    cycles = max(1, _ceil(sum(quotas.values()), CYCLE_SLOTS - len(quotas)))
+    weights = {source: _ceil(quota, cycles) for source, quota in quotas.items()}
+    return weights, cycles * sum(weights.values())
+
+
 def mix_sources(
     documents: DataFrame,
     weights: Weights,

@@ -88,6 +88,14 @@ def test_weights_from_sizes():
     assert mixing.capped_weights({"a": 90, "b": 6, "c": 3}) == {"a": 66, "b": 6, "c": 3}
 
 
+@pytest.mark.parametrize("quotas", [{}, {"a": 3, None: 4}, {"a": 10**11, "b": 7 * 10**7, "c": 1}], ids=str)
+def test_a_covering_mix_rounds_no_quota_down(quotas):
+    weights, length = mixing.covering_mix(quotas)
+    cycles = length // max(sum(weights.values()), 1)
+    assert sum(weights.values()) <= mixing.CYCLE_SLOTS
+    assert all(quota <= weights[source] * cycles < quota + cycles for source, quota in quotas.items())
+
+
 def test_the_query_deals_every_document_without_python(spark, small_data):
     mixed = queries.mix_sources(spark, small_data)
     assert mixed.select("doc_id").distinct().count() == 200
