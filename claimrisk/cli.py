@@ -9,6 +9,7 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 
+from claimrisk.distributed.scratch import freeing_stashes
 from claimrisk.operators.scoring import ScoringRules
 from claimrisk.plans import exchange, feeds, intake, reporting, scoring, stages, training
 from claimrisk.queries import catalog
@@ -55,12 +56,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("claimrisk").setLevel(logging.INFO)
     job = COMMANDS[options["command"]]
     spark = build_session(options["master"], dict(options["conf"]))
-    try:
-        result = job(spark, *(_value(parameter, options) for parameter in _parameters(job)))
-    except (FileNotFoundError, ValueError) as problem:
-        print(f"claimrisk {options['command']}: {problem}", file=sys.stderr)
-        return 1
-    _show(result, options["show"])
+    with freeing_stashes(spark):
+        try:
+            result = job(spark, *(_value(parameter, options) for parameter in _parameters(job)))
+        except (FileNotFoundError, ValueError) as problem:
+            print(f"claimrisk {options['command']}: {problem}", file=sys.stderr)
+            return 1
+        _show(result, options["show"])
     return 0
 
 

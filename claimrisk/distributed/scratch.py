@@ -13,6 +13,7 @@ from claimrisk.session import is_local
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STASH_SCOPE = "claimrisk.stashScope"
 
 _choosing_root = threading.Lock()
 
@@ -46,11 +47,29 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stash(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: for claim-sized results of which later steps read a part."""
     spark = frame.sparkSession
-    folder = new_scratch_folder(spark, "stash")
+    scope = spark.sparkContext.getLocalProperty(_STASH_SCOPE)
+    folder = new_scratch_folder(spark, f"{scope}/stash" if scope else "stash")
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def freeing_stashes(spark: SparkSession) -> Iterator[None]:
+    """Give the block's stashes a new folder, and remove it when the block ends. Nothing may read them after that.
+
+    This covers actions that the block runs ``concurrently``, but not other threads of the session.
+    """
+    context, scope = spark.sparkContext, f"stashes-{uuid.uuid4().hex}"
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(f"{scratch_root(spark)}/{scope}")
+    outer = context.getLocalProperty(_STASH_SCOPE)
+    context.setLocalProperty(_STASH_SCOPE, scope)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_STASH_SCOPE, outer)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files when it ends, not at some later garbage collection."""

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimrisk.distributed.concurrency import concurrently
+from claimrisk.distributed.scratch import freeing_stashes
 from claimrisk.sources.csv_files import read_csv, write_csv
 from claimrisk.sources.versions import Version, current_version, expose_csv_tables, fingerprint, new_version
 
@@ -28,14 +29,15 @@ def publish(spark: SparkSession, output: str, *inputs: str) -> AbstractContextMa
 
 
 def run_unless_current(job: Callable[..., object], spark: SparkSession, *paths: str) -> bool:
-    """Run a job, unless it already finished on these very inputs. Returns whether it ran."""
+    """Run a job for its stored output alone, unless it already finished on these very inputs. Returns whether it ran."""
     *inputs, output = paths
     version = current_version(spark, output)
     if version and version.notes.get("inputs") == _fingerprints(spark, inputs):
         expose_csv_tables(spark, version)
         log.info("%s is up to date", version.path)
         return False
-    job(spark, *paths)
+    with freeing_stashes(spark):
+        job(spark, *paths)
     return True
 
 

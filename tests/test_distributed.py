@@ -15,9 +15,10 @@ from claimrisk.distributed.concurrency import concurrently
 from claimrisk.distributed.logistic import Parts, Problem, fit_logistic
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.sampling import RandomOrder
-from claimrisk.distributed.scratch import CHECKPOINT_SETTING, scratch_root
+from claimrisk.distributed.scratch import CHECKPOINT_SETTING, freeing_stashes, scratch_root, stash
 from claimrisk.distributed.skew import HotKeys, salted_join
 from claimrisk.functions.draws import seeded_draw
+from claimrisk.sources.files import Location
 from claimrisk.sources.literals import literal_table
 from tests.support import assert_same_rows, largest_partition_share, physical_plan, settings
 
@@ -133,3 +134,18 @@ def test_scratch_lies_in_the_shared_folder_and_a_cluster_must_name_one(spark):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_root(cluster)
+
+
+def test_a_block_frees_its_own_stashes_and_no_others_even_if_it_fails(spark):
+    def stashed_file():
+        return Location(spark, stash(spark.range(0, 1, 1, 1)).inputFiles()[0])
+
+    earlier = stashed_file()
+    with pytest.raises(InterruptedError), freeing_stashes(spark):
+        (threaded,) = concurrently(spark, stashed_file)
+        with freeing_stashes(spark):
+            inner = stashed_file()
+        assert threaded.exists() and not inner.exists()
+        later = stashed_file()
+        raise InterruptedError
+    assert earlier.exists() and not threaded.exists() and not later.exists()
