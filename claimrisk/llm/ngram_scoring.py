@@ -48,7 +48,7 @@ def score_texts(documents: DataFrame, model: NgramModel) -> DataFrame:
     to_homes = model.settings.delivery_for(documents)
     partial_sums = to_homes.parcels(by_shard, partial(_look_up, model=model, homes=to_homes.targets))
     schema = "file long, row long, n_tokens long, n_known long, base_score double, score double"
-    scores = map_groups(partial_sums, ["target"], _add_up, schema, model)
+    scores = map_groups(to_homes.gather(partial_sums), ["target"], _add_up, schema, model)
     return documents.join(scores.select(F.struct("file", "row").alias(row), *SCORE_COLUMNS), row).drop(row)
 
 
