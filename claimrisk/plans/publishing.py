@@ -29,7 +29,7 @@ def publish(spark: SparkSession, output: str, *inputs: str) -> AbstractContextMa
 
 
 def run_unless_current(job: Callable[..., object], spark: SparkSession, *paths: str) -> bool:
-    """Run a job for its stored output alone, unless it already finished on these very inputs. Returns whether it ran."""
+    """Run a job for its stored output, unless it already finished on these very inputs. Returns whether it ran."""
     *inputs, output = paths
     version = current_version(spark, output)
     if version and version.notes.get("inputs") == _fingerprints(spark, inputs):
