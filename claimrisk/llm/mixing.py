@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrisk.distributed.lookup import Lookup
+from claimrisk.distributed.scratch import materialize
 from claimrisk.distributed.skew import HotKeys, shuffle_partitions
 from claimrisk.distributed.windows import over_groups, running_sum
 
@@ -32,28 +33,27 @@ _RANGES_PER_PARTITION = 4
 
 def source_sizes(documents: DataFrame) -> dict[str | None, int]:
     """The number of documents in each of the largest sources, and under None that of all others."""
-    counts = documents.groupBy("source").count()
-    everything = counts.agg(F.sum("count")).scalar()
-    largest = counts.select("source", "count", everything).orderBy(F.desc("count"), "source")
-    rows = largest.limit(MAX_NAMED_SOURCES).collect()
-    sizes = {source: size for source, size, _ in rows if source is not None}
-    others = rows[0][-1] - sum(sizes.values()) if rows else 0
-    return sizes | ({None: others} if others else {})
+    return _pooled(documents.groupBy("source").agg(F.count("*").alias("weight")))
 
 
-def tempered_weights(sizes: Weights, exponent: float = 0.5, max_lift: float = 3.5) -> Weights:
+def tempered_weights(documents: DataFrame, exponent: float = 0.5, max_lift: float = 3.5) -> Weights:
     """Weights that lift small sources: 1 keeps the natural mix, and 0 gives every source the same.
 
-    No source is to be repeated more than ``max_lift`` times while the largest is dealt once.
+    No source is to be repeated more than ``max_lift`` times while the largest is dealt once. Every
+    source is weighed by its own size, and only then are the lightest pooled under None.
     """
-    largest = max(sizes.values(), default=0)
-    return {source: size * min((largest / size) ** (1 - exponent), max_lift) for source, size in sizes.items()}
+    sizes = materialize(documents.groupBy("source").count())
+    lift = F.least(F.pow(sizes.agg(F.max("count")).scalar() / F.col("count"), 1 - exponent), F.lit(max_lift))
+    return _pooled(sizes.select("source", F.floor(F.col("count") * lift).alias("weight")))
 
 
 def capped_weights(sizes: Weights, times_mean: float = 2.0) -> Weights:
-    """Natural weights, except that no source counts for more than a multiple of the mean source."""
+    """Natural weights, except that no named source counts for more than a multiple of the mean size.
+
+    None stands for any number of small or unknown sources, so it stays whole however large it is.
+    """
     cap = round(times_mean * sum(sizes.values()) / max(len(sizes), 1))
-    return {source: min(size, cap) for source, size in sizes.items()}
+    return {source: size if source is None else min(size, cap) for source, size in sizes.items()}
 
 
 def covering_mix(quotas: Mapping[str | None, int]) -> tuple[Weights, int]:
@@ -160,6 +160,15 @@ def earliest_deadline_cycle(spark: SparkSession, shares: Sequence[int]) -> DataF
     return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("cycle_slot")) - 1)
 
 
+def _pooled(weights: DataFrame) -> dict[str | None, int]:
+    """The whole ``weight`` of each of the heaviest sources, and under None that of all others together."""
+    heaviest = weights.select("source", "weight", weights.agg(F.sum("weight")).scalar())
+    rows = heaviest.orderBy(F.desc("weight"), "source").limit(MAX_NAMED_SOURCES).collect()
+    named = {source: weight for source, weight, _ in rows if source is not None}
+    others = rows[0][-1] - sum(named.values()) if rows else 0
+    return named | ({None: others} if others else {})
+
+
 def _release(block: Column, share: Column, period: int) -> Column:
     return F.call_function("div", block * period, share)
 

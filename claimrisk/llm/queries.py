@@ -19,7 +19,7 @@ TOKENIZER = "word_bpe_49k.json"
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in a mix that weighs each source by the square root of its size."""
     documents = _table(spark, data_dir, "documents")
-    return mixing.mix_sources(documents, mixing.tempered_weights(mixing.source_sizes(documents)))
+    return mixing.mix_sources(documents, mixing.tempered_weights(documents))
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,8 +83,15 @@ def test_sources_beyond_the_named_ones_share_a_stream(spark, monkeypatch):
     assert mixing.source_sizes(corpus(spark, a=5, b=4, c=2, d=1)) == {"a": 5, "b": 4, None: 3}
 
 
-def test_weights_from_sizes():
-    assert mixing.tempered_weights({"a": 400, "b": 100, "c": 4}) == {"a": 400, "b": 200, "c": 14}
+def test_a_long_tail_is_weighed_source_by_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", 2)
+    rows = corpus(spark, a=36, b=9, **{f"site{number}": 4 for number in range(100)})
+    assert mixing.tempered_weights(rows) == {"a": 36, "b": 18, None: 100 * 12}
+    assert mixing.capped_weights(mixing.source_sizes(rows)) == {"a": 36, "b": 9, None: 400}
+
+
+def test_weights_from_sizes(spark):
+    assert mixing.tempered_weights(corpus(spark, a=400, b=100, c=4)) == {"a": 400, "b": 200, "c": 14}
     assert mixing.capped_weights({"a": 90, "b": 6, "c": 3}) == {"a": 66, "b": 6, "c": 3}
 
 
