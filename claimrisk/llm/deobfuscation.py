@@ -3,7 +3,7 @@
 Each character of a suspicious stretch has several readings, such as a letter that it resembles, a
 word break or nothing at all, and each reading has a channel cost. The Viterbi algorithm finds the
 path through that lattice which is cheapest together with a character language model of the corpus.
-A plain word has only one path, and is taken as it stands.
+A plain word is taken as it stands, unless it doubles a letter where the corpus hardly ever does.
 """
 
 from collections.abc import Iterator
@@ -35,6 +35,8 @@ DISGUISE_COST = 2.0
 SPACING_COST = 1.5
 REPETITION_COST = 1.0
 BREAK_COST = 1.0
+# A doubled letter that the language model finds this surprising makes its word suspicious.
+ODD_DOUBLING_COST = 6.0
 
 _BREAK, _RARE_LETTER, _NOTHING = 0, 1, -1
 _OPENING, _CLOSING = "\"'“‘«[{<#.,;:-_", "\"'”’»)]}>#%&*|.,;:!?-_"
@@ -58,7 +60,7 @@ class CharacterModel:
     def restore(self, texts: pa.Array) -> Words:
         """The words of the texts in lower case, without punctuation and with their disguises undone."""
         tokens = _with_spellings_joined(_trimmed(Words.of(texts)))
-        suspicious = _suspicious(tokens.vocabulary)
+        suspicious = _suspicious(tokens.vocabulary) | self._oddly_doubled(tokens.vocabulary)
         decoded = pa.array(self.decode(as_numpy(tokens.vocabulary.filter(suspicious))), tokens.vocabulary.type)
         return tokens.rewritten(pc.replace_with_mask(tokens.vocabulary, suspicious, decoded))
 
@@ -70,6 +72,18 @@ class CharacterModel:
             decoded.update(zip(pieces[some], self._viterbi([f"{piece}\n" for piece in pieces[some]]), strict=True))
         return ["".join(map(decoded.get, parts)) for parts in cut]
 
+    def _oddly_doubled(self, tokens: pa.Array) -> np.ndarray:
+        """Tokens in which a letter follows itself against the model's expectation."""
+        gap, width = " " * (ORDER - 1), len(self.letters) + 2
+        codes = _code_points(gap + gap.join(as_numpy(tokens)))
+        symbols = np.full(2**_CODE_BITS, _RARE_LETTER, np.int8)
+        symbols[ord(" ")], symbols[_code_points(self.letters)] = _BREAK, range(2, width)
+        doubled = np.flatnonzero(~run_starts(codes) & (symbols.take(codes, mode="clip") > _RARE_LETTER))
+        grams = symbols.take(codes[doubled + np.arange(1 - ORDER, 1)[:, None]], mode="clip")
+        odd = doubled[self.costs.reshape((width,) * ORDER)[tuple(grams)] > ODD_DOUBLING_COST]
+        starts = offsets_of(pc.utf8_length(tokens).to_numpy() + len(gap))
+        return np.diff(np.searchsorted(odd, starts)) > 0
+
     def _viterbi(self, pieces: list[str]) -> list[str]:
         """Decode all pieces in step. Each ends in a line break, which leads all of its paths to one state."""
         width, lengths = len(self.letters) + 2, np.array([len(piece) for piece in pieces])

@@ -19,6 +19,9 @@ DISGUISED = {
     "i.d.i.o.t!": "idiot",
     "$tup1d": "stupid",
     "stuuuupiiid": "stupid",
+    "stuupid": "stupid",
+    "iiddiioott": "idiot",
+    "woorthless": "worthless",
     "st*pid": "stupid",
     "l 0 s 3 r": "loser",
     "lоser": "loser",
@@ -70,6 +73,11 @@ def test_disguises_are_undone_and_plain_words_stay(spark, model):
     assert restored[-2].endswith("words 2024") and restored[-1] == ""
 
 
+def test_a_doubled_letter_that_the_corpus_uses_is_not_suspicious(model):
+    tokens = pa.array(["worthless", "", "losser", "2000", "😀😀"])
+    assert model.characters._oddly_doubled(tokens).tolist() == [False, False, True, False, False]
+
+
 def test_one_disguised_insult_convicts_a_text_of_any_length(model):
     clean = prose(20_000, 999)
     scores = model.scores(pa.array([clean, *(f"{clean} {disguised}" for disguised in DISGUISED)]))
