@@ -70,7 +70,9 @@ def new_version(spark: SparkSession, output: str, after: int | None = None, **no
     yield version
     Location(spark, version / _NOTES).write_json(version.notes)
     Location(spark, version / _COMMITTED).create()
-    expose_csv_tables(spark, version)
+    # A run that a later one has overtaken is never in force, so its tables must not take the fixed paths.
+    if "csv_tables" in version.notes and current_version(spark, output).name == version.name:
+        expose_csv_tables(spark, version)
 
 
 def expose_csv_tables(spark: SparkSession, version: Version) -> None:

@@ -56,6 +56,14 @@ def test_overlapping_runs_never_share_a_folder(spark, tmp_path):
         assert one.path != other.path
 
 
+def test_a_run_that_was_overtaken_leaves_the_later_edition_published(spark, tmp_path):
+    with new_version(spark, str(tmp_path)) as slow:
+        Location(spark, f"{slow.stage_csv('table')}/part.csv").create(b"earlier")
+        with new_version(spark, str(tmp_path)) as fast:
+            Location(spark, f"{fast.stage_csv('table')}/part.csv").create(b"later")
+    assert (tmp_path / "table.csv" / "part.csv").read_text() == "later"
+
+
 def test_only_names_below_a_table_can_hide_its_files(spark, tmp_path):
     folder = tmp_path / "_landing zone" / "claims"
     write_table(folder / "_temporary" / "half_written.parquet", [{}])
