@@ -173,7 +173,7 @@ def _nested(holdout: Row, rules: Row, scoring: ScoringRules) -> dict:
     return {
         "holdout": {name: holdout[name] for name in _HOLDOUT_FIGURES} | {"confusion_matrix": confusion},
         "rule_based_top_pct": {
-            "flag_threshold_pct": round(100 * (1 - scoring.review_quantile)),
+            "flag_threshold_pct": round(100 * (1 - scoring.review_quantile), METRIC_DECIMALS),
             **{name: rules[name] for name in _RULE_COUNTS},
             "recall": rules.rule_recall,
             "precision": rules.rule_precision,

@@ -120,15 +120,16 @@ def test_scored_rows_are_the_same_at_any_size(spark, tmp_path):
     assert column(small, "region") == ["", "", "north"]
 
 
-def test_a_chosen_review_quantile_reaches_the_overview_and_the_metrics(spark, small_data, tmp_path):
+@pytest.mark.parametrize(("quantile", "percent"), [(0.97, 3), (0.975, 2.5)])
+def test_a_chosen_review_quantile_reaches_the_overview_and_the_metrics(spark, small_data, tmp_path, quantile, percent):
     scored = f"{tmp_path}/scored"
-    scoring.score_claims(spark, f"{small_data}/claims.parquet", scored, ScoringRules(review_quantile=0.97))
-    threshold = open_table(spark, scored).agg(F.percentile("risk_score", 0.97)).first()[0]
+    scoring.score_claims(spark, f"{small_data}/claims.parquet", scored, ScoringRules(review_quantile=quantile))
+    threshold = open_table(spark, scored).agg(F.percentile("risk_score", quantile)).first()[0]
     overview = reporting.overview_report(spark, f"{scored}/scored_claims.csv", f"{tmp_path}/charts")
     assert overview["summary"].first().threshold == pytest.approx(threshold)
     training.train_and_validate(spark, scored, f"{tmp_path}/model")
     document = Location(spark, resolve(spark, f"{tmp_path}/model/{training.METRICS_DOCUMENT}")).read_json()
-    assert document["rule_based_top_pct"]["flag_threshold_pct"] == 3
+    assert document["rule_based_top_pct"]["flag_threshold_pct"] == percent
 
 
 def test_a_fixed_path_holds_exactly_the_last_finished_edition(spark, tmp_path, monkeypatch):
