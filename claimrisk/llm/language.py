@@ -2,7 +2,8 @@
 
 A text is cut greedily into the longest phrases that occur in a language's reference text. With c
 phrases against a reference of m bytes, c * log2(m) estimates the bits needed to write the text in
-that language (Ziv and Merhav, 1993), and the language that needs the fewest wins.
+that language (Ziv and Merhav, 1993), and the language that needs the fewest wins. A phrase may also
+be a literal byte, so m counts those too; otherwise a tiny reference would write anything cheaply.
 """
 
 from dataclasses import dataclass
@@ -27,6 +28,7 @@ MAX_TOTAL_REFERENCE_BYTES = 2**19
 # Texts are parsed in stretches side by side. A cut adds at most one phrase, for every language alike.
 STRETCH_BYTES = 256
 
+_LITERALS = 256
 _PASSAGE_CHARS = 256
 _ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
@@ -51,7 +53,7 @@ class LanguageModel:
         parsed = (automaton.count_phrases(matrix) for automaton in kept_in_worker(_automata, self.references))
         phrases = np.array([sums_between(counts, offsets_of(stretches)) for counts in parsed])
 
-        bits = phrases * np.log2([len(reference) for reference in self.references])[:, None]
+        bits = phrases * np.log2([len(reference) + _LITERALS for reference in self.references])[:, None]
         winners = bits.argmin(axis=0)
         has_letter = as_numpy(pc.match_substring_regex(texts, r"\pL"))
         return {

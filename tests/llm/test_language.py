@@ -60,6 +60,12 @@ def test_the_filter_drops_what_is_in_no_learned_language(spark):
     assert kept.select("doc_id", "lang", "_language").collect() == [(0, "yy", "mine")]
 
 
+def test_a_stray_label_on_a_short_text_captures_no_other_document(spark):
+    model = fit_language_model(bilingual(spark).union(documents(spark, [(2, "ok", "qq", None, None)])))
+    kept = keep_identified(numbered(spark, [prose(50, 70), prose(50, 71, OTHER_SYLLABLES), "ok"]), model)
+    assert by_id(kept).lang.tolist() == ["xx", "yy", "qq"]
+
+
 def test_ties_and_models_without_languages(spark):
     tied = identify_language(numbered(spark, ["ab"]), LanguageModel(("aa", "bb"), (b"ab ", b"ab "))).first()
     assert (tied.lang_pred, tied.score) == ("aa", 0.5)
