@@ -64,3 +64,36 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A code per value, and the distinct values that the codes stand for, in order of first appearance."""
     coded = pa.array(values).dictionary_encode()
     return coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_numpy()
+
+
+def factorize_below(ids: np.ndarray, bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """A code per id from 0 to ``bound``, in order of first appearance, and the position of each such appearance."""
+    ids, places = ids.astype(np.intp), np.arange(len(ids), dtype=np.int32)
+    table = np.full(bound, len(ids), np.int32)
+    np.minimum.at(table, ids, places)
+    firsts = np.flatnonzero(table[ids] == places)
+    table[ids[firsts]] = places[: len(firsts)]
+    return table[ids], firsts
+
+
+def factorize_sorted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``factorize`` for longs, with the distinct values rising. It is faster where most values differ."""
+    order, runs, distinct = sorted_runs(values)
+    codes = np.empty(len(values), np.int64)
+    codes[order] = owners_of(np.diff(runs))
+    return codes, distinct
+
+
+def sorted_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that sorts these longs, the offsets of the runs of equal ones in it, and each run's value."""
+    bits = len(values).bit_length()
+    if values.min(initial=0) >= 0 and values.max(initial=0) >> 63 - bits == 0:
+        # Sorting values that carry their position is several times faster than sorting positions by value.
+        tagged = values << bits | np.arange(len(values))
+        tagged.sort()
+        order, rising = tagged & 2**bits - 1, tagged >> bits
+    else:
+        order = np.argsort(values)
+        rising = values[order]
+    runs = run_offsets(rising)
+    return order, runs, rising[runs[:-1]]

@@ -33,7 +33,7 @@ class Load(NamedTuple):
     @classmethod
     def of_table(cls, table: np.ndarray) -> "Load":
         """A matrix of longs with a column per item, whose first row holds the targets."""
-        return cls(table[0], lambda items: pack(*table[:, items]))
+        return cls(table[0], lambda items: pack(*table.take(items, axis=1)))
 
 
 Loader = Callable[[Iterator[pa.RecordBatch]], Iterator[Load]]

@@ -8,8 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from claimrisk.llm.arrays import run_offsets
+
 _WORD = 64
 _ONE = np.uint64(1)
+# Few enough for a search's working arrays to stay in the processor's cache.
+_TARGETS_AT_ONCE = 15_000
 
 
 @dataclass(frozen=True)
@@ -27,16 +31,16 @@ class EliasFano:
         """A header, the low bits, the bit vector, and a running count of the ones before each of its words."""
         size, largest = len(values), int(values[-1]) if len(values) else 0
         low_bits = max((largest // max(size, 1)).bit_length() - 1, 0)
-        values, places = values.astype(np.uint64), np.arange(size, dtype=np.uint64)
+        values, places = values.astype(np.int64, copy=False), np.arange(size)
 
-        low, at = values & np.uint64(2**low_bits - 1), places * np.uint64(low_bits)
+        low, (word, shift) = (values & 2**low_bits - 1).view(np.uint64), _located(places * low_bits)
         lows = np.zeros(size * low_bits // _WORD + 2, np.uint64)
-        np.add.at(lows, at // _WORD, low << at % _WORD)
-        np.add.at(lows, at // _WORD + 1, low >> _ONE >> _WORD - 1 - at % _WORD)
+        np.add.at(lows, word, low << shift)
+        np.add.at(lows, word + 1, low >> _ONE >> _WORD - 1 - shift)
 
-        at = (values >> np.uint64(low_bits)) + places
+        word, shift = _located((values >> low_bits) + places)
         highs = np.zeros(2 * (((largest >> low_bits) + size + 1) // (2 * _WORD) + 1), np.uint64)
-        np.add.at(highs, at // _WORD, _ONE << at % _WORD)
+        np.add.at(highs, word, _ONE << shift)
         ones_before = np.cumsum(np.bitwise_count(highs), dtype=np.uint32) - np.bitwise_count(highs)
         header = np.array([size, low_bits, len(lows), len(highs)], np.uint64)
         return np.concatenate([header, lows, highs, ones_before.view(np.uint64)])
@@ -57,7 +61,7 @@ class EliasFano:
         """The index of the first value at or above each target, or the size; and whether it equals the target.
 
         Zeros of the bit vector separate the buckets of equal high part. The target's bucket is found
-        by selecting two of them, and is then searched by its low bits.
+        by selecting two of them, and is then searched by its low bits. Rising targets are fastest.
         """
         zeros_before = np.arange(len(self.highs)) * _WORD - self.ones_before
 
@@ -65,22 +69,37 @@ class EliasFano:
             word = np.searchsorted(zeros_before, bucket, "right") - 1
             return word * _WORD + _select(~self.highs[word], bucket - zeros_before[word]) - bucket
 
-        bucket = np.minimum(targets >> self.low_bits, len(self.highs) * _WORD - self.size - 1)
-        first, end = values_through(np.maximum(bucket - 1, 0)) * (bucket > 0), values_through(bucket)
-        low, last = targets & 2**self.low_bits - 1, end.copy()
-        while (open_ := np.flatnonzero(first < last)).size:
-            middle = (first[open_] + last[open_]) // 2
-            below = self._low(middle) < low[open_]
-            first[open_[below]], last[open_[~below]] = middle[below] + 1, middle[~below]
-        return first, (first < end) & (self._low(first) == low)
+        def search(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            buckets = np.minimum(targets >> self.low_bits, len(self.highs) * _WORD - self.size - 1)
+            runs = run_offsets(buckets)
+            bucket, sizes = buckets[runs[:-1]], np.diff(runs)
+            first = (values_through(np.maximum(bucket - 1, 0)) * (bucket > 0)).repeat(sizes)
+            end, low = values_through(bucket).repeat(sizes), targets & 2**self.low_bits - 1
+            open_ = np.flatnonzero(first < end)
+            start, stop = first[open_], end[open_]
+            while open_.size:
+                middle = (start + stop) >> 1
+                below = self._low(middle) < low[open_]
+                start, stop = start + below * (middle + 1 - start), middle + below * (stop - middle)
+                first[open_], wide = start, np.flatnonzero(start < stop)
+                open_, start, stop = open_[wide], start[wide], stop[wide]
+            return first, (first < end) & (self._low(first) == low)
+
+        parts = map(search, np.array_split(targets, len(targets) // _TARGETS_AT_ONCE + 1))
+        indices, exact = map(np.concatenate, zip(*parts, strict=True))
+        return indices, exact
 
     def _low(self, indices: np.ndarray) -> np.ndarray:
-        word, shift = np.divmod(indices * self.low_bits, _WORD)
-        shift = shift.astype(np.uint64)
+        word, shift = _located(indices * self.low_bits)
         bits = self.lows[word] >> shift | self.lows[word + 1] << _ONE << _WORD - 1 - shift
         return bits.view(np.int64) & 2**self.low_bits - 1
 
 
+def _located(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word that holds each bit, and its place there."""
+    return bits // _WORD, (bits & _WORD - 1).view(np.uint64)
+
+
 def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The place in each word of the set bit with that rank, from 0, by halving the word."""
     places, ranks = np.zeros(len(words), np.uint8), ranks.astype(np.uint8)

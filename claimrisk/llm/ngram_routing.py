@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from claimrisk.llm.arrays import factorize
+from claimrisk.llm.arrays import factorize, factorize_below, factorize_sorted, offsets_of, sorted_runs, sums_between
 from claimrisk.llm.delivery import Load
 from claimrisk.llm.parcels import pack, unpack
 from claimrisk.llm.texts import Words, hashes_of
@@ -64,10 +64,9 @@ class Grams:
 
     def tally(self, tokens: np.ndarray, length: int, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """One of the tokens for each distinct suffix of this length, and how many have it, or their total count."""
-        codes, distinct = factorize(keys_of(self.words[self.ids[:length, tokens]]))
-        examples = np.empty(len(distinct), np.int64)
-        examples[codes] = tokens
-        return examples, np.bincount(codes, None if counts is None else counts[tokens]).astype(np.int64)
+        order, runs, _ = sorted_runs(keys_of(self.words.take(self.ids[:length].take(tokens, axis=1))))
+        totals = np.diff(runs) if counts is None else sums_between(counts[tokens[order]], runs)
+        return tokens[order[runs[:-1]]], totals
 
 
 @dataclass(frozen=True)
@@ -104,28 +103,26 @@ class Routing:
 
         def packed(tokens: np.ndarray) -> bytes:
             tokens, *extras = contents(tokens)
-            codes, distinct = factorize(grams.ids[:, tokens].ravel())
-            is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-            short = short_names[distinct]
-            columns = np.where(is_new, 0, codes + 1).reshape(self.order, -1)
-            return pack(short, grams.words[distinct[short == 0]], *columns, *extras)
+            ids = grams.ids.take(tokens, axis=1).ravel()
+            codes, firsts = factorize_below(ids, len(grams.words))
+            codes[firsts], distinct = -1, ids[firsts]
+            short = short_names.take(distinct)
+            return pack(short, grams.words.take(distinct[short == 0]), *(codes + 1).reshape(self.order, -1), *extras)
 
         return Load(self._shards_of(grams), packed)
 
     def open_parcels(self, parcels: Sequence[bytes]) -> tuple[Grams, list[list[np.ndarray]]]:
         """All the parcels' n-grams, and each one's extra arrays."""
-        named, words, grams, extras, before = np.append(NOTHING, self.common), [], [], [], 0
-        for parcel in parcels:
-            short, spelled, *arrays = unpack(parcel)
-            words.append(named[short])
-            words[-1][short == 0] = spelled
-            codes = np.concatenate(arrays[: self.order])
-            places = np.where(codes == 0, np.cumsum(codes == 0), codes) + (before - 1)
-            grams.append(places.astype(np.int32).reshape(self.order, -1))
-            extras.append(arrays[self.order :])
-            before += len(short)
-        codes, distinct = factorize(np.concatenate(words))
-        return Grams(distinct, codes.astype(np.int32)[np.hstack(grams)]), extras
+        opened = [unpack(parcel) for parcel in parcels]
+        names = np.concatenate([short for short, *_ in opened], dtype=np.int32) - 1
+        codes, rare = factorize_sorted(np.concatenate([spelled for _, spelled, *_ in opened]))
+        names[np.flatnonzero(names < 0)] = codes + len(self.common)
+        grams = []
+        for before, (short, _, *arrays) in zip(offsets_of([len(short) for short, *_ in opened]), opened):
+            places = np.concatenate(arrays[: self.order]) - 1
+            places[np.flatnonzero(places < 0)] = np.arange(len(short))
+            grams.append(names[before:][places].reshape(self.order, -1))
+        return Grams(np.append(self.common, rare), np.hstack(grams)), [arrays[2 + self.order :] for arrays in opened]
 
     def hot_parcel(self) -> bytes:
         """The hot suffixes with a count of zero, which gives each of them a node in every shard."""
@@ -136,8 +133,11 @@ class Routing:
     def _shards_of(self, grams: Grams) -> np.ndarray:
         """A token goes by its shortest suffix that is not hot."""
         word_keys = extend_keys(ROOT_KEY, grams.words)
-        keys, spread = word_keys[grams.ids[0]], np.flatnonzero(self.is_hot(word_keys, 1)[grams.ids[0]])
+        shards = self.home(word_keys).astype(np.int32).take(grams.ids[0])
+        spread = np.flatnonzero(self.is_hot(word_keys, 1).take(grams.ids[0]))
+        keys = word_keys[grams.ids[0, spread]]
         for back in range(1, self.order):
-            keys[spread] = extend_keys(keys[spread], grams.words[grams.ids[back, spread]])
-            spread = spread[self.is_hot(keys[spread], back + 1)]
-        return self.home(keys)
+            keys = extend_keys(keys, grams.words[grams.ids[back, spread]])
+            shards[spread], still_hot = self.home(keys), self.is_hot(keys, back + 1)
+            keys, spread = keys[still_hot], spread[still_hot]
+        return shards

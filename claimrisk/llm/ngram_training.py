@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.scratch import freeing_shuffles, new_scratch_folder, stash
-from claimrisk.llm.arrays import factorize, offsets_of
+from claimrisk.llm.arrays import factorize_sorted, offsets_of, owners_of, ranges, sorted_runs, sums_between
 from claimrisk.llm.delivery import Delivery, Load, open_table
 from claimrisk.llm.frames import Columns, map_batches, map_groups, whole_text
 from claimrisk.llm.ngram_routing import NOTHING, ROOT_KEY, Grams, Routing, extend_keys
@@ -180,21 +180,18 @@ def _open_counts(parcels: Sequence[bytes], routing: Routing) -> tuple[Grams, np.
 def _count_shard(group: pa.Table, routing: Routing, settings: NgramSettings) -> Columns:
     """Merge a shard's parcels into the levels of its trie, keeping the n-grams that are to be stored."""
     grams, weights = _open_counts(group["parcel"].to_pylist(), routing)
-    order = np.argsort(grams.words)
-    words, rank = grams.words[order], np.argsort(order)
+    rank, words = factorize_sorted(grams.words)
+    bits = len(words).bit_length()
     tokens, nodes, keys, levels = np.arange(len(weights)), np.zeros(len(weights), np.int64), ROOT_KEY, []
     for length, column in enumerate(grams.ids, 1):
-        codes, distinct = factorize(nodes * len(words) + rank[column[tokens]])
-        parents, added = np.divmod(distinct, max(len(words), 1))
-        counts, keys = np.bincount(codes, weights[tokens]).astype(np.int64), extend_keys(keys[parents], words[added])
+        order, runs, distinct = sorted_runs(nodes << bits | rank.take(column[tokens]))
+        tokens, parents, added = tokens[order], distinct >> bits, distinct & 2**bits - 1
+        counts, keys = sums_between(weights[tokens], runs), extend_keys(keys[parents], last := words[added])
         wanted = (counts >= settings.min_count) | (length == 1) | routing.is_hot(keys, length)
-        kept = np.flatnonzero(wanted & (words[added] != NOTHING))
-        kept = kept[np.argsort(distinct[kept])]
+        kept = np.flatnonzero(wanted & (last != NOTHING))
         levels.append(Level(parents[kept], added[kept], counts[kept]))
-        numbers = np.full(len(distinct), -1)
-        numbers[kept] = np.arange(len(kept))
-        nodes, keys = numbers[codes], keys[kept]
-        tokens, nodes = tokens[nodes >= 0], nodes[nodes >= 0]
+        sizes = runs[kept + 1] - runs[kept]
+        tokens, nodes, keys = tokens[ranges(runs[kept], sizes)], owners_of(sizes), keys[kept]
 
     shard = _Shard.of_used_words(group["target"][0].as_py(), routing, words, levels)
     totals = {"tokens": [levels[0].counts.sum()], "words": [next(shard.nodes()).is_own.sum()]}
@@ -251,7 +248,7 @@ class _Shard:
         """
         nodes = list(self.nodes())
         mentions = [level.keys for level in nodes[:-1]] + [level.contexts for level in nodes[1:]]
-        codes, keys = factorize(np.concatenate(mentions))
+        codes, keys = factorize_sorted(np.concatenate(mentions))
         columns = np.split(codes, offsets_of([len(part) for part in mentions])[1:-1])
         own, contexts = columns[: len(nodes) - 1], columns[len(nodes) - 1 :]
         ledger = np.zeros((4, len(keys)), np.int64)
@@ -274,7 +271,7 @@ def _answer_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Load]:
     """Add up what all shards know of this task's keys, and answer each shard in the order in which it asked."""
     if parcels := [parcel for batch in batches for parcel in batch["parcel"].to_pylist()]:
         homes, shards, keys, *known = open_table(parcels)
-        codes, _ = factorize(keys)
+        codes, _ = factorize_sorted(keys)
         yield Load.of_table(np.array([shards, homes, *(np.bincount(codes, part)[codes] for part in known)], np.int64))
 
 
@@ -284,7 +281,8 @@ def _build_shard(group: pa.Table, model: NgramModel) -> Columns:
     ledger, own, contexts = shard.ledger()
     if answers := group.filter(pc.field("is_answer"))["parcel"].to_pylist():
         _, homes, *totals = open_table(answers)
-        asked, answered = (np.argsort(side, kind="stable") for side in (model.routing.home(ledger[0]), homes))
+        sides, narrow = (model.routing.home(ledger[0]), homes), np.min_scalar_type(model.routing.shards)
+        asked, answered = (np.argsort(side.astype(narrow), kind="stable") for side in sides)
         ledger[1:, asked] = [total[answered] for total in totals]
     _, counts, continued, continuations = ledger
     discount = model.settings.discount

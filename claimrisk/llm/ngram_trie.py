@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from claimrisk.llm.arrays import factorize, offsets_of, run_offsets
+from claimrisk.llm.arrays import offsets_of, ranges, run_offsets, sorted_runs
 from claimrisk.llm.elias_fano import EliasFano
 
 # Probabilities are stored as 16-bit multiples of this much of a power of ten.
@@ -73,28 +73,33 @@ class Trie:
 
         Values are in steps of ``LOG_STEP``, and a word that was never seen gets ``unknown``.
         """
-        ranks, known = self._sequence("vocabulary").successor(words)
-        counts, values = np.zeros(grams.shape[1], np.int64), np.full(grams.shape[1], unknown)
+        vocabulary = self._sequence("vocabulary")
+        ranks, known = vocabulary.successor(words)
+        ranks, bits = np.where(known, ranks, -1).astype(np.int32), vocabulary.size.bit_length()
+        counts, values = np.zeros(grams.shape[1], np.int64), np.full(grams.shape[1], unknown, np.int32)
         tokens, nodes = np.arange(grams.shape[1]), np.zeros(grams.shape[1], np.int64)
         for depth, column in enumerate(grams):
-            possible = known[column[tokens]]
-            tokens, nodes = tokens[possible], nodes[possible]
-            codes, asked = factorize(nodes * len(words) + column[tokens])
-            children = self._children(depth, asked // len(words), ranks[asked % len(words)])
+            added = ranks.take(column[tokens])
+            possible = np.flatnonzero(added >= 0)
+            # Each distinct step is searched for once, and in the order in which the level is stored.
+            order, runs, steps = sorted_runs(nodes[possible] << bits | added[possible])
+            children = self._children(depth, steps >> bits, steps & 2**bits - 1)
+            found = np.flatnonzero(children >= 0)
+            children, sizes = children[found], runs[found + 1] - runs[found]
+            tokens, nodes = tokens[possible][order[ranges(runs[found], sizes)]], children.repeat(sizes)
+            values[tokens] = self._arrays[f"values{depth}"][nodes]
             if depth == 0:
                 running = self._sequence("counts")
-                counts[tokens] = (running[children + 1] - running[np.maximum(children, 0)])[codes]
-            nodes = children[codes]
-            tokens, nodes = tokens[nodes >= 0], nodes[nodes >= 0]
-            values[tokens] = self._arrays[f"values{depth}"][nodes]
+                counts[tokens] = (running[children + 1] - running[children]).repeat(sizes)
         return counts, values
 
     def _children(self, depth: int, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The child of each parent by each word, or -1."""
+        """The child of each of the sorted parents by each word, or -1."""
         pointers, level = self._sequence(f"pointers{depth}"), self._sequence(f"words{depth}")
-        context, distinct = factorize(parents)
-        found, exact = level.successor(level[pointers[distinct]][context] + words + 1)
-        return np.where(exact & (found <= pointers[distinct + 1][context]), found, 0) - 1
+        runs = run_offsets(parents)
+        distinct, sizes = parents[runs[:-1]], np.diff(runs)
+        found, exact = level.successor(level[pointers[distinct]].repeat(sizes) + words + 1)
+        return np.where(exact & (found <= pointers[distinct + 1].repeat(sizes)), found, 0) - 1
 
     def _sequence(self, name: str) -> EliasFano:
         return EliasFano.over(self._arrays[name])

@@ -8,11 +8,12 @@ _LEVEL = 1
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress flat arrays of longs, each byte position on its own. Small non-negative numbers cost least."""
-    planes = [np.ascontiguousarray(array, "<i8").view(np.uint8).reshape(-1, 8).T[: _width(array)] for array in arrays]
+    shapes = [(_width(array), len(array)) for array in arrays]
     stream = zstandard.ZstdCompressor(level=_LEVEL).compressobj()
-    parts = [stream.compress(np.array([len(planes), *(n for plane in planes for n in plane.shape)], "<i8").tobytes())]
-    for position in (position for plane in planes for position in plane):
-        parts += [stream.compress(position.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    parts = [stream.compress(np.array([len(shapes), *(n for shape in shapes for n in shape)], "<i8").tobytes())]
+    for array, (width, _) in zip(arrays, shapes, strict=True):
+        for plane in ((array >> 8 * position).astype(np.uint8) for position in range(width)):
+            parts += [stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
     return b"".join([*parts, stream.flush()])
 
 
