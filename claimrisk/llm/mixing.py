@@ -5,65 +5,66 @@ slot floor(k / w) and is due before slot ceil((k + 1) / w). Every slot goes to t
 with the earliest deadline, which keeps each source less than one block from its exact share at
 every point of the mix (Baruah et al., "Proportionate Progress", 1996).
 
-Weights are whole shares of a cycle, after which the schedule repeats. So one cycle is worked out,
-and a document finds its slot from its rank within its source.
+Releases and deadlines come from the exact weights, for every source and over the whole mix. The
+schedule is worked out on narrow rows, and a document finds its slot from its rank within its source.
 """
 
-from collections.abc import Mapping, Sequence
-from math import gcd
+from collections.abc import Mapping
+from decimal import Decimal
+from fractions import Fraction
+from math import lcm
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrisk.distributed.lookup import Lookup
-from claimrisk.distributed.scratch import materialize
+from claimrisk.distributed.scratch import materialize, stash
 from claimrisk.distributed.skew import HotKeys, shuffle_partitions
 from claimrisk.distributed.windows import over_groups, running_sum
+from claimrisk.llm.frames import spare_name, with_origin
+from claimrisk.llm.scheduling import earliest_deadline_first
 
-# The key None stands for all documents whose source is null or not named.
-Weights = Mapping[str | None, float]
+# A table of ``source`` and whole ``weight``, or a mapping whose weights may also be fractions.
+# The source None stands for all documents whose source is null or not named.
+Weights = DataFrame | Mapping[str | None, float]
 
-MAX_NAMED_SOURCES = 255
-CYCLE_SLOTS = 2_000
 SCHEDULE_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position")
 
 _RANGES_PER_PARTITION = 4
+_BLOCKS_AT_ONCE = 2**14
+# A block's number times the total weight can overflow a long.
+_WHOLE = "decimal(38, 0)"
 
 
-def source_sizes(documents: DataFrame) -> dict[str | None, int]:
-    """The number of documents in each of the largest sources, and under None that of all others."""
-    return _pooled(documents.groupBy("source").agg(F.count("*").alias("weight")))
+def source_sizes(documents: DataFrame) -> DataFrame:
+    """The natural weights: each ``source`` with its number of documents as ``weight``."""
+    return materialize(documents.groupBy("source").agg(F.count("*").alias("weight")))
 
 
-def tempered_weights(documents: DataFrame, exponent: float = 0.5, max_lift: float = 3.5) -> Weights:
+def tempered_weights(documents: DataFrame, exponent: float = 0.5, max_lift: float = 3.5) -> DataFrame:
     """Weights that lift small sources: 1 keeps the natural mix, and 0 gives every source the same.
 
-    No source is to be repeated more than ``max_lift`` times while the largest is dealt once. Every
-    source is weighed by its own size, and only then are the lightest pooled under None.
+    No source is to be repeated more than ``max_lift`` times while the largest is dealt once.
     """
-    sizes = materialize(documents.groupBy("source").count())
-    lift = F.least(F.pow(sizes.agg(F.max("count")).scalar() / F.col("count"), 1 - exponent), F.lit(max_lift))
-    return _pooled(sizes.select("source", F.floor(F.col("count") * lift).alias("weight")))
+    sizes, size = source_sizes(documents), F.col("weight")
+    lift = F.least(F.pow(sizes.agg(F.max(size)).scalar() / size, 1 - exponent), F.lit(max_lift))
+    return sizes.select("source", F.floor(size * lift).alias("weight"))
 
 
-def capped_weights(sizes: Weights, times_mean: float = 2.0) -> Weights:
+def capped_weights(sizes: DataFrame, times_mean: float = 2.0) -> DataFrame:
     """Natural weights, except that no named source counts for more than a multiple of the mean size.
 
-    None stands for any number of small or unknown sources, so it stays whole however large it is.
+    None stands for any number of unknown sources, so it stays whole however large it is.
     """
-    cap = round(times_mean * sum(sizes.values()) / max(len(sizes), 1))
-    return {source: size if source is None else min(size, cap) for source, size in sizes.items()}
+    cap = sizes.agg(F.bround(times_mean * F.avg("weight")).cast("long")).scalar()
+    return sizes.select("source", F.least("weight", F.when(F.col("source").isNotNull(), cap)).alias("weight"))
 
 
-def covering_mix(quotas: Mapping[str | None, int]) -> tuple[Weights, int]:
-    """Whole weights and a length with which blocks of one document give every source at least its quota.
-
-    Weights are rounded up, by less than a slot per cycle. Rounded down, they would cut off a source's last documents.
-    """
-    cycles = max(1, _ceil(sum(quotas.values()), CYCLE_SLOTS - len(quotas)))
-    weights = {source: _ceil(quota, cycles) for source, quota in quotas.items()}
-    return weights, cycles * sum(weights.values())
+def total_weight(weights: DataFrame) -> int:
+    """The length at which blocks of one document give every source exactly as many places as its weight."""
+    return int(weights.agg(F.sum("weight")).first()[0] or 0)
 
 
 def mix_sources(
@@ -80,54 +81,43 @@ def mix_sources(
     documents, taken from its source in a random order that the seed and ``doc_id`` fix. The mix has
     ``length`` places, or by default runs until every document has had one. A source that runs out
     starts its next ``epoch``, and after ``max_epochs`` leaves its places empty. ``weight`` is the
-    share in force: whole weights that add up to ``CYCLE_SLOTS`` at most are kept exactly, and
-    others are rounded to that many slots, one at least.
+    source's share of the total, however small, and there may be any number of sources.
 
-    Null and unnamed sources form one stream with the weight of the key None. A stream without a
+    Null and unnamed sources form one stream with the weight of the source None. A stream without a
     positive weight or without documents takes no part. Texts are only carried along, so they may
     be null, empty or long. Each copy of a repeated row and each row without an id is a document of
     its own. Equal deadlines go to the source that sorts first. An empty table gives an empty mix.
     Columns named like ``SCHEDULE_COLUMNS`` are replaced.
     """
-    names = sorted(source for source in weights if source is not None)
-    if len(names) > MAX_NAMED_SOURCES or min(block_size, max_epochs) < 1 or min(weights.values(), default=0) < 0:
-        raise ValueError(f"Give up to {MAX_NAMED_SOURCES} non-negative weights, and a positive block size and epochs")
+    if min(block_size, max_epochs) < 1:
+        raise ValueError("The block size and the number of epochs must be positive")
+    shares = _shares(documents.sparkSession, weights)
     documents = documents.drop(*SCHEDULE_COLUMNS)
-    stream = F.coalesce(F.array_position(F.lit(names).cast("array<string>"), F.col("source")), F.lit(0)).cast("int")
-    ranked, sizes = _ranked_in_streams(documents, stream, len(names) + 1, seed)
-    shares = _whole_shares([weights.get(name, 0) if size else 0 for name, size in zip([None, *names], sizes)])
-    period = max(sum(shares), 1)
+    origin = spare_name(documents, "_origin")
+    pinned = with_origin(documents, origin)
+    draw = F.struct(F.xxhash64(F.lit(seed), "doc_id").alias("hash"), _content_hash(documents).alias("content"))
+    drawn = shares.attach(pinned.select(F.col(origin).alias("origin"), _stream(), draw.alias("draw")))
+    stream = F.when(F.col("share").isNotNull(), F.col("stream")).otherwise("")
+    ranked, sizes = _ranked_in_streams(stash(drawn.select("origin", stream.alias("stream"), "draw")))
+
+    streams = materialize(shares.attach(sizes, "inner").where("share > 0"))
+    total = F.lit(streams.agg(F.sum("share")).first()[0] or 1).cast(_WHOLE)
     if length is None:
-        last_deadlines = (_ceil(_ceil(size, block_size) * period, share) for size, share in zip(sizes, shares) if share)
-        length = block_size * max(last_deadlines, default=0)
-
-    size, share = (F.lit(values).cast("array<long>")[F.col("stream")] for values in (sizes, shares))
-    dealt = (
-        ranked.withColumn("share", share)
-        .where("share > 0")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .withColumn("number", F.col("epoch") * size + F.col("rank"))
+        last_deadline = F.max(_deadline(F.expr(f"(size - 1) div {block_size}"), total))
+        length = block_size * (streams.agg(last_deadline).first()[0] or 0)
+    slots = _ceil(length, block_size)
+    schedule = earliest_deadline_first(_released_blocks(streams, total, slots), slots, ties="stream")
+
+    places = (
+        ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+        .withColumn("number", F.expr("epoch * size + rank"))
         .withColumn("block", F.expr(f"number div {block_size}"))
-        .withColumn("turn", F.try_mod("block", "share"))
-    )
-    # One row per slot of a cycle: CYCLE_SLOTS, and one more per source at most.
-    cycle = F.broadcast(earliest_deadline_cycle(documents.sparkSession, shares))
-    slot = F.expr(f"(block div share) * {period} + cycle_slot")
-    position = slot * block_size + F.col("number") % block_size
-    return (
-        dealt.join(cycle, ["stream", "turn"])
-        .where(position < length)
-        .select(
-            "document.*",
-            (F.col("share") / period).alias("weight"),
-            "epoch",
-            "block",
-            _release(F.col("block"), F.col("share"), period).alias("release"),
-            _deadline(F.col("block"), F.col("share"), period).alias("deadline"),
-            slot.alias("slot"),
-            position.alias("position"),
-        )
+        .join(schedule.hint("merge"), ["stream", "block"])
+        .withColumn("position", F.col("slot") * block_size + F.col("number") % block_size)
+        .where(F.col("position") < length)
+        .select(F.col("origin").alias(origin), *SCHEDULE_COLUMNS)
     )
+    return pinned.join(places.hint("merge"), origin).drop(origin)
 
 
 def in_order(mixed: DataFrame, length: int) -> DataFrame:
@@ -137,80 +127,73 @@ def in_order(mixed: DataFrame, length: int) -> DataFrame:
     return mixed.repartitionById(partitions, stretch).sortWithinPartitions("position")
 
 
-def earliest_deadline_cycle(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
-    """One cycle of the schedule: the ``cycle_slot`` of each ``turn`` (from 0) of each ``stream``."""
-    period, streams = sum(shares), len(shares)
-    share_of = F.lit(list(shares)).cast("array<long>")
-
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def claim(done: Column, stream: Column) -> Column:
-            released = (share_of[stream] > 0) & (_release(done, share_of[stream], period) <= slot)
-            return F.when(released, _deadline(done, share_of[stream], period) * streams + stream)
-
-        def serve(winner: Column) -> Column:
-            done = F.transform(state["done"], lambda done, stream: done + (stream == winner).cast("long"))
-            return F.struct(done.alias("done"), F.concat(state["served"], F.array(winner)).alias("served"))
-
-        # The one-element array has the winner worked out once, however often it is used.
-        return F.transform(F.array(F.array_min(F.transform(state["done"], claim)) % streams), serve)[0]
-
-    start = F.expr(f"struct(array_repeat(0L, {streams}) AS done, CAST(array() AS array<long>) AS served)")
-    served = F.aggregate(F.slice(F.sequence(F.col("id"), F.lit(period)), 1, period), start, fill_slot)["served"]
-    slots = spark.range(0, 1, 1, 1).select(F.posexplode_outer(served).alias("cycle_slot", "stream"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("cycle_slot")) - 1)
-
-
-def _pooled(weights: DataFrame) -> dict[str | None, int]:
-    """The whole ``weight`` of each of the heaviest sources, and under None that of all others together."""
-    heaviest = weights.select("source", "weight", weights.agg(F.sum("weight")).scalar())
-    rows = heaviest.orderBy(F.desc("weight"), "source").limit(MAX_NAMED_SOURCES).collect()
-    named = {source: weight for source, weight, _ in rows if source is not None}
-    others = rows[0][-1] - sum(named.values()) if rows else 0
-    return named | ({None: others} if others else {})
+def _stream() -> Column:
+    """A key that sorts like ``source`` and is never null, so that joins match it. The source None has the empty one."""
+    return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit("")).alias("stream")
+
+
+def _shares(spark: SparkSession, weights: Weights) -> Lookup:
+    """Each ``stream`` with a whole ``share``, in the exact proportions of the weights."""
+    if not isinstance(weights, DataFrame):
+        exact = [Fraction(str(weight)) for weight in weights.values()]
+        if min(exact, default=0) < 0:
+            raise ValueError("Weights must not be negative")
+        scale = lcm(*(weight.denominator for weight in exact))
+        whole = pa.array([Decimal(int(weight * scale)) for weight in exact], pa.decimal128(38, 0))
+        weights = spark.createDataFrame(pa.table({"source": pa.array(list(weights), pa.string()), "weight": whole}))
+    refusal = F.raise_error(F.lit("Weights in a table must be whole and not negative"))
+    share = F.when(F.expr("weight >= 0 AND weight % 1 = 0"), F.col("weight").cast(_WHOLE)).otherwise(refusal)
+    return Lookup.of(weights.groupBy(_stream()).agg(F.sum(share).alias("share")), "stream")
+
+
+def _released_blocks(streams: DataFrame, total: Column, slots: int) -> DataFrame:
+    """Every ``block`` that is released within so many slots. A large source's are listed by many tasks."""
+    block, first, count = F.col("block"), F.col("first"), F.col("count")
+    runs = (
+        streams.withColumn("count", F.call_function("div", F.col("share") * slots + total - 1, total))
+        .where(count > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_BLOCKS_AT_ONCE))))
+        .repartition(shuffle_partitions(streams.sparkSession), "stream", "first")
+    )
+    return runs.withColumn("block", F.explode(F.sequence(first, F.least(first + _BLOCKS_AT_ONCE, count) - 1))).select(
+        "stream",
+        "block",
+        (F.col("share").cast("double") / total.cast("double")).alias("weight"),
+        _release(block, total).alias("release"),
+        _deadline(block, total).alias("deadline"),
+    )
 
 
-def _release(block: Column, share: Column, period: int) -> Column:
-    return F.call_function("div", block * period, share)
+def _release(block: Column, total: Column) -> Column:
+    return F.call_function("div", block * total, F.col("share"))
 
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return F.call_function("div", (block + 1) * period + share - 1, share)
+def _deadline(block: Column, total: Column) -> Column:
+    """Unlike ``div``, the cast refuses a deadline that is too far off for a long."""
+    due = (block + 1) * total + F.col("share") - 1
+    return ((due - due % F.col("share")) / F.col("share")).cast("long")
 
 
 def _ceil(dividend: int, divisor: int) -> int:
     return -(-dividend // divisor)
 
 
-def _whole_shares(weights: Sequence[float]) -> list[int]:
-    total = sum(weights)
-    if total > CYCLE_SLOTS or any(weight % 1 for weight in weights):
-        weights = [weight and max(1, round(weight * CYCLE_SLOTS / total)) for weight in weights]
-    divisor = gcd(*map(int, weights)) or 1
-    return [int(weight) // divisor for weight in weights]
-
-
-def _ranked_in_streams(documents: DataFrame, stream: Column, streams: int, seed: int) -> tuple[DataFrame, list[int]]:
-    """Each ``document`` with its ``stream`` and its ``rank`` there from 0, and the size of each stream.
+def _ranked_in_streams(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``origin`` with its ``stream``, that stream's ``size`` and its ``rank`` there from 0, and each size alone.
 
     A stream is ranked in ranges of a seeded hash, so that no source has to fit into a task.
     """
-    bits = (_RANGES_PER_PARTITION * shuffle_partitions(documents.sparkSession)).bit_length()
-    draw = F.xxhash64(F.lit(seed), "doc_id")
-    drawn = documents.select(
-        F.struct("*").alias("document"),
-        stream.alias("stream"),
-        F.shiftright(draw, 64 - bits).alias("range"),
-        F.struct(draw.alias("hash"), _content_hash(documents).alias("content")).alias("draw"),
-    )
-    before = F.sum("count").over(Window.partitionBy("stream").orderBy("range")) - F.col("count")
-    ranges = Lookup.of(drawn.groupBy("stream", "range").count().withColumn("before", before), "stream", "range")
-    sizes = dict(ranges.rows.groupBy("stream").sum("count").collect())
+    bits = (_RANGES_PER_PARTITION * shuffle_partitions(drawn.sparkSession)).bit_length()
+    drawn = drawn.withColumn("range", F.shiftright("draw.hash", 64 - bits))
+    in_stream = Window.partitionBy("stream")
+    counts = drawn.groupBy("stream", "range").count()
+    before, size = F.sum("count").over(in_stream.orderBy("range")) - F.col("count"), F.sum("count").over(in_stream)
+    ranges = Lookup.of(counts.withColumns({"before": before, "size": size}), "stream", "range")
     # Only a much-repeated id can crowd a range. Its copies are interchangeable, so any order will do.
     crowded = HotKeys.find(drawn, ["stream", "range"])
-    copies = drawn.withColumn("copy", F.monotonically_increasing_id())
-    numbered = over_groups(copies, crowded, ["draw", "copy"], in_range=running_sum(F.lit(1)))
-    ranked = ranges.attach(numbered).select("document", "stream", F.expr("before + in_range - 1").alias("rank"))
-    return ranked, [sizes.get(number, 0) for number in range(streams)]
+    numbered = over_groups(drawn, crowded, ["draw", "origin"], in_range=running_sum(F.lit(1)))
+    ranked = ranges.attach(numbered).select("origin", "stream", "size", F.expr("before + in_range - 1").alias("rank"))
+    return ranked, ranges.rows.where("before = 0").select("stream", "size")
 
 
 def _content_hash(frame: DataFrame) -> Column:

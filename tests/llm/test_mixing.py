@@ -6,7 +6,7 @@ from math import ceil, floor
 
 import pytest
 
-from claimrisk.llm import mixing, queries
+from claimrisk.llm import mixing, queries, scheduling
 from tests.llm.corpora import documents, odd_rows, with_clashes
 from tests.support import assert_same_rows, physical_plan
 
@@ -27,10 +27,43 @@ def simulated(shares, slots):
     return order
 
 
+def assert_gapless_and_within_a_block(mixed, weights, block_size):
+    """A source is furthest behind just before one of its places or at the end, and furthest ahead just after one."""
+    rows = sorted(mixed.select("position", "source", "weight").collect())
+    assert [row.position for row in rows] == list(range(len(rows)))
+    seen, total = Counter(), sum(weights.values())
+    for position, source, weight in rows:
+        assert weight == weights[source] / total
+        assert position * weights[source] < (seen[source] + block_size) * total
+        seen[source] += 1
+        assert (seen[source] - block_size) * total < (position + 1) * weights[source]
+    assert all(len(rows) * weight < (seen[source] + block_size) * total for source, weight in weights.items())
+
+
+def dealt_streams(spark, shares, slots):
+    weights = {f"s{stream:03d}": share for stream, share in enumerate(shares)}
+    mixed = mixing.mix_sources(corpus(spark, **dict.fromkeys(weights, 1)), weights, slots, 1, max_epochs=slots)
+    return [int(row.source[1:]) for row in sorted(mixed.select("position", "source").collect())]
+
+
 @pytest.mark.parametrize("shares", [[1], [1, 1, 1], [0, 5, 3, 2], [40, 1, 1, 1, 1, 1, 1, 1, 13]])
-def test_the_repeated_cycle_is_the_schedule(spark, shares):
-    cycle = mixing.earliest_deadline_cycle(spark, shares).orderBy("cycle_slot").collect()
-    assert [row.stream for row in cycle] * 3 == simulated(shares, 3 * sum(shares))
+def test_the_mix_is_the_schedule(spark, shares):
+    assert dealt_streams(spark, shares, 3 * sum(shares)) == simulated(shares, 3 * sum(shares))
+
+
+def test_huge_weights_are_scheduled_exactly_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr(scheduling, "TASK_BITS", 6)
+    shares = [10**18 // rank**2 + rank for rank in range(1, 41)]
+    assert dealt_streams(spark, shares, 900) == simulated(shares, 900)
+
+
+def test_each_of_thousands_of_sources_keeps_to_its_own_weight(spark):
+    sizes = {"big": 2_000} | {f"site{number}": 2 + number % 5 for number in range(3_000)}
+    weights = {source: floor(3.5 * size) for source, size in sizes.items()} | {"big": 2_000}
+    rows = corpus(spark, **sizes)
+    mixed = mixing.mix_sources(rows, mixing.tempered_weights(rows))
+    assert_gapless_and_within_a_block(mixed, weights, 4)
+    assert mixed.select("doc_id").distinct().count() == sum(sizes.values())
 
 
 @pytest.mark.parametrize("block_size", [1, 3])
@@ -65,7 +98,7 @@ def test_odd_rows_all_get_a_place(spark, at_either_size):
     rows = odd_rows() + [(None, None, None, "web", None)] * 60
     clashing = with_clashes(documents(spark, rows), "slot", "stream", "rank", "document", "draw")
     sizes = mixing.source_sizes(clashing)
-    assert sizes == {"web": 69, "books": 3, None: 2}
+    assert dict(sizes.collect()) == {"web": 69, "books": 3, None: 2}
     mixed = mixing.mix_sources(clashing, sizes, block_size=1).collect()
     assert_same_rows((row[:5] for row in mixed), rows)
     assert sorted(row.position for row in mixed) == list(range(len(rows)))
@@ -78,29 +111,23 @@ def test_unweighted_and_absent_sources_take_no_part(spark):
     assert mixing.mix_sources(corpus(spark), mixing.source_sizes(corpus(spark))).isEmpty()
 
 
-def test_sources_beyond_the_named_ones_share_a_stream(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", 2)
-    assert mixing.source_sizes(corpus(spark, a=5, b=4, c=2, d=1)) == {"a": 5, "b": 4, None: 3}
+def test_sources_without_a_weight_of_their_own_share_that_of_none(spark):
+    mixed = mixing.mix_sources(corpus(spark, a=3, b=2, c=1), {"a": 1, None: 1}, block_size=1)
+    assert [row.source == "a" for row in mixing.in_order(mixed, 6).collect()] == [False, True] * 3
 
 
-def test_a_long_tail_is_weighed_source_by_source(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_NAMED_SOURCES", 2)
-    rows = corpus(spark, a=36, b=9, **{f"site{number}": 4 for number in range(100)})
-    assert mixing.tempered_weights(rows) == {"a": 36, "b": 18, None: 100 * 12}
-    assert mixing.capped_weights(mixing.source_sizes(rows)) == {"a": 36, "b": 9, None: 400}
+def test_a_long_tail_is_weighed_source_by_source(spark):
+    tail = {f"site{number}": 4 for number in range(300)}
+    rows = corpus(spark, a=36, b=9, **tail)
+    assert dict(mixing.source_sizes(rows).collect()) == {"a": 36, "b": 9} | tail
+    assert dict(mixing.tempered_weights(rows).collect()) == {"a": 36, "b": 18} | dict.fromkeys(tail, 12)
+    assert dict(mixing.capped_weights(mixing.source_sizes(rows)).collect()) == {"a": 8, "b": 8} | tail
 
 
 def test_weights_from_sizes(spark):
-    assert mixing.tempered_weights(corpus(spark, a=400, b=100, c=4)) == {"a": 400, "b": 200, "c": 14}
-    assert mixing.capped_weights({"a": 90, "b": 6, "c": 3}) == {"a": 66, "b": 6, "c": 3}
-
-
-@pytest.mark.parametrize("quotas", [{}, {"a": 3, None: 4}, {"a": 10**11, "b": 7 * 10**7, "c": 1}], ids=str)
-def test_a_covering_mix_rounds_no_quota_down(quotas):
-    weights, length = mixing.covering_mix(quotas)
-    cycles = length // max(sum(weights.values()), 1)
-    assert sum(weights.values()) <= mixing.CYCLE_SLOTS
-    assert all(quota <= weights[source] * cycles < quota + cycles for source, quota in quotas.items())
+    assert dict(mixing.tempered_weights(corpus(spark, a=400, b=100, c=4)).collect()) == {"a": 400, "b": 200, "c": 14}
+    sizes = mixing.source_sizes(corpus(spark, a=90, b=6, c=3))
+    assert dict(mixing.capped_weights(sizes).collect()) == {"a": 66, "b": 6, "c": 3}
 
 
 def test_the_query_deals_every_document_without_python(spark, small_data):
