@@ -43,14 +43,17 @@ def source_sizes(documents: DataFrame) -> DataFrame:
     return materialize(documents.groupBy("source").agg(F.count("*").alias("weight")))
 
 
-def tempered_weights(documents: DataFrame, exponent: float = 0.5, max_lift: float = 3.5) -> DataFrame:
+def tempered_weights(
+    documents: DataFrame, exponent: float = 0.5, max_lift: float = 3.5, block_size: int = 4
+) -> DataFrame:
     """Weights that lift small sources: 1 keeps the natural mix, and 0 gives every source the same.
 
-    No source is to be repeated more than ``max_lift`` times while the largest is dealt once.
+    No source is to be repeated more than ``max_lift`` times while the largest is dealt once, unless
+    it takes more to fill one block. Weighed as less than that, it would lengthen the mix until others ran out.
     """
     sizes, size = source_sizes(documents), F.col("weight")
     lift = F.least(F.pow(sizes.agg(F.max(size)).scalar() / size, 1 - exponent), F.lit(max_lift))
-    return sizes.select("source", F.floor(size * lift).alias("weight"))
+    return sizes.select("source", F.greatest(F.floor(size * lift), F.lit(block_size)).alias("weight"))
 
 
 def capped_weights(sizes: DataFrame, times_mean: float = 2.0) -> DataFrame:
@@ -103,16 +106,18 @@ def mix_sources(
     streams = materialize(shares.attach(sizes, "inner").where("share > 0"))
     total = F.lit(streams.agg(F.sum("share")).first()[0] or 1).cast(_WHOLE)
     if length is None:
-        last_deadline = F.max(_deadline(F.expr(f"(size - 1) div {block_size}"), total))
-        length = block_size * (streams.agg(last_deadline).first()[0] or 0)
-    slots = _ceil(length, block_size)
+        slots = streams.agg(F.max(_deadline(F.expr(f"(size - 1) div {block_size}"), total))).first()[0] or 0
+    else:
+        slots = _ceil(length, block_size)
     schedule = earliest_deadline_first(_released_blocks(streams, total, slots), slots, ties="stream")
+    if length is None:
+        length = block_size * (_first_needless_gap(schedule, block_size, max_epochs) or slots)
 
     places = (
         ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("number", F.expr("epoch * size + rank"))
         .withColumn("block", F.expr(f"number div {block_size}"))
-        .join(schedule.hint("merge"), ["stream", "block"])
+        .join(schedule.drop("size").hint("merge"), ["stream", "block"])
         .withColumn("position", F.col("slot") * block_size + F.col("number") % block_size)
         .where(F.col("position") < length)
         .select(F.col("origin").alias(origin), *SCHEDULE_COLUMNS)
@@ -157,6 +162,7 @@ def _released_blocks(streams: DataFrame, total: Column, slots: int) -> DataFrame
     )
     return runs.withColumn("block", F.explode(F.sequence(first, F.least(first + _BLOCKS_AT_ONCE, count) - 1))).select(
         "stream",
+        "size",
         "block",
         (F.col("share").cast("double") / total.cast("double")).alias("weight"),
         _release(block, total).alias("release"),
@@ -164,6 +170,14 @@ def _released_blocks(streams: DataFrame, total: Column, slots: int) -> DataFrame
     )
 
 
+def _first_needless_gap(schedule: DataFrame, block_size: int, max_epochs: int) -> int | None:
+    """The first slot to stay empty once every document has had a place, if there is one."""
+    dealt_before = F.col("block") * block_size
+    last_needed = schedule.where(dealt_before < F.col("size")).agg(F.max("slot")).scalar()
+    gaps = schedule.where((dealt_before >= F.col("size") * max_epochs) & (F.col("slot") > last_needed))
+    return gaps.agg(F.min("slot")).first()[0]
+
+
 def _release(block: Column, total: Column) -> Column:
     return F.call_function("div", block * total, F.col("share"))
 

@@ -66,6 +66,31 @@ def test_each_of_thousands_of_sources_keeps_to_its_own_weight(spark):
     assert mixed.select("doc_id").distinct().count() == sum(sizes.values())
 
 
+def test_tiny_shares_are_exact_and_leave_no_gap(spark):
+    tail = {f"site{number}": 1 + number % 3 for number in range(200)}
+    weights = {"big": 60_001} | {source: {1: 4, 2: 7, 3: 10}[size] for source, size in tail.items()}
+    rows = corpus(spark, big=60_001, **tail)
+    mixed = mixing.mix_sources(rows, mixing.tempered_weights(rows))
+    assert_gapless_and_within_a_block(mixed, weights, 4)
+    assert mixed.select("doc_id").distinct().count() == rows.count()
+
+
+def test_sources_of_one_document_leave_no_gap_at_the_end(spark):
+    tail = {f"site{number}": 1 for number in range(300)}
+    rows = corpus(spark, big=101, small=8, **tail)
+    mixed = mixing.mix_sources(rows, mixing.tempered_weights(rows))
+    assert_gapless_and_within_a_block(mixed, {"big": 101, "small": 28} | dict.fromkeys(tail, 4), 4)
+    assert mixed.select("doc_id").distinct().count() == rows.count()
+
+
+@pytest.mark.parametrize("quotas", [{}, {"a": 3, None: 4}, {"a": 10_007, "b": 7, "c": 1}], ids=str)
+def test_a_mix_as_long_as_its_weights_rounds_no_quota(spark, quotas):
+    sources = [source for source, quota in quotas.items() for _ in range(quota + 2)]
+    rows = documents(spark, [(number, "text", "xx", source, 4) for number, source in enumerate(sources)])
+    mixed = mixing.mix_sources(rows, quotas, sum(quotas.values()), block_size=1, max_epochs=1)
+    assert Counter(row.source for row in mixed.collect()) == quotas
+
+
 @pytest.mark.parametrize("block_size", [1, 3])
 def test_every_prefix_is_less_than_one_block_off(spark, block_size, at_either_size):
     weights = {"a": 10, "b": 1, "c": 1, "d": 1, "e": 7}
