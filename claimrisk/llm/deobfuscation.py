@@ -3,7 +3,8 @@
 Each character of a suspicious stretch has several readings, such as a letter that it resembles, a
 word break or nothing at all, and each reading has a channel cost. The Viterbi algorithm finds the
 path through that lattice which is cheapest together with a character language model of the corpus.
-A plain word is taken as it stands, unless it doubles a letter where the corpus hardly ever does.
+A plain word is taken as it stands, unless it doubles a letter where the corpus hardly ever does,
+or it is short and reads better as one word with a short neighbour.
 """
 
 from collections.abc import Iterator
@@ -41,7 +42,10 @@ ODD_DOUBLING_COST = 6.0
 _BREAK, _RARE_LETTER, _NOTHING = 0, 1, -1
 _OPENING, _CLOSING = "\"'“‘«[{<#.,;:-_", "\"'”’»)]}>#%&*|.,;:!?-_"
 _MIN_SPELLED_OUT = 3
+_FRAGMENT_CHARS = 4
 _LATTICE_CHARS = 96
+# Room for a long word with its letters spaced out.
+_OVERLAP_CHARS = 48
 _CHARS_AT_ONCE = 25_000
 _CODE_BITS = 16
 
@@ -59,18 +63,49 @@ class CharacterModel:
 
     def restore(self, texts: pa.Array) -> Words:
         """The words of the texts in lower case, without punctuation and with their disguises undone."""
-        tokens = _with_spellings_joined(_trimmed(Words.of(texts)))
+        tokens = _trimmed(Words.of(texts))
+        tokens = _with_runs_joined(tokens, _continues_spelling(tokens) | self._continues_fragment(tokens))
         suspicious = _suspicious(tokens.vocabulary) | self._oddly_doubled(tokens.vocabulary)
         decoded = pa.array(self.decode(as_numpy(tokens.vocabulary.filter(suspicious))), tokens.vocabulary.type)
         return tokens.rewritten(pc.replace_with_mask(tokens.vocabulary, suspicious, decoded))
 
     def decode(self, stretches: np.ndarray) -> list[str]:
-        """The likeliest source of each stretch. One longer than any word is decoded in pieces."""
-        cut = [[text[at : at + _LATTICE_CHARS] for at in range(0, len(text), _LATTICE_CHARS)] for text in stretches]
-        pieces, decoded = list(dict.fromkeys(piece for parts in cut for piece in parts)), {}
+        """The likeliest source of each stretch. A long one is decoded in pieces, each amid the text around it."""
+        cut = [list(_overlapping_pieces(text)) for text in stretches]
+        pieces, decoded = list(dict.fromkeys(piece for parts in cut for piece, _ in parts)), {}
+        pieces.sort(key=len)
         for some in bounded_stretches(np.array([len(piece) for piece in pieces], int), _CHARS_AT_ONCE):
             decoded.update(zip(pieces[some], self._viterbi([f"{piece}\n" for piece in pieces[some]]), strict=True))
-        return ["".join(map(decoded.get, parts)) for parts in cut]
+        return ["".join(decoded[piece][own] for piece, own in parts).replace("\0", "") for parts in cut]
+
+    def _continues_fragment(self, tokens: Words) -> np.ndarray:
+        """Short tokens that cost less when the space after the short token before them is read as nothing."""
+        width, context = len(self.letters) + 2, ORDER - 1
+        lengths = pc.utf8_length(tokens.vocabulary).to_numpy()
+        short = (lengths <= _FRAGMENT_CHARS) & as_numpy(pc.match_substring_regex(tokens.vocabulary, r"\pL"))
+        symbols = np.full(2**_CODE_BITS, _RARE_LETTER)
+        symbols[_code_points("".join(DISGUISES))] = [self.letters.find(meant[0]) + 2 for meant in DISGUISES.values()]
+        symbols[ord(" ")], symbols[_code_points(self.letters)] = _BREAK, range(2, width)
+        fragments = as_numpy(tokens.vocabulary.filter(short))
+        edges = "".join(text[:context].ljust(context) + text[-context:].rjust(context) for text in fragments)
+        heads, tails = np.hsplit(symbols.take(_code_points(edges), mode="clip").reshape(-1, 2 * context), 2)
+
+        def opening_cost(state: np.ndarray, head: np.ndarray) -> np.ndarray:
+            cost, going = np.zeros(len(head)), np.ones(len(head), bool)
+            for symbol in head.T:
+                gram = state * width + symbol
+                cost += going * self.costs[gram]
+                state, going = gram % width**context, symbol != _BREAK
+            return cost
+
+        is_short = short[tokens.ids]
+        continues = is_short & ~run_starts(is_short, tokens.owners)
+        places, numbers = np.flatnonzero(continues), offsets_of(short)
+        state = (tails @ width ** np.arange(context)[::-1])[numbers[tokens.ids[places - 1]]]
+        second = numbers[tokens.ids[places]]
+        apart = self.costs[state * width + _BREAK] + opening_cost(np.zeros(len(heads), int), heads)[second]
+        continues[places] = SPACING_COST + opening_cost(state, heads[second]) < apart
+        return continues
 
     def _oddly_doubled(self, tokens: pa.Array) -> np.ndarray:
         """Tokens in which a letter follows itself against the model's expectation."""
@@ -85,7 +120,10 @@ class CharacterModel:
         return np.diff(np.searchsorted(odd, starts)) > 0
 
     def _viterbi(self, pieces: list[str]) -> list[str]:
-        """Decode all pieces in step. Each ends in a line break, which leads all of its paths to one state."""
+        """Decode all pieces in step, writing a null character for each one that is read as nothing.
+
+        Each piece ends in a line break, which leads all of its paths to one state.
+        """
         width, lengths = len(self.letters) + 2, np.array([len(piece) for piece in pieces])
         offsets, seen = offsets_of(lengths), _code_points("".join(pieces)).astype(np.int64)
         situations, distinct = factorize(2 * seen + ~run_starts(seen))
@@ -113,7 +151,7 @@ class CharacterModel:
             path = np.append(path, np.flatnonzero(lengths[piece] == step + 1))
             written[offsets[piece[path]] + step], path = output[path], parent[path]
         text = written.tobytes().decode("utf-32-le")
-        return [text[start:end].replace("\0", "") for start, end in zip(offsets.tolist(), offsets[1:].tolist())]
+        return [text[start:end] for start, end in zip(offsets.tolist(), offsets[1:].tolist())]
 
     def _readings(self, seen: str, repeated: bool) -> list[tuple[int, int, float]]:
         """The arcs for one character: the code point to write, its symbol, and the channel cost."""
@@ -183,16 +221,30 @@ def _trimmed(tokens: Words) -> Words:
     return Words(coded.dictionary, coded.indices.to_numpy()[tokens.ids], tokens.offsets)
 
 
-def _with_spellings_joined(tokens: Words) -> Words:
-    """Make one token, spaces and all, of each run of single characters."""
+def _overlapping_pieces(text: str) -> Iterator[tuple[str, slice]]:
+    """Pieces that reach into their neighbours, each with the part of it that is its own."""
+    for at in range(0, len(text), _LATTICE_CHARS):
+        start, end = max(at - _OVERLAP_CHARS, 0), min(at + _LATTICE_CHARS, len(text))
+        yield text[start : end + _OVERLAP_CHARS], slice(at - start, end - start)
+
+
+def _continues_spelling(tokens: Words) -> np.ndarray:
+    """All but the first token of each run of single characters."""
     single = as_numpy(pc.equal(pc.utf8_length(tokens.vocabulary), 1))[tokens.ids]
     runs = run_offsets(single, tokens.owners)
-    spelled = single[runs[:-1]] & (np.diff(runs) >= _MIN_SPELLED_OUT)
-    starts, lengths = runs[:-1][spelled], np.diff(runs)[spelled]
+    continues = single & (np.diff(runs) >= _MIN_SPELLED_OUT).repeat(np.diff(runs))
+    continues[runs[:-1]] = False
+    return continues
+
+
+def _with_runs_joined(tokens: Words, continues: np.ndarray) -> Words:
+    """Make one token, spaces and all, of each token and those that continue it."""
+    runs = np.append(np.flatnonzero(~continues), len(continues))
+    several = np.diff(runs) > 1
+    starts, lengths = runs[:-1][several], np.diff(runs)[several]
     joined = Words(tokens.vocabulary, tokens.ids[ranges(starts, lengths)], offsets_of(lengths)).joined()
-    ids, stays = tokens.ids.copy(), np.ones(len(single), bool)
+    ids, stays = tokens.ids.copy(), ~continues
     ids[starts] = len(tokens.vocabulary) + np.arange(len(starts))
-    stays[ranges(starts + 1, lengths - 1)] = False
     return Words(pa.concat_arrays([tokens.vocabulary, joined]), ids[stays], offsets_of(stays)[tokens.offsets])
 
 

@@ -27,6 +27,11 @@ DISGUISED = {
     "lоser": "loser",
     "w0rth-le$$$$": "worthless",
     "stupid/loser": "stupid loser",
+    "id iot": "idiot",
+    "stu pid": "stupid",
+    "st up id": "stupid",
+    "1d 10t": "idiot",
+    "wor thl ess": "worthless",
 }
 
 
@@ -73,6 +78,16 @@ def test_disguises_are_undone_and_plain_words_stay(spark, model):
     assert restored[-2].endswith("words 2024") and restored[-1] == ""
 
 
+def test_a_spaced_insult_is_restored_wherever_it_stands_in_a_long_passage(model):
+    texts = [f"{'- ' * shift}{' '.join('tanekado' * 4)} - i d i o t - {' '.join('solu' * 20)}" for shift in range(70)]
+    assert all("idiot" in text.split() for text in model.characters.restore(pa.array(texts)).joined().to_pylist())
+
+
+def test_short_words_stay_apart_within_and_between_texts(model):
+    texts = [prose(2_000, 7).replace(".", ""), "id", "iot", "", "10 20"]
+    assert model.characters.restore(pa.array(texts)).joined().to_pylist() == texts
+
+
 def test_a_doubled_letter_that_the_corpus_uses_is_not_suspicious(model):
     tokens = pa.array(["worthless", "", "losser", "2000", "😀😀"])
     assert model.characters._oddly_doubled(tokens).tolist() == [False, False, True, False, False]
