@@ -6,6 +6,7 @@ that language (Ziv and Merhav, 1993), and the language that needs the fewest win
 be a literal byte, so m counts those too; otherwise a tiny reference would write anything cheaply.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -15,16 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimrisk.distributed.lookup import Lookup
 from claimrisk.functions.nulls import present
-from claimrisk.llm.arrays import offsets_of, sums_between
+from claimrisk.llm.arrays import bounded_stretches, offsets_of, run_offsets, sums_between
 from claimrisk.llm.examples import OVERSAMPLING, unit_draw
 from claimrisk.llm.frames import Columns, kept_in_worker, spare_name, whole_text, with_text_results
 from claimrisk.llm.suffix_automaton import PADDING, SuffixAutomaton
 from claimrisk.llm.texts import as_bytes, as_numpy
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
-MAX_TOTAL_REFERENCE_BYTES = 2**19
+# A worker builds automata for this much reference text at a time.
+GROUP_REFERENCE_BYTES = 2**19
+MIN_REFERENCE_BYTES = 2**11
 # Texts are parsed in stretches side by side. A cut adds at most one phrase, for every language alike.
 STRETCH_BYTES = 256
 
@@ -50,34 +53,48 @@ class LanguageModel:
         stretches = -(-sizes // STRETCH_BYTES)
         padded = (text.ljust(n * STRETCH_BYTES, bytes([PADDING])) for text, n in zip(normalised, stretches.tolist()))
         matrix = np.ascontiguousarray(np.frombuffer(b"".join(padded), np.uint8).reshape(-1, STRETCH_BYTES).T)
-        parsed = (automaton.count_phrases(matrix) for automaton in kept_in_worker(_automata, self.references))
-        phrases = np.array([sums_between(counts, offsets_of(stretches)) for counts in parsed])
 
-        bits = phrases * np.log2([len(reference) + _LITERALS for reference in self.references])[:, None]
-        winners = bits.argmin(axis=0)
+        winners, fewest = np.zeros(len(texts), int), np.full(len(texts), np.inf)
+        winning_phrases, odds = np.ones(len(texts)), np.zeros(len(texts))
+        for number, counts in enumerate(self._parsed(matrix)):
+            phrases = sums_between(counts, offsets_of(stretches))
+            bits = phrases * np.log2(len(self.references[number]) + _LITERALS)
+            wins, lowest = bits < fewest, np.minimum(bits, fewest)
+            odds = odds * np.exp2(lowest - fewest) + np.exp2(lowest - bits)
+            winners[wins], winning_phrases[wins], fewest = number, phrases[wins], lowest
         has_letter = as_numpy(pc.match_substring_regex(texts, r"\pL"))
         return {
             "lang_pred": np.where(has_letter, np.array(self.languages, object)[winners], UNDETERMINED),
-            "score": has_letter / np.exp2(bits.min(axis=0) - bits).sum(axis=0),
-            "match_length": has_letter * sizes / phrases[winners, np.arange(len(texts))],
+            "score": has_letter / odds,
+            "match_length": has_letter * sizes / winning_phrases,
         }
 
+    def _parsed(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For one language after the other, the number of phrases in each stretch."""
+        for group in bounded_stretches(np.array(list(map(len, self.references))), GROUP_REFERENCE_BYTES):
+            for automaton in kept_in_worker(_automata, self.references[group]):
+                yield automaton.count_phrases(matrix)
+
 
 def fit_language_model(labelled: DataFrame, reference_bytes: int = 2**16) -> LanguageModel:
     """Draw up to ``reference_bytes`` of passages per ``lang``, from as many different documents as possible.
 
-    Rows without a language or without a letter are left out. The ``MAX_LANGUAGES`` most frequent
-    languages are learned, and they share ``MAX_TOTAL_REFERENCE_BYTES``.
+    Rows without a language or without a letter are left out. Every other language is learned. They share
+    ``GROUP_REFERENCE_BYTES`` until each is down to ``MIN_REFERENCE_BYTES``; from there on the model grows.
     """
     named = labelled.select(F.col("lang").cast("string"), "doc_id", whole_text().alias("text")).where(present("lang"))
-    sizes = dict(named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
-    if not sizes:
+    sizes = Lookup.of(named.groupBy("lang").count(), "lang")
+    count = sizes.rows.count()
+    if not count:
         return LanguageModel((), ())
-    reference_bytes = min(reference_bytes, MAX_TOTAL_REFERENCE_BYTES // len(sizes))
-    drawn = _passages(named, sizes, ceil(reference_bytes / _PASSAGE_CHARS)).toArrow().sort_by("turn")
-    languages = tuple(sorted(drawn["lang"].unique().to_pylist()))
-    passages = (drawn.filter(pc.field("lang") == language)["passage"] for language in languages)
-    return LanguageModel(languages, tuple(b"".join(_normalised(texts))[:reference_bytes] for texts in passages))
+    reference_bytes = min(reference_bytes, max(GROUP_REFERENCE_BYTES // count, MIN_REFERENCE_BYTES))
+    drawn = _passages(named, sizes, ceil(reference_bytes / _PASSAGE_CHARS)).toArrow()
+    drawn = drawn.sort_by([("lang", "ascending"), ("turn", "ascending")])
+    labels = drawn["lang"].to_numpy()
+    runs = run_offsets(labels)
+    passages = (drawn["passage"][start:end] for start, end in zip(runs.tolist(), runs[1:].tolist()))
+    references = tuple(b"".join(_normalised(texts))[:reference_bytes] for texts in passages)
+    return LanguageModel(tuple(labels[runs[:-1]]), references)
 
 
 def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -113,15 +130,15 @@ def keep_identified(
     return judged.where(F.col(verdict).isNotNull()).withColumn("lang", F.col(verdict)).drop(verdict)
 
 
-def _passages(named: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
+def _passages(named: DataFrame, sizes: Lookup, wanted: int) -> DataFrame:
     """Up to ``wanted`` passages per language. No document gives a second one before all have given a first."""
 
     def first(rows: DataFrame, *order: Column | str) -> DataFrame:
         turn = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
         return rows.withColumn("turn", turn).where(F.col("turn") <= wanted)
 
-    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-    thinned = named.withColumn("draw", unit_draw("doc_id", "text")).where(F.col("draw") * size < OVERSAMPLING * wanted)
+    drawn = sizes.attach(named).withColumn("draw", unit_draw("doc_id", "text"))
+    thinned = drawn.where(F.col("draw") * F.col("count") < OVERSAMPLING * wanted)
     cut = F.regexp_extract_all("text", F.lit(rf"(?s)\p{{L}}.{{0,{_PASSAGE_CHARS - 1}}}"), 0)
     shuffled = F.array_sort(F.transform(cut, lambda passage: F.struct(F.xxhash64(passage), passage.alias("text"))))
     picked = F.posexplode(F.slice(shuffled["text"], 1, wanted)).alias("round", "passage")

@@ -66,6 +66,16 @@ def test_a_stray_label_on_a_short_text_captures_no_other_document(spark):
     assert by_id(kept).lang.tolist() == ["xx", "yy", "qq"]
 
 
+def test_each_of_hundreds_of_languages_is_learned(spark):
+    random = np.random.default_rng(0)
+    syllables = [["".join(random.choice(list("abcdefghijklmnop"), 3)) for _ in range(5)] for _ in range(300)]
+    rows = [(number, prose(500, number, own), f"l{number:03d}", None, None) for number, own in enumerate(syllables)]
+    model = fit_language_model(documents(spark, rows))
+    assert min(map(len, model.references)) > 1_750
+    kept = keep_identified(numbered(spark, [prose(30, 1_000, own) for own in syllables]), model)
+    assert by_id(kept).lang.tolist() == [row[2] for row in rows]
+
+
 def test_ties_and_models_without_languages(spark):
     tied = identify_language(numbered(spark, ["ab"]), LanguageModel(("aa", "bb"), (b"ab ", b"ab "))).first()
     assert (tied.lang_pred, tied.score) == ("aa", 0.5)
