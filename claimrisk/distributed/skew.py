@@ -29,18 +29,21 @@ class HotKeys:
     """The values of ``keys`` that hold more than one shuffle partition's share of a table.
 
     ``shares`` maps each one's hash to the number of partitions that it would fill. There are
-    always fewer such keys than shuffle partitions, whatever the size of the table.
+    always fewer such keys than partitions, whatever the size of the table.
     """
 
     keys: tuple[str, ...]
     shares: dict[int, int]
 
     @classmethod
-    def find(cls, frame: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate key sizes from a probe. It only steers where rows go, never what a job returns."""
+    def find(cls, frame: DataFrame, keys: Sequence[str], partitions: int | None = None) -> "HotKeys":
+        """Estimate key sizes from a probe. It only steers where rows go, never what a job returns.
+
+        ``partitions`` is for a shuffle that does not have the session's number of them.
+        """
         probe = frame.sample(PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias(_HASH))
         sizes = probe.groupBy(_HASH).count()
-        fair_share = sizes.agg(F.sum("count") / shuffle_partitions(frame.sparkSession)).scalar()
+        fair_share = sizes.agg(F.sum("count") / (partitions or shuffle_partitions(frame.sparkSession))).scalar()
         shares = F.ceil(F.col("count") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS * PROBE_FRACTION)))
         hot = sizes.select(_HASH, shares.alias("shares")).where("shares > 1")
         return cls(tuple(keys), dict(hot.collect()))

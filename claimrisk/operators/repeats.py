@@ -5,12 +5,13 @@ Placeholder patient ids make some series enormous, so hot series never go throug
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.lookup import Lookup
-from claimrisk.distributed.skew import HotKeys
+from claimrisk.distributed.skew import HotKeys, shuffle_partitions
 from claimrisk.distributed.windows import over_groups, previous
 from claimrisk.functions.hundredths import exact_sum, hundredths
 from claimrisk.functions.nulls import present
@@ -20,6 +21,8 @@ REPEAT_DAYS = 7
 NEAR_REPEAT_DAYS = 9
 SERIES = ("patient_id", "drug_code")
 SERIES_ORDER = ("claim_date", "claim_id")
+# More claims get more tasks, not larger ones. This only divides the work, and never changes an episode.
+CLAIMS_PER_TASK = 500_000
 
 
 def in_a_series() -> Column:
@@ -49,16 +52,20 @@ def with_previous_claim(claims: DataFrame, also: Sequence[str] = (), days: int =
 
 def repeat_episodes(claims: DataFrame, days: int = REPEAT_DAYS) -> DataFrame:
     """One row per run of two or more claims in which each follows the last within ``days``."""
+    partitions, cores = shuffle_partitions(claims.sparkSession), claims.sparkSession.sparkContext.defaultParallelism
+    # Left to itself, Spark would size the tasks by their compressed bytes, which say little about their memory.
+    tasks = max(ceil(claims.count() / CLAIMS_PER_TASK), min(partitions, cores))
 
     def from_claims(rows: DataFrame) -> DataFrame:
-        return _episode_totals(_with_first_date(rows, days))
+        return _episode_totals(_with_first_date(_near_another(rows.repartition(tasks, *SERIES), days), days))
 
     def from_distinct_days(rows: DataFrame) -> DataFrame:
         calendar = _with_first_date(rows.select(*SERIES, "claim_date").distinct(), days)
         return _episode_totals(Lookup.of(calendar, *SERIES, "claim_date").attach(rows))
 
     placed = claims.where(in_a_series()).select(*SERIES, *SERIES_ORDER, "provider_id", "claim_amount")
-    return HotKeys.find(placed, SERIES).route(placed, ordinary=from_claims, hot=from_distinct_days)
+    series = HotKeys.find(placed, SERIES, max(tasks, partitions))
+    return series.route(placed, ordinary=from_claims, hot=from_distinct_days)
 
 
 def double_billed_claims(claims: DataFrame) -> DataFrame:
@@ -95,6 +102,13 @@ def _sort_hash(*keys: Column | str) -> Column:
     return F.hash(*keys)
 
 
+def _near_another(rows: DataFrame, days: int) -> DataFrame:
+    """The claims within ``days`` of another in their series. Each of the rest would be a group of one to total up."""
+    by_date, date = Window.partitionBy(*SERIES).orderBy("claim_date"), F.col("claim_date")
+    gap = F.least(F.datediff(date, F.lag(date).over(by_date)), F.datediff(F.lead(date).over(by_date), date))
+    return rows.withColumn("_gap", gap).where(F.col("_gap") <= days).drop("_gap")
+
+
 def _with_first_date(rows: DataFrame, days: int) -> DataFrame:
     """Add the day on which each row's episode opened: the latest one that followed a longer gap."""
     by_date = Window.partitionBy(*SERIES).orderBy("claim_date")

@@ -9,7 +9,7 @@ from claimrisk.operators.scoring import score_claims
 from claimrisk.queries import dashboards, exploration, intake
 from claimrisk.queries.data_folder import load
 from tests.event_log import recorded_stages
-from tests.support import physical_plan, settings
+from tests.support import assert_same_rows, day, largest_partition_share, physical_plan, settings, table
 
 
 def shuffles(plan: str) -> int:
@@ -46,6 +46,16 @@ def test_repeat_searches_scan_and_shuffle_once(spark, small_data, search):
     assert (plan.count("ReadSchema"), shuffles(plan)) == (1, 1)
 
 
+def test_more_claims_are_bundled_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CLAIMS_PER_TASK", 200, raising=False)
+    patients = [f"patient{number}" for number in range(2_000)]
+    rows = [{"patient_id": patient, "claim_date": day(n)} for patient in patients for n in (0, 8, 15, 23)]
+    episodes = repeats.repeat_episodes(table(spark, rows))
+    assert largest_partition_share(episodes) * len(rows) < 2 * 200
+    expected = [(patient, "d1", day(8), day(15), 2, 1, 20.0) for patient in patients]
+    assert_same_rows(episodes, expected)
+
+
 def test_filtering_validated_lines_does_not_split_them_again(spark, small_data):
     assert physical_plan(intake.claims_csv_rejects(spark, small_data)).count("regexp_extract_all") == 1
 
