@@ -4,6 +4,9 @@ Pieces are dealt in order of length over lots of bounded size, so that every lot
 distribution of the whole corpus and packs about as well. Each lot is evolved on several islands,
 which are separate Spark groups. Between epochs a shuffle carries each island's best packing to
 the next island of its ring. Only lengths and bin numbers travel; the token ids are joined on last.
+
+Pieces that already have an order, such as a mix of sources, are cut into consecutive lots instead,
+so that the sequences keep it.
 """
 
 from dataclasses import dataclass
@@ -34,24 +37,28 @@ class Evolution:
     seed: int = 42
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution(), order: str = "") -> DataFrame:
     """Add to pieces, as ``cut_into_pieces`` makes them, their ``sequence_id`` and gapless ``offset`` there.
 
     No sequence exceeds ``capacity``, and no lot needs more of them than best-fit decreasing would.
     Every row is placed once, repeated rows and rows without an id included. Equal lengths are taken
     in order of id, so partitioning does not change the result. An empty table stays empty. Other
     columns pass through; ones named ``sequence_id`` or ``offset`` are replaced.
+
+    If ``order`` names a column, rising ``sequence_id`` follows it: a sequence takes the turn of its
+    first piece, and no other piece is brought forward by as much as a lot. Ids may have gaps.
     """
     row = spare_name(pieces, "_piece_row")
     pieces = with_origin(pieces.drop("sequence_id", "offset"), row)
-    numbered = with_position(pieces.select(row, "length", "doc_id", "piece"), ["length", "doc_id", "piece", row], "n")
+    keyed = pieces.select(row, "length", "doc_id", "piece", *([F.col(order).alias("turn")] if order else []))
+    numbered = with_position(keyed, ["turn" if order else "length", "doc_id", "piece", row], "n")
     places = numbered.select(row, "length", (F.col("n") - 1).alias("place"))
     short = places.where(F.col("length") < capacity)
-    # A full piece is a sequence by itself. It sorts after the short ones, so its place is a free number.
-    placed = places.join(_sequences(short, capacity, evolution), "place", "left").withColumn(
-        "sequence_id", F.coalesce("sequence_id", "place")
-    )
-    offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(F.desc("place"))) - F.col("length")
+    sequences = (_consecutive_sequences if order else _dealt_sequences)(short, capacity, evolution)
+    # A full piece is a sequence by itself. Others are numbered by places of short pieces, so its own is free.
+    placed = places.join(sequences, "place", "left").withColumn("sequence_id", F.coalesce("sequence_id", "place"))
+    in_sequence = Window.partitionBy("sequence_id").orderBy("place" if order else F.desc("place"))
+    offset = F.sum("length").over(in_sequence) - F.col("length")
     return pieces.join(placed.select(row, "sequence_id", offset.alias("offset")), row).drop(row)
 
 
@@ -90,10 +97,26 @@ def run_epoch(arrivals: pa.Table, capacity: int, evolution: Evolution, epoch: in
     }
 
 
-def _sequences(short: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+def _dealt_sequences(short: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """The ``sequence_id`` of each ``place``. Item i of a lot is the place ``i * lots + lot``, and bins likewise."""
     lots = max(1, ceil(short.count() / evolution.lot_pieces))
-    dealt = short.groupBy((F.col("place") % lots).alias("lot"))
+    items = _evolved_bins(short.withColumn("lot", F.col("place") % lots), lots, capacity, evolution)
+    return items.selectExpr(f"item * {lots}L + lot AS place", f"bin * {lots}L + lot AS sequence_id")
+
+
+def _consecutive_sequences(short: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
+    """The ``sequence_id`` of each ``place``. A lot is a run of places, and a sequence is numbered by its first."""
+    lots = (short.agg(F.max("place")).first()[0] or 0) // evolution.lot_pieces + 1
+    short = short.withColumn("lot", F.expr(f"place div {evolution.lot_pieces}"))
+    item = F.row_number().over(Window.partitionBy("lot").orderBy("length", "place")) - 1
+    items = short.select("place", "lot", item.alias("item"))
+    binned = items.join(_evolved_bins(short, lots, capacity, evolution).hint("merge"), ["lot", "item"])
+    return binned.select("place", F.min("place").over(Window.partitionBy("lot", "bin")).alias("sequence_id"))
+
+
+def _evolved_bins(short: DataFrame, lots: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """The ``bin`` of each ``item`` of each ``lot``. A lot's items are its pieces in order of length, from 0."""
+    dealt = short.groupBy("lot")
     populations = dealt.agg(F.sort_array(F.collect_list(F.col("length").cast("int"))).alias("lengths")).select(
         "*",
         F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1))).alias("island"),
@@ -105,5 +128,4 @@ def _sequences(short: DataFrame, capacity: int, evolution: Evolution) -> DataFra
         islands = populations.repartition(tasks, "lot", "island")
         populations = map_groups(islands, ["lot", "island"], run_epoch, _POPULATIONS, capacity, evolution, epoch)
     best = populations.groupBy("lot").agg(F.min(F.struct("bins", "evenness", "packing")).alias("best"))
-    items = best.select("lot", F.posexplode("best.packing").alias("item", "bin"))
-    return items.selectExpr(f"item * {lots}L + lot AS place", f"bin * {lots}L + lot AS sequence_id")
+    return best.select("lot", F.posexplode("best.packing").alias("item", "bin"))

@@ -1,5 +1,7 @@
 """The corpus operators with production settings, each over a whole table of a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,9 +80,10 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(token_pieces(_table(spark, data_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def token_pieces(documents: DataFrame) -> DataFrame:
+def token_pieces(documents: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Any documents cut up with the production tokenizer, each piece with its ``ids`` and their checksum."""
-    pieces = tokenizing.cut_into_pieces(documents, tokenizing.tokenizer_file(TOKENIZER), SEQUENCE_TOKENS)
+    vocabulary = tokenizing.tokenizer_file(TOKENIZER)
+    pieces = tokenizing.cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS, carried=carried)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

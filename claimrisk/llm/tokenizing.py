@@ -1,7 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from string import ascii_letters, punctuation
 
 import numpy as np
@@ -28,13 +28,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
+def cut_into_pieces(
+    documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, carried: Sequence[str] = ()
+) -> DataFrame:
     """Per piece: ``doc_id``, ``piece`` from 0, ``start``, ``length`` and ``ids`` as little-endian 32-bit numbers.
 
     A document is the ids of its whole text and then ``end_id``, so a null or empty text is one
     token long. Only a document above ``capacity`` is cut, into full pieces and a rest. Repeated rows
-    and rows without an id are cut like others, and other columns are ignored. The ``tokenizers``
-    file must be readable on every executor.
+    and rows without an id are cut like others. Every piece gets its document's ``carried`` columns,
+    and other columns are ignored. The ``tokenizers`` file must be readable on every executor.
     """
     end, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
@@ -42,13 +44,14 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
         encoded = (ids + end for ids in kept_in_worker(_encoder, tokenizer_path)(texts))
         return {"pieces": [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in encoded]}
 
-    cut = with_text_results(documents.select("doc_id", "text"), pieces, "pieces array<binary>")
-    return cut.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
+    cut = with_text_results(documents.select("doc_id", "text", *carried), pieces, "pieces array<binary>")
+    return cut.select("doc_id", *carried, F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
         (F.octet_length("ids") / ID_TYPE.itemsize).cast("long").alias("length"),
         "ids",
+        *carried,
     )
 
 

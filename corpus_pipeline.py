@@ -31,16 +31,21 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources evenly, each in proportion to its size. Every document is dealt exactly once."""
+    """Interleave the sources evenly, each in proportion to its size. Every document gets exactly one ``position``."""
     weights = mixing.source_sizes(docs)
     length = mixing.total_weight(weights)
     mixed = mixing.mix_sources(docs.select(*DOCUMENT_COLUMNS), weights, length, block_size=1, max_epochs=1)
-    return mixing.in_order(mixed, length).select(*DOCUMENT_COLUMNS)
+    return mixing.in_order(mixed, length).select(*DOCUMENT_COLUMNS, "position")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece of token ids its place in a sequence of 2048."""
-    return packing.pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
+    """Tokenize the documents, and give each piece of token ids its place in a sequence of 2048.
+
+    Documents that have a ``position`` in a mix are packed along it, so the sequences read in order keep the mix.
+    """
+    if "position" not in docs.columns:
+        return packing.pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
+    return packing.pack_pieces(queries.token_pieces(docs, ["position"]), queries.SEQUENCE_TOKENS, order="position")
 
 
 STAGES = [
@@ -57,7 +62,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Null and letterless texts go in the first stage, and repeated rows in the second. Any stage
     alone accepts them too, as well as very long texts, ties and an empty table, and treats them as
-    its operator states. Columns other than ``DOCUMENT_COLUMNS`` are dropped.
+    its operator states. Columns other than ``DOCUMENT_COLUMNS`` and the mix's ``position`` are dropped.
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:

@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from claimrisk.distributed.scratch import stash
+from claimrisk.llm.packing import Evolution
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes, write_folder
 from tests.llm.test_packing import count_gapless_sequences, plain_pieces
 
@@ -26,6 +27,20 @@ def test_a_whole_run(spark, tmp_path, tokenizer_path):
     assert [row.ids_crc32 for row in packed if row.doc_id == 300] == [zlib.crc32(redacted)]
 
 
+def test_the_sequences_follow_the_mix(spark):
+    texts = {"brief": "word " * 40, "wordy": "word " * 90}
+    rows = [(number, texts[source], "xx", source, 0) for number, source in enumerate(sorted([*texts] * 4_500))]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), "")
+    turns = {doc_id: turn for turn, doc_id in enumerate(mixed.toArrow()["doc_id"].to_pylist())}
+    packed = corpus_pipeline.pack_sequences(spark, stash(mixed.repartition(3)), "").drop("ids").collect()
+    packed.sort(key=lambda row: (row.sequence_id, row.offset))
+    lot = Evolution().lot_pieces
+    assert [turns[row.doc_id] // lot for row in packed] == [turn // lot for turn in range(len(rows))]
+    first_turns = [turns[row.doc_id] for row in packed if row.offset == 0]
+    assert first_turns == sorted(first_turns) and len(first_turns) == count_gapless_sequences(packed, 2_048)
+    assert Counter(rows[row.doc_id][3] for row in packed[:lot]) == dict.fromkeys(texts, lot // 2)
+
+
 def test_even_a_dominant_source_loses_no_document_in_the_mix(spark):
     sizes = {"farm": 30_000, "news": 2_003, "books": 1_007, "code": 500, "letters": 12}
     sources = (source for source, size in sizes.items() for _ in range(size))
@@ -45,4 +60,5 @@ def test_thousands_of_small_sources_all_stay_in_the_mix(spark):
 def test_any_stage_takes_odd_rows(spark, stage, rows):
     result = stash(stage(spark, with_clashes(documents(spark, rows), "position", "score", "spans", "length"), ""))
     assert result.isEmpty() == (not rows)
-    assert stage is corpus_pipeline.pack_sequences or result.dtypes == documents(spark, []).dtypes
+    added = [("position", "bigint")] if stage is corpus_pipeline.mix_sources else []
+    assert stage is corpus_pipeline.pack_sequences or result.dtypes == documents(spark, []).dtypes + added

@@ -71,6 +71,14 @@ def test_islands_improve_every_lot_whatever_the_partitioning(spark):
     assert_same_rows(pack_pieces(pieces.repartition(3), 1_000, evolution), packed)
 
 
+def test_ordered_pieces_share_sequences_only_within_their_lot(spark, at_either_size):
+    rows = [(-turn, 0, length, 10 * turn) for turn, length in enumerate([3, 10, 6, 7, 4, 2, 6, 8, 10])]
+    pieces = literal_table(spark, rows, "doc_id long, piece int, length long, place long").repartition(3)
+    packed = pack_pieces(pieces, 10, Evolution(lot_pieces=4), order="place").orderBy("place")
+    expected = [(0, 0), (1, 0), (2, 0), (0, 3), (4, 0), (5, 0), (4, 4), (5, 2), (8, 0)]
+    assert packed.select("sequence_id", "offset").collect() == expected
+
+
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     texts = ["é ́x ΟΔΟΣ İ", "it's <|endoftext|>'ll a\x1cb\x85c  12.5%\n", "İ. ÉTÉ! <|ENDOFTEXT|>", None]
