@@ -4,12 +4,15 @@ Blocks are ranked by deadline, and none ever waits for one of a later rank. So t
 more urgent half takes follow from its releases alone: they are those in which its queue is not
 empty, which a running sum tells. The other half gets the slots that are left, and both are halved
 again. Each halving settles one more bit of the rank that a slot serves.
+
+All halving happens inside tasks, so a longer schedule needs no more shuffles. The high bits, which
+name a band of ranks, are settled in parts of the time, each told how many blocks wait at its start.
+The low bits are then settled band by band.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import stash
 from claimrisk.distributed.skew import shuffle_partitions
 from claimrisk.distributed.windows import with_position
@@ -24,46 +27,72 @@ def earliest_deadline_first(blocks: DataFrame, slots: int, ties: str) -> DataFra
     A slot goes to the block with the earliest ``deadline`` among those whose ``release`` has come.
     The column ``ties`` must tell blocks with equal deadlines apart; the lowest goes first.
     """
-    spark = blocks.sparkSession
     ranked = stash(with_position(blocks, ["deadline", ties], "urgency").withColumn("urgency", F.col("urgency") - 1))
-    releases = ranked.where(F.col("release") < slots).selectExpr("urgency", "release AS time", "false AS is_slot")
-    events = releases.union(spark.range(slots).selectExpr("0L", "id", "true"))
+    released = ranked.where(F.col("release") < slots)
+    releases = released.selectExpr("urgency", "release AS time", "false AS is_slot", "1L AS blocks")
+    events = releases.union(blocks.sparkSession.range(slots).selectExpr("0L", "id", "true", "0L"))
     # An idle slot ends up with all bits set, which is no block's rank.
-    bits = ranked.count().bit_length()
-    for bit in reversed(range(TASK_BITS, bits)):
-        events = stash(_halved_across_tasks(events, bit))
-    events = events.withColumn("part", F.shiftright("urgency", TASK_BITS))
-    events = events.repartition(shuffle_partitions(spark), "part")
-    for bit in reversed(range(min(TASK_BITS, bits))):
-        events = _halved(_with_balance(events, bit), bit, waiting=F.lit(0))
+    ranks = ranked.count()
+    bits = ranks.bit_length()
+    # Tasks span the square root of a huge schedule, so that there are never many more queues than slots.
+    low_bits = max(TASK_BITS, (bits + 1) // 2)
+    if bits > low_bits:
+        high_bits = range(low_bits, bits)
+        queues = stash(_queues(_settled(events, "time", low_bits, high_bits), low_bits, slots, ranks))
+        banded = _settled(events.union(queues), "time", low_bits, high_bits)
+        events = releases.union(stash(banded.where("is_slot").drop("part")))
+    events = _settled(events, "urgency", low_bits, range(min(low_bits, bits)))
     served = events.where("is_slot").select("urgency", F.col("time").alias("slot"))
     return stash(ranked.join(served.hint("merge"), "urgency").drop("urgency"))
 
 
-def _with_balance(events: DataFrame, bit: int) -> DataFrame:
-    """Per ``group`` of ranks and ``part``: the ``balance`` of urgent releases less slots, and its ``lowest`` before."""
-    step = F.when(F.col("is_slot"), -1).otherwise(1 - F.getbit("urgency", F.lit(bit)))
-    in_time = Window.partitionBy("part", "group").orderBy("time", "is_slot")
-    return (
+def _settled(events: DataFrame, along: str, part_bits: int, bits: range) -> DataFrame:
+    """Cut the events along a column, and settle these bits of every slot's urgency within its ``part``."""
+    partitions = shuffle_partitions(events.sparkSession)
+    events = events.withColumn("part", F.shiftright(along, part_bits)).repartition(partitions, "part")
+    for bit in reversed(bits):
+        events = _halved(events, bit)
+    return events
+
+
+def _halved(events: DataFrame, bit: int) -> DataFrame:
+    """Set the bit in each slot that finds no urgent block: there, urgent releases less slots reach a new low."""
+    step = F.when(F.col("is_slot"), -1).otherwise(F.col("blocks") * (1 - F.getbit("urgency", F.lit(bit))))
+    so_far = Window.partitionBy("part", "group").orderBy("time", "is_slot").rowsBetween(Window.unboundedPreceding, 0)
+    balanced = (
         events.withColumns({"group": F.shiftright("urgency", bit + 1), "step": step})
-        .withColumn("balance", F.sum("step").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("lowest", F.min(F.expr("balance - step")).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("balance", F.sum("step").over(so_far))
+        .withColumn("lowest", F.min(F.expr("balance - step")).over(so_far))
     )
+    urgency = F.col("urgency") + F.shiftleft(F.expr("balance < lowest").cast("long"), bit)
+    return balanced.select(urgency.alias("urgency"), "time", "is_slot", "blocks", "part")
 
 
-def _halved(events: DataFrame, bit: int, waiting: Column) -> DataFrame:
-    """Set the bit in each slot that finds no urgent block, given how many were ``waiting`` when its part began."""
-    is_left = F.col("is_slot") & (F.col("balance") < F.least("lowest", -waiting))
-    urgency = F.col("urgency") + F.shiftleft(is_left.cast("long"), bit)
-    return events.select(urgency.alias("urgency"), "time", "is_slot", "part")
-
+def _queues(alone: DataFrame, part_bits: int, slots: int, ranks: int) -> DataFrame:
+    """The blocks of each band that wait when a part begins, as one release of so many ``blocks``.
 
-def _halved_across_tasks(events: DataFrame, bit: int) -> DataFrame:
-    """Halve groups too large for a task. They are cut in time, and one row per part carries the queue across."""
-    events = _with_balance(events.withColumn("part", F.shiftright("time", TASK_BITS)), bit)
-    parts = events.groupBy("part", "group").agg(F.sum("step").alias("change"), F.min("balance").alias("dip"))
-    earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("start", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
-    waiting = F.col("start") - F.least(F.min(F.expr("start + dip")).over(earlier), F.lit(0))
-    queues = Lookup.of(parts.select("part", "group", waiting.alias("waiting")), "part", "group")
-    return _halved(queues.attach(events), bit, F.col("waiting")).drop("part")
+    ``alone`` is each part's schedule had nothing been waiting. A band and those before it form one
+    queue, which a part shortens by the slots that they leave free and lengthens by what it leaves unserved.
+    """
+    parts, bands, size = (slots >> part_bits) + 1, (ranks >> part_bits) + 1, 1 << part_bits
+    cells = alone.sparkSession.range(parts * bands).selectExpr(f"id div {bands}", f"id % {bands}", "boolean(NULL)")
+    counts = (
+        alone.select("part", F.shiftright("urgency", part_bits).alias("band"), "is_slot")
+        .union(cells)
+        .groupBy("part", "band")
+        .agg(F.count_if(~F.col("is_slot")).alias("released"), F.count_if("is_slot").alias("served"))
+    )
+    by_band = Window.partitionBy("part").orderBy("band")
+    earlier = Window.partitionBy("band").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    queues = (
+        counts.where(F.col("band") < bands)
+        .withColumns({"change": F.sum("released").over(by_band) - size, "free": size - F.sum("served").over(by_band)})
+        .withColumn("start", F.coalesce(F.sum("change").over(earlier), F.lit(0)))
+        .withColumn("waiting", F.col("start") - F.least(F.min(F.expr("start - free")).over(earlier), F.lit(0)))
+    )
+    return queues.select(
+        F.shiftleft("band", part_bits).alias("urgency"),
+        F.shiftleft("part", part_bits).alias("time"),
+        F.lit(False).alias("is_slot"),
+        (F.col("waiting") - F.lag("waiting", 1, 0).over(by_band)).alias("blocks"),
+    ).where("blocks > 0")

@@ -3,10 +3,13 @@
 from collections import Counter
 from fractions import Fraction
 from math import ceil, floor
+from random import Random
 
 import pytest
 
 from claimrisk.llm import mixing, queries, scheduling
+from claimrisk.sources.literals import literal_table
+from tests.event_log import recorded_stages
 from tests.llm.corpora import documents, odd_rows, with_clashes
 from tests.support import assert_same_rows, physical_plan
 
@@ -57,6 +60,32 @@ def test_huge_weights_are_scheduled_exactly_across_tasks(spark, monkeypatch):
     assert dealt_streams(spark, shares, 900) == simulated(shares, 900)
 
 
+@pytest.mark.parametrize(("count", "slots"), [(300, 384), (511, 450)])
+def test_backlogs_and_idle_slots_carry_across_tasks(spark, monkeypatch, count, slots):
+    monkeypatch.setattr(scheduling, "TASK_BITS", 3)
+    random = Random(count)
+    bursts = [5, 31, 32, 200, 210, 370, 500]
+    blocks = sorted((random.randrange(80), name, random.choice(bursts)) for name in range(count))
+    table = literal_table(spark, blocks, "deadline long, name long, release long")
+    expected = {}
+    for slot in range(slots):
+        if waiting := [name for _, name, release in blocks if release <= slot and name not in expected]:
+            expected[waiting[0]] = slot
+    assert dict(scheduling.earliest_deadline_first(table, slots, "name").select("name", "slot").collect()) == expected
+
+
+def test_a_longer_schedule_takes_no_more_passes(spark, monkeypatch):
+    monkeypatch.setattr(scheduling, "TASK_BITS", 8)
+
+    def passes(slots):
+        blocks = spark.range(slots).selectExpr("id", "id div 2 AS release", "id + 1 AS deadline")
+        with recorded_stages(spark) as stages:
+            scheduling.earliest_deadline_first(blocks, slots, "id")
+        return stages.total() / slots
+
+    assert passes(4_000) < 1.05 * passes(500)
+
+
 def test_each_of_thousands_of_sources_keeps_to_its_own_weight(spark):
     sizes = {"big": 2_000} | {f"site{number}": 2 + number % 5 for number in range(3_000)}
     weights = {source: floor(3.5 * size) for source, size in sizes.items()} | {"big": 2_000}
