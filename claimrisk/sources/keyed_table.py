@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimrisk.distributed.key_filter import KeyFilter
 from claimrisk.distributed.lookup import Lookup
 from claimrisk.distributed.scratch import materialize
 from claimrisk.sources.files import Location
@@ -56,13 +57,14 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._overlay([self._scan(layer) for layer in self._layers()])
+        return self._read_whole(self._layers())
 
     def read_for(self, batch: DataFrame, on: Sequence[str] = (), where: Column | str = "true") -> DataFrame:
         """The current rows that meet ``where`` and match a row of ``batch``.
 
         Rows match by key unless ``on`` names other columns. Neither that nor ``where`` may use a
-        value that an upsert can change. A batch that fits a broadcast shuffles no stored row.
+        value that an upsert can change. A batch that fits a broadcast shuffles no stored row, and a
+        larger one few besides those that match.
         """
         if not self.exists():
             return self.read()
@@ -70,7 +72,7 @@ class KeyedTable:
         wanted = Lookup.of(batch.select(*columns).distinct(), *columns)
         nearby = covering_ranges(wanted.rows, self.clustered_by) if self.clustered_by in columns else "true"
         scans = (self._scan(layer).where(where).where(nearby) for layer in self._layers())
-        return self._overlay([wanted.attach(scan, "left_semi").select(*scan.columns) for scan in scans])
+        return self._overlay(list(map(KeyFilter(wanted).matching, scans)))
 
     def upsert(self, rows: DataFrame, **notes: object) -> None:
         """Add ``rows``, which replace any stored rows with the same key. Repeating it is harmless."""
@@ -129,9 +131,17 @@ class KeyedTable:
         """Stop at the first layer that dwarfs all newer ones, so that small upserts never rewrite a large table."""
         sizes = [Location(self.spark, layer).total_bytes() for layer in layers]
         count = next((n for n in range(2, len(layers)) if sizes[n] > 2 * sum(sizes[:n])), len(layers))
-        self._overlay([self._scan(layer) for layer in layers[:count]]).write.parquet(folder)
+        self._read_whole(layers[:count]).write.parquet(folder)
         return [folder, *layers[count:]]
 
+    def _read_whole(self, layers: list[str]) -> DataFrame:
+        """Like ``_overlay``, for unfiltered layers. Rows of the oldest that nothing replaced mostly skip the join."""
+        scans = [self._scan(layer) for layer in layers]
+        if len(scans) < 2:
+            return self._overlay(scans)
+        changed = KeyFilter(Lookup.of_stored(self._scan(*layers[:-1]).select(*self.keys), *self.keys))
+        return self._newest_per_key(scans[:-1]).unionByName(changed.others(scans[-1]))
+
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         """The oldest layer is usually by far the largest, so it is only filtered by the keys of the others."""
         if not layers:

@@ -11,7 +11,9 @@ from pyspark.sql import SparkSession
 
 
 class RowsRead(Counter):
-    """The rows that each stage read from files."""
+    """The rows that each stage read from files, and how many all stages ``shuffled``."""
+
+    shuffled = 0
 
     def passes_over(self, rows: int) -> int:
         """How many stages read a table of exactly this size."""
@@ -38,3 +40,4 @@ def recorded_stages(spark: SparkSession) -> Iterator[RowsRead]:
         for event in map(json.loads, Path(folder, "events").read_text().split("\n")[:-1]):
             if event["Event"] == "SparkListenerTaskEnd":
                 stages[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
+                stages.shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]

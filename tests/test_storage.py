@@ -18,7 +18,7 @@ from claimrisk.sources.tables import read_table
 from claimrisk.sources.versions import new_version, resolve
 from tests.event_log import recorded_stages
 from tests.failures import stopped_before_commit
-from tests.support import assert_matches_sql, assert_same_rows, column, write_table
+from tests.support import assert_matches_sql, assert_same_rows, column, settings, write_table
 
 COLUMNS = "name string, value long"
 TOTALS_AFTER_MERGE = f"""
@@ -96,6 +96,26 @@ def test_small_upserts_do_not_rewrite_a_large_table(spark, tmp_path):
     assert (len(rows), dict(rows)["0"]) == (50_004, 3)
 
 
+def test_a_batch_too_large_to_broadcast_leaves_untouched_rows_unshuffled(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ("name",))
+    keyed.upsert(spark.range(100_000).selectExpr("string(id) AS name", "id AS value"))
+    batch = spark.range(99_000, 101_000).selectExpr("string(id) AS name", "-id AS value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_stages(spark) as stages:
+        found = keyed.read_for(batch).collect()
+        keyed.upsert(batch)
+        merged = keyed.read().collect()
+    assert_same_rows(found, [(str(n), n) for n in range(99_000, 100_000)])
+    assert_same_rows(merged, [(str(n), n if n < 99_000 else -n) for n in range(101_000)])
+    assert stages.shuffled < 30_000
+
+
+def test_a_large_batch_finds_its_rows_whatever_the_width_of_its_keys(spark, tmp_path, as_if_large):
+    keyed = KeyedTable(spark, str(tmp_path), COLUMNS, ("value",))
+    keyed.upsert(literal_table(spark, [("a", 1), ("b", 2)], COLUMNS))
+    for kind in ("int", "long"):
+        assert keyed.read_for(literal_table(spark, [(2,), (2,), (None,)], f"value {kind}")).collect() == [("b", 2)]
+
+
 def test_batches_in_any_order_with_replays_and_stops_give_the_same_store(spark, awkward_data, tmp_path):
     store = ClaimStore(spark, str(tmp_path))
     claims, submissions = load(spark, awkward_data, "claims"), load(spark, awkward_data, "claim_submissions")
