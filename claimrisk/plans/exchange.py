export_claims_by_date: count each file's rows while writing it

Symptom: The export parsed all of its CSV files twice, the first time only to learn how many rows each holds.
Evidence: On 3 million claims, four stages read every row: 12,000,012 rows in all, and 564 MB of CSV for 282 MB written.
Fix: The write tallies its rows per file, and the numbering uses that tally. Files that it does not describe, such as those of a later run, are still counted by reading them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 798 -> 766 s, shuffle 3.46 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 3.72 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3686 -> 3155 s, shuffle 20.77 -> 20.77 GB, spill 1.18 -> 1.13 GB, read 39.25 -> 22.33 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 797 -> 708 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 6.53 -> 3.71 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -7,7 +7,7 @@ from claimrisk.distributed.concurrency import concurrently
 from claimrisk.plans.publishing import publish, report, write_parquet
 from claimrisk.schemas import CLAIMS, CSV_LINES
 from claimrisk.sources import csv_lines
-from claimrisk.sources.csv_files import read_csv, write_csv
+from claimrisk.sources.csv_files import read_csv, write_counted_csv
 from claimrisk.sources.tables import read_table, with_file_position
 from claimrisk.sources.versions import Version, resolve
 
@@ -32,8 +32,8 @@ def load_csv_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:
 def export_claims_by_date(spark: SparkSession, claims: str, output: str) -> DataFrame:
     """Write claims as ``claims.csv`` in date order, and return them as read back, with their ``row_position``."""
     with publish(spark, output, claims) as version:
-        write_csv(read_table(spark, claims, CLAIMS), version.stage_csv("claims"), date_order())
-    return with_file_position(read_csv(spark, version.published_csv("claims"), CLAIMS), "row_position")
+        file_rows = write_counted_csv(read_table(spark, claims, CLAIMS), version.stage_csv("claims"), date_order())
+    return with_file_position(read_csv(spark, version.published_csv("claims"), CLAIMS), "row_position", file_rows)
 
 
 def sort_lines(lines: DataFrame, version: Version, *kept: str) -> DataFrame:

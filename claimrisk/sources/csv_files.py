@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimrisk.distributed.skew import shuffle_partitions
 from claimrisk.schemas import COLUMN_TYPES
+from claimrisk.sources.files import Location
 
 # What other tools write for a missing value.
 NULL_TEXTS = ("", "NA", "NaN")
@@ -25,16 +26,35 @@ _DIALECT = {
 _MAX_ORDERED_FILES = 100_000
 
 
-def write_csv(frame: DataFrame, path: str, order: Sequence[Column | str] = ()) -> None:
-    """Write a new folder of headed CSV files. Taken in name order, they hold the rows in ``order``."""
+def write_csv(
+    frame: DataFrame, path: str, order: Sequence[Column | str] = (), tally: Observation | None = None
+) -> None:
+    """Write a new folder of headed CSV files. Taken in name order, they hold the rows in ``order``.
+
+    A ``tally`` is told how many rows each task wrote.
+    """
     if order and shuffle_partitions(frame.sparkSession) > _MAX_ORDERED_FILES:
         frame = frame.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
     elif order:
         frame = frame.orderBy(*order)
+    if tally is not None:
+        frame = _tallied_by_task(frame, tally)
     doubles = {name: _written_out(F.col(name)) for name, kind in frame.dtypes if kind == "double"}
     frame.withColumns(doubles).write.options(**_DIALECT, lineSep="\n").csv(path)
 
 
+def write_counted_csv(frame: DataFrame, path: str, order: Sequence[Column | str]) -> dict[str, int]:
+    """Like ``write_csv``, and return the number of rows by file name, as counted on their way out.
+
+    The result is empty unless there is one file per task with rows, which a limit on rows per file may prevent.
+    """
+    tally = Observation()
+    write_csv(frame, path, order, tally)
+    names = sorted(Location(frame.sparkSession, path).names("part-*"))
+    counts = [rows for _, rows in sorted(tally.get["tasks"])]
+    return dict(zip(names, counts, strict=True)) if len(names) == len(counts) else {}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read files that have exactly the columns of ``schema``; a wrong header or value is an error.
 
@@ -63,6 +83,12 @@ def _parsed(name: str) -> Column:
     return F.when(~text.isin(*NULL_TEXTS), F.coalesce(text.try_cast(COLUMN_TYPES[name]), F.raise_error(complaint)))
 
 
+def _tallied_by_task(frame: DataFrame, tally: Observation) -> DataFrame:
+    """An observation cannot group, so a top-k tally counts. With a counter for every possible file it is exact."""
+    tasks = F.expr(f"approx_top_k(_task, {_MAX_ORDERED_FILES}, {_MAX_ORDERED_FILES}) AS tasks")
+    return frame.withColumn("_task", F.spark_partition_id()).observe(tally, tasks).drop("_task")
+
+
 def _written_out(value: Column) -> Column:
     """A double as text that reads back the same, without the exponent that Spark uses from ten million up."""
     digits = F.regexp_replace(value.try_cast("decimal(38,10)").cast("string"), "0{1,9}$", "")

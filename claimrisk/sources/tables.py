@@ -1,6 +1,6 @@
 """Opening a table by path, whichever way it is stored."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +14,7 @@ from claimrisk.schemas import conform
 from claimrisk.sources.csv_files import read_claims_csv
 from claimrisk.sources.files import Location
 from claimrisk.sources.keyed_table import KeyedTable
+from claimrisk.sources.literals import literal_table
 from claimrisk.sources.versions import resolve
 
 
@@ -62,10 +63,17 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def with_file_position(scan: DataFrame, name: str) -> DataFrame:
-    """Number rows from 1, in the order in which their files, by name, hold them. Each file must be one split."""
-    in_files = scan.withColumn("_file", F.col("_metadata.file_path"))
-    ends = over_slices(in_files.groupBy("_file").count(), [], ["_file"], end=running_sum("count"))
+def with_file_position(scan: DataFrame, name: str, file_rows: Mapping[str, int] | None = None) -> DataFrame:
+    """Number a folder's rows from 1, in the order in which its files, by name, hold them. Each must be one split.
+
+    The files are read once more to count their rows, unless ``file_rows`` has the counts of exactly these files.
+    """
+    in_files = scan.withColumn("_file", F.col("_metadata.file_name"))
+    if file_rows and set(file_rows) == {PurePosixPath(path).name for path in scan.inputFiles()}:
+        counts = literal_table(scan.sparkSession, list(file_rows.items()), "_file string, count long")
+    else:
+        counts = in_files.groupBy("_file").count()
+    ends = over_slices(counts, [], ["_file"], end=running_sum("count"))
     offsets = Lookup.of(ends.selectExpr("_file", "end - count AS _before"), "_file")
     numbered = offsets.attach(in_files.withColumn("_read", F.monotonically_increasing_id()))
     position = F.col("_before") + F.row_number().over(Window.partitionBy("_before").orderBy("_read"))

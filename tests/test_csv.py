@@ -13,6 +13,7 @@ from claimrisk.sources.csv_files import read_csv, read_csv_inferred
 from claimrisk.sources.tables import open_table, read_table
 from claimrisk.sources.versions import current_version
 from tests.awkward_tables import AWKWARD_TEXTS
+from tests.event_log import recorded_stages
 from tests.support import amounts, assert_same_rows, column, day, settings, table, write_table, written_csv
 
 HEADER = ",".join(CLAIMS.names)
@@ -81,6 +82,46 @@ def test_other_tools_read_the_export_in_date_order_and_unchanged(spark, tmp_path
     assert [row["region"] for row in written_csv(tmp_path / "new/export", "claims")] == [*reversed(AWKWARD_TEXTS), ""]
 
 
+def test_an_export_reads_its_files_back_only_once(spark, tmp_path):
+    rows = [{"claim_id": f"c{number:04d}", "claim_date": day(number // 7)} for number in range(5_000)]
+    claims = write_table(tmp_path / "claims.parquet", reversed(rows))
+    many_files = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_files), recorded_stages(spark) as stages:
+        read_back = exchange.export_claims_by_date(spark, claims, f"{tmp_path}/an export").collect()
+    numbered = [(row.row_position, row.claim_id) for row in read_back]
+    assert_same_rows(numbered, enumerate((row["claim_id"] for row in rows), 1))
+    # The sort takes two passes, one of them to choose its ranges.
+    assert stages.passes_over(len(rows)) == 3
+
+
+@pytest.mark.parametrize("rows_per_file", ["0", "2"])
+def test_repeated_and_blank_rows_are_numbered_as_their_files_hold_them(spark, tmp_path, as_if_large, rows_per_file):
+    dated = [{"claim_id": f"c{number // 3:02d}", "claim_date": day(number // 6)} for number in range(60)]
+    rows = [{"claim_id": None}, *dated, *[dict.fromkeys(CLAIMS.names)] * 3, {"claim_id": "z", "claim_date": None}]
+    claims = write_table(tmp_path / "claims.parquet", reversed(rows))
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": rows_per_file}):
+        read_back = exchange.export_claims_by_date(spark, claims, f"{tmp_path}/export")
+    assert_same_rows(read_back.select("row_position", "claim_id"), enumerate((row["claim_id"] for row in rows), 1))
+
+
+def test_an_empty_export_has_no_rows_to_number(spark, tmp_path, at_either_size):
+    claims = write_table(tmp_path / "claims.parquet", [])
+    assert exchange.export_claims_by_date(spark, claims, f"{tmp_path}/export").collect() == []
+
+
+def test_an_overtaken_export_numbers_the_files_that_are_published(spark, tmp_path, as_if_large, monkeypatch):
+    earlier, later = (write_table(tmp_path / f"{count}.parquet", [{}] * count) for count in (40, 80))
+
+    def overtaken(*arguments):
+        monkeypatch.undo()
+        exchange.export_claims_by_date(spark, later, f"{tmp_path}/export")
+        return read_table(*arguments)
+
+    monkeypatch.setattr(exchange, "read_table", overtaken)
+    read_back = exchange.export_claims_by_date(spark, earlier, f"{tmp_path}/export")
+    assert column(read_back, "row_position") == list(range(1, 81))
+
+
 def test_large_amounts_are_written_in_full_and_load_again(spark, tmp_path):
     texts = ["9999999.99", "10000000.0", "-12345678.9", "987654321098.76"]
     claims = write_table(tmp_path / "claims.parquet", amounts(*map(float, texts)))
