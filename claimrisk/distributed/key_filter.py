@@ -26,21 +26,28 @@ _HASHABLE = {"string", "int", "bigint", "date"}
 
 @dataclass(frozen=True)
 class KeyFilter:
-    """Semi and anti joins with the keys of ``wanted``."""
+    """Semi and anti joins with the keys of ``wanted``. Each scans a table for candidates, unless it is given them."""
 
     wanted: Lookup
 
-    def matching(self, rows: DataFrame) -> DataFrame:
+    def stored_candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys, found once for several joins. Without a filter, all, as they are."""
+        return materialize(self._tested(rows, "left_semi")) if self._helps_with(rows) else rows
+
+    def matching(self, rows: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
         """The rows that have one of the keys."""
-        candidates = self._tested(rows, "left_semi") if self._helps_with(rows) else rows
+        if candidates is None:
+            candidates = self._tested(rows, "left_semi") if self._helps_with(rows) else rows
         return self.wanted.attach(candidates, "left_semi").select(*rows.columns)
 
-    def others(self, rows: DataFrame) -> DataFrame:
+    def others(self, rows: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
         """The rows that have none of the keys, of a table in which no key is hot."""
         keys = self.wanted.rows.hint("broadcast" if self.wanted.is_small else "merge")
         if not self._helps_with(rows):
             return rows.join(keys, list(self.wanted.keys), "left_anti").select(*rows.columns)
-        lookalikes = self._tested(rows, "left_semi").join(keys, list(self.wanted.keys), "left_anti")
+        if candidates is None:
+            candidates = self._tested(rows, "left_semi")
+        lookalikes = candidates.join(keys, list(self.wanted.keys), "left_anti")
         return self._tested(rows, "left_anti").unionByName(lookalikes)
 
     def _helps_with(self, rows: DataFrame) -> bool:

@@ -54,12 +54,19 @@ class ClaimStore:
 
     def merge(self) -> DataFrame:
         """Apply the recorded submissions, and return all claims with their ``change_type``."""
+        submitted = None
+
+        def applied(new: DataFrame) -> DataFrame:
+            nonlocal submitted
+            submitted = self.claims.search(new)
+            return apply_submissions(self.claims.read_for(new, search=submitted), new)
+
         concurrently(
             self._spark,
-            lambda: self.claims.follow(self.ledger, lambda new: apply_submissions(self.claims.read_for(new), new)),
+            lambda: self.claims.follow(self.ledger, applied),
             lambda: self.quarantine.follow(self.ledger, lambda new: new.where(F.col("claim_id").isNull())),
         )
-        return self.claims.read().select(*CLAIMS.names, "change_type")
+        return self.claims.read(submitted).select(*CLAIMS.names, "change_type")
 
     def refresh_totals(self) -> DataFrame:
         """Correct the months that changed claims left or entered, and return the totals of all months."""

@@ -29,6 +29,14 @@ class BrokenHistoryError(ValueError):
     """An upsert that a following table has yet to see is no longer stored."""
 
 
+@dataclass(frozen=True)
+class Search:
+    """The keys of a batch and, if they were kept, the rows of a table's oldest layer that may have one of them."""
+
+    keys: KeyFilter
+    candidates: DataFrame | None = None
+
+
 @dataclass
 class KeyedTable:
     """A stored table with at most one row per value of ``keys``, none of which is null.
@@ -55,24 +63,38 @@ class KeyedTable:
         """Whether anything was ever upserted."""
         return self._head is not None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read_whole(self._layers())
+    def search(self, batch: DataFrame) -> Search:
+        """Look for the keys of ``batch`` once, for both ``read_for`` and the ``read`` that follows their upsert."""
+        keys = _key_filter(batch, self.keys)
+        return Search(keys, keys.stored_candidates(self._scan(self._layers()[-1])) if self.exists() else None)
+
+    def read(self, upserted: Search | None = None) -> DataFrame:
+        """The current rows.
 
-    def read_for(self, batch: DataFrame, on: Sequence[str] = (), where: Column | str = "true") -> DataFrame:
+        ``upserted`` is the search for exactly the keys of the last upsert. It saves another search
+        if that upsert is all that lies over the oldest layer.
+        """
+        layers = self._layers()
+        return self._read_whole(layers, upserted if upserted and layers[:-1] == [self._head / _ROWS] else None)
+
+    def read_for(
+        self, batch: DataFrame, on: Sequence[str] = (), where: Column | str = "true", search: Search | None = None
+    ) -> DataFrame:
         """The current rows that meet ``where`` and match a row of ``batch``.
 
         Rows match by key unless ``on`` names other columns. Neither that nor ``where`` may use a
         value that an upsert can change. A batch that fits a broadcast shuffles no stored row, and a
-        larger one few besides those that match.
+        larger one few besides those that match. A match by key can reuse the batch's ``search``.
         """
         if not self.exists():
             return self.read()
         columns = on or self.keys
-        wanted = Lookup.of(batch.select(*columns).distinct(), *columns)
-        nearby = covering_ranges(wanted.rows, self.clustered_by) if self.clustered_by in columns else "true"
-        scans = (self._scan(layer).where(where).where(nearby) for layer in self._layers())
-        return self._overlay(list(map(KeyFilter(wanted).matching, scans)))
+        search = search or Search(_key_filter(batch, columns))
+        keys = search.keys
+        nearby = covering_ranges(keys.wanted.rows, self.clustered_by) if self.clustered_by in columns else "true"
+        *newer, oldest = (self._scan(layer).where(where).where(nearby) for layer in self._layers())
+        candidates = None if search.candidates is None else search.candidates.where(where)
+        return self._overlay([*map(keys.matching, newer), keys.matching(oldest, candidates)])
 
     def upsert(self, rows: DataFrame, **notes: object) -> None:
         """Add ``rows``, which replace any stored rows with the same key. Repeating it is harmless."""
@@ -134,13 +156,14 @@ class KeyedTable:
         self._read_whole(layers[:count]).write.parquet(folder)
         return [folder, *layers[count:]]
 
-    def _read_whole(self, layers: list[str]) -> DataFrame:
+    def _read_whole(self, layers: list[str], changed: Search | None = None) -> DataFrame:
         """Like ``_overlay``, for unfiltered layers. Rows of the oldest that nothing replaced mostly skip the join."""
         scans = [self._scan(layer) for layer in layers]
         if len(scans) < 2:
             return self._overlay(scans)
-        changed = KeyFilter(Lookup.of_stored(self._scan(*layers[:-1]).select(*self.keys), *self.keys))
-        return self._newest_per_key(scans[:-1]).unionByName(changed.others(scans[-1]))
+        if changed is None:
+            changed = Search(KeyFilter(Lookup.of_stored(self._scan(*layers[:-1]).select(*self.keys), *self.keys)))
+        return self._newest_per_key(scans[:-1]).unionByName(changed.keys.others(scans[-1], changed.candidates))
 
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         """The oldest layer is usually by far the largest, so it is only filtered by the keys of the others."""
@@ -158,3 +181,7 @@ class KeyedTable:
         aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(layers)))
         rank = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         return aged.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_age", "_rank")
+
+
+def _key_filter(batch: DataFrame, columns: Sequence[str]) -> KeyFilter:
+    return KeyFilter(Lookup.of(batch.select(*columns).distinct(), *columns))

@@ -1,5 +1,6 @@
 """Outputs are replaced all at once, and upserts take effect exactly once wherever a run stops."""
 
+import datetime
 import shutil
 
 import pytest
@@ -9,7 +10,7 @@ from claimrisk.plans import intake
 from claimrisk.plans.intake import ClaimStore
 from claimrisk.queries import intake_sql
 from claimrisk.queries.data_folder import load
-from claimrisk.schemas import CLAIMS
+from claimrisk.schemas import CLAIMS, SUBMISSIONS
 from claimrisk.sources.files import Location
 from claimrisk.sources.keyed_table import BrokenHistoryError, KeyedTable
 from claimrisk.sources.literals import literal_table
@@ -18,7 +19,7 @@ from claimrisk.sources.tables import read_table
 from claimrisk.sources.versions import new_version, resolve
 from tests.event_log import recorded_stages
 from tests.failures import stopped_before_commit
-from tests.support import assert_matches_sql, assert_same_rows, column, settings, write_table
+from tests.support import assert_matches_sql, assert_same_rows, column, settings, table, write_table
 
 COLUMNS = "name string, value long"
 TOTALS_AFTER_MERGE = f"""
@@ -37,6 +38,11 @@ def current_text(spark, output):
     return Location(spark, resolve(spark, f"{output}/note.json")).read_json()["text"]
 
 
+def feed_of(claim_ids, first=1):
+    arrival = {"received_at": datetime.datetime(2024, 6, 1), "claim_amount": 20.0, "patient_id": "x"}
+    return [arrival | {"submission_id": number, "claim_id": key} for number, key in enumerate(claim_ids, first)]
+
+
 def test_an_output_is_its_last_finished_run(spark, tmp_path):
     output = str(tmp_path / "output")
     with stopped_before_commit(output):
@@ -116,6 +122,32 @@ def test_a_large_batch_finds_its_rows_whatever_the_width_of_its_keys(spark, tmp_
         assert keyed.read_for(literal_table(spark, [(2,), (2,), (None,)], f"value {kind}")).collect() == [("b", 2)]
 
 
+def test_a_large_merge_searches_the_stored_claims_once(spark, tmp_path):
+    feed = feed_of([None, *(f"c{number:05d}" for number in range(19_000, 21_000))])
+    claims = write_table(tmp_path / "claims.parquet", [{}] * 20_000)
+    submissions = write_table(tmp_path / "claim_submissions.parquet", feed + feed[:50], SUBMISSIONS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), recorded_stages(spark) as stages:
+        intake.upsert_submissions(spark, claims, submissions, f"{tmp_path}/store").write.parquet(f"{tmp_path}/merged")
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/merged"), intake_sql.UPSERT_CLAIM_SUBMISSIONS, str(tmp_path))
+    # One pass each to copy the claims, total them, search them and return them.
+    assert sum(read >= 20_000 for read in stages.values()) == 4
+
+
+@pytest.mark.parametrize("max_layers", [1, 2, 12])
+def test_each_merge_returns_the_whole_store_with_its_null_and_repeated_ids(spark, tmp_path, as_if_large, max_layers):
+    store = ClaimStore(spark, str(tmp_path))
+    store.claims.max_layers = max_layers
+    untouched = [None, None, "twice", "twice", *(f"c{number}" for number in range(20_000))]
+    store.start_from(table(spark, [{"claim_id": key} for key in [*untouched, "a", "a", ""]]))
+    expected = [*((key, 1, "kept") for key in untouched), ("a", 2, "updated"), ("a", 2, "updated")]
+    store.record(table(spark, feed_of(["a", None]), SUBMISSIONS))
+    assert_same_rows(store.merge().select("claim_id", "submission_count", "change_type"), [*expected, ("", 1, "kept")])
+    store.record(table(spark, feed_of(["", "new"], first=3), SUBMISSIONS))
+    merged = store.merge().collect()
+    assert_same_rows(merged, KeyedTable.find(spark, store.claims.path).read().select(*CLAIMS.names, "change_type"))
+    assert {row.claim_id for row in merged if row.change_type != "kept"} == {"a", "", "new"}
+
+
 def test_batches_in_any_order_with_replays_and_stops_give_the_same_store(spark, awkward_data, tmp_path):
     store = ClaimStore(spark, str(tmp_path))
     claims, submissions = load(spark, awkward_data, "claims"), load(spark, awkward_data, "claim_submissions")
