@@ -16,6 +16,8 @@ from claimrisk.distributed.skew import salted_join, shuffle_partitions
 
 # Above Spark's own default, which has to allow for estimates that are far too low.
 DEFAULT_BROADCAST_LIMIT = "64m"
+# Spark's own default.
+CALENDAR_BROADCAST_BYTES = 10 * 1024**2
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
@@ -75,3 +77,17 @@ class Lookup:
         # Naming a strategy also keeps Spark from broadcasting on the strength of its own estimate.
         share_fits = self.size <= _HASH_TABLE_BYTES * shuffle_partitions(facts.sparkSession)
         return salted_join(facts, self.rows, self.keys, how, "shuffle_hash" if share_fits else "merge")
+
+
+class CalendarLookup(Lookup):
+    """A lookup with a few rows per day, which grows with the calendar and not with the facts.
+
+    Like a hinted table, it is broadcast even under a lower session limit. It is still measured, so
+    one with unexpectedly many rows per day is joined like any other lookup.
+    """
+
+    @property
+    def is_small(self) -> bool:
+        """Whether broadcasting is on, and the rows fit either the session's limit or the fixed one."""
+        limit = broadcast_limit(self.rows.sparkSession)
+        return limit > 0 and self.size <= max(limit, CALENDAR_BROADCAST_BYTES)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimrisk.distributed.concurrency import concurrently
-from claimrisk.distributed.lookup import Lookup
+from claimrisk.distributed.lookup import CalendarLookup, Lookup
 from claimrisk.distributed.windows import over_slices, running_sum
 from claimrisk.functions.hundredths import hundredths
 from claimrisk.functions.nulls import present
@@ -25,7 +25,11 @@ def with_past_indicators(claims: DataFrame) -> DataFrame:
     categories, providers = concurrently(
         claims.sparkSession, lambda: _category_history(dated), lambda: _provider_history(dated)
     )
-    joined = _volume_history(providers.rows).attach(categories.attach(providers.attach(claims)))
+    # In a struct a null category matches itself, so its claims still get their day's volume statistics.
+    category = F.struct("provider_category")
+    days = _volume_history(providers.rows).attach(categories.rows).withColumn("_category", category)
+    daily = CalendarLookup.of(days.drop("provider_category"), "_category", "claim_date")
+    joined = daily.attach(providers.attach(claims).withColumn("_category", category))
     volume = F.expr("if(provider_id IS NULL, NULL, coalesce(provider_volume, 0))")
     indicators = {
         "duplicate_flag": duplicate_flag(),
@@ -38,11 +42,11 @@ def with_past_indicators(claims: DataFrame) -> DataFrame:
 
 
 def _category_history(dated: DataFrame) -> Lookup:
-    cents = hundredths(F.col("claim_amount")).cast("long").cast(_WHOLE_NUMBER)
-    days = (
-        dated.where(present("provider_category"))
-        .groupBy("provider_category", "claim_date")
-        .agg(F.count(cents).alias("n"), F.sum(cents).alias("total"), F.sum(cents * cents).alias("squares"))
+    """Claims without a category get their days too, but no statistics."""
+    amount = F.when(present("provider_category"), F.col("claim_amount"))
+    cents = hundredths(amount).cast("long").cast(_WHOLE_NUMBER)
+    days = dated.groupBy("provider_category", "claim_date").agg(
+        F.count(cents).alias("n"), F.sum(cents).alias("total"), F.sum(cents * cents).alias("squares")
     )
     n, total, squares = (_on_earlier_days(name, "provider_category") for name in ("n", "total", "squares"))
     statistics = days.select(

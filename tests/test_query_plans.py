@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from claimrisk.distributed import lookup
 from claimrisk.operators import repeats
+from claimrisk.operators.point_in_time import with_past_indicators
 from claimrisk.operators.scoring import score_claims
 from claimrisk.queries import dashboards, exploration, intake
 from claimrisk.queries.data_folder import load
@@ -34,6 +36,23 @@ def test_reports_shuffle_no_claims_even_when_the_providers_outgrow_a_broadcast(s
     assert scanned_columns(plan) == {"provider_id", "provider_category", "claim_amount", "submission_count"}
 
 
+def test_daily_statistics_reach_the_claims_without_a_shuffle_unless_they_are_large(spark, monkeypatch):
+    rows = [{"provider_id": f"p{n % 7}", "claim_date": day(n // 3), "claim_amount": float(n)} for n in range(300)]
+    nullable = ("claim_id", "provider_id", "provider_category", "claim_date", "claim_amount")
+    odd = [*({name: None} for name in nullable), {"provider_category": ""}, *[{"claim_id": "twice"}] * 2]
+    claims = table(spark, [*rows, *({"claim_date": day(50)} | row for row in odd)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        indicated = with_past_indicators(claims)
+        # Only the provider join shuffles: the claims on one side, the providers' days on the other.
+        assert shuffles(physical_plan(indicated)) == 2
+        monkeypatch.setattr(lookup, "CALENDAR_BROADCAST_BYTES", 1024)
+        all_shuffled = with_past_indicators(claims)
+        assert "Broadcast" not in physical_plan(all_shuffled)
+        found = indicated.collect()
+        assert len(found) == len(rows) + len(odd)
+        assert_same_rows(found, all_shuffled)
+
+
 def test_a_summary_reads_only_its_columns_and_filters_in_the_scan(spark, small_data):
     plan = physical_plan(dashboards.bi_category_anomalies(spark, small_data))
     assert scanned_columns(plan) == {"claim_id", "provider_category", "claim_amount", "upcoding_score"}
